@@ -1,8 +1,8 @@
 """Keyed Parquet tables that can be merged into safely.
 
 Plain Parquet cannot be overwritten while it is read, and an overwrite that stops midway loses
-rows. So every change writes the seasons it touches to a new version folder and then, as its last
-step, a small list of the folders that now make up the table. A stopped change is never seen, and
+rows. So every change writes the rows it adds or moves to a new version folder and then, as its
+last step, a small list of the folders that now make up the table. A stopped change is never seen, and
 nothing is deleted. Only one job may write to a table at a time.
 """
 
@@ -31,7 +31,7 @@ class _Contents:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in `folder`, laid out by the column `partition_by` and sorted by `sort_by`."""
+    """A table in `folder`, laid out by the SQL expression `partition_by` and sorted by `sort_by`."""
 
     folder: Folder
     keys: Sequence[str]
@@ -95,15 +95,14 @@ class StoredTable:
     def _rewrite(
         self, rows: DataFrame, stale: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Pass the partitions that gain `rows` or hold `stale` rows through `merge`."""
+        """Pass the folders that hold `stale` rows through `merge`; keep the others as they are."""
         contents = self._contents() or _Contents(rows.schema, [])
         touched = contents.folders
-        if self.partition_by and touched:
-            stored = self._scan(contents.schema, contents.folders)
-            losing = stored.join(stale, stale.columns, "left_semi").select(self._part())
-            parts = losing.union(rows.select(self._part())).distinct().collect()
-            endings = tuple(f"/{_PART}={part}" for (part,) in parts)
-            touched = [name for name in contents.folders if name.endswith(endings)]
+        if len(touched) > 1:
+            folder = f"regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS {_PART}"
+            stored = self._scan(contents.schema, touched).selectExpr(*stale.columns, folder)
+            holding = stored.join(stale, stale.columns, "left_semi").select(_PART).distinct()
+            touched = [name for (name,) in holding.collect()]
         merged = merge(self._scan(contents.schema, touched))
         self._commit(merged, kept=set(contents.folders) - set(touched))
 
@@ -124,7 +123,7 @@ class StoredTable:
         """A row's folder name. The column itself stays in the files, where any text is safe."""
         if self.partition_by is None:
             return F.lit("all").alias(_PART)
-        safe = f"regexp_replace(left({self.partition_by}, 40), '[^0-9A-Za-z-]', '_')"
+        safe = f"regexp_replace(left(string({self.partition_by}), 40), '[^0-9A-Za-z-]', '_')"
         return F.expr(f"coalesce(nullif({safe}, ''), '_') AS {_PART}")
 
     def _contents(self) -> _Contents | None:
