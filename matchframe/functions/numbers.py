@@ -20,6 +20,16 @@ def flag(condition: Column) -> Column:
     return condition.cast("int")
 
 
+def sigmoid(score: Column) -> Column:
+    """Log-odds as a probability."""
+    return 1 / (1 + F.exp(-score))
+
+
+def gapless_sql(array: str) -> str:
+    """Whether an array without NaN has no null: only then is the search for NaN conclusive."""
+    return f"array_contains({array}, double('nan')) IS NOT NULL"
+
+
 def finite_sql(name: str) -> str:
     """The column with NaN and infinities as null."""
     return f"IF(abs({name}) < double('inf'), {name}, NULL)"

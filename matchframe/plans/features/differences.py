@@ -98,7 +98,7 @@ def _mirrored(
 
     home = view("home", "away", "home_win_prob", "margin_pred")
     away = view("away", "home", "1 - home_win_prob", "0D - margin_pred")
-    differences = pack_sql(f"own.features[{i}] - opposing[{i}]" for i in range(len(names)))
+    differences = "zip_with(own.features, opposing, (ours, theirs) -> ours - theirs)"
     return (
         game_rows(sides)
         .join(ratings, GAME_KEY)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.numbers import pack_sql, unpack_sql
+from matchframe.functions.numbers import gapless_sql, pack_sql, unpack_sql
 from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
 from matchframe.plans.cleaning.games import game_rows, team_series
@@ -58,9 +58,7 @@ def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
     teams = team_series(tables)
     rows = schedule.with_schedule(form.form_inputs(tables, *_SIDE_FACTS), teams)
     sides = form.form_features(rows, teams, _per_side(names)).where(
-        "ml IS NOT NULL AND ats_diff IS NOT NULL"
-        # No element is NaN, so the search for one is inconclusive exactly if one is null.
-        " AND array_contains(features, double('nan')) IS NOT NULL"
+        f"ml IS NOT NULL AND ats_diff IS NOT NULL AND {gapless_sql('features')}"
     )
     facts = [f"{source} AS {name}" for name, source in _GAME_FACTS.items()]
     games = game_rows(sides).where("home IS NOT NULL AND away IS NOT NULL")

@@ -1,11 +1,13 @@
 """The Spark session, the library's settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,3 +43,12 @@ def side_by_side(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of a bounded result, such as one row per feature, that needs no tasks to read."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.createDataFrame([], declared).limit(0)
+    return spark.createDataFrame(pa.Table.from_pylist(records), declared)
