@@ -7,9 +7,14 @@ moneyline is the price of an outright win: American (-150, +130) in the texts, d
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchframe.functions.numbers import UNSIGNED_NUMBER, to_number
+from matchframe.functions.numbers import PLAIN_NUMBER, UNSIGNED_NUMBER, to_number
 
+# A line's price is its last four characters; one of four digits leaves its minus sign behind.
 _PRICE_LENGTH = 4
+_TOKEN_START, _TOKEN_END = r"(?:\A|,) *", r"(?=,|\z)"
+_PRICE = rf"[^,]{{0,{_PRICE_LENGTH - 1}}}[^, ] *{_TOKEN_END}"
+_SPREAD_TOKEN = rf"{_TOKEN_START}({PLAIN_NUMBER})-?{_TOKEN_END}"
+_MONEYLINE_TOKEN = rf"{_TOKEN_START}({PLAIN_NUMBER}) *{_TOKEN_END}"
 
 
 def decimal_odds(price: Column) -> Column:
@@ -19,25 +24,19 @@ def decimal_odds(price: Column) -> Column:
 
 def spread_quotes(text: Column) -> Column:
     """The spreads in a text like "-3½-110,PK-105,OFF"; tokens without one are left out."""
-
-    def points(token: Column) -> Column:
-        return F.replace(_halves(_without_price(F.trim(token))), F.lit("PK"), F.lit("0"))
-
-    # A four-digit price leaves its minus sign behind.
-    lines = F.transform(F.split(text, ","), lambda one: F.regexp_replace(points(one), r"-\z", ""))
-    return F.array_compact(F.transform(lines, lambda line: to_number(line)))
+    lines = F.replace(_halves(F.regexp_replace(text, _PRICE, "")), F.lit("PK"), F.lit("0"))
+    return _numbers(lines, _SPREAD_TOKEN)
 
 
 def moneyline_quotes(text: Column) -> Column:
     """The American prices in a text like "-150,-,+130"; tokens without one are left out."""
-    prices = F.transform(F.split(text, ","), lambda token: to_number(F.trim(token)))
-    return F.filter(prices, lambda price: price != 0)
+    return F.array_remove(_numbers(text, _MONEYLINE_TOKEN), 0.0)
 
 
 def extreme_quote(quotes: Column) -> Column:
     """The largest magnitude among the books, negative only if every book's quote is."""
     low, high = F.array_min(quotes), F.array_max(quotes)
-    return F.when(high < 0, low).otherwise(F.greatest(high, F.abs(low)))
+    return F.when(high < 0, low).otherwise(F.greatest(F.abs(high), F.abs(low)))
 
 
 def quote_count(quotes: Column) -> Column:
@@ -78,6 +77,10 @@ def feed_spread(text: Column) -> Column:
     return F.when(F.lower(F.trim(text)) == "pk", 0.0).otherwise(feed_number(text))
 
 
+def _numbers(text: Column, token: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(token)).cast("array<double>")
+
+
 def _without_price(token: Column) -> Column:
     return F.left(token, F.length(token) - _PRICE_LENGTH)
 

@@ -1,14 +1,17 @@
 """One row per key out of a log of fetches.
 
-Spark applies a `row_number() = 1` filter inside every input partition before it shuffles, so a
-key that was fetched millions of times sends one row per task, not all its copies.
+Spark applies aggregates and a `row_number() = 1` filter inside every input partition before it
+shuffles, so a key that was fetched millions of times sends one row per task, not all its copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first whole row of each key under the SQL ordering `order`."""
@@ -24,3 +27,30 @@ def newest(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def oldest(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row fetched for each key."""
     return first_per_key(frame, keys, "ingest_seq")
+
+
+def stack(logs: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Several logs as one, each row with its other columns in a struct named after its log."""
+    others = f"struct(* EXCEPT ({', '.join(keys)}))"
+    frames = [
+        log.selectExpr(*keys, *[f"{others if one == name else 'NULL'} AS {one}" for one in logs])
+        for name, log in logs.items()
+    ]
+    return reduce(DataFrame.union, frames)
+
+
+def newest_of_each(stacked: DataFrame, keys: Sequence[str], logs: Iterable[str]) -> DataFrame:
+    """Per key of a `stack`, the last row fetched into each log, or null.
+
+    One aggregation takes the place of de-duplicating every log and joining them all.
+    """
+    latest = [F.expr(f"max_by({name}, {name}.ingest_seq) AS {name}") for name in logs]
+    return grouped(stacked, keys).agg(*latest).drop(KEY_HASH)
+
+
+def grouped(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by `keys` behind `KEY_HASH`, for aggregates of whole rows, which Spark does by sorting.
+
+    Sorting is fast when the first eight bytes of the key decide, and a league's name never does.
+    """
+    return frame.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS {KEY_HASH}"), *keys)

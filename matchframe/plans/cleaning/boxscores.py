@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchframe.functions.numbers import filled_sql, finite_sql, pack_sql
-from matchframe.operators.dedupe import newest
+from matchframe.operators.dedupe import newest_of_each, stack
 from matchframe.plans.cleaning.games import check_games, counted
 from matchframe.plans.cleaning.teams import resolve_teams
 from matchframe.sources.schemas import BOXSCORE_KEY, BOXSCORE_TABLES, DETAIL_KINDS, DOUBLE, SCHEMAS
@@ -50,13 +50,12 @@ def statistic_sides(tables: Tables, details: Sequence[str] = DETAIL_KINDS) -> Da
     """
     identity = ["season", "game_date", "team_abbreviation", "matchup", "wl"]
     two_pointers = [f"{difference} AS {name}" for name, difference in TWO_POINTERS.items()]
-    basic = _measures(tables, "basic", *identity, *two_pointers)
-    sides = newest(resolve_teams(basic, tables.aliases, "team_abbreviation"), BOXSCORE_KEY)
-    for kind in details:
-        detail = newest(_measures(tables, kind), BOXSCORE_KEY).drop("ingest_seq")
-        # Finding the newest rows left both sides partitioned and sorted by this very key.
-        sides = sides.join(detail.hint("merge"), BOXSCORE_KEY, "left")
-    filled = " AND ".join(f"{kind}_filled" for kind in ("basic", *details))
+    logs = {kind: _measures(tables, kind) for kind in details}
+    logs["basic"] = _measures(tables, "basic", *identity, *two_pointers)
+    latest = newest_of_each(stack(logs, BOXSCORE_KEY), BOXSCORE_KEY, logs)
+    rows = latest.where("basic IS NOT NULL").selectExpr(*BOXSCORE_KEY, *map("{}.*".format, logs))
+    sides = resolve_teams(rows.drop("ingest_seq"), tables.aliases, "team_abbreviation")
+    filled = " AND ".join(f"{kind}_filled" for kind in logs)
     return sides.selectExpr(
         "*",
         f"coalesce({filled}, false) AS complete",

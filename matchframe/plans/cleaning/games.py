@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators.dedupe import newest
+from matchframe.operators.dedupe import grouped, newest
 from matchframe.operators.series import Series, has_long_group
 from matchframe.plans.cleaning.teams import resolve_teams
 from matchframe.sources.schemas import BOXSCORE_KEY, GAME_KEY
@@ -29,8 +29,8 @@ END AS reason"""
 
 def game_sides(tables: Tables) -> DataFrame:
     """The newest basic box score of each team in each game, under the team's current code."""
-    resolved = resolve_teams(tables.boxscores("basic"), tables.aliases, "team_abbreviation")
-    return newest(resolved, BOXSCORE_KEY)
+    latest = newest(tables.boxscores("basic"), BOXSCORE_KEY)
+    return resolve_teams(latest, tables.aliases, "team_abbreviation")
 
 
 def check_games(sides: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +47,7 @@ def check_games(sides: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "team_abbreviation IS NULL OR matchup IS NULL OR game_date IS NULL OR pts IS NULL AS gap",
         f"struct({', '.join([*_SIDE_FIELDS, *carry])}) AS side",
     )
-    folded = rows.groupBy(*GAME_KEY).agg(
+    folded = grouped(rows, GAME_KEY).agg(
         F.expr("max(season) FILTER (WHERE at_home) AS season"),
         F.expr("max(game_date) FILTER (WHERE at_home) AS game_date"),
         F.expr("first(side) FILTER (WHERE at_home) AS home"),

@@ -1,13 +1,13 @@
 """Numeric lines for played games and for fixtures, and the labels that follow from them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions import odds
-from matchframe.operators.dedupe import newest
+from matchframe.operators.dedupe import newest, newest_of_each, stack
 from matchframe.plans.cleaning.games import team_rows
 from matchframe.plans.cleaning.teams import resolve_teams
 from matchframe.sources.schemas import FIXTURE_KEY
@@ -38,10 +38,17 @@ MONEYLINE = Market("moneyline", "moneylines", "ml", odds.moneyline_quotes)
 MARKETS = (SPREAD, MONEYLINE)
 
 
-def current_odds(tables: Tables, market: Market) -> DataFrame:
-    """The newest stored row of each game in a market, with team codes."""
-    resolved = resolve_teams(tables[market.table], tables.aliases, "home_team", "away_team")
-    return newest(resolved, _QUOTED_GAME)
+def current_odds(tables: Tables, markets: Sequence[Market] = MARKETS) -> DataFrame:
+    """Per game, under team codes, its newest stored row in each market as a struct, or null."""
+    logs = {
+        market.name: tables[market.table].selectExpr(
+            *["league", "gm_date AS game_date", "home_team", "away_team", "ingest_seq", "season"],
+            *[f"{side}_{market.suffix} AS {side}" for side in SIDES],
+        )
+        for market in markets
+    }
+    resolved = resolve_teams(stack(logs, FIXTURE_KEY), tables.aliases, "home_team", "away_team")
+    return newest_of_each(resolved, FIXTURE_KEY, logs)
 
 
 def clean_spreads(tables: Tables) -> DataFrame:
@@ -50,7 +57,7 @@ def clean_spreads(tables: Tables) -> DataFrame:
         *_QUOTED_GAME,
         "season",
         *_per_side("spread", odds.extreme_quote),
-        *_per_side("best", F.array_max),
+        *_per_side("best", lambda spreads: F.array_max(spreads) + 0.0),
         *_per_side("books", odds.quote_count),
     )
 
@@ -75,25 +82,22 @@ def team_lines(games: DataFrame, tables: Tables) -> DataFrame:
     A game has lines only if both markets list it in its season. Both teams' spreads come from
     the home quotes, so they mirror each other. A push leaves `team_covered` null.
     """
-    fixture = ["league", F.col("gm_date").alias("game_date"), "home_team", "away_team"]
-    spreads = _quotes(tables, SPREAD, sides=("home",)).select(
-        *fixture,
-        F.col("season").alias("spread_season"),
-        odds.extreme_quote(F.col("home_quotes")).alias("home_spread"),
-    )
-    moneylines = _quotes(tables, MONEYLINE).select(
-        *fixture, F.col("season").alias("ml_season"), *_per_side("ml", _extreme_odds)
+    markets = current_odds(tables).where("spread.season = moneyline.season")
+    quotes = {
+        "spreads": SPREAD.parse(F.col("spread.home")),
+        "home_prices": MONEYLINE.parse(F.col("moneyline.home")),
+        "away_prices": MONEYLINE.parse(F.col("moneyline.away")),
+    }
+    market = F.struct(
+        odds.extreme_quote(F.col("spreads")).alias("home_spread"),
+        _extreme_odds(F.col("home_prices")).alias("home_ml"),
+        _extreme_odds(F.col("away_prices")).alias("away_ml"),
     )
-    # Comparing seasons after the joins lets both markets keep the partitioning that they have.
+    lines = markets.withColumns(quotes).select(*FIXTURE_KEY, "spread.season", market.alias("market"))
     lined = (
         games.selectExpr("*", "home.team AS home_team", "away.team AS away_team")
-        .join(spreads, FIXTURE_KEY, "left")
-        .join(moneylines, FIXTURE_KEY, "left")
-        .selectExpr(
-            *games.columns,
-            "IF(season = spread_season AND season = ml_season, "
-            "struct(home_spread, home_ml, away_ml), NULL) AS market",
-        )
+        .join(lines, [*FIXTURE_KEY, "season"], "left")
+        .drop("home_team", "away_team")
     )
     return (
         team_rows(lined)
@@ -140,9 +144,10 @@ def unpriced_fixtures(tables: Tables, book: str = DEFAULT_BOOK) -> DataFrame:
     return check_slate(tables, book).where("reason IS NOT NULL").select(*FIXTURE_KEY, "reason")
 
 
-def _quotes(tables: Tables, market: Market, sides: tuple[str, ...] = SIDES) -> DataFrame:
-    quotes = [market.parse(market.text(side)).alias(f"{side}_quotes") for side in sides]
-    return current_odds(tables, market).select(*_QUOTED_GAME, "season", *quotes)
+def _quotes(tables: Tables, market: Market) -> DataFrame:
+    quotes = {f"{side}_quotes": market.parse(F.col(side)) for side in SIDES}
+    rows = current_odds(tables, [market]).selectExpr("*", "game_date gm_date", f"{market.name}.*")
+    return rows.withColumns(quotes)
 
 
 def _per_side(suffix: str, summary: Callable[[Column], Column]) -> list[Column]:

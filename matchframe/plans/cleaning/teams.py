@@ -1,7 +1,6 @@
 """Team names. Sources use cities, full names, nicknames and old codes; results use current codes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def with_team_codes(frame: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
@@ -9,15 +8,14 @@ def with_team_codes(frame: DataFrame, aliases: DataFrame, *columns: str) -> Data
 
     Aliases grow with the number of teams, so Spark decides from their size whether to broadcast.
     """
-    names = [*frame.columns, *[f"{column}_code" for column in columns]]
     for column in columns:
         codes = aliases.selectExpr("league", f"alias_text {column}", f"team_code {column}_code")
         frame = frame.join(codes, ["league", column], "left")
-    return frame.selectExpr(*names)
+    return frame
 
 
 def resolve_teams(frame: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
     """Replace the names in `columns` by current team codes; unknown names stay as they are."""
-    resolved = {column: F.expr(f"coalesce({column}_code, {column})") for column in columns}
+    resolved = {column: f"coalesce({column}_code, {column}) AS {column}" for column in columns}
     coded = with_team_codes(frame, aliases, *columns)
-    return coded.withColumns(resolved).drop(*[f"{column}_code" for column in columns])
+    return coded.selectExpr(*[resolved.get(name, name) for name in frame.columns])

@@ -62,7 +62,7 @@ def slate_features(
 
 def feature_table(warehouse: Folder, name: str = "matchup_features_diff") -> StoredTable:
     """The stored difference table, by season."""
-    return StoredTable(warehouse / name, [*GAME_KEY, "team"], "season")
+    return StoredTable(warehouse / name, [*GAME_KEY, "team"], "season", dictionaries=False)
 
 
 def rebuild(

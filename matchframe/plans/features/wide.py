@@ -43,6 +43,7 @@ _GAME_FACTS = {
     "home_point_diff": "home.point_diff",
     "home_wl": "home.win",
 }
+_STORED_ORDER = ("game_date", "game_id")
 _BOTH_SIDES = "concat(away.features, home.features) AS features"
 _TEXT_AND_DATE_FACTS = {"season", "game_date", "matchup", "home_team_abbreviation"}
 
@@ -91,7 +92,7 @@ def slate_features(
 def feature_table(warehouse: Folder, name: str = "matchup_features_wide") -> StoredTable:
     """The stored feature table, by season and in date and game order."""
     keys = [*GAME_KEY, "home_team_abbreviation"]
-    return StoredTable(warehouse / name, keys, "season", sort_by=["game_date", "game_id"])
+    return StoredTable(warehouse / name, keys, "season", _STORED_ORDER, dictionaries=False)
 
 
 def rebuild(tables: Tables, table: StoredTable, seasons: SeasonRange = ALL_SEASONS) -> None:
@@ -101,7 +102,8 @@ def rebuild(tables: Tables, table: StoredTable, seasons: SeasonRange = ALL_SEASO
 
 def extend(tables: Tables, table: StoredTable, run_no: int) -> None:
     """Add the games that `table` lacks, marked with `run_no`; stored rows are never revised."""
-    table.insert_absent(_unpacked(wide_features(tables).withColumn("run_no", F.lit(run_no))))
+    absent = table.absent(wide_features(tables))
+    table.append(_unpacked(absent.withColumn("run_no", F.lit(run_no))))
 
 
 def read_packed(table: StoredTable, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -149,4 +151,5 @@ def _per_side(names: Sequence[str]) -> list[str]:
 
 
 def _unpacked(games: DataFrame) -> DataFrame:
-    return games.selectExpr("* EXCEPT (features)", *unpack_sql("features", FEATURES))
+    ranges = games.repartitionByRange("season", *_STORED_ORDER)
+    return ranges.selectExpr("* EXCEPT (features)", *unpack_sql("features", FEATURES))

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.dedupe import newest
 from matchframe.plans.cleaning.games import finished_games, results
-from matchframe.plans.cleaning.odds import MARKETS, Market, current_odds
+from matchframe.plans.cleaning.odds import MARKETS, current_odds
 from matchframe.sources.schemas import BOXSCORE_KEY, DETAIL_KINDS, FIXTURE_KEY, GAME_KEY
 from matchframe.sources.tables import Tables
 
@@ -52,16 +51,11 @@ def detail_gaps(tables: Tables, dates: Sequence[date] = ()) -> DataFrame:
 
 def odds_gaps(tables: Tables) -> DataFrame:
     """Per market and league, the days with finished games that have no odds text at all."""
-
-    def with_market(games: DataFrame, market: Market) -> DataFrame:
-        quoted = current_odds(tables, market).withColumnRenamed("gm_date", "game_date")
-        present = market.text("away").isNotNull().alias(market.name)
-        return games.join(quoted.select(*FIXTURE_KEY, present), FIXTURE_KEY, "left")
-
-    games = reduce(with_market, MARKETS, results(finished_games(tables)))
+    games = results(finished_games(tables)).join(current_odds(tables), FIXTURE_KEY, "left")
+    texts = [F.col(f"{market.name}.away").alias(market.name) for market in MARKETS]
     return (
-        games.unpivot(["league", "game_date"], [one.name for one in MARKETS], "market", "present")
-        .where("present IS NOT TRUE")
+        games.unpivot(["league", "game_date"], texts, "market", "text")
+        .where("text IS NULL")
         .groupBy("market", "league", "game_date")
         .agg(F.count("*").alias("missing_games"))
     )

@@ -23,13 +23,12 @@ HIDDEN_LAYERS = (512, 256, 64)
 
 _BOOSTING = {
     "maxIter": 20,
-    "maxDepth": 3,
-    "stepSize": 0.2,
+    "stepSize": 0.3,
     "featureSubsetStrategy": "onethird",
     "minWeightFractionPerNode": 0.01,
     "seed": SEED,
 }
-_CONVERGENCE = {"maxIter": 50, "tol": 1e-4}
+_CONVERGENCE = {"maxIter": 30, "tol": 1e-3}
 
 
 @dataclass(frozen=True)
@@ -46,8 +45,8 @@ class Learner:
 
 
 def least_squares(label: str) -> Learner:
-    """No penalty. Some features add up to others, so the normal equations are not solved directly."""
-    return Learner(LinearRegression, label, {"solver": "l-bfgs", "maxIter": 100})
+    """Some features add up to others; the vanishing ridge only picks one of the equal fits."""
+    return Learner(LinearRegression, label, {"solver": "normal", "regParam": 1e-8})
 
 
 def elastic_net(label: str, alpha: float = 0.2, l1_ratio: float = 0.5) -> Learner:
@@ -55,11 +54,11 @@ def elastic_net(label: str, alpha: float = 0.2, l1_ratio: float = 0.5) -> Learne
 
 
 def huber(label: str) -> Learner:
-    return Learner(LinearRegression, label, {"loss": "huber", "regParam": 0.1, **_CONVERGENCE})
+    return Learner(LinearRegression, label, {"loss": "huber", "regParam": 0.1, "maxIter": 50})
 
 
 def boosted_regression(label: str) -> Learner:
-    return Learner(GBTRegressor, label, _BOOSTING)
+    return Learner(GBTRegressor, label, {"maxDepth": 3, **_BOOSTING})
 
 
 def logistic(label: str, penalty: float = 0.3) -> Learner:
@@ -71,7 +70,7 @@ def hinge(label: str, penalty: float = 0.3) -> Learner:
 
 
 def boosted(label: str) -> Learner:
-    return Learner(GBTClassifier, label, _BOOSTING)
+    return Learner(GBTClassifier, label, {"maxDepth": 2, **_BOOSTING})
 
 
 def forest(label: str) -> Learner:

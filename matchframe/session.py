@@ -1,6 +1,6 @@
 """The Spark session, the library's settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -19,6 +19,13 @@ MAX_REPLAY_ROWS = "spark.matchframe.maxReplayRows"
 
 _DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_REPLAY_ROWS: 20_000_000}
 _CONCURRENT_JOBS = 8
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    "spark.sql.session.timeZone": "UTC",
+    # One feature build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": 5000,
+}
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -26,14 +33,10 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def get_session(app_name: str = "matchframe") -> SparkSession:
+def get_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     """The active session or a new one; master, memory and parallelism come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("matchframe")
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def side_by_side(

@@ -9,7 +9,7 @@ nothing is deleted. Only one job may write to a table at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +31,16 @@ class _Contents:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in `folder`, laid out by the SQL expression `partition_by` and sorted by `sort_by`."""
+    """A table in `folder` whose rows are identified by `keys`."""
 
     folder: Folder
     keys: Sequence[str]
     partition_by: str | None = None
+    """A SQL expression with few values, each of which gets folders of its own."""
     sort_by: Sequence[str] = ()
+    """The order within files. The writer then decides, by its partitioning, what a file holds."""
+    dictionaries: bool = True
+    """Whether values repeat. If not, trying to build dictionaries doubles the time to write."""
 
     def exists(self) -> bool:
         return self.folder.latest_version(_CONTENTS) is not None
@@ -60,19 +64,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, kept=[])
+        self._commit(rows, _Contents(rows.schema, []))
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not stored."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read().select(*self.keys), list(self.keys), "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, and any new columns that they have, without rewriting anything."""
+        contents = self._contents() or _Contents(rows.schema, [])
+        known = set(contents.schema.names)
+        fields = [*contents.schema, *[field for field in rows.schema if field.name not in known]]
+        self._commit(rows, _Contents(StructType(fields), contents.folders))
 
     def insert_absent(self, rows: DataFrame) -> None:
-        """Add those of `rows`, one per key, whose key is not stored; rewrite nothing."""
-        contents = self._contents()
-        if contents is None:
-            self.replace(rows)
-            return
-        stored = self._scan(contents.schema, contents.folders)
-        absent = rows.join(stored.select(*self.keys), list(self.keys), "left_anti")
-        if set(absent.columns) != set(stored.columns):
-            absent = stored.limit(0).unionByName(absent, allowMissingColumns=True)
-        self._commit(absent, kept=contents.folders)
+        """Add those of `rows`, which has one per key, whose key is not stored."""
+        self.append(self.absent(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` in; per key the highest `ingest_seq`, stored or offered, wins whole."""
@@ -104,19 +113,20 @@ class StoredTable:
             holding = stored.join(stale, stale.columns, "left_semi").select(_PART).distinct()
             touched = [name for (name,) in holding.collect()]
         merged = merge(self._scan(contents.schema, touched))
-        self._commit(merged, kept=set(contents.folders) - set(touched))
+        self._commit(merged, _Contents(merged.schema, list(set(contents.folders) - set(touched))))
 
-    def _commit(self, rows: DataFrame, kept: Collection[str]) -> None:
+    def _commit(self, rows: DataFrame, kept: _Contents) -> None:
         version = self.folder.next_version()
         placed = rows.select("*", self._part())
         if self.sort_by:
-            placed = placed.orderBy(_PART, *self.sort_by)
+            placed = placed.sortWithinPartitions(_PART, *self.sort_by)
         elif self.partition_by:
             placed = placed.hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(version.path)
+        writer = placed.write.option("parquet.enable.dictionary", self.dictionaries)
+        writer.partitionBy(_PART).parquet(version.path)
         version_name = version.path.rpartition("/")[2]
         written = [f"{version_name}/{name}" for name in version.names() if name.startswith(_PART)]
-        contents = {"schema": rows.schema.jsonValue(), "folders": sorted([*kept, *written])}
+        contents = {"schema": kept.schema.jsonValue(), "folders": sorted(kept.folders + written)}
         version.write_text(_CONTENTS, json.dumps(contents))
 
     def _part(self) -> Column:

@@ -47,6 +47,9 @@ def write_awkward_tables(source: Path, target: Path) -> None:
                 _damage(row, table.schema, chance)
             for row in chance.sample(rows, len(rows) // 20):
                 _SPECIAL_DAMAGE.get(name, lambda *_: None)(row, chance)
+            # Rows with the same `ingest_seq` are always copies, also after the damage.
+            by_arrival = {row["ingest_seq"]: row for row in rows}
+            rows = [by_arrival[row["ingest_seq"]] for row in rows]
             rows += _repeats(rows, name, chance)
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")

@@ -4,9 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from matchframe.session import MAX_GROUP_ROWS
+from matchframe.session import MAX_GROUP_ROWS, get_session
 from matchframe.sources.folders import Folder
 from tests.awkward import write_awkward_tables
 
@@ -14,16 +13,14 @@ from tests.awkward import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", str(home / "warehouse"))
-        .config("spark.checkpoint.dir", str(home / "shared"))
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": 8,
+            "spark.sql.warehouse.dir": home / "warehouse",
+            "spark.checkpoint.dir": home / "shared",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
