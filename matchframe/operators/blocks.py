@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
@@ -18,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
 
 from matchframe.operators.arrays import to_matrix
 
@@ -45,7 +45,7 @@ class Blocks:
     def __init__(self, frame: DataFrame, numbers: Column, period: Column | None = None):
         period = F.lit(0) if period is None else period
         rows = frame.select(period.alias("period"), numbers.alias("numbers"))
-        schema = StructType([rows.schema["period"]]).add("rows", LongType()).add("data", BinaryType())
+        schema = f"period {rows.dtypes[0][1]}, rows bigint, data binary"
         self._blocks = rows.mapInArrow(_pack, schema).rdd.map(
             lambda block: (block.period, np.frombuffer(block.data).reshape(block.rows, -1))
         )
@@ -96,6 +96,10 @@ class Moments:
         mean, centred = _centre(block)
         return cls(len(block), mean, np.einsum("ij,ij->j", centred, centred))
 
+    @classmethod
+    def total(cls, parts: Iterable[Moments]) -> Moments:
+        return reduce(cls.__add__, parts)
+
     def __add__(self, other: Moments) -> Moments:
         count, shift = self.count + other.count, other.mean - self.mean
         between = np.outer(shift, shift) if self.scatter.ndim == 2 else shift**2

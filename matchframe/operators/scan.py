@@ -10,18 +10,17 @@ Input rows carry `values`, an array of doubles, and `played`. A row that is not
 `values`: it sees the history without becoming part of it, as a fixture does.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from matchframe.operators.arrays import DOUBLES, from_matrix
-from matchframe.operators.series import SLICE, Series
+from matchframe.operators.series import OPENS, SLICE, Series
 from matchframe.operators.smoothing import History, Means, Smoothing
 
 Batches = Iterable[pa.RecordBatch]
@@ -75,30 +74,15 @@ def scan(
     viewpoint: Viewpoint = before_each_row,
 ) -> DataFrame:
     """Let `report` turn each task's chunks of rows, with their means, into rows of `schema`."""
-    keys = list(series.keys)
     if series.split:
-        sliced, keys = series.sliced(frame), [*keys, SLICE]
+        sliced = series.sliced(frame)
         openings = _opening_histories(sliced, series, smoothing)
-        frame = sliced.unionByName(openings, allowMissingColumns=True)
+        frame, series = sliced.unionByName(openings, allowMissingColumns=True), series.by_slice()
 
     def run(batches: Batches) -> Batches:
-        return report(_chunks(batches, keys, smoothing, viewpoint))
+        return report(_chunks(batches, smoothing, viewpoint))
 
-    return _arranged(frame, keys, series).mapInArrow(run, schema)
-
-
-def key_runs(rows: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[dict, slice]]:
-    """The stretches of equal keys in a non-empty batch of sorted rows."""
-    changed = np.zeros(rows.num_rows - 1, dtype=bool)
-    for key in keys:
-        changed |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
-    starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
-    stretches = [slice(*ends) for ends in pairwise([*starts, rows.num_rows])]
-    return zip(rows.select(keys).take(starts).to_pylist(), stretches, strict=True)
-
-
-def _arranged(frame: DataFrame, keys: Sequence[str], series: Series) -> DataFrame:
-    return frame.repartition(*keys).sortWithinPartitions(*keys, *series.sort_columns())
+    return series.arranged(frame).mapInArrow(run, schema)
 
 
 def _small_batches(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
@@ -107,27 +91,32 @@ def _small_batches(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, size)
 
 
-def _played_values(rows: pa.RecordBatch, stretch: slice, width: int) -> np.ndarray:
-    return rows["values"][stretch].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+def _flags(rows: pa.RecordBatch, name: str) -> np.ndarray:
+    return rows[name].fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _stretches(rows: pa.RecordBatch, width: int) -> Iterator[tuple[bool, int, int, np.ndarray]]:
+    """For each series in a batch: whether it opens here, its bounds and its played values."""
+    opens = _flags(rows, OPENS)
+    values = rows["values"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    played_before = np.concatenate([[0], _flags(rows, "played").cumsum()])
+    for start, stop in pairwise([0, *(np.flatnonzero(opens[1:]) + 1).tolist(), rows.num_rows]):
+        yield opens[start], start, stop, values[played_before[start] : played_before[stop]]
 
 
-def _chunks(
-    batches: Batches, keys: Sequence[str], smoothing: Smoothing, viewpoint: Viewpoint
-) -> Chunks:
-    current, history = None, None
+def _chunks(batches: Batches, smoothing: Smoothing, viewpoint: Viewpoint) -> Chunks:
+    history = None
     for rows in _small_batches(batches, smoothing.chunk_rows):
-        played = rows["played"].fill_null(False).to_numpy(zero_copy_only=False)
+        played, resumes = _flags(rows, "played"), _HISTORY in rows.schema.names
         reported, parts = [], []
-        for key, stretch in key_runs(rows, keys):
-            if key != current:
-                current, history = key, History(smoothing)
-                if SLICE in key and (opening := rows[_HISTORY][stretch.start].as_py()):
-                    history = History.from_bytes(smoothing, opening)
-                    stretch = slice(stretch.start + 1, stretch.stop)
-            means = history.advance(_played_values(rows, stretch, smoothing.width))
-            wanted, points = viewpoint(played[stretch])
-            reported.append(stretch.start + wanted)
-            parts.append([array[points] for array in means])
+        for opens, start, stop, values in _stretches(rows, smoothing.width):
+            if opens and resumes and (saved := rows[_HISTORY][start].as_py()):
+                history, start = History.from_bytes(smoothing, saved), start + 1
+            elif opens:
+                history = History(smoothing)
+            wanted, points = viewpoint(played[start:stop])
+            reported.append(start + wanted)
+            parts.append([array[points] for array in history.advance(values)])
         positions = np.concatenate(reported)
         if len(positions):
             merged = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts, strict=True))
@@ -139,35 +128,34 @@ def _opening_histories(sliced: DataFrame, series: Series, smoothing: Smoothing)
 
     Its order columns are null, so the row sorts ahead of the slice's own.
     """
-    series_keys = list(series.keys)
-    keys = [*series_keys, SLICE]
+    keys = [*series.keys, SLICE]
     schema = StructType([*sliced.select(*keys).schema, StructField(_HISTORY, BinaryType())])
 
     def saved(row: pa.RecordBatch, history: History) -> pa.RecordBatch:
         return row.select(keys).append_column(_HISTORY, pa.array([history.to_bytes()]))
 
     def summarise(batches: Batches) -> Iterator[pa.RecordBatch]:
-        current, first_row, history = None, None, None
+        first_row, history = None, None
         for rows in _small_batches(batches, smoothing.chunk_rows):
-            for key, stretch in key_runs(rows, keys):
-                if key != current:
+            for opens, start, _, values in _stretches(rows, smoothing.width):
+                if opens:
                     if history is not None:
                         yield saved(first_row, history)
-                    current, first_row, history = key, rows[stretch][:1], History(smoothing)
-                history.advance(_played_values(rows, stretch, smoothing.width))
+                    first_row, history = rows.slice(start, 1), History(smoothing)
+                history.advance(values)
         if history is not None:
             yield saved(first_row, history)
 
     def chain(batches: Batches) -> Iterator[pa.RecordBatch]:
-        current, history = None, None
+        history = None
         for row in _small_batches(batches, 1):
-            if (key := row.select(series_keys).to_pylist()) != current:
-                current, history = key, History(smoothing)
+            if row[OPENS][0].as_py():
+                history = History(smoothing)
             yield saved(row, history)
             history.absorb(History.from_bytes(smoothing, row[_HISTORY][0].as_py()))
 
     # Only one series can cross each border between slices, which bounds this broadcast.
-    crossing = sliced.groupBy(*series_keys).agg(F.expr(f"min({SLICE}) < max({SLICE}) AS crosses"))
-    long_rows = sliced.join(F.broadcast(crossing.where("crosses")), series_keys, "left_semi")
-    summaries = _arranged(long_rows, keys, series).mapInArrow(summarise, schema)
-    return summaries.repartition(*series_keys).sortWithinPartitions(*keys).mapInArrow(chain, schema)
+    crossing = sliced.groupBy(*series.keys).agg(F.expr(f"min({SLICE}) < max({SLICE}) AS crosses"))
+    long_rows = sliced.join(F.broadcast(crossing.where("crosses")), list(series.keys), "left_semi")
+    summaries = series.by_slice().arranged(long_rows).mapInArrow(summarise, schema)
+    return Series(series.keys, (SLICE,)).arranged(summaries).mapInArrow(chain, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matchframe.session import MAX_GROUP_ROWS, setting
 from matchframe.sources.scratch import checkpoint
 
-SLICE = "_slice"
+SLICE, OPENS = "_slice", "_opens"
 
 
 def heavy_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
@@ -102,13 +102,26 @@ class Series:
         Range bounds come from a sample, so the numbers are checkpointed: a task that is run
         again after a lost executor must see the same ones.
         """
-        ranges = frame.repartitionByRange(*self.keys, *self.sort_columns())
+        ranges = frame.repartitionByRange(*self.keys, *self._sort_columns())
         return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
 
-    def sort_columns(self) -> list[Column]:
-        direction = F.desc_nulls_first if self.descending else F.asc_nulls_first
+    def by_slice(self) -> Series:
+        """The pieces into which `sliced` cuts the series, as series of their own."""
+        return replace(self, keys=(*self.keys, SLICE), split=False)
+
+    def arranged(self, frame: DataFrame) -> DataFrame:
+        """Bring each whole series together and in order, with `OPENS` true on its first row.
+
+        The window is what guarantees this. Spark may drop a bare `repartition` as redundant and
+        then, adapting the plan, change the partitioning that made it so.
+        """
+        marked = frame.selectExpr("*", f"row_number() {self._window()} = 1 AS {OPENS}")
+        return marked.sortWithinPartitions(*self.keys, *self._sort_columns())
+
+    def _sort_columns(self) -> list[Column]:
+        direction = F.desc if self.descending else F.asc
         return [direction(name) for name in self.order]
 
-    def _window(self, more_keys: Sequence[str], rows: str) -> str:
+    def _window(self, more_keys: Sequence[str] = (), rows: str = "") -> str:
         order = ", ".join(f"{name} {'DESC' if self.descending else 'ASC'}" for name in self.order)
         return f"OVER (PARTITION BY {', '.join([*self.keys, *more_keys])} ORDER BY {order} {rows})"

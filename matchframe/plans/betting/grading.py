@@ -94,6 +94,6 @@ def cover_bets(tables: Tables) -> DataFrame:
     """One decided cover pick per model and game."""
     picks = with_cover_pick(settled_bets(tables)).where("cover_won IS NOT NULL")
     return picks.selectExpr(
-        *["league", "model_name", "game_id", "season", "game_date", "prob_avg"],
-        *["cover_pick_home AS bet_home", "cover_won AS bet_won", "confident"],
+        "league", "model_name", "game_id", "season", "game_date", "prob_avg",
+        "cover_pick_home AS bet_home", "cover_won AS bet_won", "confident",
     )

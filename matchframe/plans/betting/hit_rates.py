@@ -20,7 +20,7 @@ _PROBABILITY_BINS = 10
 def bet_attributes(settled: DataFrame) -> DataFrame:
     """Describe each spread bet: size of edge and spread, the side backed, the market's view."""
     return settled.where("edge IS NOT NULL").selectExpr(
-        *["league", "model_name", "game_id", "edge", "bet_home", "ats_won"],
+        "league", "model_name", "game_id", "edge", "bet_home", "ats_won",
         "int(nullif(home_spread, 0) < 0) AS home_favored",
         "int(IF(bet_home = 1, home_spread < 0, home_spread > 0)) AS bet_favorite",
         "int(home_score_pred > away_score_pred) AS home_pred_winner",
@@ -40,7 +40,7 @@ def segment_hit_rates(bets: DataFrame) -> DataFrame:
     """
     outcomes = ["ats_won", "home_covered", "favorite_covered"]
     counts = {"bets": "count(1)"}
-    counts.update({f"{how}_{name}": f"{how}({name})" for name in outcomes for how in ("count", "sum")})
+    counts |= {f"{how}_{name}": f"{how}({name})" for name in outcomes for how in ("count", "sum")}
     cells = (
         bets.selectExpr("*", f"int(edge_band >= {BIG_EDGE}) AS big_edge")
         .groupBy("model_name", *ATTRIBUTES)
@@ -144,7 +144,7 @@ def error_metrics(settled: DataFrame) -> DataFrame:
 
 def betting_record(graded: DataFrame) -> DataFrame:
     """Per league and model, settled and pending picks and the wins and losses in each market."""
-    tallies = [
+    counts = [
         F.expr(f"count_if({market}_won = {value}) AS {market}_{outcome}")
         for market in ("ats", "ml", "total")
         for outcome, value in (("wins", 1), ("losses", 0))
@@ -152,5 +152,5 @@ def betting_record(graded: DataFrame) -> DataFrame:
     return (
         graded.where("model_name IS NOT NULL")
         .groupBy("league", "model_name")
-        .agg(F.expr("count(game_id) settled"), F.expr("count_if(game_id IS NULL) pending"), *tallies)
+        .agg(F.expr("count(game_id) settled"), F.expr("count(1) - count(game_id) pending"), *counts)
     )

@@ -75,12 +75,17 @@ def finished_games(tables: Tables) -> DataFrame:
     return counted(check_games(game_sides(tables)))
 
 
-def team_rows(games: DataFrame) -> DataFrame:
+def both_views(games: DataFrame) -> DataFrame:
     """Each game from both teams' points of view, with the sides as structs `own` and `opp`."""
     views = """inline(array(
         struct(1 AS home_game, home AS own, away AS opp),
         struct(0 AS home_game, away AS own, home AS opp)))"""
-    return games.selectExpr("* EXCEPT (home, away)", views).selectExpr(
+    return games.selectExpr("* EXCEPT (home, away)", views)
+
+
+def team_rows(games: DataFrame) -> DataFrame:
+    """`both_views` of finished games, with who played whom and how it ended."""
+    return both_views(games).selectExpr(
         "*",
         "own.team",
         "own.team_id",

@@ -42,7 +42,7 @@ def current_odds(tables: Tables, markets: Sequence[Market] = MARKETS) -> DataFra
     """Per game, under team codes, its newest stored row in each market as a struct, or null."""
     logs = {
         market.name: tables[market.table].selectExpr(
-            *["league", "gm_date AS game_date", "home_team", "away_team", "ingest_seq", "season"],
+            "league", "gm_date AS game_date", "home_team", "away_team", "ingest_seq", "season",
             *[f"{side}_{market.suffix} AS {side}" for side in SIDES],
         )
         for market in markets
@@ -92,8 +92,8 @@ def team_lines(games: DataFrame, tables: Tables) -> DataFrame:
         odds.extreme_quote(F.col("spreads")).alias("home_spread"),
         _extreme_odds(F.col("home_prices")).alias("home_ml"),
         _extreme_odds(F.col("away_prices")).alias("away_ml"),
-    )
-    lines = markets.withColumns(quotes).select(*FIXTURE_KEY, "spread.season", market.alias("market"))
+    ).alias("market")
+    lines = markets.withColumns(quotes).select(*FIXTURE_KEY, "spread.season", market)
     lined = (
         games.selectExpr("*", "home.team AS home_team", "away.team AS away_team")
         .join(lines, [*FIXTURE_KEY, "season"], "left")

@@ -17,8 +17,8 @@ def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = checkpoint(games.check_games(games.game_sides(Tables.at(spark, data_dir))))
     export_csv(games.set_aside(checked), scratch(spark, "games-set-aside"))
     return games.team_rows(games.counted(checked)).selectExpr(
-        *["league", "game_id", "team", "team_id", "opponent", "season", "game_date", "matchup"],
-        *["home_game", "win", "team_score", "point_diff"],
+        "league", "game_id", "team", "team_id", "opponent", "season", "game_date", "matchup",
+        "home_game", "win", "team_score", "point_diff",
     )
 
 

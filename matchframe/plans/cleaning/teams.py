@@ -1,4 +1,4 @@
-"""Team names. Sources use cities, full names, nicknames and old codes; results use current codes."""
+"""Team names. Sources use cities, full names, nicknames and old codes; results, current codes."""
 
 from pyspark.sql import DataFrame
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.seasons import season_of
 from matchframe.plans.betting.grading import averaged_cover_probability
-from matchframe.plans.cleaning.odds import DEFAULT_BOOK
+from matchframe.plans.cleaning.odds import DEFAULT_BOOK, clean_slate
 from matchframe.plans.features import differences
+from matchframe.plans.features.fixtures import fixture_games
 from matchframe.plans.models import learners, matrices
 from matchframe.plans.models.matrices import COVER_FEATURES, COVER_KEY, Matrix
 from matchframe.plans.models.training import ModelSet
@@ -30,22 +31,25 @@ def finished_seasons(tables: Tables, as_of: date) -> Matrix:
 
 def train(matrix: Matrix, target: Folder, classifier: str = "logistic") -> None:
     """Fit one of the `CLASSIFIERS` of covering and save it with its scaling."""
-    ModelSet.fit(matrix, {"cover": learners.CLASSIFIERS[classifier]("team_covered")}).save(target)
+    learner = learners.CLASSIFIERS[classifier]("team_covered")
+    ModelSet.fit(matrix, {classifier: learner}).save(target)
 
 
 def run_day(
     tables: Tables, saved: Folder, log: Folder, as_of: date, book: str = DEFAULT_BOOK
 ) -> DataFrame:
     """Score both rows of each fixture of `as_of` and append the averaged chance to `log`."""
-    rows = matrices.with_cover_features(differences.slate_features(tables, as_of, book))
+    slate = checkpoint(fixture_games(clean_slate(tables, book), as_of))
+    rows = matrices.with_cover_features(differences.slate_features(tables, slate))
+    loaded = ModelSet.load(saved)
+    (name,) = loaded.models
     fixtures = (
-        ModelSet.load(saved)
-        .score(rows)
+        loaded.score(rows)
         .groupBy(*FIXTURE_KEY)
         .agg(
             F.expr("max(spread) FILTER (WHERE home_game = 1) AS home_spread"),
-            F.expr("max(cover) FILTER (WHERE home_game = 1) AS home_cover_prob"),
-            F.expr("max(cover) FILTER (WHERE home_game = 0) AS away_cover_prob"),
+            F.expr(f"max({name}) FILTER (WHERE home_game = 1) AS home_cover_prob"),
+            F.expr(f"max({name}) FILTER (WHERE home_game = 0) AS away_cover_prob"),
         )
         .withColumn("home_cover_avg", averaged_cover_probability())
     )

@@ -1,7 +1,5 @@
 """The difference table: two mirrored rows per game with own-minus-opponent form and Elo."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from matchframe.functions.numbers import pack_sql, unpack_sql
@@ -9,9 +7,8 @@ from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
 from matchframe.operators.series import Series
 from matchframe.plans.cleaning.games import game_rows, results, team_series
-from matchframe.plans.cleaning.odds import DEFAULT_BOOK
 from matchframe.plans.features import schedule, season
-from matchframe.plans.features.fixtures import among_games, fixture_games, fixtures_first
+from matchframe.plans.features.fixtures import among_games, fixtures_first
 from matchframe.plans.features.season import Fading
 from matchframe.plans.ratings import elo
 from matchframe.sources.folders import Folder
@@ -44,13 +41,10 @@ def difference_features(tables: Tables, fading: Fading = DEFAULT_FADING) -> Data
 
 
 def slate_features(
-    tables: Tables,
-    as_of: date | None = None,
-    book: str = DEFAULT_BOOK,
-    fading: Fading = DEFAULT_FADING,
+    tables: Tables, fixtures: DataFrame, fading: Fading = DEFAULT_FADING
 ) -> DataFrame:
-    """The two rows that each fixture would have if it were its league's next game."""
-    games, fixtures = season.rated_games(tables), fixture_games(tables, as_of, book)
+    """The two rows that each of `fixture_games` would have if it were its league's next game."""
+    games = season.rated_games(tables)
     rows = among_games(season.season_inputs(games, tables), fixtures)
     ratings = elo.replay(
         results(games), fixtures=fixtures, large_leagues=elo.large_leagues(tables)

@@ -127,7 +127,9 @@ def smoothed_matchups(games: DataFrame, teams: Series, spans: Mapping[str, int])
     A statistic uses its entry in `spans` on both sides, or `DEFAULT_SPAN`.
     """
     decays = span_decay(np.array([[spans.get(name, DEFAULT_SPAN) for name in STATISTICS] * 2]))
-    rows = team_rows(games).selectExpr(*_TEAM_GAME, "concat(own.stats, opp.stats) AS `values`")
+    rows = team_rows(games).selectExpr(
+        *_TEAM_GAME, "home_game", "team_score", "concat(own.stats, opp.stats) AS `values`"
+    )
     smoothing = Smoothing(decays.size, decays)
     return scan.with_features(rows, teams, smoothing, lambda _, means: means.weighted[:, 0])
 

@@ -37,12 +37,10 @@ def league_averages(games: DataFrame) -> DataFrame:
 
 
 def relative_form(games: DataFrame, teams: Series) -> DataFrame:
-    """Smoothed own and allowed statistics minus the league's average on that day."""
-    own = [f"features[{i}] - averages[{i}] AS {name}_rel" for i, name in enumerate(STATISTICS)]
-    by_name = sorted(_POSITIONS, key=lambda i: f"{STATISTICS[i]}_opp_rel")
-    allowed = pack_sql(f"features[{len(STATISTICS) + i}] - averages[{i}]" for i in by_name)
+    """The rows of `smoothed_matchups` with that day's league `averages` taken off `features`."""
+    relative = "zip_with(features, concat(averages, averages), (form, average) -> form - average)"
     return (
         smoothed_matchups(games, teams, spans={})
         .join(league_averages(games), LEAGUE_DAY, "left")
-        .selectExpr("league", "game_id", "team", *own, f"{allowed} AS opp_features")
+        .withColumn("features", F.expr(relative))
     )

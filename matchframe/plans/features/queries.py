@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.numbers import repack_sql, unpack_sql
 from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS, paced_games
 from matchframe.plans.cleaning.games import finished_games, team_rows, team_series
+from matchframe.plans.cleaning.odds import clean_slate
 from matchframe.plans.defaults import LAST_REFRESH, TODAY
 from matchframe.plans.features import differences, forecasts, form, league, schedule, season, wide
+from matchframe.plans.features.fixtures import fixture_games
 from matchframe.sources.csv_files import export_csv, read_csv
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint, scratch
@@ -91,7 +93,8 @@ def league_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_relative_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form, and what it allows, relative to the league average of that day."""
     tables = Tables.at(spark, data_dir)
-    return league.relative_form(checkpoint(paced_games(tables)), team_series(tables))
+    rows = league.relative_form(checkpoint(paced_games(tables)), team_series(tables))
+    return _own_and_allowed(rows, "rel")
 
 
 def one_step_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +121,7 @@ def tuned_span_form(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.at(spark, data_dir)
     games, teams = checkpoint(paced_games(tables)), team_series(tables)
     spans = forecasts.best_spans(_exported(forecasts.smoothing_sweep(games, teams)))
-    own = [f"{name}_ewma" for name in STATISTICS]
-    allowed = [f"{name}_ewma" for name in OPPONENT_STATISTICS]
-    return forecasts.smoothed_matchups(games, teams, spans).selectExpr(
-        *_TEAM_GAME,
-        *unpack_sql("features", own),
-        f"{repack_sql('features', [*own, *allowed], sorted(allowed))} AS opp_features",
-    )
+    return _own_and_allowed(forecasts.smoothed_matchups(games, teams, spans), "ewma")
 
 
 def matchup_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +138,8 @@ def feature_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     wide.extend(tables, table, run_no=2)
     return table.read().selectExpr(
         *table.keys,
-        *["run_no", "season", "game_date", "home_team_score", "away_team_score", "home_spread"],
-        *["home_pts_l5", "away_pts_l20", "home_efg_pct_l10", "int(home_rest) AS home_rest"],
+        "run_no", "season", "game_date", "home_team_score", "away_team_score", "home_spread",
+        "home_pts_l5", "away_pts_l20", "home_efg_pct_l10", "int(home_rest) AS home_rest",
     )
 
 
@@ -164,12 +161,21 @@ def matchup_features_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slate_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixture's model features, by the same rules as in training."""
-    return wide.slate_features(Tables.at(spark, data_dir))
+    tables = Tables.at(spark, data_dir)
+    return wide.slate_features(tables, fixture_games(clean_slate(tables)))
 
 
 def slate_features_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixture's two mirrored rows with form differences, ratings and lines as of its day."""
-    return differences.slate_features(Tables.at(spark, data_dir))
+    tables = Tables.at(spark, data_dir)
+    return differences.slate_features(tables, fixture_games(clean_slate(tables)))
+
+
+def _own_and_allowed(rows: DataFrame, suffix: str) -> DataFrame:
+    own = [f"{name}_{suffix}" for name in STATISTICS]
+    allowed = [f"{name}_{suffix}" for name in OPPONENT_STATISTICS]
+    packed = repack_sql("features", [*own, *allowed], sorted(allowed))
+    return rows.selectExpr(*_TEAM_GAME, *unpack_sql("features", own), f"{packed} AS opp_features")
 
 
 def _exported(sweep: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.series import Series
+from matchframe.sources.scratch import checkpoint
 
 SCHEDULE_FEATURES = ["rest", "threein4b2b", "threein4"]
 LONGEST_REST = 7
@@ -24,7 +25,7 @@ def with_rest(rows: DataFrame, series: Series, longest: int) -> DataFrame:
     if not series.split:
         return rows.selectExpr("*", rest(", ".join(series.order)))
     # However long a series is, the calendar bounds its number of days.
-    day = [*series.keys, "game_date"]
+    rows, day = checkpoint(rows), [*series.keys, "game_date"]
     days = rows.groupBy(*day).agg(
         F.expr("bool_or(played) AS played"), F.expr("min(IF(played, game_id, NULL)) AS _first")
     )
@@ -64,7 +65,7 @@ def with_congestion(rows: DataFrame, series: Series) -> DataFrame:
 
     if not series.split:
         return congestion(rows.selectExpr("*", "int(played) AS _games"))
-    day = [*series.keys, "game_date"]
+    rows, day = checkpoint(rows), [*series.keys, "game_date"]
     return rows.join(congestion(rows.groupBy(*day).agg(F.expr("count_if(played) _games"))), day)
 
 

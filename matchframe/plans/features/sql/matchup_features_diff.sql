@@ -1,5 +1,6 @@
 WITH appearances AS (SELECT *, game_id AS fixture FROM rated_sides)
-SELECT league, game_id, team, a.season, a.game_date, home_game, point_diff, win, team_covered, diffs,
+SELECT league, game_id, team, a.season, a.game_date,
+       home_game, point_diff, win, team_covered, diffs,
        if(home_game = 1, home_rating_before, away_rating_before) AS team_rating_i,
        if(home_game = 1, away_rating_before, home_rating_before) AS opp_rating_i,
        if(home_game = 1, home_win_prob, 1 - home_win_prob) AS team_elo_pred,

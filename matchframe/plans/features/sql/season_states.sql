@@ -20,7 +20,8 @@ WITH measured AS (
 ), history AS (
     SELECT *, (league, season, team, name) AS series
     FROM (SELECT * FROM amounts UNION ALL
-          SELECT league, season, team, max(game_no) + 1, name, NULL, decay FROM amounts GROUP BY ALL)
+          SELECT league, season, team, max(game_no) + 1, name, NULL, decay
+          FROM amounts GROUP BY ALL)
 ), states AS (
     SELECT league, season, team, game_no, name, smoothed AS amount, decay = 1 OR seen >= 5 AS warm
     FROM ({weighted_means})

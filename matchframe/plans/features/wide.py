@@ -1,7 +1,6 @@
 """The main feature table: one row per game with both teams' form going into it."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,8 @@ from matchframe.functions.numbers import gapless_sql, pack_sql, unpack_sql
 from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
 from matchframe.plans.cleaning.games import game_rows, team_series
-from matchframe.plans.cleaning.odds import DEFAULT_BOOK
 from matchframe.plans.features import form, schedule
-from matchframe.plans.features.fixtures import among_games, fixture_games, fixtures_first
+from matchframe.plans.features.fixtures import among_games, fixtures_first
 from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.store import StoredTable
@@ -66,12 +64,10 @@ def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
     return games.selectExpr(*GAME_KEY, *facts, _BOTH_SIDES)
 
 
-def slate_features(
-    tables: Tables, as_of: date | None = None, book: str = DEFAULT_BOOK
-) -> DataFrame:
-    """The `MODEL_FEATURES` of the fixtures on `as_of`, or on any day; null without history."""
+def slate_features(tables: Tables, fixtures: DataFrame) -> DataFrame:
+    """The `MODEL_FEATURES` of `fixture_games`; those that lack a history are null."""
     teams = fixtures_first(team_series(tables))
-    rows = among_games(form.form_inputs(tables), fixture_games(tables, as_of, book))
+    rows = among_games(form.form_inputs(tables), fixtures)
     sides = form.form_features(
         schedule.with_schedule(rows, teams),
         teams,

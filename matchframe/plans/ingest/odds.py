@@ -32,7 +32,8 @@ _CODED_GAME = ["league", "gm_date", "away_code", "home_code"]
 def played_pages(cells: DataFrame, markets: Sequence[str], period: str) -> DataFrame:
     """The cells of some markets for one betting period, without postponed games."""
     postponed = F.lower(F.trim("event_status")).eqNullSafe("postponed")
-    return cells.where(F.col("market").isin(*markets) & (F.col("bet_period") == period) & ~postponed)
+    wanted = F.col("market").isin(*markets) & (F.col("bet_period") == period)
+    return cells.where(wanted & ~postponed)
 
 
 def full_game_quotes(cells: DataFrame) -> DataFrame:

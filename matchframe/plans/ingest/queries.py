@@ -48,12 +48,14 @@ def tracking_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(spark, lambda name: landing.drop(name, tables[name]), boxscores.TRACKING_TABLES)
     boxscores.backfill_tracking(landing, warehouse)
     both = _stacked(
-        stored(warehouse, name).read().selectExpr("*", f"'{level}' row_level", f"{level}_id entity_id")
+        stored(warehouse, name)
+        .read()
+        .selectExpr("*", f"'{level}' AS row_level", f"{level}_id AS entity_id")
         for level, name in zip(("team", "player"), boxscores.TRACKING_TABLES, strict=True)
     )
     return both.selectExpr(
-        *["row_level", *GAME_KEY, "entity_id", "team_id", "ingest_seq"],
-        *["player_name", "player_comment", "mins", "spd", "dist", "tchs", "passes"],
+        "row_level", *GAME_KEY, "entity_id", "team_id", "ingest_seq",
+        "player_name", "player_comment", "mins", "spd", "dist", "tchs", "passes",
     )
 
 

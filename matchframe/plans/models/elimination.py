@@ -64,10 +64,11 @@ def fold_accuracies(
     if not training:
         return None
     shrink = ridge(len(columns), penalty)
-    factors = {
-        fold: np.linalg.inv(np.linalg.cholesky(LOGISTIC.curvature * mean_products(moments, len(columns)) + shrink))
+    bounds = {
+        fold: LOGISTIC.curvature * mean_products(moments, len(columns)) + shrink
         for fold, moments in training.items()
     }
+    factors = {fold: np.linalg.inv(np.linalg.cholesky(bound)) for fold, bound in bounds.items()}
     weights = {fold: np.zeros(inside.shape) for fold in training}
 
     def measure(period: Period, block: np.ndarray) -> dict:

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.functions.numbers import flag
 from matchframe.operators.blocks import Moments, Period
 from matchframe.operators.series import Series
 
@@ -26,7 +27,7 @@ class Folds:
         """From the moments of each period, those that each fold with two sides trains on."""
         return {key: past for key, past in moments_before(periods).items() if key in self.validated}
 
-    def describe(self, rows: DataFrame) -> DataFrame:
+    def describe(self, rows: DataFrame, scheme: str) -> DataFrame:
         """The size and the dates of both sides of every fold, also of an empty one."""
         periods = rows.groupBy(self.period.alias("period")).agg(
             F.expr("count(1) size"), F.expr("min(game_date) first"), F.expr("max(game_date) last")
@@ -36,7 +37,7 @@ class Folds:
         return (
             periods.union(nothing)
             .select("*", F.posexplode(F.lit(list(self.validated))).alias("place", "held_out"))
-            .groupBy(F.expr("place + 1 AS fold_no"))
+            .groupBy(F.lit(scheme).alias("scheme"), F.expr("place + 1 AS fold_no"))
             .agg(
                 F.expr(f"coalesce(sum(size) {trains}, 0) AS train_rows"),
                 F.expr(f"coalesce(sum(size) {validates}, 0) AS valid_rows"),
@@ -70,16 +71,20 @@ def block_folds(rows: DataFrame, keys: Sequence[str], count: int = FOLD_COUNT) -
     numbered = Series(("pool",), order).numbered(rows.selectExpr("0 AS pool", *order), "place")
     openers = numbered.where(F.col("place").isin(starts)).select(*order).collect()
     reached = [
-        (F.struct(*order) >= F.struct(*[F.lit(row[name]).alias(name) for name in order])).cast("int")
+        flag(F.struct(*order) >= F.struct(*[F.lit(row[name]).alias(name) for name in order]))
         for row in openers
     ]
     return Folds(sum(reached, F.lit(0)), range(1, count + 1))
 
 
+def holdout_cutoff(games: DataFrame, test_share: float) -> Column:
+    """The date of some game after which about `test_share` of the games were played."""
+    point = F.percentile_approx("game_date", 1 - test_share, _RANK_ACCURACY)
+    return F.lit(games.agg(point).first()[0]).cast("date")
+
+
 def chronological_holdout(games: DataFrame, test_share: float = 0.1) -> DataFrame:
     """Mark about the latest `test_share` of the games as test rows, never dividing a day."""
-    point = F.percentile_approx("game_date", 1 - test_share, _RANK_ACCURACY)
-    cutoff = F.lit(games.agg(point).first()[0]).cast("date")
-    return games.withColumn("cutoff_date", cutoff).selectExpr(
+    return games.withColumn("cutoff_date", holdout_cutoff(games, test_share)).selectExpr(
         "*", "IF(game_date <= cutoff_date, 'train', 'test') AS split_name"
     )

@@ -59,9 +59,8 @@ class Matrix:
 
     def keeping(self, names: Sequence[str]) -> Matrix:
         """The same rows with only the named features."""
-        old, places = self.scaling, [self.names.index(name) for name in names]
         rows = self.rows.withColumn("features", F.expr(repack_sql("features", self.names, names)))
-        return Matrix(rows, self.keys, Scaling(names, old.mean[places], old.deviation[places], old.rows))
+        return Matrix(rows, self.keys, self.scaling.keeping(names))
 
     def train_blocks(self, labels: Sequence[str], period: Column | None = None) -> Blocks:
         """The train rows as blocks of a constant 1, the standardised features and the labels."""
@@ -80,7 +79,7 @@ def design_blocks(rows: DataFrame, labels: Sequence[str], period: Column | None
 def game_rows(tables: Tables) -> DataFrame:
     """The games of the main feature table with their labels, spread and model features."""
     games = wide.wide_features(tables, wide.MODEL_FEATURES)
-    return games.selectExpr(*GAME_KEY, "season", "game_date", *GAME_LABELS, "home_spread", "features")
+    return games.select(*GAME_KEY, "season", "game_date", *GAME_LABELS, "home_spread", "features")
 
 
 def game_matrix(tables: Tables, test_season: str = GAME_TEST_SEASON) -> Matrix:

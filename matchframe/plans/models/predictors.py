@@ -1,21 +1,22 @@
 """Score, win and cover models, each saved in a folder beside a report of how well it does."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.operators.blocks import task_count
 from matchframe.plans.models import learners, training
 from matchframe.plans.models.folds import Folds
 from matchframe.plans.models.learners import Learner
 from matchframe.plans.models.matrices import Matrix
 from matchframe.plans.models.training import ModelSet, train_and_score
-from matchframe.session import small_frame
+from matchframe.session import side_by_side, small_frame
 from matchframe.sources.csv_files import export_csv
 from matchframe.sources.folders import Folder
 
-BASE_SCORES = ["boosted", "hinge_decision", "logistic"]
 EXTREME_WEIGHTS, TOP_IMPORTANCES = 10, 40
 
 _SIDES = ("home", "away")
@@ -72,20 +73,25 @@ def by_model(scored: DataFrame, names: Sequence[str], **suffixes: str) -> DataFr
     return scored.selectExpr("*", f"inline(array({structs}))")
 
 
-def stack_win_models(matrix: Matrix, folds: Folds) -> DataFrame:
-    """The test rows with three base models' scores and `blend`, a logistic model over them.
+def stack(matrix: Matrix, folds: Folds, label: str, classifiers: Sequence[str]) -> DataFrame:
+    """The test rows with the named classifiers' scores and `blend`, a logistic model over them.
 
-    The blend learns only from scores of models that had not seen the scored season or a later one.
+    The blend learns only from scores of models that had not seen the scored period or a later one.
     """
-    bases = {name: learners.CLASSIFIERS[name]("home_wl") for name in ("boosted", "hinge", "logistic")}
-    assembler = VectorAssembler(inputCols=BASE_SCORES, outputCol="features")
+    bases = {name: learners.CLASSIFIERS[name](label) for name in classifiers}
+    scores = ["hinge_decision" if name == "hinge" else name for name in classifiers]
+    assembler = VectorAssembler(inputCols=scores, outputCol="features")
+    if not matrix.scaling.rows:
+        return training.unscored(matrix.rows, [*bases, "blend"])
     with training.vectors(matrix, matrix.train) as train:
-        past = assembler.transform(training.out_of_fold(train, bases, folds))
-        if past.isEmpty():
-            return training.unscored(past, ["blend"])
-        final = ModelSet(matrix.scaling, training.fit_all(bases, train))
-    blend = training.fit(learners.logistic("home_wl", penalty=0.001), past)
-    return training.predict(assembler.transform(final.score(matrix.test)), {"blend": blend})
+        jobs = partial(training.fit_all, bases), partial(training.out_of_fold, bases, folds)
+        final, past = side_by_side(matrix.spark, lambda job: job(train), jobs)
+    if past.isEmpty():
+        return training.unscored(matrix.rows, [*bases, "blend"])
+    past = past.coalesce(task_count(matrix.spark, matrix.scaling.rows * len(scores)))
+    blend = training.fit(learners.logistic(label, penalty=0.001), assembler.transform(past))
+    tested = assembler.transform(ModelSet(matrix.scaling, final).score(matrix.test))
+    return training.predict(tested, {"blend": blend})
 
 
 def weights_report(matrix: Matrix, folder: Folder) -> DataFrame:
@@ -105,7 +111,9 @@ def weights_report(matrix: Matrix, folder: Folder) -> DataFrame:
     used = "PARTITION BY model_name, weight != 0"
     highlighted = f"""IF(model_name = 'boosted', rank_no <= {TOP_IMPORTANCES},
         rank_no <= {EXTREME_WEIGHTS} OR rank_no > count(1) OVER ({used}) - {EXTREME_WEIGHTS})"""
-    ranked = small_frame(matrix.spark, rows, "model_name string, feature string, weight double").selectExpr(
-        "*", f"IF(weight != 0, row_number() OVER ({used} ORDER BY weight DESC, feature), NULL) rank_no"
+    rank = f"IF(weight != 0, row_number() OVER ({used} ORDER BY weight DESC, feature), NULL)"
+    return (
+        small_frame(matrix.spark, rows, "model_name string, feature string, weight double")
+        .selectExpr("*", f"{rank} AS rank_no")
+        .selectExpr("*", f"coalesce({highlighted}, false) AS highlighted")
     )
-    return ranked.selectExpr("*", f"coalesce({highlighted}, false) AS highlighted")

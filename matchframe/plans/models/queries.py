@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from matchframe.plans.models import (
     backtests,
+    classifier_tuning,
     folds,
     learners,
     matrices,
+    points,
     predictors,
     screens,
     selection,
     similarity,
     tuning,
 )
-from matchframe.plans.models.matrices import COVER_KEY, GAME_TEST_SEASON, SCORES, Matrix
-from matchframe.session import small_frame
+from matchframe.plans.models.matrices import (
+    COVER_KEY,
+    COVER_TEST_SEASON,
+    GAME_TEST_SEASON,
+    SCORES,
+    Matrix,
+)
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint, scratch
 from matchframe.sources.tables import Tables
@@ -40,9 +47,8 @@ def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding validation folds by season and five by equal blocks of time."""
     games = matrices.game_rows(Tables.at(spark, data_dir))
     train = checkpoint(games.where(F.col("season") < GAME_TEST_SEASON).select(*_DATED_GAME))
-    by_season = folds.season_folds(GAME_TEST_SEASON).describe(train)
-    by_block = folds.block_folds(train, GAME_KEY).describe(train)
-    return by_season.selectExpr("'season' AS scheme", "*").union(by_block.selectExpr("'block'", "*"))
+    by_season = folds.season_folds(GAME_TEST_SEASON).describe(train, "season")
+    return by_season.union(folds.block_folds(train, GAME_KEY).describe(train, "block"))
 
 
 def chronological_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +75,7 @@ def correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components that keep 95% of the cover features' variance."""
-    kept = screens.principal_components(_covers(spark, data_dir))
-    shares = kept.variance_shares
-    rows = zip(range(1, len(shares) + 1), shares, shares.cumsum(), kept.loadings.tolist(), strict=True)
-    schema = "component_no int, variance_share double, cumulative_share double, loadings array<double>"
-    return small_frame(spark, rows, schema)
+    return screens.principal_components(_covers(spark, data_dir)).to_frame(spark)
 
 
 def forward_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +104,18 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
     return selection.eliminate_recursively(matrix, by_block, folder)
 
 
+def boosted_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ever smaller feature sets for the boosted win model, by its own importances."""
+    by_season, folder = folds.season_folds(GAME_TEST_SEASON, count=2), scratch(spark, "selection")
+    return selection.eliminate_by_importance(_games(spark, data_dir), by_season, folder)
+
+
+def cover_classifier_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomly drawn settings of the four cover classifiers, compared over season folds."""
+    by_season, folder = folds.season_folds(COVER_TEST_SEASON), scratch(spark, "tuning")
+    return classifier_tuning.tune(_covers(spark, data_dir), by_season, "team_covered", folder)
+
+
 def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five penalties for the score model, compared over season folds."""
     by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "tuning")
@@ -131,8 +145,8 @@ def linear_win_models(spark: SparkSession, data_dir: str) -> DataFrame:
     models = {"logistic": learners.logistic("home_wl"), "hinge": learners.hinge("home_wl")}
     rows = predictors.classify(_games(spark, data_dir), models, scratch(spark, "model"))
     return rows.where(_TESTED).selectExpr(
-        *["model_name", *GAME_KEY, "home_wl", "decision"],
-        *["prob AS home_win_prob", "int(decision > 0) AS pick_home"],
+        "model_name", *GAME_KEY, "home_wl", "decision",
+        "prob AS home_win_prob", "int(decision > 0) AS pick_home",
     )
 
 
@@ -157,21 +171,39 @@ def neural_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacked_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in each test game, from a blend of three models."""
-    by_season = folds.season_folds(GAME_TEST_SEASON)
-    return predictors.stack_win_models(_games(spark, data_dir), by_season).selectExpr(
-        *[*GAME_KEY, "home_wl", "boosted boosted_prob", "hinge_decision", "logistic logistic_prob"],
-        *["blend AS home_win_prob", "int(blend > 0.5D) AS pick_home"],
+    by_season, bases = folds.season_folds(GAME_TEST_SEASON), ["boosted", "hinge", "logistic"]
+    return predictors.stack(_games(spark, data_dir), by_season, "home_wl", bases).selectExpr(
+        *GAME_KEY, "home_wl", "boosted boosted_prob", "hinge_decision", "logistic logistic_prob",
+        "blend AS home_win_prob", "int(blend > 0.5D) AS pick_home",
     )
 
 
 def cover_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's chance to cover, from logistic, hinge, boosted and random-forest models."""
     models = {name: family("team_covered") for name, family in learners.CLASSIFIERS.items()}
-    return predictors.classify(_covers(spark, data_dir), models, scratch(spark, "model")).selectExpr(
+    rows = predictors.classify(_covers(spark, data_dir), models, scratch(spark, "model"))
+    return rows.selectExpr(
         "model_name", *COVER_KEY, "split_name", "team_covered", "prob cover_prob", "pick cover_pred"
     )
 
 
+def stacked_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's chance to cover, from a blend of the four cover classifiers."""
+    by_season, bases = folds.season_folds(COVER_TEST_SEASON), list(learners.CLASSIFIERS)
+    return predictors.stack(_covers(spark, data_dir), by_season, "team_covered", bases).selectExpr(
+        *COVER_KEY, "team_covered", "logistic logistic_prob", "hinge_decision",
+        "boosted boosted_prob", "forest forest_prob",
+        "blend AS cover_prob", "int(blend > 0.5D) AS cover_pred",
+    )
+
+
+def team_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A team's points in the latest fifth of games, from both sides' league-relative form."""
+    matrix = points.points_matrix(Tables.at(spark, data_dir))
+    rows = points.predict_points(matrix, scratch(spark, "model")).where(_TESTED)
+    return rows.select("model_name", *matrix.keys, "game_date", "team_score", "points_pred")
+
+
 def model_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear weights and tree importances of every feature, with the strongest marked."""
     return predictors.weights_report(_games(spark, data_dir), scratch(spark, "model"))
@@ -191,16 +223,17 @@ def walk_forward_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     """Spread bets and balances of a score model that is tuned and refitted every season."""
     games = matrices.game_rows(Tables.at(spark, data_dir))
     return backtests.score_backtest(games, scratch(spark, "backtest")).selectExpr(
-        *[*_DATED_GAME, *SCORES, "home_spread", "home_score_pred", "away_score_pred"],
-        *["bet_home", "ats_won", "balance_after"],
+        *_DATED_GAME, *SCORES, "home_spread", "home_score_pred", "away_score_pred",
+        "bet_home", "ats_won", "balance_after",
     )
 
 
 def walk_forward_cover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiered bets and balances of a cover model that is refitted every season."""
-    return backtests.cover_backtest(_covers(spark, data_dir), scratch(spark, "backtest")).selectExpr(
-        *[*_DATED_GAME, "home_covered", "home_cover_prob", "away_cover_prob"],
-        *[*_COVER_PICK, "stake", "balance_after"],
+    bets = backtests.cover_backtest(_covers(spark, data_dir), scratch(spark, "backtest"))
+    return bets.selectExpr(
+        *_DATED_GAME, "home_covered", "home_cover_prob", "away_cover_prob",
+        *_COVER_PICK, "stake", "balance_after",
     )
 
 

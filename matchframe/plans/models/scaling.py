@@ -42,6 +42,11 @@ class Scaling:
         deviation = moments.deviation if moments.count else moments.scatter
         return cls(names, moments.mean, deviation, moments.count)
 
+    def keeping(self, names: Sequence[str]) -> Scaling:
+        """The scaling of only the named features."""
+        places = [self.names.index(name) for name in names]
+        return Scaling(names, self.mean[places], self.deviation[places], self.rows)
+
     def apply(self, frame: DataFrame) -> DataFrame:
         """Standardise the array `features`."""
         mean, scale = self.mean, unit_scale(self.deviation)
@@ -54,5 +59,6 @@ class Scaling:
 
     @classmethod
     def load(cls, folder: Folder) -> Scaling:
-        _, names, mean, deviation, rows = zip(*sorted(read_csv(folder, _SCHEMA).collect()), strict=True)
+        features = sorted(read_csv(folder, _SCHEMA).collect())
+        _, names, mean, deviation, rows = zip(*features, strict=True)
         return cls(list(names), np.array(mean), np.array(deviation), rows[0])

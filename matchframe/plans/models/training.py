@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
+from pyspark.ml.classification import LinearSVCModel, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,9 +97,17 @@ def as_vectors(rows: DataFrame) -> DataFrame:
 
 def fit(learner: Learner, rows: DataFrame) -> Model:
     """Fit one learner on rows whose `features` are vectors."""
-    metadata = _TWO_CLASSES if learner.classifies else {}
+    # Without being told, most classifiers reject labels that are all 0. Logistic regression
+    # accepts them, and if it is told, it wrongly predicts 1.
+    told = learner.classifies and learner.family is not LogisticRegression
+    metadata = _TWO_CLASSES if told else {}
     label = F.col(learner.label).cast("double").alias("label", metadata=metadata)
-    return learner.family(**learner.settings).fit(rows.select("features", label))
+    model = learner.family(**learner.settings).fit(rows.select("features", label))
+    if isinstance(model, HasTrainingSummary):
+        # The summary drags the session into every scoring task. Spark 4.1 cannot serialise a
+        # session in which any job has used an `Observation`.
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def fit_all(learners: Mapping[str, Learner], rows: DataFrame) -> dict[str, Model]:
@@ -142,7 +151,7 @@ def train_and_score(matrix: Matrix, learners: Mapping[str, Learner], folder: Fol
     return checkpoint(ModelSet.load(folder).score(matrix.rows))
 
 
-def out_of_fold(rows: DataFrame, learners: Mapping[str, Learner], folds: Folds) -> DataFrame:
+def out_of_fold(learners: Mapping[str, Learner], folds: Folds, rows: DataFrame) -> DataFrame:
     """Score each fold's validation `vectors` with models that saw only the periods before it."""
     periods = sorted(period for (period,) in rows.select(folds.period).distinct().collect())
     usable = [period for period in periods[1:] if period in folds.validated]
@@ -153,8 +162,18 @@ def out_of_fold(rows: DataFrame, learners: Mapping[str, Learner], folds: Folds)
         return fit(learners[name], rows.where(folds.period < period))
 
     models = dict(zip(fits, side_by_side(rows.sparkSession, fit_before, fits), strict=True))
-    scored = [
-        predict(rows.where(folds.period == period), {name: models[period, name] for name in learners})
-        for period in usable
-    ]
+    by_period = {period: {name: models[period, name] for name in learners} for period in usable}
+    scored = [predict(rows.where(folds.period == one), by_period[one]) for one in usable]
     return checkpoint(reduce(DataFrame.union, scored, unscored(rows, list(learners))))
+
+
+def fold_accuracies(
+    learners: Mapping[str, Learner], folds: Folds, rows: DataFrame
+) -> dict[str, list[float]]:
+    """Each classifier's validation accuracy in every fold that has two sides, in time order."""
+    hits = [
+        F.expr(f"avg(int(int({name} > 0.5D) = {learner.label})) AS {name}")
+        for name, learner in learners.items()
+    ]
+    by_fold = sorted(out_of_fold(learners, folds, rows).groupBy(folds.period).agg(*hits).collect())
+    return {name: [fold[name] for fold in by_fold] for name in learners}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchframe.operators.dedupe import first_per_key
-from matchframe.operators.series import heavy_groups
+from matchframe.operators.series import Series, heavy_groups
 from matchframe.plans.ratings.rules import STANDARD, EloRules
 from matchframe.plans.ratings.waves import replay_in_waves, team_ratings
 from matchframe.session import MAX_REPLAY_ROWS, setting
@@ -63,14 +63,7 @@ def replay(
     if large_leagues is None:
         rated = _replay_in_order(games, start, rules)
     else:
-        games = checkpoint(games)
-
-        def leagues(how: str) -> list[DataFrame | None]:
-            frames = games, start
-            return [frame and frame.join(large_leagues, "league", how) for frame in frames]
-
-        small = _replay_in_order(*leagues("left_anti"), rules)
-        rated = small.unionByName(replay_in_waves(*leagues("left_semi"), rules, small.schema))
+        rated = _replay_by_size(checkpoint(games), start, rules, large_leagues)
     lead = F.col("home_rating_before") - F.col("away_rating_before")
     return rated.withColumn("margin_pred", F.bround(lead / rules.points_per_margin, 2))
 
@@ -106,6 +99,17 @@ def score_ratings(rated: DataFrame) -> DataFrame:
     )
 
 
+def _replay_by_size(
+    games: DataFrame, start: DataFrame | None, rules: EloRules, large: DataFrame
+) -> DataFrame:
+    def leagues(how: str) -> tuple[DataFrame, DataFrame | None]:
+        ratings = None if start is None else start.join(large, "league", how)
+        return games.join(large, "league", how), ratings
+
+    small = _replay_in_order(*leagues("left_anti"), rules)
+    return small.unionByName(replay_in_waves(*leagues("left_semi"), rules, small.schema))
+
+
 def _replay_in_order(games: DataFrame, start: DataFrame | None, rules: EloRules) -> DataFrame:
     added = declare(("era", INT), (" ".join(RATING_COLUMNS), DOUBLE))
     schema, names = StructType([*games.schema, *added]), games.columns
@@ -134,10 +138,8 @@ def _replay_in_order(games: DataFrame, start: DataFrame | None, rules: EloRules)
                 arrays = [*kept, pa.array(eras, pa.int32()), *map(pa.array, numbers)]
                 yield pa.record_batch(arrays, schema.names)
 
-    ordered = rows.repartition("league").sortWithinPartitions(
-        "league", "game_date", "played", "game_id"
-    )
-    return ordered.mapInArrow(rate, schema)
+    leagues = Series(("league",), ("game_date", "played", "game_id"))
+    return leagues.arranged(rows).mapInArrow(rate, schema)
 
 
 class _League:

@@ -103,7 +103,8 @@ def _rate(wave: DataFrame, state: DataFrame, rules: EloRules) -> DataFrame:
 
 def _with_sides(games: DataFrame, teams: DataFrame, *fields: str) -> DataFrame:
     """Add structs `home` and `away` with the `fields` of each side's row in `teams`."""
+    packed = f"struct({', '.join(fields)})"
     for side in ("home", "away"):
-        known = teams.selectExpr("league", f"team {side}_team", f"struct({','.join(fields)}) {side}")
+        known = teams.selectExpr("league", f"team AS {side}_team", f"{packed} AS {side}")
         games = games.join(known, ["league", f"{side}_team"], "left")
     return games

@@ -53,8 +53,8 @@ def home_cover_t_test(lines: DataFrame) -> DataFrame:
         F.expr("stddev_samp(rate) * int(min(rate) < max(rate)) AS std_rate"),
         F.expr("sum(covers) / sum(decided) AS pooled_rate"),
     )
-    tested = leagues.selectExpr("*", "try_divide(mean_rate - 0.5D, std_rate / sqrt(seasons)) t_stat")
-    return tested.select(
+    t_stat = "try_divide(mean_rate - 0.5D, std_rate / sqrt(seasons)) AS t_stat"
+    return leagues.selectExpr("*", t_stat).select(
         "*",
         student_t_p_value(F.col("t_stat"), F.col("seasons") - 1).alias("p_value"),
         F.expr("try_divide(pooled_rate - 0.5D, std_rate) AS effect_size"),

@@ -37,11 +37,15 @@ WHERE coalesce(basic_nulls + advanced_nulls + scoring_nulls + tracking_nulls, 1)
 """
 
 
-def register_boxscores(tables: Tables) -> list[str]:
-    """Make the newest row per team and game of each box-score table a view; list the views."""
+def register_boxscores(tables: Tables) -> None:
+    """Make each box-score table, with the newest row per team and game, available by name."""
     for kind, view in VIEWS.items():
         newest(tables.boxscores(kind), BOXSCORE_KEY).createOrReplaceTempView(view)
-    return list(VIEWS.values())
+
+
+def list_boxscores(tables: Tables) -> DataFrame:
+    """The names under which `run_sql` offers the box scores."""
+    return run_sql(tables, "SHOW VIEWS LIKE '*_boxscores'").select("viewName")
 
 
 def run_sql(tables: Tables, text: str, season: str | None = None) -> DataFrame:
@@ -58,7 +62,7 @@ def null_profile(tables: Tables) -> DataFrame:
     """
 
     def patterns(kind: str, *more: str) -> DataFrame:
-        bits = [f"IF({missing_sql(field)}, {1 << i}L, 0L)" for i, field in enumerate(_PROFILED[kind])]
+        bits = [f"IF({missing_sql(one)}, {1 << i}L, 0L)" for i, one in enumerate(_PROFILED[kind])]
         rows = tables.boxscores(kind).selectExpr(
             *BOXSCORE_KEY, "ingest_seq", f"{' + '.join(bits)} AS pattern", *more
         )
@@ -66,7 +70,8 @@ def null_profile(tables: Tables) -> DataFrame:
 
     basic = patterns("basic", "season")
     details = reduce(DataFrame.union, map(patterns, DETAIL_KINDS))
-    rows = basic.unionByName(details.join(basic.select(*BOXSCORE_KEY, "season"), BOXSCORE_KEY, "left"))
+    seasons = basic.select(*BOXSCORE_KEY, "season")
+    rows = basic.unionByName(details.join(seasons, BOXSCORE_KEY, "left"))
     columns = " ".join(
         f"WHEN '{kind}' THEN array{tuple(field.name for field in fields)}"
         for kind, fields in _PROFILED.items()
@@ -76,7 +81,10 @@ def null_profile(tables: Tables) -> DataFrame:
         .count()
         .selectExpr("*", f"posexplode(CASE table_name {columns} END) AS (bit, column_name)")
         .groupBy("table_name", "season", "column_name")
-        .agg(F.expr("sum(count) row_count"), F.expr("sum(count * bit_get(pattern, bit)) null_count"))
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count * bit_get(pattern, bit)) AS null_count"),
+        )
     )
 
 
@@ -88,7 +96,7 @@ def odds_audit(tables: Tables) -> DataFrame:
         counts = [quote_count(market.parse(text)) for text in texts]
         return tables[market.table].select(
             F.lit(market.name).alias("market"),
-            *["league", "season", "gm_date", "away_team", "home_team"],
+            "league", "season", "gm_date", "away_team", "home_team",
             (home.isNull() | away.isNull()).alias("null_rows"),
             F.lit("[]").isin(home, away).alias("placeholder_rows"),
             (F.least(*counts) == 0).alias("unquoted_rows"),

@@ -13,7 +13,7 @@ WITH leagues AS (
     FROM leagues
 ), summed AS (
     SELECT *, sin(angle) * coalesce(list_sum([
-               pow(cos(angle), k) * coalesce(list_product([(j - 1) / j FOR j IN range(k, 1, -2)]), 1)
+               pow(cos(angle), k) * coalesce(list_product([1 - 1 / j FOR j IN range(k, 1, -2)]), 1)
                FOR k IN range(odd, seasons - 2, 2)]), 0) AS series
     FROM tested
 )

@@ -25,6 +25,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def created(self) -> Folder:
+        """This folder, after creating it if need be."""
+        file_system, path = self._locate()
+        file_system.mkdirs(path)
+        return self
+
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it does not exist."""
         file_system, path = self._locate()
@@ -65,9 +71,8 @@ class Folder:
 
     def temporary(self, label: str) -> Folder:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder = (self / f"{label}-{uuid.uuid4().hex}").created()
         file_system, path = folder._locate()
-        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
 

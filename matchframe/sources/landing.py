@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -75,8 +75,7 @@ class Landing:
 
 def _set_aside(unreadable: DataFrame, table: str, rejects: Folder) -> None:
     parsed = f"to_json(struct({', '.join(SCHEMAS[table].names)}))"
-    tally = Observation()
     report = unreadable.selectExpr("file", "reason", f"coalesce({_RAW}, {parsed}) AS record")
-    written = csv_files.export_csv(report.observe(tally, F.count("*").alias("records")), rejects)
-    if count := tally.get["records"]:
+    written = csv_files.export_csv(report, rejects)
+    if count := unreadable.count():
         logger.warning("%d unreadable records of %s are listed in %s", count, table, written.path)

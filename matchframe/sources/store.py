@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be overwritten while it is read, and an overwrite that stops midway loses
 rows. So every change writes the rows it adds or moves to a new version folder and then, as its
-last step, a small list of the folders that now make up the table. A stopped change is never seen, and
-nothing is deleted. Only one job may write to a table at a time.
+last step, a small list of the folders that now make up the table. A stopped change is never seen,
+and nothing is deleted. Only one job may write to a table at a time.
 """
 
 from __future__ import annotations

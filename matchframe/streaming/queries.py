@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.sources.schemas import BOXSCORE_KEY, ODDS_KEY
 from matchframe.sources.scratch import scratch
 from matchframe.sources.store import StoredTable
-from matchframe.sources.schemas import BOXSCORE_KEY, ODDS_KEY
 from matchframe.sources.tables import Tables
 from matchframe.streaming import bets, form, loads, ratings
 from matchframe.streaming.inbox import Inbox
@@ -23,8 +23,8 @@ _RESULTS = "team_basic_boxscores"
 def stream_boxscore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game log as kept current from a stream of new, repeated and corrected rows."""
     return _fed(loads.upsert_boxscores, Tables.at(spark, data_dir), _RESULTS).selectExpr(
-        *[*BOXSCORE_KEY, "ingest_seq", "season", "season_type", "team_abbreviation"],
-        *["game_date", "matchup", "wl", "pts", "plus_minus"],
+        *BOXSCORE_KEY, "ingest_seq", "season", "season_type", "team_abbreviation",
+        "game_date", "matchup", "wl", "pts", "plus_minus",
     )
 
 

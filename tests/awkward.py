@@ -13,18 +13,18 @@ import pyarrow.parquet as pq
 from matchframe.sources.schemas import SCHEMAS
 
 NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0]
-TEXTS = [None, "", " ", 'a "quoted", comma', "line\nfeed\r\n", "back\\slash ", "ñ½\U0001f3c0", "null"]
+TEXTS = [None, "", " ", 'a "quote", comma', "line\nfeed\r\n", "slash\\ ", "ñ½\U0001f3c0", "null"]
 SPREADS = [
-    *["", "[]", "-,-", "PK-110", "-0-110", "+½-105, -1-110 ", "+2-1000", "1e3-110", "nan-110"],
-    *["-1-110,PK-110", "1.2.3-110", "٣-110", "-3\n-110", "5.-110,-.5-110", "\t-3-110", "--3-110"],
+    "", "[]", "-,-", "PK-110", "-0-110", "+½-105, -1-110 ", "+2-1000", "1e3-110", "nan-110",
+    "-1-110,PK-110", "1.2.3-110", "٣-110", "-3\n-110", "5.-110,-.5-110", "\t-3-110", "--3-110",
 ]
 PRICES = ["", "[]", "0,-0", "-110,+105", " -150 ,OFF", "1e2", "Infinity", "+.5", "100\n", "−120"]
-CELLS = [None, "", "[]", "\n", "only", "a\n\nb\n", "[-3-110\n+3-110]", "-110\n221½-110", "1.2.3-110"]
+CELLS = [None, "", "[]", "\n", "one", "a\n\nb\n", "[-3-110\n+3-110]", "-110\n221½-110", "1.2.3-110"]
 FEED_VALUES = [None, "Pk", " −4.5 ", "0", "-0", "1e1", "+.5", ""]
 PROBABILITIES = [0.0, 0.1, 0.3, 0.47, 0.5, 0.53, 0.6, 0.7, 0.999, 1.0, 1.5, -0.2]
 NEVER_NULL = {
-    *["ingest_seq", "landed_at", "league", "season", "season_type", "game_id", "team_id"],
-    *["player_id", "measure_type", "gm_date", "away_team", "home_team", "market", "bet_period"],
+    "ingest_seq", "landed_at", "league", "season", "season_type", "game_id", "team_id",
+    "player_id", "measure_type", "gm_date", "away_team", "home_team", "market", "bet_period",
     "model_name",
 }
 FEEDS = {"player_tracking_boxscores", "daily_team_measures", "odds_cells", "slate_feed"}

@@ -21,7 +21,7 @@ def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
     """Equal columns and rows in any order, with doubles equal up to `tolerance`."""
-    left, right = (one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected))
+    left, right = (x.toArrow() if isinstance(x, DataFrame) else x for x in (actual, expected))
     assert sorted(left.column_names) == sorted(right.column_names)
     assert left.num_rows == right.num_rows
     scalars = [field for field in left.schema if not pa.types.is_nested(field.type)]
@@ -29,7 +29,8 @@ def assert_same_rows(
     order = [(field.name, "ascending") for field in exact_first]
     left, right = left.sort_by(order), right.sort_by(order)
     for name in left.column_names:
-        _assert_same_values(left[name].combine_chunks(), right[name].combine_chunks(), name, tolerance)
+        columns = left[name].combine_chunks(), right[name].combine_chunks()
+        _assert_same_values(*columns, name, tolerance)
 
 
 def _assert_same_values(left: pa.Array, right: pa.Array, name: str, tolerance: float) -> None:

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": 8,
+            "spark.sql.execution.arrow.pyspark.enabled": True,
+            "spark.python.unix.domain.socket.enabled": True,
             "spark.sql.warehouse.dir": home / "warehouse",
             "spark.checkpoint.dir": home / "shared",
         }
