@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ _MAX_WEIGHT = 1e60
 _MIN_WEIGHT = 1e-150
 _MAX_CHUNK_ROWS = 1024
 _CHUNK_CELLS = 200_000
+_WIDE_ROW = 512
 
 
 def span_decay(span: float | np.ndarray) -> float | np.ndarray:
@@ -143,4 +145,9 @@ def _accumulate(start: np.ndarray, terms: np.ndarray, growth: np.ndarray) -> np.
     totals = np.empty((len(growth), *start.shape))
     totals[0] = start
     np.multiply(terms[:, None], growth[1:], out=totals[1:])
-    return totals.cumsum(axis=0, out=totals)
+    if start.size < _WIDE_ROW:
+        return totals.cumsum(axis=0, out=totals)
+    # `cumsum` walks down one column at a time; adding whole rows stays in the processor's cache.
+    for earlier, row in pairwise(totals):
+        row += earlier
+    return totals

@@ -46,7 +46,7 @@ class Learner:
 
 def least_squares(label: str) -> Learner:
     """Some features add up to others; the vanishing ridge only picks one of the equal fits."""
-    return Learner(LinearRegression, label, {"solver": "normal", "regParam": 1e-8})
+    return Learner(LinearRegression, label, {"solver": "normal", "regParam": 1e-10})
 
 
 def elastic_net(label: str, alpha: float = 0.2, l1_ratio: float = 0.5) -> Learner:

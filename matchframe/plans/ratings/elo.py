@@ -102,6 +102,9 @@ def score_ratings(rated: DataFrame) -> DataFrame:
 def _replay_by_size(
     games: DataFrame, start: DataFrame | None, rules: EloRules, large: DataFrame
 ) -> DataFrame:
+    # Every large league stands for millions of rows, which bounds how many there can be.
+    large = F.broadcast(large)
+
     def leagues(how: str) -> tuple[DataFrame, DataFrame | None]:
         ratings = None if start is None else start.join(large, "league", how)
         return games.join(large, "league", how), ratings

@@ -3,7 +3,8 @@
 Games that share no team do not depend on each other. So the ratings live in a table, and a whole
 wave of such games is rated by joining it. Normally a day is one wave; a team that plays twice, or
 a season that changes during the day, adds another. The number of Spark jobs therefore follows
-the calendar, while each of them spreads over the cluster.
+the calendar, while each of them spreads over the cluster. Only one row per large league is ever
+broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,7 @@ def _mark_ready(pending: DataFrame) -> DataFrame:
         AND coalesce(game_id < season_change, true) AS ready"""
     return (
         _with_sides(pending, first_games, "first_game")
-        .join(season_changes, "league", "left")
+        .join(F.broadcast(season_changes), "league", "left")
         .selectExpr(*pending.columns, ready)
     )
 
@@ -83,7 +84,7 @@ def _rate(wave: DataFrame, state: DataFrame, rules: EloRules) -> DataFrame:
     clocks = state.groupBy("league").agg(F.max(F.struct("era", "season")).alias("clock"))
     joined = (
         _with_sides(wave, state, "elo", "era")
-        .join(clocks, "league", "left")
+        .join(F.broadcast(clocks), "league", "left")
         .withColumn("era", F.expr("coalesce(clock.era, 0) + int(NOT season <=> clock.season)"))
     )
     before = {

@@ -13,7 +13,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": TIMESTAMP_FORMAT}
+# Values may hold line feeds, so a file cannot be split among readers and has to stay small.
+WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": TIMESTAMP_FORMAT, "maxRecordsPerFile": 250_000}
 # An empty field is null. Naming another null marker stops Spark from reading "" as null too.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\x00", "enforceSchema": False}
 

@@ -108,9 +108,9 @@ class StoredTable:
         contents = self._contents() or _Contents(rows.schema, [])
         touched = contents.folders
         if len(touched) > 1:
-            folder = f"regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS {_PART}"
+            folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) folder"
             stored = self._scan(contents.schema, touched).selectExpr(*stale.columns, folder)
-            holding = stored.join(stale, stale.columns, "left_semi").select(_PART).distinct()
+            holding = stored.join(stale, stale.columns, "left_semi").select("folder").distinct()
             touched = [name for (name,) in holding.collect()]
         merged = merge(self._scan(contents.schema, touched))
         self._commit(merged, _Contents(merged.schema, list(set(contents.folders) - set(touched))))

@@ -18,7 +18,7 @@ from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint
 from matchframe.sources.store import StoredTable
-from matchframe.streaming.game_log import GameChanges, absorb, result_stream
+from matchframe.streaming.game_log import GameChanges, ResultLog, result_stream
 from matchframe.streaming.inbox import Inbox, drain
 
 _GAME = [*GAME_KEY, "season", "game_date", "home_team", "away_team", "margin", "home_win"]
@@ -30,7 +30,7 @@ def track_ratings(inbox: Inbox, aliases: DataFrame, warehouse: Folder) -> Stored
     history, current = ratings_table(state), StoredTable(state / "teams", ["league", "team"])
 
     def apply(batch: DataFrame) -> None:
-        changes = absorb(batch, aliases, state)
+        changes = ResultLog(state, aliases).changes(batch)
         _rerate(history, changes)
         leagues = changes.touched.select("league").distinct()
         current.swap(leagues, _current(history.read().join(leagues, "league", "left_semi")))

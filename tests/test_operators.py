@@ -91,7 +91,9 @@ def test_exact_neighbours_across_tiles_and_ties(spark):
     found = nearest_in_group(
         points(spark, "query", new, pool=new_pools),
         points(spark, "match", past, pool=past_pools),
-        *(["pool"], ["query"], 5),
+        group=["pool"],
+        identity=["query"],
+        count=5,
         tile_rows=25,
     )
     expected = [
