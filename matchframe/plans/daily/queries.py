@@ -17,8 +17,8 @@ def daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_cover_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's cover chances from a model that was fitted on the earlier seasons and saved."""
     tables, folder = Tables.at(spark, data_dir), scratch(spark, "warehouse")
-    matrix = covers.finished_seasons(tables, TODAY)
-    if not matrix.scaling.rows:
-        return small_frame(spark, [], covers.LOG_SCHEMA)
-    covers.train(matrix, folder / "cover_model")
+    with covers.finished_seasons(tables, TODAY) as matrix:
+        if not matrix.scaling.rows:
+            return small_frame(spark, [], covers.LOG_SCHEMA)
+        covers.train(matrix, folder / "cover_model")
     return covers.run_day(tables, folder / "cover_model", folder / "cover_log", TODAY)

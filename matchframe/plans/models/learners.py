@@ -28,7 +28,7 @@ _BOOSTING = {
     "minWeightFractionPerNode": 0.01,
     "seed": SEED,
 }
-_CONVERGENCE = {"maxIter": 30, "tol": 1e-3}
+_CONVERGENCE = {"maxIter": 20, "tol": 1e-3}
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from matchframe.plans.features import differences, wide
 from matchframe.plans.features.differences import DIFFERENCES, PRE_GAME
 from matchframe.plans.models.scaling import Scaling
 from matchframe.sources.schemas import GAME_KEY
-from matchframe.sources.scratch import checkpoint
+from matchframe.sources.scratch import Staged
 from matchframe.sources.tables import Tables
 
 GAME_TEST_SEASON = "2021-22"
@@ -27,19 +27,30 @@ COVER_FEATURES = sorted([*DIFFERENCES, *PRE_GAME])
 
 @dataclass(frozen=True)
 class Matrix:
-    """Checkpointed rows with labels, a `split_name` and raw `features`, and the train scaling."""
+    """Staged rows with labels, a `split_name` and raw `features`, and the train rows' scaling.
+
+    Used as a context manager, it discards the staged rows at the end.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     scaling: Scaling
+    staged: Staged
 
     @classmethod
     def split(
         cls, rows: DataFrame, keys: Sequence[str], names: Sequence[str], trains: Column
     ) -> Matrix:
         """Train on the rows for which `trains` holds. No other row affects the scaling."""
-        rows = checkpoint(rows.withColumn("split_name", F.when(trains, "train").otherwise("test")))
-        return cls(rows, keys, Scaling.fit(rows.where("split_name = 'train'"), names))
+        staged = Staged(rows.withColumn("split_name", F.when(trains, "train").otherwise("test")))
+        scaling = Scaling.fit(staged.rows.where("split_name = 'train'"), names)
+        return cls(staged.rows, keys, scaling, staged)
+
+    def __enter__(self) -> Matrix:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.staged.discard()
 
     @property
     def spark(self) -> SparkSession:
@@ -60,7 +71,7 @@ class Matrix:
     def keeping(self, names: Sequence[str]) -> Matrix:
         """The same rows with only the named features."""
         rows = self.rows.withColumn("features", F.expr(repack_sql("features", self.names, names)))
-        return Matrix(rows, self.keys, self.scaling.keeping(names))
+        return replace(self, rows=rows, scaling=self.scaling.keeping(names))
 
     def train_blocks(self, labels: Sequence[str], period: Column | None = None) -> Blocks:
         """The train rows as blocks of a constant 1, the standardised features and the labels."""

@@ -16,6 +16,7 @@ from matchframe.plans.models.training import ModelSet, train_and_score
 from matchframe.session import side_by_side, small_frame
 from matchframe.sources.csv_files import export_csv
 from matchframe.sources.folders import Folder
+from matchframe.sources.scratch import checkpoint
 
 EXTREME_WEIGHTS, TOP_IMPORTANCES = 10, 40
 
@@ -91,7 +92,7 @@ def stack(matrix: Matrix, folds: Folds, label: str, classifiers: Sequence[str])
     past = past.coalesce(task_count(matrix.spark, matrix.scaling.rows * len(scores)))
     blend = training.fit(learners.logistic(label, penalty=0.001), assembler.transform(past))
     tested = assembler.transform(ModelSet(matrix.scaling, final).score(matrix.test))
-    return training.predict(tested, {"blend": blend})
+    return checkpoint(training.predict(tested, {"blend": blend}))
 
 
 def weights_report(matrix: Matrix, folder: Folder) -> DataFrame:

@@ -24,12 +24,13 @@ from matchframe.plans.models.matrices import (
     Matrix,
 )
 from matchframe.sources.schemas import GAME_KEY
-from matchframe.sources.scratch import checkpoint, scratch
+from matchframe.sources.scratch import Staged, checkpoint, scratch
 from matchframe.sources.tables import Tables
 
 _DATED_GAME = [*GAME_KEY, "season", "game_date"]
 _PREDICTED_SCORES = [*GAME_KEY, *SCORES, "home_score_pred", "away_score_pred", "margin_pred"]
 _COVER_PICK = ["prob_avg", "cover_pick_home AS bet_home", "cover_won AS bet_won"]
+_BASE_SCORES = ["boosted AS boosted_prob", "hinge_decision", "logistic AS logistic_prob"]
 _TESTED = "split_name = 'test'"
 
 
@@ -65,61 +66,69 @@ def cover_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 240 features that share the most information with the home margin."""
-    return screens.mutual_information(_games(spark, data_dir), "home_point_diff", keep=240)
+    with _games(spark, data_dir) as matrix:
+        return screens.mutual_information(matrix, "home_point_diff", keep=240)
 
 
 def correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that are almost copies of an earlier feature."""
-    return screens.prune_correlated(_games(spark, data_dir))
+    with _games(spark, data_dir) as matrix:
+        return screens.prune_correlated(matrix)
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components that keep 95% of the cover features' variance."""
-    return screens.principal_components(_covers(spark, data_dir)).to_frame(spark)
+    with _covers(spark, data_dir) as matrix:
+        return screens.principal_components(matrix).to_frame(spark)
 
 
 def forward_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 features for predicting both scores, by greedy forward search over season folds."""
     by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "selection")
-    return selection.select_for_scores(_games(spark, data_dir), by_season, folder)
+    with _games(spark, data_dir) as matrix:
+        return selection.select_for_scores(matrix, by_season, folder)
 
 
 def forward_selection_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 features for a hinge-loss win model, with its accuracy before and after the choice."""
     by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "selection")
-    return selection.select_for_wins(_games(spark, data_dir), by_season, folder)
+    with _games(spark, data_dir) as matrix:
+        return selection.select_for_wins(matrix, by_season, folder)
 
 
 def floating_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best cover features of every number, by a search that adds and removes them."""
-    matrix, folder = _covers(spark, data_dir), scratch(spark, "selection")
-    by_block = folds.block_folds(matrix.train, matrix.keys)
-    return selection.select_floating(matrix, by_block, folder, "team_covered")
+    with _covers(spark, data_dir) as matrix:
+        by_block, folder = folds.block_folds(matrix.train, matrix.keys), scratch(spark, "selection")
+        return selection.select_floating(matrix, by_block, folder, "team_covered")
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which the win model's features drop out, five at a time, and the best set."""
-    matrix, folder = _games(spark, data_dir), scratch(spark, "selection")
-    by_block = folds.block_folds(matrix.train, matrix.keys)
-    return selection.eliminate_recursively(matrix, by_block, folder)
+    with _games(spark, data_dir) as matrix:
+        by_block, folder = folds.block_folds(matrix.train, matrix.keys), scratch(spark, "selection")
+        return selection.eliminate_recursively(matrix, by_block, folder)
 
 
 def boosted_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ever smaller feature sets for the boosted win model, by its own importances."""
     by_season, folder = folds.season_folds(GAME_TEST_SEASON, count=2), scratch(spark, "selection")
-    return selection.eliminate_by_importance(_games(spark, data_dir), by_season, folder)
+    with _games(spark, data_dir) as matrix:
+        return selection.eliminate_by_importance(matrix, by_season, folder)
 
 
 def cover_classifier_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Randomly drawn settings of the four cover classifiers, compared over season folds."""
     by_season, folder = folds.season_folds(COVER_TEST_SEASON), scratch(spark, "tuning")
-    return classifier_tuning.tune(_covers(spark, data_dir), by_season, "team_covered", folder)
+    with _covers(spark, data_dir) as matrix:
+        return classifier_tuning.tune(matrix, by_season, "team_covered", folder)
 
 
 def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five penalties for the score model, compared over season folds."""
     by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "tuning")
-    return tuning.tune_score_model(_games(spark, data_dir), by_season, folder)
+    with _games(spark, data_dir) as matrix:
+        return tuning.tune_score_model(matrix, by_season, folder)
 
 
 def linear_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,117 +138,118 @@ def linear_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "elastic_net": learners.elastic_net,
         "huber": learners.huber,
     }
-    rows = predictors.predict_scores(_games(spark, data_dir), families, scratch(spark, "model"))
+    with _games(spark, data_dir) as matrix:
+        rows = predictors.predict_scores(matrix, families, scratch(spark, "model"))
     return rows.where(_TESTED).select("model_name", *_PREDICTED_SCORES)
 
 
 def boosted_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scores of each test game, from gradient-boosted trees."""
     families = {"boosted": learners.boosted_regression}
-    rows = predictors.predict_scores(_games(spark, data_dir), families, scratch(spark, "model"))
+    with _games(spark, data_dir) as matrix:
+        rows = predictors.predict_scores(matrix, families, scratch(spark, "model"))
     return rows.where(_TESTED).select(*_PREDICTED_SCORES)
 
 
 def linear_win_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in each test game, from logistic and hinge-loss models."""
     models = {"logistic": learners.logistic("home_wl"), "hinge": learners.hinge("home_wl")}
-    rows = predictors.classify(_games(spark, data_dir), models, scratch(spark, "model"))
-    return rows.where(_TESTED).selectExpr(
-        "model_name", *GAME_KEY, "home_wl", "decision",
-        "prob AS home_win_prob", "int(decision > 0) AS pick_home",
-    )
+    with _games(spark, data_dir) as matrix:
+        rows = predictors.classify(matrix, models, scratch(spark, "model"))
+    outcome = ["decision", "prob AS home_win_prob", "int(decision > 0) AS pick_home"]
+    return rows.where(_TESTED).selectExpr("model_name", *GAME_KEY, "home_wl", *outcome)
 
 
 def boosted_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' chances in each test game, from gradient-boosted trees."""
     models = {"boosted": learners.boosted("home_wl")}
-    rows = predictors.classify(_games(spark, data_dir), models, scratch(spark, "model"))
-    return rows.where(_TESTED).selectExpr(
-        *GAME_KEY, "home_wl", "prob home_win_prob", "1 - prob away_win_prob", "pick pick_home"
-    )
+    with _games(spark, data_dir) as matrix:
+        rows = predictors.classify(matrix, models, scratch(spark, "model"))
+    outcome = ["prob AS home_win_prob", "1 - prob AS away_win_prob", "pick AS pick_home"]
+    return rows.where(_TESTED).selectExpr(*GAME_KEY, "home_wl", *outcome)
 
 
 def neural_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in each test game, from a dense neural network."""
-    matrix = _games(spark, data_dir)
-    models = {"neural": learners.neural("home_wl", len(matrix.names))}
-    rows = predictors.classify(matrix, models, scratch(spark, "model"), report_by=["season"])
-    return rows.where(_TESTED).selectExpr(
-        *GAME_KEY, "season", "home_wl", "prob AS home_win_prob", "pick AS pick_home"
-    )
+    with _games(spark, data_dir) as matrix:
+        models = {"neural": learners.neural("home_wl", len(matrix.names))}
+        rows = predictors.classify(matrix, models, scratch(spark, "model"), report_by=["season"])
+    outcome = ["prob AS home_win_prob", "pick AS pick_home"]
+    return rows.where(_TESTED).selectExpr(*GAME_KEY, "season", "home_wl", *outcome)
 
 
 def stacked_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in each test game, from a blend of three models."""
     by_season, bases = folds.season_folds(GAME_TEST_SEASON), ["boosted", "hinge", "logistic"]
-    return predictors.stack(_games(spark, data_dir), by_season, "home_wl", bases).selectExpr(
-        *GAME_KEY, "home_wl", "boosted boosted_prob", "hinge_decision", "logistic logistic_prob",
-        "blend AS home_win_prob", "int(blend > 0.5D) AS pick_home",
-    )
+    with _games(spark, data_dir) as matrix:
+        rows = predictors.stack(matrix, by_season, "home_wl", bases)
+    outcome = ["blend AS home_win_prob", "int(blend > 0.5D) AS pick_home"]
+    return rows.selectExpr(*GAME_KEY, "home_wl", *_BASE_SCORES, *outcome)
 
 
 def cover_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's chance to cover, from logistic, hinge, boosted and random-forest models."""
     models = {name: family("team_covered") for name, family in learners.CLASSIFIERS.items()}
-    rows = predictors.classify(_covers(spark, data_dir), models, scratch(spark, "model"))
-    return rows.selectExpr(
-        "model_name", *COVER_KEY, "split_name", "team_covered", "prob cover_prob", "pick cover_pred"
-    )
+    with _covers(spark, data_dir) as matrix:
+        rows = predictors.classify(matrix, models, scratch(spark, "model"))
+    outcome = ["prob AS cover_prob", "pick AS cover_pred"]
+    return rows.selectExpr("model_name", *COVER_KEY, "split_name", "team_covered", *outcome)
 
 
 def stacked_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's chance to cover, from a blend of the four cover classifiers."""
     by_season, bases = folds.season_folds(COVER_TEST_SEASON), list(learners.CLASSIFIERS)
-    return predictors.stack(_covers(spark, data_dir), by_season, "team_covered", bases).selectExpr(
-        *COVER_KEY, "team_covered", "logistic logistic_prob", "hinge_decision",
-        "boosted boosted_prob", "forest forest_prob",
-        "blend AS cover_prob", "int(blend > 0.5D) AS cover_pred",
-    )
+    with _covers(spark, data_dir) as matrix:
+        rows = predictors.stack(matrix, by_season, "team_covered", bases)
+    outcome = ["forest AS forest_prob", "blend AS cover_prob", "int(blend > 0.5D) AS cover_pred"]
+    return rows.selectExpr(*COVER_KEY, "team_covered", *_BASE_SCORES, *outcome)
 
 
 def team_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team's points in the latest fifth of games, from both sides' league-relative form."""
-    matrix = points.points_matrix(Tables.at(spark, data_dir))
-    rows = points.predict_points(matrix, scratch(spark, "model")).where(_TESTED)
+    with points.points_matrix(Tables.at(spark, data_dir)) as matrix:
+        rows = points.predict_points(matrix, scratch(spark, "model")).where(_TESTED)
     return rows.select("model_name", *matrix.keys, "game_date", "team_score", "points_pred")
 
 
 def model_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear weights and tree importances of every feature, with the strongest marked."""
-    return predictors.weights_report(_games(spark, data_dir), scratch(spark, "model"))
+    with _games(spark, data_dir) as matrix:
+        return predictors.weights_report(matrix, scratch(spark, "model"))
 
 
 def cover_neighbour_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covers predicted by a vote of the most similar past matchups in the same league."""
-    return similarity.neighbour_vote(_covers(spark, data_dir))
+    with _covers(spark, data_dir) as matrix:
+        return similarity.neighbour_vote(matrix)
 
 
 def similar_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most similar past matchups across all leagues, found approximately."""
-    return similarity.similar_matchups(_covers(spark, data_dir))
+    with _covers(spark, data_dir) as matrix:
+        return similarity.similar_matchups(matrix)
 
 
 def walk_forward_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread bets and balances of a score model that is tuned and refitted every season."""
-    games = matrices.game_rows(Tables.at(spark, data_dir))
-    return backtests.score_backtest(games, scratch(spark, "backtest")).selectExpr(
-        *_DATED_GAME, *SCORES, "home_spread", "home_score_pred", "away_score_pred",
-        "bet_home", "ats_won", "balance_after",
-    )
+    with Staged(matrices.game_rows(Tables.at(spark, data_dir))) as games:
+        bets = backtests.score_backtest(games, scratch(spark, "backtest"))
+    outcome = ["home_score_pred", "away_score_pred", "bet_home", "ats_won", "balance_after"]
+    return bets.select(*_DATED_GAME, *SCORES, "home_spread", *outcome)
 
 
 def walk_forward_cover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiered bets and balances of a cover model that is refitted every season."""
-    bets = backtests.cover_backtest(_covers(spark, data_dir), scratch(spark, "backtest"))
-    return bets.selectExpr(
-        *_DATED_GAME, "home_covered", "home_cover_prob", "away_cover_prob",
-        *_COVER_PICK, "stake", "balance_after",
-    )
+    with _covers(spark, data_dir) as matrix:
+        bets = backtests.cover_backtest(matrix, scratch(spark, "backtest"))
+    views = ["home_covered", "home_cover_prob", "away_cover_prob"]
+    return bets.selectExpr(*_DATED_GAME, *views, *_COVER_PICK, "stake", "balance_after")
 
 
 def half_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded picks of logistic and hinge cover models that are refitted twice a season."""
-    picks = backtests.half_season_backtest(_covers(spark, data_dir), scratch(spark, "backtest"))
+    with _covers(spark, data_dir) as matrix:
+        picks = backtests.half_season_backtest(matrix, scratch(spark, "backtest"))
     return picks.selectExpr(
         "model_name", *GAME_KEY, "season", "half_no", "home_covered", *_COVER_PICK, "confident"
     )

@@ -83,8 +83,9 @@ def vectors(matrix: Matrix, rows: DataFrame) -> Iterator[DataFrame]:
     """
     tasks = task_count(matrix.spark, rows.count() * len(matrix.names))
     laid_out = matrix.scaling.apply(rows).repartition(tasks, *matrix.keys)
-    cached = checkpoint(as_vectors(laid_out.sortWithinPartitions(*matrix.keys))).persist()
+    cached = as_vectors(laid_out.sortWithinPartitions(*matrix.keys)).persist()
     try:
+        cached.count()
         yield cached
     finally:
         cached.unpersist()

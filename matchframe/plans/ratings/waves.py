@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchframe.plans.ratings.rules import EloRules
+from matchframe.session import small_frame
 from matchframe.sources.schemas import GAME_KEY
-from matchframe.sources.scratch import checkpoint, scratch
+from matchframe.sources.scratch import Staged, checkpoint, scratch
 
 _TEAM = ["league", "team"]
 _STATE_SCHEMA = "league string, team string, elo double, era int, season string"
@@ -32,27 +33,26 @@ def replay_in_waves(
 ) -> DataFrame:
     """Rate `games` from the ratings in `start`, giving rows of `schema`."""
     spark = games.sparkSession
-    folder = scratch(spark, "rating-waves")
-    calendar, output = (folder / "games").path, (folder / "rated").path
-    games.hint("rebalance", "game_date").write.partitionBy("game_date").parquet(calendar)
-    by_day = spark.read.schema(games.schema).parquet(calendar)
-    spark.createDataFrame([], schema).write.parquet(output)
+    calendar, output = scratch(spark, "games-by-day"), scratch(spark, "rated-games")
+    by_date = games.hint("rebalance", "game_date").write.partitionBy("game_date")
+    by_date.mode("append").parquet(calendar.path)
+    by_day = spark.read.schema(games.schema).parquet(calendar.path)
 
-    state = spark.createDataFrame([], _STATE_SCHEMA)
-    if start is not None:
-        state = checkpoint(start.select(*state.columns))
+    no_ratings = small_frame(spark, [], _STATE_SCHEMA)
+    state = Staged(no_ratings if start is None else start.select(*no_ratings.columns))
     for (day,) in sorted(by_day.select("game_date").distinct().collect()):
         pending = by_day.where(F.col("game_date") == day)
         while not pending.isEmpty():
             marked = checkpoint(_mark_ready(pending))
-            rated = checkpoint(_rate(marked.where("ready"), state, rules).select(*schema.names))
-            rated.write.mode("append").parquet(output)
-            moved = team_ratings(rated).select(*state.columns)
-            state = checkpoint(
-                state.join(moved, _TEAM, "left_anti").unionByName(moved).hint("rebalance")
-            )
+            with state as ratings:
+                rated = checkpoint(_rate(marked.where("ready"), ratings, rules))
+                rated.select(*schema.names).write.mode("append").parquet(output.path)
+                moved = team_ratings(rated).select(*ratings.columns)
+                state = Staged(ratings.join(moved, _TEAM, "left_anti").unionByName(moved))
             pending = marked.where("NOT ready").drop("ready")
-    return spark.read.schema(schema).parquet(output)
+    state.discard()
+    calendar.discard()
+    return spark.read.schema(schema).parquet(output.path)
 
 
 def _mark_ready(pending: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     # One feature build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": 5000,
 }

@@ -69,16 +69,22 @@ class Folder:
         versions = (self / name for name in reversed(self._versions()))
         return next((version for version in versions if (version / marker).exists()), None)
 
-    def temporary(self, label: str) -> Folder:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = (self / f"{label}-{uuid.uuid4().hex}").created()
-        file_system, path = folder._locate()
-        file_system.deleteOnExit(path)
-        return folder
-
     def _versions(self) -> list[str]:
         return [name for name in self.names() if _VERSION.fullmatch(name)]
 
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that is removed at the latest when the application ends."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").created().path)
+        file_system, path = self._locate()
+        file_system.deleteOnExit(path)
+
+    def discard(self) -> None:
+        file_system, path = self._locate()
+        file_system.delete(path, True)

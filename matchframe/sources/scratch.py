@@ -5,7 +5,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.sources.folders import Folder
+from matchframe.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -25,9 +25,9 @@ def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="matchframe-")
 
 
-def scratch(spark: SparkSession, label: str) -> Folder:
+def scratch(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new shared folder that lasts until the application ends."""
-    return shared_folder(spark).temporary(label)
+    return TemporaryFolder(shared_folder(spark), label)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -36,3 +36,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch(frame.sparkSession, "checkpoints").path)
     return frame.checkpoint()
+
+
+class Staged:
+    """A large frame computed once into a shared table. Unlike a checkpoint, it can be discarded.
+
+    As a context manager it gives its `rows`, and discards them at the end.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self._folder = scratch(frame.sparkSession, "staged")
+        path = (self._folder / "rows").path
+        frame.write.option("parquet.enable.dictionary", False).parquet(path)
+        self.rows = frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    def discard(self) -> None:
+        self._folder.discard()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.discard()

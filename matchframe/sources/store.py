@@ -9,7 +9,7 @@ and nothing is deleted. Only one job may write to a table at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from matchframe.operators.dedupe import newest
 from matchframe.sources.folders import Folder
+from matchframe.sources.scratch import checkpoint
 
 _CONTENTS = "_contents.json"
 _PART = "part"
@@ -85,36 +86,35 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` in; per key the highest `ingest_seq`, stored or offered, wins whole."""
-        self._rewrite(
-            rows,
-            rows.select(*self.keys),
-            lambda stored: newest(stored.unionByName(rows, allowMissingColumns=True), self.keys),
-        )
+        offered = newest(rows, self.keys)
+        if not self.exists():
+            self.replace(offered)
+            return
+        known = self.read().selectExpr(*self.keys, "ingest_seq AS _stored_seq")
+        compared = offered.join(known, list(self.keys), "left")
+        newer = compared.where("_stored_seq IS NULL OR ingest_seq > _stored_seq")
+        changes = checkpoint(newer.select(*rows.columns))
+        self.swap(changes.select(*self.keys), changes)
 
     def swap(self, stale: DataFrame, rows: DataFrame) -> None:
-        """Take out the stored rows that match `stale` on all its columns, and add `rows`."""
-        self._rewrite(
-            rows,
-            stale,
-            lambda stored: rows.unionByName(
-                stored.join(stale, stale.columns, "left_anti"), allowMissingColumns=True
-            ),
-        )
-
-    def _rewrite(
-        self, rows: DataFrame, stale: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Pass the folders that hold `stale` rows through `merge`; keep the others as they are."""
+        """Take out the stored rows that match `stale` on all its columns, and add `rows`.
+
+        Only the folders that hold such rows are rewritten.
+        """
         contents = self._contents() or _Contents(rows.schema, [])
-        touched = contents.folders
-        if len(touched) > 1:
-            folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) folder"
-            stored = self._scan(contents.schema, touched).selectExpr(*stale.columns, folder)
-            holding = stored.join(stale, stale.columns, "left_semi").select("folder").distinct()
-            touched = [name for (name,) in holding.collect()]
-        merged = merge(self._scan(contents.schema, touched))
+        touched = self._holding(stale, contents)
+        staying = self._scan(contents.schema, touched).join(stale, stale.columns, "left_anti")
+        merged = rows.unionByName(staying, allowMissingColumns=True)
         self._commit(merged, _Contents(merged.schema, list(set(contents.folders) - set(touched))))
 
+    def _holding(self, stale: DataFrame, contents: _Contents) -> list[str]:
+        if len(contents.folders) <= 1:
+            return contents.folders
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) AS folder"
+        stored = self._scan(contents.schema, contents.folders).selectExpr(*stale.columns, folder)
+        holding = stored.join(stale, stale.columns, "left_semi").select("folder").distinct()
+        return [name for (name,) in holding.collect()]
+
     def _commit(self, rows: DataFrame, kept: _Contents) -> None:
         version = self.folder.next_version()
         placed = rows.select("*", self._part())

@@ -7,7 +7,7 @@ import pytest
 from matchframe.sources.csv_files import export_csv, read_csv
 from matchframe.sources.folders import Folder
 from matchframe.sources.landing import Landing
-from matchframe.sources.scratch import scratch, shared_folder
+from matchframe.sources.scratch import Staged, scratch, shared_folder
 from matchframe.sources.store import StoredTable
 from tests import builders
 from tests.awkward import NUMBERS, TEXTS
@@ -38,7 +38,7 @@ def test_the_newest_row_wins_even_across_seasons(spark, table):
 
 def test_a_merge_rewrites_only_the_folders_with_replaced_rows(spark, table):
     first, second = table.live_folders()
-    table.upsert(rows(spark, ("b", "2022-23", 6), ("c", "2021-22", 6)))
+    table.upsert(rows(spark, ("a", "2021-22", 5), ("b", "2022-23", 6), ("c", "2021-22", 6)))
     assert first in table.live_folders() and second not in table.live_folders()
     assert Path(second).exists()
 
@@ -107,6 +107,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch(spark, "work").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_staged_rows_are_gone_after_their_context(spark):
+    before = shared_folder(spark).names()
+    with Staged(spark.range(3)) as staged:
+        assert staged.count() == 3
+    assert shared_folder(spark).names() == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
