@@ -13,16 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.catalog import QUERIES
 from matchframe.functions.seasons import SeasonRange
 from matchframe.plans.betting.grading import grade_log
-from matchframe.plans.cleaning.odds import DEFAULT_BOOK, clean_slate
+from matchframe.plans.cleaning import games
+from matchframe.plans.cleaning.boxscores import paced_games
+from matchframe.plans.cleaning.odds import DEFAULT_BOOK, MARKETS, clean_slate, unpriced_fixtures
 from matchframe.plans.daily import covers, predictions
-from matchframe.plans.features import differences, wide
+from matchframe.plans.features import differences, forecasts, wide
 from matchframe.plans.features.fixtures import fixture_games
 from matchframe.plans.features.season import Fading
 from matchframe.plans.ingest import boxscores, gaps, measures, odds
 from matchframe.plans.ingest.warehouse import rejects, reports, stored_tables
-from matchframe.plans.models import backtests, classifier_tuning, matrices, selection, tuning
+from matchframe.plans.models import (
+    backtests,
+    classifier_tuning,
+    matrices,
+    predictors,
+    selection,
+    tuning,
+)
 from matchframe.plans.models.folds import season_folds
-from matchframe.plans.models.learners import CLASSIFIERS
+from matchframe.plans.models.learners import CLASSIFIERS, REGRESSORS
 from matchframe.plans.ratings import jobs as ratings
 from matchframe.plans.reports import quality
 from matchframe.session import get_session
@@ -30,6 +39,7 @@ from matchframe.sources.csv_files import export_csv
 from matchframe.sources.folders import Folder
 from matchframe.sources.landing import Landing
 from matchframe.sources.schemas import ODDS_KEY
+from matchframe.sources.scratch import Staged
 from matchframe.sources.tables import Tables
 from matchframe.streaming.bets import track_bets
 from matchframe.streaming.form import track_form
@@ -48,6 +58,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder with a subfolder of landed files per table"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive, per table"},
     "--format": {"choices": ["json", "csv"], "default": "json", "help": "of the landed files"},
+    "--adopt": {"metavar": "DATA", "help": "data folder whose odds are stored first"},
     "--mode": {"choices": ["append", "replace"], "default": "append"},
     "--first-season": {"help": "like 2021-22; by default the earliest"},
     "--last-season": {"help": "by default the latest"},
@@ -147,9 +158,12 @@ def backfill_tracking(run: Run) -> None:
     boxscores.backfill_tracking(run.files, run.store, run.mode)
 
 
-@command("--landing", "--format", "--warehouse", "--first-season", "--last-season")
+@command("--landing", "--format", "--warehouse", "--first-season", "--last-season", "--adopt")
 def backfill_odds(run: Run) -> None:
     """Add the games that the stored spreads and moneylines lack from landed odds pages."""
+    if run.adopt:
+        for market in MARKETS:
+            odds.adopt(Tables.at(run.spark, run.adopt)[market.table], market, run.store)
     with run.cells() as cells:
         odds.backfill(cells, run.store, run.seasons)
 
@@ -176,9 +190,22 @@ def merge_measures(run: Run) -> None:
 
 @command("--data", "--warehouse", "--dates")
 def fetch_lists(run: Run) -> None:
-    """Export the games that lack details and the days that lack odds."""
-    export_csv(gaps.detail_gaps(run.tables, run.dates), reports(run.store) / "games_to_fetch")
-    export_csv(gaps.odds_gaps(run.tables), reports(run.store) / "odds_days_to_fetch")
+    """Export the games that lack details, the days that lack odds, and each season's lists."""
+    lists = {
+        "games_to_fetch": gaps.detail_gaps(run.tables, run.dates),
+        "odds_days_to_fetch": gaps.odds_gaps(run.tables),
+        **gaps.season_fetch_lists(games.game_sides(run.tables)),
+    }
+    for name, wanted in lists.items():
+        export_csv(wanted, reports(run.store) / name)
+
+
+@command("--data", "--warehouse", "--book")
+def exclusions(run: Run) -> None:
+    """Export the games and fixtures that cleaning leaves out, with the reasons."""
+    checked = games.check_games(games.game_sides(run.tables))
+    export_csv(games.set_aside(checked), reports(run.store) / "games_set_aside")
+    export_csv(unpriced_fixtures(run.tables, run.book), reports(run.store) / "unpriced_fixtures")
 
 
 @command("--data", "--warehouse", "--dates")
@@ -214,6 +241,13 @@ def slate_features(run: Run) -> DataFrame:
     return wide.slate_features(run.tables, fixture_games(slate, run.as_of))
 
 
+@command("--data", "--warehouse", "--out")
+def sweep_windows(run: Run) -> DataFrame:
+    """Export the errors of all smoothing windows, and give each statistic's best."""
+    sweep = forecasts.smoothing_sweep(paced_games(run.tables), games.team_series(run.tables))
+    return forecasts.best_windows(forecasts.exported(sweep, reports(run.store) / "smoothing_sweep"))
+
+
 @command("--data", "--warehouse")
 def rate(run: Run) -> None:
     """Rebuild the table of Elo ratings before and after every game."""
@@ -274,10 +308,20 @@ def tune_covers(run: Run) -> DataFrame:
     return classifier_tuning.tune(matrix, season_folds(season), "team_covered", folder, run.trials)
 
 
+@command("--data", "--warehouse", "--test-season", "--classifiers")
+def train(run: Run) -> None:
+    """Fit and save the score models and some win classifiers, and report how well they do."""
+    matrix = matrices.game_matrix(run.tables, run.test_season or matrices.GAME_TEST_SEASON)
+    predictors.predict_scores(matrix, REGRESSORS, run.store / "score_models")
+    classifiers = {name: CLASSIFIERS[name]("home_wl") for name in run.classifiers}
+    predictors.classify(matrix, classifiers, run.store / "win_models")
+
+
 @command("--data", "--warehouse", "--out")
 def backtest_scores(run: Run) -> DataFrame:
     """Bet the spread with a score model that is tuned and refitted every season."""
-    return backtests.score_backtest(matrices.game_rows(run.tables), run.store / "score_backtest")
+    with Staged(matrices.game_rows(run.tables)) as rows:
+        return backtests.score_backtest(rows, run.store / "score_backtest")
 
 
 @command("--data", "--warehouse", "--out")

@@ -62,7 +62,8 @@ def unpack_sql(array: str, names: Iterable[str]) -> list[str]:
 def repack_sql(array: str, names: Sequence[str], wanted: Iterable[str]) -> str:
     """From an array whose elements are called `names`, an array of the `wanted` ones."""
     positions = {name: position for position, name in enumerate(names)}
-    return f"array({', '.join(f'{array}[{positions[name]}]' for name in wanted)})"
+    places = ", ".join(str(positions[name]) for name in wanted)
+    return f"transform(array({places}), place -> {array}[place])"
 
 
 def _is_double(field: StructField) -> bool:

@@ -29,9 +29,9 @@ _FAN_IN = 8
 _LEAST_TASK_CELLS, _MOST_TASK_CELLS = 2_000_000, 16_000_000
 
 
-def task_count(spark: SparkSession, cells: int) -> int:
+def task_count(spark: SparkSession, cells: int, effort: int = 1) -> int:
     """Partitions for an iterative fit: all cores if there is work for them, and none too large."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(cells / _LEAST_TASK_CELLS))
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(cells * effort / _LEAST_TASK_CELLS))
     return max(1, busy, math.ceil(cells / _MOST_TASK_CELLS))
 
 

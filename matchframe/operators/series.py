@@ -19,17 +19,12 @@ from matchframe.sources.scratch import checkpoint
 SLICE, OPENS = "_slice", "_opens"
 
 
-def heavy_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than `limit` rows, or None without any. Meant for cheap, raw frames."""
-    if frame.count() <= limit:
-        return None
-    heavy = checkpoint(frame.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    return None if heavy.isEmpty() else heavy
-
-
 def has_long_group(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should be given."""
-    return heavy_groups(frame, keys, setting(frame.sparkSession, MAX_GROUP_ROWS)) is not None
+    """Whether some key has more rows than one task should be given. Meant for cheap frames."""
+    limit = setting(frame.sparkSession, MAX_GROUP_ROWS)
+    if frame.count() <= limit:
+        return False
+    return not frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
 @dataclass(frozen=True)

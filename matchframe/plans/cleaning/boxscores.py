@@ -65,10 +65,10 @@ def statistic_sides(tables: Tables, details: Sequence[str] = DETAIL_KINDS) -> Da
 
 def paced_games(tables: Tables) -> DataFrame:
     """Games whose two sides are complete, each with `stats`: the 43 per 100 possessions."""
-    paced = pack_sql(
-        name if name in NOT_PACE_ADJUSTED else f"try_divide(100D * {name}, pace)"
-        for name in STATISTICS
-    )
+    # Written out 43 times, the division makes a generated method too long for the JVM to compile.
+    adjusted = tuple(name not in NOT_PACE_ADJUSTED for name in STATISTICS)
+    paced = f"""zip_with({pack_sql(STATISTICS)}, array{adjusted},
+        (amount, adjusted) -> IF(adjusted, try_divide(100 * amount, pace), amount))"""
     games = counted(check_games(statistic_sides(tables), ["complete", f"{paced} AS stats"]))
     return games.where("home.complete AND away.complete")
 

@@ -42,7 +42,12 @@ def current_odds(tables: Tables, markets: Sequence[Market] = MARKETS) -> DataFra
     """Per game, under team codes, its newest stored row in each market as a struct, or null."""
     logs = {
         market.name: tables[market.table].selectExpr(
-            "league", "gm_date AS game_date", "home_team", "away_team", "ingest_seq", "season",
+            "league",
+            "gm_date AS game_date",
+            "home_team",
+            "away_team",
+            "ingest_seq",
+            "season",
             *[f"{side}_{market.suffix} AS {side}" for side in SIDES],
         )
         for market in markets

@@ -6,7 +6,7 @@ from matchframe.functions.numbers import pack_sql, unpack_sql
 from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
 from matchframe.operators.series import Series
-from matchframe.plans.cleaning.games import game_rows, results, team_series
+from matchframe.plans.cleaning.games import both_views, game_rows, results, team_series
 from matchframe.plans.features import schedule, season
 from matchframe.plans.features.fixtures import among_games, fixtures_first
 from matchframe.plans.features.season import Fading
@@ -82,20 +82,18 @@ def _mirrored(
     names = [name.removesuffix("_diff") for name in DIFFERENCES]
     rested = schedule.with_rest(rows, schedule.by_season(teams), _LONGEST_REST)
     sides = season.season_features(rested, teams, names, fading, viewpoint)
-
-    def view(own: str, opp: str, win_prob: str, margin: str) -> str:
-        return f"""struct(
-            {own} AS own, {opp}.features AS opposing,
-            {own}_rating_before AS team_rating_i, {opp}_rating_before AS opp_rating_i,
-            {own}_rating_after AS team_rating_n, {opp}_rating_after AS opp_rating_n,
-            {win_prob} AS team_elo_pred, {margin} AS elo_mov_pred)"""
-
-    home = view("home", "away", "home_win_prob", "margin_pred")
-    away = view("away", "home", "1 - home_win_prob", "0D - margin_pred")
-    differences = "zip_with(own.features, opposing, (ours, theirs) -> ours - theirs)"
-    return (
-        game_rows(sides)
-        .join(ratings, GAME_KEY)
-        .selectExpr(*GAME_KEY, "home_team", "away_team", f"inline(array({home}, {away}))")
-        .selectExpr("* EXCEPT (own, opposing)", "own.*", f"{differences} AS diffs")
+    own_and_opposing = [
+        f"IF(home_game = {at_home}, home_rating_{when}, away_rating_{when}) {view}_rating_{mark}"
+        for view, at_home in (("team", 1), ("opp", 0))
+        for when, mark in (("before", "i"), ("after", "n"))
+    ]
+    return both_views(game_rows(sides).join(ratings, GAME_KEY)).selectExpr(
+        *GAME_KEY,
+        "home_team",
+        "away_team",
+        "own.*",
+        "zip_with(own.features, opp.features, (ours, theirs) -> ours - theirs) AS diffs",
+        *own_and_opposing,
+        "IF(home_game = 1, home_win_prob, 1 - home_win_prob) AS team_elo_pred",
+        "IF(home_game = 1, margin_pred, 0D - margin_pred) AS elo_mov_pred",
     )

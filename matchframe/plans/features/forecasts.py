@@ -13,6 +13,8 @@ from matchframe.operators.series import Series
 from matchframe.operators.smoothing import Means, Smoothing, span_decay
 from matchframe.plans.cleaning.boxscores import STATISTICS
 from matchframe.plans.cleaning.games import team_rows
+from matchframe.sources.csv_files import export_csv, read_csv
+from matchframe.sources.folders import Folder
 
 DEFAULT_SPAN = 19
 SWEPT_WINDOWS = range(10, 83)
@@ -93,6 +95,11 @@ def smoothing_sweep(
     )
 
 
+def exported(sweep: DataFrame, report: Folder) -> DataFrame:
+    """Publish a sweep as CSV; return it as read from there."""
+    return read_csv(export_csv(sweep, report), SWEEP_SCHEMA)
+
+
 def best_windows(sweep: DataFrame) -> DataFrame:
     """Per statistic, the method with the least error and the best exponential span.
 

@@ -51,14 +51,21 @@ def form_features(
     teams: Series,
     names: Sequence[str],
     viewpoint: scan.Viewpoint = scan.before_each_row,
+    all_or_nothing: bool = False,
 ) -> DataFrame:
-    """Pack into `features` the named form and ratio features, or columns that `rows` has."""
+    """Pack into `features` the named form and ratio features, or columns that `rows` has.
+
+    With `all_or_nothing` they are all null as soon as any feature, named or not, is.
+    """
     decays = span_decay(np.array(SPANS))[:, None]
     smoothing = Smoothing(len(_SMOOTHED) + len(_SHARES), decays, SPANS, len(_SHARES))
 
     def build(batch: pa.RecordBatch, means: Means) -> np.ndarray:
         known = _by_name(means)
-        return np.array([known[name] if name in known else batch[name] for name in names]).T
+        packed = np.array([known[name] if name in known else batch[name] for name in names], float)
+        if all_or_nothing:
+            packed[:, np.isnan(sum(known.values()))] = np.nan
+        return packed.T
 
     return scan.with_features(rows, teams, smoothing, build, viewpoint)
 

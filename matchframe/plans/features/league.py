@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.numbers import pack_sql
 from matchframe.operators.series import Series
 from matchframe.plans.cleaning.boxscores import STATISTICS
-from matchframe.plans.cleaning.games import team_rows
+from matchframe.plans.cleaning.games import both_views
 from matchframe.plans.features.forecasts import smoothed_matchups
 
 LEAGUE_DAY = ["league", "season", "game_date"]
@@ -20,20 +20,15 @@ def league_averages(games: DataFrame) -> DataFrame:
     The day's own games are left out, and opening day carries last season's final means as a
     prior. Rows are first summed by day, so the windows are as long as the calendar, not the league.
     """
-    sums = ", ".join(
-        f"sum(own.stats[{i}]) AS total_{i}, count(own.stats[{i}]) AS count_{i}" for i in _POSITIONS
-    )
-    days = team_rows(games).groupBy(*LEAGUE_DAY).agg(F.expr(f"struct({sums}) AS sums"))
+    sums = [f"{how}(own.stats[{i}]) AS {how}_{i}" for i in _POSITIONS for how in ("sum", "count")]
+    days = both_views(games).groupBy(*LEAGUE_DAY).agg(*map(F.expr, sums))
     so_far = "OVER (PARTITION BY league, season ORDER BY game_date ROWS UNBOUNDED PRECEDING)"
     means = pack_sql(
-        f"try_divide(sum(total_{i}) {so_far}, sum(count_{i}) {so_far})" for i in _POSITIONS
+        f"try_divide(sum(sum_{i}) {so_far}, sum(count_{i}) {so_far})" for i in _POSITIONS
     )
     day_before = "lag(means) OVER (PARTITION BY league ORDER BY game_date, season)"
-    return (
-        days.selectExpr(*LEAGUE_DAY, "sums.*")
-        .selectExpr(*LEAGUE_DAY, f"{means} AS means")
-        .selectExpr(*LEAGUE_DAY, f"{day_before} AS averages")
-    )
+    running = days.selectExpr(*LEAGUE_DAY, f"{means} AS means")
+    return running.selectExpr(*LEAGUE_DAY, f"{day_before} AS averages")
 
 
 def relative_form(games: DataFrame, teams: Series) -> DataFrame:

@@ -12,7 +12,6 @@ from matchframe.plans.cleaning.odds import clean_slate
 from matchframe.plans.defaults import LAST_REFRESH, TODAY
 from matchframe.plans.features import differences, forecasts, form, league, schedule, season, wide
 from matchframe.plans.features.fixtures import fixture_games
-from matchframe.sources.csv_files import export_csv, read_csv
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint, scratch
 from matchframe.sources.store import StoredTable
@@ -106,7 +105,8 @@ def one_step_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast error of every statistic under every method and window from 10 to 82 games."""
     tables = Tables.at(spark, data_dir)
-    return _exported(forecasts.smoothing_sweep(paced_games(tables), team_series(tables)))
+    sweep = forecasts.smoothing_sweep(paced_games(tables), team_series(tables))
+    return forecasts.exported(sweep, scratch(spark, "sweep"))
 
 
 def best_smoothing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,8 @@ def tuned_span_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statistic smoothed with the span that forecast it best."""
     tables = Tables.at(spark, data_dir)
     games, teams = checkpoint(paced_games(tables)), team_series(tables)
-    spans = forecasts.best_spans(_exported(forecasts.smoothing_sweep(games, teams)))
+    sweep = forecasts.exported(forecasts.smoothing_sweep(games, teams), scratch(spark, "sweep"))
+    spans = forecasts.best_spans(sweep)
     return _own_and_allowed(forecasts.smoothed_matchups(games, teams, spans), "ewma")
 
 
@@ -176,8 +177,3 @@ def _own_and_allowed(rows: DataFrame, suffix: str) -> DataFrame:
     allowed = [f"{name}_{suffix}" for name in OPPONENT_STATISTICS]
     packed = repack_sql("features", [*own, *allowed], sorted(allowed))
     return rows.selectExpr(*_TEAM_GAME, *unpack_sql("features", own), f"{packed} AS opp_features")
-
-
-def _exported(sweep: DataFrame) -> DataFrame:
-    report = export_csv(sweep, scratch(sweep.sparkSession, "smoothing-sweep"))
-    return read_csv(report, forecasts.SWEEP_SCHEMA)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.numbers import gapless_sql, pack_sql, unpack_sql
+from matchframe.functions.numbers import pack_sql, unpack_sql
 from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
 from matchframe.plans.cleaning.games import game_rows, team_series
@@ -50,20 +50,27 @@ MODEL_FEATURES = [name for name in FEATURES if name.partition("_")[2] not in _RE
 
 
 def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
-    """Games with lines and a full history, with `FEATURES` or `MODEL_FEATURES` packed.
+    """Games with lines and a full history, with the `names` packed into `features`.
 
-    A team's first 20 games fall out, because its longest record needs them. Pushes stay.
+    `names` are `FEATURES`, in that order, or the same selection of them for both sides. A team's
+    first 20 games fall out, because its longest record needs them. Pushes stay.
     """
     teams = team_series(tables)
     rows = schedule.with_schedule(form.form_inputs(tables, *_SIDE_FACTS), teams)
-    sides = form.form_features(rows, teams, _per_side(names)).where(
-        f"ml IS NOT NULL AND ats_diff IS NOT NULL AND {gapless_sql('features')}"
+    sides = form.form_features(rows, teams, _per_side(names), all_or_nothing=True).where(
+        "ml IS NOT NULL AND ats_diff IS NOT NULL AND features[0] IS NOT NULL"
     )
     facts = [f"{source} AS {name}" for name, source in _GAME_FACTS.items()]
     games = game_rows(sides).where("home IS NOT NULL AND away IS NOT NULL")
     return games.selectExpr(*GAME_KEY, *facts, _BOTH_SIDES)
 
 
+def usable_games(tables: Tables) -> DataFrame:
+    """The key, season and date of the games of `wide_features`, without shuffling features."""
+    games = wide_features(tables, ["away_rest", "home_rest"])
+    return games.select(*GAME_KEY, "season", "game_date")
+
+
 def slate_features(tables: Tables, fixtures: DataFrame) -> DataFrame:
     """The `MODEL_FEATURES` of `fixture_games`; those that lack a history are null."""
     teams = fixtures_first(team_series(tables))

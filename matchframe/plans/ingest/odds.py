@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ _SIDES = ("away", "home")
 _MARKET_NAMES = [market.name for market in MARKETS]
 _MARKET_DAY = ["market", "league", "gm_date"]
 _CODED_GAME = ["league", "gm_date", "away_code", "home_code"]
+# A page's `ingest_seq` means nothing in the odds tables. There it takes that of the rows it
+# replaces, or this one, so that it gives way only to rows of the odds log that are really newer.
+_UNFETCHED = "-1L"
 
 
 def played_pages(cells: DataFrame, markets: Sequence[str], period: str) -> DataFrame:
@@ -54,8 +57,9 @@ def backfill(cells: DataFrame, warehouse: Folder, seasons: SeasonRange = ALL_SEA
     quotes = full_game_quotes(seasons.select(cells))
 
     def load(market: Market) -> None:
-        rows = _in_table_shape(quotes, market).withColumn("origin", F.lit("landed"))
-        keep_first(stored(warehouse, market.table), rows, "append")
+        rows = oldest(_in_table_shape(quotes, market), ODDS_KEY)
+        marks = {"ingest_seq": F.expr(_UNFETCHED), "origin": F.lit("landed")}
+        stored(warehouse, market.table).insert_absent(rows.withColumns(marks))
 
     side_by_side(warehouse.spark, load, MARKETS)
 
@@ -94,33 +98,39 @@ def load_first_halves(cells: DataFrame, warehouse: Folder) -> None:
 def refresh(tables: Tables, warehouse: Folder, dates: Sequence[date] = ()) -> DataFrame:
     """Reload all games of the days that lack a line, or of `dates`, from `odds_cells`.
 
-    A reloaded game replaces all its stored rows, under whatever names they were stored. Days
-    without a page are reported. Returns the reloaded games, with team codes and `row_action`.
+    A reloaded game replaces all its stored rows, under whatever names they were stored. A market
+    that is not stored yet starts as a copy of its input table. Days without a page are reported.
+    Returns the reloaded games, with team codes and `row_action`.
     """
+    new = [market.table for market in MARKETS if not stored(warehouse, market.table).exists()]
+    side_by_side(warehouse.spark, lambda name: stored(warehouse, name).replace(tables[name]), new)
+
     days = checkpoint(_days_to_reload(stored_tables(warehouse, tables), dates))
     pages = full_game_quotes(tables["odds_cells"]).join(days, _MARKET_DAY, "left_semi")
     reloaded = checkpoint(newest(_coded(pages, tables.aliases), ["market", *_CODED_GAME]))
     unserved = days.join(reloaded, _MARKET_DAY, "left_anti")
     export_csv(unserved, reports(warehouse) / "odds_days_without_page")
+    load = partial(_reload, reloaded, tables.aliases, warehouse)
+    return reduce(DataFrame.union, side_by_side(warehouse.spark, load, MARKETS))
 
-    def load(market: Market) -> DataFrame:
-        table, rows = stored(warehouse, market.table), _in_table_shape(reloaded, market)
-        games = reloaded.where(F.col("market") == market.name)
-        known = _coded(table.read_or_empty(rows).select(*ODDS_KEY), tables.aliases)
-        stale = checkpoint(known.join(games, _CODED_GAME, "left_semi").distinct())
-        table.swap(stale.select(*ODDS_KEY), rows)
-        replaced = stale.selectExpr(*_CODED_GAME, "'replaced' AS row_action").distinct()
-        return games.join(replaced, _CODED_GAME, "left").selectExpr(
-            *_MARKET_DAY,
-            "away_code AS away_team",
-            "home_code AS home_team",
-            "season",
-            "away_quotes",
-            "home_quotes",
-            "coalesce(row_action, 'inserted') AS row_action",
-        )
 
-    return reduce(DataFrame.union, side_by_side(warehouse.spark, load, MARKETS))
+def _reload(pages: DataFrame, aliases: DataFrame, warehouse: Folder, market: Market) -> DataFrame:
+    table, games = stored(warehouse, market.table), pages.where(F.col("market") == market.name)
+    known = _coded(table.read().select("ingest_seq", *ODDS_KEY), aliases)
+    stale = checkpoint(known.join(games, _CODED_GAME, "left_semi"))
+    replaced = stale.groupBy(*_CODED_GAME).agg(F.max("ingest_seq").alias("replaced_seq"))
+    games = games.join(replaced, _CODED_GAME, "left")
+    in_sequence = games.withColumn("ingest_seq", F.expr(f"coalesce(replaced_seq, {_UNFETCHED})"))
+    table.swap(stale.select(*ODDS_KEY), _in_table_shape(in_sequence, market))
+    return games.selectExpr(
+        *_MARKET_DAY,
+        "away_code AS away_team",
+        "home_code AS home_team",
+        "season",
+        "away_quotes",
+        "home_quotes",
+        "IF(replaced_seq IS NULL, 'inserted', 'replaced') AS row_action",
+    )
 
 
 def _days_to_reload(tables: Tables, dates: Sequence[date]) -> DataFrame:

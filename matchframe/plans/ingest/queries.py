@@ -109,10 +109,7 @@ def first_half_odds_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that a refresh reloads because their day lacks a line."""
-    tables, warehouse = Tables.at(spark, data_dir), scratch(spark, "warehouse")
-    names = [market.table for market in MARKETS]
-    side_by_side(spark, lambda name: stored(warehouse, name).replace(tables[name]), names)
-    return odds.refresh(tables, warehouse)
+    return odds.refresh(Tables.at(spark, data_dir), scratch(spark, "warehouse"))
 
 
 def missing_detail_games(spark: SparkSession, data_dir: str) -> DataFrame:

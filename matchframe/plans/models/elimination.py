@@ -5,7 +5,9 @@ takes a Newton step for the next several fits at once, on the feature sets that
 weights predict for them, and a fit is final once its weakest features are beyond doubt.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,31 +22,30 @@ _FINEST_STEP, _COARSEST_STEP = 1e-9, 1e-3
 _FOLD_TOLERANCE, _MAX_PASSES = 2e-5, 60
 
 
+class _Fit(NamedTuple):
+    weights: np.ndarray
+    weakest: np.ndarray
+    """The places of the weights that would be dropped."""
+    certain: bool
+    """Whether further Newton steps could not change which those are."""
+
+
 def eliminate(blocks: Blocks, features: int, at_once: int, penalty: float) -> list[list[int]]:
     """The features in the order in which they are dropped, `at_once` at a time; ties by place."""
-    columns, guesses, dropped = np.arange(features + 1), np.zeros((features + 1, 1)), []
-    stalled = 0
+    columns, guesses = np.arange(features + 1), np.zeros((features + 1, 1))
+    dropped, fruitless = [], 0
     while len(columns) > 1:
         slopes, curvature = _derivatives(blocks, columns, guesses)
-        pulls = curvature @ guesses - slopes
-        inverse = np.linalg.inv(curvature + ridge(len(columns), penalty))
-        alive, final, fits, settled = np.ones(len(columns), bool), None, [], 0
-        while len(fits) < settled + _LOOK_AHEAD and alive[1:].any():
-            known = min(len(fits), guesses.shape[1] - 1)
-            weights = inverse @ pulls[:, known] * alive
-            weakest, gap = _weakest(weights, alive, at_once)
-            step = np.abs(weights - guesses[:, known])[1:].max()
-            alive[weakest] = False
-            certain = step < np.clip(gap, _FINEST_STEP, _COARSEST_STEP) or stalled > _MAX_PASSES
-            if certain and settled == len(fits):
-                dropped.append(sorted(int(column) - 1 for column in columns[weakest]))
-                final, settled, stalled = alive.copy(), settled + 1, 0
-            fits.append(weights)
-            removed = inverse[weakest]
-            inverse -= removed.T @ np.linalg.solve(removed[:, weakest], removed)
-        if final is None:
-            final, stalled = np.ones(len(columns), bool), stalled + 1
-        columns, guesses = columns[final], np.array(fits).T[final, settled:]
+        alive, open_fits = np.ones(len(columns), bool), []
+        for fit in _coming_fits(guesses, slopes, curvature, at_once, penalty):
+            if not open_fits and (fit.certain or fruitless > _MAX_PASSES):
+                dropped.append(sorted(int(column) - 1 for column in columns[fit.weakest]))
+                alive[fit.weakest], fruitless = False, 0
+            elif len(open_fits) < _LOOK_AHEAD:
+                open_fits.append(fit.weights[alive])
+            else:
+                break
+        columns, guesses, fruitless = columns[alive], np.array(open_fits).T, fruitless + 1
     return dropped
 
 
@@ -92,6 +93,28 @@ def fold_accuracies(
     return np.mean([sums["right", fold] / periods[fold].count for fold in training], axis=0)
 
 
+def _coming_fits(
+    guesses: np.ndarray, slopes: np.ndarray, curvature: np.ndarray, at_once: int, penalty: float
+) -> Iterator[_Fit]:
+    """A Newton step from each guess, on the columns that the fits before it leave.
+
+    Fits beyond the last guess start from that one.
+    """
+    starts = list(zip(guesses.T, (curvature @ guesses - slopes).T, strict=True))
+    inverse = np.linalg.inv(curvature + ridge(len(curvature), penalty))
+    alive = np.ones(len(curvature), bool)
+    for guess, pull in chain(starts, repeat(starts[-1])):
+        weights = inverse @ pull * alive
+        weakest, gap = _weakest(weights, alive, at_once)
+        step = np.abs(weights - guess)[1:].max()
+        yield _Fit(weights, weakest, step < np.clip(gap, _FINEST_STEP, _COARSEST_STEP))
+        alive[weakest] = False
+        if not alive[1:].any():
+            return
+        removed = inverse[weakest]
+        inverse -= removed.T @ np.linalg.solve(removed[:, weakest], removed)
+
+
 def _derivatives(
     blocks: Blocks, columns: np.ndarray, guesses: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -38,6 +38,8 @@ class Learner:
     family: type[Estimator]
     label: str
     settings: Mapping[str, object]
+    effort: int = 1
+    """The arithmetic per row relative to a linear model's, which sets the number of tasks."""
 
     @property
     def classifies(self) -> bool:
@@ -80,8 +82,11 @@ def forest(label: str) -> Learner:
 
 def neural(label: str, features: int) -> Learner:
     """A dense network. Stopping early stands in for the dropout that MLlib lacks."""
-    settings = {"layers": [features, *HIDDEN_LAYERS, 2], "maxIter": 10, "seed": SEED}
-    return Learner(MultilayerPerceptronClassifier, label, {**settings, "blockSize": 256})
+    layers = [features, *HIDDEN_LAYERS, 2]
+    settings = {"layers": layers, "maxIter": 10, "blockSize": 256, "seed": SEED}
+    return Learner(MultilayerPerceptronClassifier, label, settings, effort=HIDDEN_LAYERS[0])
 
 
 CLASSIFIERS = {"logistic": logistic, "hinge": hinge, "boosted": boosted, "forest": forest}
+LINEAR_REGRESSORS = {"least_squares": least_squares, "elastic_net": elastic_net, "huber": huber}
+REGRESSORS = {**LINEAR_REGRESSORS, "boosted": boosted_regression}

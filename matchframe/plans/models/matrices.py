@@ -22,7 +22,8 @@ COVER_TEST_SEASON = "2016-17"
 SCORES = ["home_team_score", "away_team_score"]
 GAME_LABELS = [*SCORES, "home_point_diff", "home_wl"]
 COVER_KEY = [*GAME_KEY, "team"]
-COVER_FEATURES = sorted([*DIFFERENCES, *PRE_GAME])
+_UNSORTED = [*DIFFERENCES, *PRE_GAME]
+COVER_FEATURES = sorted(_UNSORTED)
 
 
 @dataclass(frozen=True)
@@ -101,10 +102,11 @@ def game_matrix(tables: Tables, test_season: str = GAME_TEST_SEASON) -> Matrix:
 
 def with_cover_features(rows: DataFrame) -> DataFrame:
     """The rows of the difference table that have all `COVER_FEATURES`, packed in `features`."""
-    sources = {name: f"diffs[{place}]" for place, name in enumerate(DIFFERENCES)}
-    packed = pack_sql(sources.get(name, name) for name in COVER_FEATURES)
-    whole = rows.where(f"{gapless_sql('diffs')} AND spread IS NOT NULL AND ml IS NOT NULL")
-    return whole.selectExpr("* EXCEPT (diffs)", f"{packed} AS features")
+    return (
+        rows.selectExpr("* EXCEPT (diffs)", f"concat(diffs, {pack_sql(PRE_GAME)}) AS features")
+        .where(gapless_sql("features"))
+        .withColumn("features", F.expr(repack_sql("features", _UNSORTED, COVER_FEATURES)))
+    )
 
 
 def cover_rows(tables: Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.plans.features.wide import usable_games
 from matchframe.plans.models import (
     backtests,
     classifier_tuning,
@@ -46,16 +47,16 @@ def cover_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding validation folds by season and five by equal blocks of time."""
-    games = matrices.game_rows(Tables.at(spark, data_dir))
-    train = checkpoint(games.where(F.col("season") < GAME_TEST_SEASON).select(*_DATED_GAME))
+    games = usable_games(Tables.at(spark, data_dir))
+    train = checkpoint(games.where(F.col("season") < GAME_TEST_SEASON))
     by_season = folds.season_folds(GAME_TEST_SEASON).describe(train, "season")
     return by_season.union(folds.block_folds(train, GAME_KEY).describe(train, "block"))
 
 
 def chronological_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All games, with about the latest tenth held out for testing."""
-    games = matrices.game_rows(Tables.at(spark, data_dir))
-    return folds.chronological_holdout(checkpoint(games.select(*GAME_KEY, "game_date")))
+    games = usable_games(Tables.at(spark, data_dir))
+    return folds.chronological_holdout(checkpoint(games.drop("season")))
 
 
 def cover_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +134,7 @@ def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scores of each test game, from least-squares, elastic-net and Huber models."""
-    families = {
-        "least_squares": learners.least_squares,
-        "elastic_net": learners.elastic_net,
-        "huber": learners.huber,
-    }
+    families = learners.LINEAR_REGRESSORS
     with _games(spark, data_dir) as matrix:
         rows = predictors.predict_scores(matrix, families, scratch(spark, "model"))
     return rows.where(_TESTED).select("model_name", *_PREDICTED_SCORES)

@@ -43,7 +43,8 @@ class ModelSet:
         """Fit all learners on the train rows."""
         if not matrix.scaling.rows:
             raise ValueError("there are no rows to train on")
-        with vectors(matrix, matrix.train) as train:
+        effort = max(learner.effort for learner in learners.values())
+        with vectors(matrix, matrix.train, effort) as train:
             return cls(matrix.scaling, fit_all(learners, train))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -75,13 +76,13 @@ class ModelSet:
 
 
 @contextmanager
-def vectors(matrix: Matrix, rows: DataFrame) -> Iterator[DataFrame]:
+def vectors(matrix: Matrix, rows: DataFrame, effort: int = 1) -> Iterator[DataFrame]:
     """Some of a matrix's rows as cached, standardised vectors.
 
     Their layout follows from their keys alone, so seeded sampling inside MLlib is repeatable and
     cannot depend on any other row.
     """
-    tasks = task_count(matrix.spark, rows.count() * len(matrix.names))
+    tasks = task_count(matrix.spark, rows.count() * len(matrix.names), effort)
     laid_out = matrix.scaling.apply(rows).repartition(tasks, *matrix.keys)
     cached = as_vectors(laid_out.sortWithinPartitions(*matrix.keys)).persist()
     try:

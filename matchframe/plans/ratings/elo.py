@@ -1,8 +1,8 @@
 """Replay of games into Elo ratings.
 
 Every game couples two teams, so a league's games depend on each other in time order. A league of
-ordinary size is streamed through a task that remembers one number per team. A league above
-`MAX_REPLAY_ROWS` is rated by joins instead, a day at a time; see `waves`.
+ordinary size is streamed through a task that remembers one number per team. A league with too
+many games or teams for that is rated by joins instead, a day at a time; see `waves`.
 
 A league's `era` counts its changes of season. A team's rating is kept with the era of its last
 game and regressed when it is next needed, so a new season never has to touch all teams.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchframe.operators.dedupe import first_per_key
-from matchframe.operators.series import Series, heavy_groups
+from matchframe.operators.series import Series
 from matchframe.plans.ratings.rules import STANDARD, EloRules
 from matchframe.plans.ratings.waves import replay_in_waves, team_ratings
 from matchframe.session import MAX_REPLAY_ROWS, setting
@@ -35,12 +35,25 @@ SNAPSHOT_SCHEMA = "league string, team string, elo double, last_game_id string,
 
 _FIXTURE = ["league", "game_id", "season", "game_date", "home_team", "away_team"]
 _TEAM = ["league", "team"]
+# The ratings of this many teams take a few hundred megabytes in a task.
+_MOST_TEAMS = 2_000_000
 
 
 def large_leagues(tables: Tables) -> DataFrame | None:
-    """The leagues whose game log is too long to be streamed through one task, if there are any."""
-    limit = setting(tables.spark, MAX_REPLAY_ROWS)
-    return heavy_groups(tables.boxscores("basic"), ["league"], limit)
+    """The leagues of the game log that are too large for one task, or None without any."""
+    return large_among(tables.boxscores("basic").selectExpr("league", "team_abbreviation AS team"))
+
+
+def large_among(appearances: DataFrame) -> DataFrame | None:
+    """`large_leagues` from a cheap frame with `league` and `team` for both sides of each game."""
+    most_rows = setting(appearances.sparkSession, MAX_REPLAY_ROWS)
+    if appearances.count() <= min(most_rows, _MOST_TEAMS):
+        return None
+    sizes = appearances.groupBy("league").agg(
+        F.count("*").alias("sides"), F.approx_count_distinct("team").alias("teams")
+    )
+    large = checkpoint(sizes.where(f"sides > {most_rows} OR teams > {_MOST_TEAMS}"))
+    return None if large.isEmpty() else large.select("league")
 
 
 def replay(

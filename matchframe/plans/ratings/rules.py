@@ -28,7 +28,10 @@ class EloRules:
     def home_gain(
         self, home: Number, away: Number, margin: Number, home_win: Number, win_prob: Number
     ) -> Number:
-        """The rating points that pass from the away team to the home team."""
+        """The rating points that pass from the away team to the home team.
+
+        The factor 20 is scaled by basketball's customary margin-of-victory multiplier.
+        """
         lead = home + self.home_edge - away
         gap = lead * (2 * home_win - 1) if self.gap_rule == "winner" else -lead
         winning_margin = margin * (2.0 * home_win - 1)

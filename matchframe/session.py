@@ -17,7 +17,7 @@ MAX_GROUP_ROWS = "spark.matchframe.maxGroupRows"
 # Box-score rows of one league above which its Elo ratings are computed by joins, day by day.
 MAX_REPLAY_ROWS = "spark.matchframe.maxReplayRows"
 
-_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_REPLAY_ROWS: 20_000_000}
+_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_REPLAY_ROWS: 100_000_000}
 _CONCURRENT_JOBS = 8
 _SESSION_SETTINGS = {
     "spark.ui.enabled": False,

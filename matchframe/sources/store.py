@@ -90,7 +90,7 @@ class StoredTable:
         if not self.exists():
             self.replace(offered)
             return
-        known = self.read().selectExpr(*self.keys, "ingest_seq AS _stored_seq")
+        known = self.read().groupBy(*self.keys).agg(F.max("ingest_seq").alias("_stored_seq"))
         compared = offered.join(known, list(self.keys), "left")
         newer = compared.where("_stored_seq IS NULL OR ingest_seq > _stored_seq")
         changes = checkpoint(newer.select(*rows.columns))

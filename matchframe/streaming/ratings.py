@@ -8,12 +8,10 @@ withdrawn game repairs everything after it in the same way.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators.series import heavy_groups
 from matchframe.plans.cleaning.games import results
 from matchframe.plans.ratings import elo
 from matchframe.plans.ratings.jobs import ratings_table
 from matchframe.plans.ratings.waves import team_ratings
-from matchframe.session import MAX_REPLAY_ROWS, setting
 from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint
@@ -59,9 +57,8 @@ def _rerate(history: StoredTable, changes: GameChanges) -> None:
 
 
 def _replay(games: DataFrame, start: DataFrame | None) -> DataFrame:
-    games_per_task = setting(games.sparkSession, MAX_REPLAY_ROWS) // 2
-    large = heavy_groups(games, ["league"], games_per_task)
-    return elo.replay(games, large_leagues=large, start=start)
+    sides = games.selectExpr("league", "explode(array(home_team, away_team)) AS team")
+    return elo.replay(games, large_leagues=elo.large_among(sides), start=start)
 
 
 def _current(rated: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 
 from matchframe.functions.seasons import SeasonRange
+from matchframe.plans.cleaning.odds import SPREAD
 from matchframe.plans.ingest import boxscores, gaps, measures, odds
 from matchframe.plans.ingest.warehouse import reports, stored, stored_boxscores
 from matchframe.sources.landing import Landing
@@ -90,15 +91,26 @@ def test_a_reloaded_game_replaces_all_its_rows_under_any_name(spark, folder):
         spreads=kept + moved,
         odds_cells=[page("Aston", "first\n"), page("Aston", "new\n"), page("Aston", "other\n", 1)],
     )
-    stored(folder, "spreads").replace(tables["spreads"])
     for _ in range(2):
         reloaded = odds.refresh(tables, folder, dates=[OPENING_DAY])
         assert reloaded.select("home_team", "row_action").collect() == [("A", "replaced")]
         assert column(stored(folder, "spreads"), "away_spread") == ["new", "x", "y"]
+    stored(folder, "spreads").upsert(tables["spreads"].where("home_team = 'Aston'"))
+    assert column(stored(folder, "spreads"), "away_spread") == ["new", "x", "y"]
     unserved = builders.report(reports(folder) / "odds_days_without_page")
     assert [day["market"] for day in unserved] == ["moneyline"]
 
 
+def test_an_odds_backfill_adds_only_absent_games_of_its_seasons(spark, folder):
+    log = builders.table(spark, "spreads", [page("A", "", away_spread=None)])
+    pages = [page("A", ""), page("C", "first"), page("C", ""), page("D", "", season="2019-20")]
+    odds.adopt(log, SPREAD, folder)
+    for _ in range(2):
+        odds.backfill(builders.table(spark, "odds_cells", pages), folder, SeasonRange("2020-21"))
+        rows = column(stored(folder, "spreads"), "home_team", "away_spread", "origin")
+        assert rows == [("A", None, "stored"), ("C", "first", "landed")]
+
+
 def test_measures_become_columns_and_the_newest_day_wins(spark, folder):
     def merge(first_seq: int, **values: float) -> None:
         day = {"season": "2023-24", "game_date": OPENING_DAY, "stat_list": list(values.items())}
