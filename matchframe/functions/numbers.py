@@ -60,7 +60,10 @@ def unpack_sql(array: str, names: Iterable[str]) -> list[str]:
 
 
 def repack_sql(array: str, names: Sequence[str], wanted: Iterable[str]) -> str:
-    """From an array whose elements are called `names`, an array of the `wanted` ones."""
+    """From an array whose elements are called `names`, an array of the `wanted` ones.
+
+    Not for a computed array that is used nowhere else: Spark would recompute it per element.
+    """
     positions = {name: position for position, name in enumerate(names)}
     places = ", ".join(str(positions[name]) for name in wanted)
     return f"transform(array({places}), place -> {array}[place])"
