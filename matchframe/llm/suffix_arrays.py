@@ -96,7 +96,9 @@ def _sort_block(block: np.ndarray, bounds: np.ndarray, sampling: Sampling) -> It
     yield starts[kept], sizes, leads, shown, tied[kept], np.zeros(len(kept), bool)
 
     twice = np.bincount(originals)[originals] > 1
-    starts, ends = merge_spans(starts[twice], ends[twice])
+    text_number = np.searchsorted(bounds, starts[twice], "right") << 32
+    merged = merge_spans(text_number | starts[twice], text_number | ends[twice])
+    starts, ends = (side & 0xFFFFFFFF for side in merged)
     nothing, yes = pa.nulls(len(starts)), np.ones(len(starts), bool)
     yield starts, ends - starts, nothing, nothing, ~yes, yes
 
