@@ -31,10 +31,10 @@ _OPEN_BITS = (52, 40, 28, 16, 0)
 def near_links(
     values: DataFrame, radius: int, max_cell_variants: int = MAX_CELL_VARIANTS
 ) -> DataFrame:
-    """Verified links (a, b) among distinct `value`s, connecting all that are within `radius` bits.
+    """Edges (a, b) with the same components as all pairs of distinct `value`s within `radius` bits.
 
-    The values that meet at a variant are linked to one of them, not pair by pair, so the links have
-    the same connected components as all near pairs but are far fewer.
+    The values that meet at a variant are verified against one of them, not pair by pair, and each
+    task thins its links out to stars, so there are far fewer edges than near pairs.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"ball hashing is practical for radii from 0 to {MAX_RADIUS}")

@@ -33,7 +33,7 @@ def fit_quality_model(
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_lines: int = MAX_TRAINING_LINES,
 ) -> ChainModel:
-    """Fit the field to (doc_id, quality) labels; each line takes the label of its document.
+    """Fit the field to (doc_id, quality) labels of whole documents.
 
     The fit uses a sample of whole documents, in the order of a hash of their ids, that stays within
     `max_documents` and `max_lines`. Labels other than 0 and 1, and those of unknown or null ids, are
@@ -66,8 +66,21 @@ def fit_quality_model(
     if quality.all():
         return ChainModel(np.append(np.zeros(3 * len(FEATURES)), _SURE), 0.0)
     features = examples["features"].combine_chunks().flatten().to_numpy()
-    inputs = with_neighbours(features.reshape(-1, len(FEATURES)), lengths)
-    return ChainModel.fit(inputs, np.repeat(quality, lengths), lengths, _PENALTY)
+    return _fit_lines(features.reshape(-1, len(FEATURES)), np.repeat(quality, lengths), lengths)
+
+
+def _fit_lines(features: np.ndarray, inherited: np.ndarray, lengths: np.ndarray) -> ChainModel:
+    """Learn line labels from those of whole documents.
+
+    A bad document also has harmless lines, such as a licence. So a line of it counts as good if a
+    model of single lines takes it for one. And documents are chained in pairs, or the field would
+    never see the label change and would learn to judge by majority instead of by the line.
+    """
+    ones = np.ones(len(features), int)
+    alone = np.column_stack([features, ones])
+    harmless = ChainModel.fit(alone, inherited, ones, _PENALTY).marginals(alone, ones) > 0.5
+    chains = np.add.reduceat(lengths, np.arange(0, len(lengths), 2))
+    return ChainModel.fit(with_neighbours(features, chains), inherited | harmless, chains, _PENALTY)
 
 
 def _first_examples(measured: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
