@@ -13,6 +13,7 @@ from matchframe.plans.features.season import Fading
 from matchframe.plans.ratings import elo
 from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import FIXTURE_KEY, GAME_KEY
+from matchframe.sources.scratch import checkpoint
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
 
@@ -33,7 +34,7 @@ def difference_features(tables: Tables, fading: Fading = DEFAULT_FADING) -> Data
 
     Ratings ending in `_i` stood before the game and those ending in `_n` after it.
     """
-    games = season.rated_games(tables)
+    games = checkpoint(season.rated_games(tables))
     rows = season.season_inputs(games, tables, *_FACTS, "spread", "ml")
     ratings = elo.replay(results(games), large_leagues=elo.large_leagues(tables))
     mirrored = _mirrored(rows, team_series(tables), ratings, fading, scan.before_each_row)
@@ -44,7 +45,7 @@ def slate_features(
     tables: Tables, fixtures: DataFrame, fading: Fading = DEFAULT_FADING
 ) -> DataFrame:
     """The two rows that each of `fixture_games` would have if it were its league's next game."""
-    games = season.rated_games(tables)
+    games = checkpoint(season.rated_games(tables))
     rows = among_games(season.season_inputs(games, tables), fixtures)
     ratings = elo.replay(
         results(games), fixtures=fixtures, large_leagues=elo.large_leagues(tables)

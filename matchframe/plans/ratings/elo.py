@@ -1,26 +1,27 @@
 """Replay of games into Elo ratings.
 
-Every game couples two teams, so a league's games depend on each other in time order. A league of
-ordinary size is streamed through a task that remembers one number per team. A league with too
-many games or teams for that is rated by joins instead, a day at a time; see `waves`.
+Every game couples two teams, so a league's games depend on each other in time order. Leagues of
+ordinary size are streamed through tasks that remember one number per team; see `waves`. A league
+with too many games or teams for that is spread over the cluster by team; see `sweeps`.
 
 A league's `era` counts its changes of season. A team's rating is kept with the era of its last
 game and regressed when it is next needed, so a new season never has to touch all teams.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from matchframe.operators.arrays import from_matrix
 from matchframe.operators.dedupe import first_per_key
-from matchframe.operators.series import Series
-from matchframe.plans.ratings.rules import STANDARD, EloRules
-from matchframe.plans.ratings.waves import replay_in_waves, team_ratings
-from matchframe.session import MAX_REPLAY_ROWS, setting
-from matchframe.sources.schemas import DOUBLE, INT, declare
+from matchframe.plans.ratings.rules import STANDARD, EloRules, stacked
+from matchframe.plans.ratings.sweeps import ORDER, rate_in_sweeps, team_key_sql
+from matchframe.plans.ratings.waves import Eras, Numbering, Ratings
+from matchframe.session import MAX_REPLAY_ROWS, setting, small_frame
+from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint
 from matchframe.sources.tables import Tables
 
@@ -69,16 +70,39 @@ def replay(
     `start` holds ratings to go on from, as given by `standings`. `fixtures` are rated as of the
     morning of their day and change nothing; they are the rows that are not `played`.
     """
+    inputs = {"large_leagues": large_leagues, "start": start, "fixtures": fixtures}
+    return replay_variants(results, [rules], **inputs).drop("variant")
+
+
+def replay_variants(
+    results: DataFrame,
+    variants: Sequence[EloRules],
+    *,
+    large_leagues: DataFrame | None,
+    start: DataFrame | None = None,
+    fixtures: DataFrame | None = None,
+) -> DataFrame:
+    """`replay` under several rules in one pass: a row per game and `variant`, numbered from 0."""
     games = results.selectExpr(*_FIXTURE, "margin", "home_win", "true AS played")
     if fixtures is not None:
         unplayed = fixtures.selectExpr(*_FIXTURE, "false AS played")
         games = games.unionByName(unplayed, allowMissingColumns=True)
+    if start is None:
+        start = new_season_start(small_frame(games.sparkSession, [], SNAPSHOT_SCHEMA))
     if large_leagues is None:
-        rated = _replay_in_order(games, start, rules)
+        rated = _rate_in_order(games, start, stacked(variants))
     else:
-        rated = _replay_by_size(checkpoint(games), start, rules, large_leagues)
-    lead = F.col("home_rating_before") - F.col("away_rating_before")
-    return rated.withColumn("margin_pred", F.bround(lead / rules.points_per_margin, 2))
+        rated = _rate_by_size(checkpoint(games), start, stacked(variants), large_leagues)
+    outcomes = F.array(*[_outcome(number, rules) for number, rules in enumerate(variants)])
+    return rated.select(*games.columns, "era", F.inline(outcomes))
+
+
+def team_ratings(rated: DataFrame) -> DataFrame:
+    """Both teams' ratings after each played game."""
+    sides = """inline(array(
+        struct(home_team AS team, home_rating_after AS elo),
+        struct(away_team AS team, away_rating_after AS elo)))"""
+    return rated.where("played").selectExpr(*GAME_KEY, "game_date", "season", "era", sides)
 
 
 def standings(rated: DataFrame) -> DataFrame:
@@ -102,9 +126,9 @@ def new_season_start(saved: DataFrame) -> DataFrame:
     return saved.selectExpr(*_TEAM, "elo", "0 AS era", "string(NULL) AS season")
 
 
-def score_ratings(rated: DataFrame) -> DataFrame:
+def score_ratings(rated: DataFrame, *keys: str) -> DataFrame:
     """Per league and season, how well pre-game ratings foretold winners and margins."""
-    return rated.groupBy("league", "season").agg(
+    return rated.groupBy(*keys, "league", "season").agg(
         F.expr("count(1) AS games"),
         F.expr("avg(int((home_win_prob > 0.5D) = (home_win = 1))) AS accuracy"),
         F.expr("avg(home_win_prob) AS mean_home_prob"),
@@ -112,81 +136,57 @@ def score_ratings(rated: DataFrame) -> DataFrame:
     )
 
 
-def _replay_by_size(
-    games: DataFrame, start: DataFrame | None, rules: EloRules, large: DataFrame
+def _outcome(variant: int, rules: EloRules) -> Column:
+    """All that follows for a game from the ratings before it."""
+    home, away = F.col("home")[variant], F.col("away")[variant]
+    chance = rules.home_win_prob(home, away)
+    gain = F.nvl(rules.home_gain(home, away, F.col("margin"), F.col("home_win"), chance), F.lit(0))
+    values = home, away, home + gain, away - gain, chance
+    columns = [value.alias(name) for value, name in zip(values, RATING_COLUMNS, strict=True)]
+    margin = F.bround((home - away) / rules.points_per_margin, 2).alias("margin_pred")
+    return F.struct(*columns, margin, F.lit(variant).alias("variant"))
+
+
+def _rate_by_size(
+    games: DataFrame, start: DataFrame, rules: EloRules, large: DataFrame
 ) -> DataFrame:
     # Every large league stands for millions of rows, which bounds how many there can be.
     large = F.broadcast(large)
 
-    def leagues(how: str) -> tuple[DataFrame, DataFrame | None]:
-        ratings = None if start is None else start.join(large, "league", how)
-        return games.join(large, "league", how), ratings
+    def leagues(how: str) -> tuple[DataFrame, DataFrame]:
+        return games.join(large, "league", how), start.join(large, "league", how)
 
-    small = _replay_in_order(*leagues("left_anti"), rules)
-    return small.unionByName(replay_in_waves(*leagues("left_semi"), rules, small.schema))
+    small = _rate_in_order(*leagues("left_anti"), rules)
+    return small.unionByName(rate_in_sweeps(*leagues("left_semi"), rules))
 
 
-def _replay_in_order(games: DataFrame, start: DataFrame | None, rules: EloRules) -> DataFrame:
-    added = declare(("era", INT), (" ".join(RATING_COLUMNS), DOUBLE))
-    schema, names = StructType([*games.schema, *added]), games.columns
-    rows = games.selectExpr("*", "double(NULL) AS elo", "int(NULL) AS era")
-    if start is not None:
-        # Starting ratings have no date, so they sort ahead of their league's games.
-        ratings = start.selectExpr("league", "season", "team AS home_team", "elo", "era")
-        rows = rows.unionByName(ratings, allowMissingColumns=True)
+def _rate_in_order(games: DataFrame, start: DataFrame, rules: EloRules) -> DataFrame:
+    """Like `rate_in_sweeps`, in a single pass that brings each league to one task."""
+    unknown = [f"CAST(NULL AS array<double>) AS {side}" for side in ("home", "away")]
+    schema, names = games.selectExpr("*", "0 AS era", *unknown).schema, games.columns
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        league = _League(None, rules)
-        inputs = "league season home_team away_team margin home_win elo era".split()
+        league_number, season_number, team_number = Numbering(), Numbering(), Numbering()
+        ratings, clocks = Ratings(rules), Eras()
         for batch in batches:
-            rated = []
-            columns = [batch[name].to_pandas(integer_object_nulls=True).tolist() for name in inputs]
-            for name, season, home, away, margin, home_win, elo, era in zip(*columns, strict=True):
-                if name != league.name:
-                    league = _League(name, rules)
-                if era is None:
-                    rated.append(league.rate(season, home, away, margin, home_win))
-                else:
-                    league.admit(home, elo, era, season)
-            if rated:
-                eras, *numbers = zip(*rated, strict=True)
-                kept = batch.filter(batch["era"].is_null()).select(names).columns
-                arrays = [*kept, pa.array(eras, pa.int32()), *map(pa.array, numbers)]
-                yield pa.record_batch(arrays, schema.names)
-
-    leagues = Series(("league",), ("game_date", "played", "game_id"))
-    return leagues.arranged(rows).mapInArrow(rate, schema)
-
-
-class _League:
-    """One league's ratings in the course of a replay."""
-
-    def __init__(self, name: str | None, rules: EloRules):
-        self.name, self.rules = name, rules
-        self.era, self.season = 0, None
-        self.ratings: dict[str, tuple[float, int]] = {}
-
-    def admit(self, team: str, elo: float, era: int, season: str | None) -> None:
-        self.ratings[team] = elo, era
-        if era > self.era:
-            self.era, self.season = era, season
-
-    def rate(
-        self, season: str, home_team: str, away_team: str, margin: int | None, home_win: int | None
-    ) -> tuple:
-        era = self.era + (season != self.season)
-        home, away = self._rating(home_team, era), self._rating(away_team, era)
-        try:
-            win_prob = self.rules.home_win_prob(home, away)
-        except OverflowError:
-            win_prob = 0.0
-        if margin is None:
-            return era, home, away, home, away, win_prob
-        gain = self.rules.home_gain(home, away, margin, home_win, win_prob)
-        self.era, self.season = era, season
-        self.ratings[home_team], self.ratings[away_team] = (home + gain, era), (away - gain, era)
-        return era, home, away, home + gain, away - gain, win_prob
-
-    def _rating(self, team: str, era: int) -> float:
-        rating, since = self.ratings.get(team) or (float(self.rules.entry_rating), era)
-        return rating if since == era else self.rules.regressed(rating, era - since)
+            leagues, seasons = league_number(batch["league"]), season_number(batch["season"])
+            teams = np.column_stack([team_number(batch[side]) for side in ("home", "away")])
+            ratings.extend(len(team_number))
+            clocks.extend(len(league_number))
+            # Starting ratings have no date, so they sort ahead of all games.
+            elo, since = (batch[name].drop_null().to_numpy() for name in ("elo", "era"))
+            saved, due = slice(len(elo)), slice(len(elo), None)
+            ratings.elo[teams[saved, 0]], ratings.since[teams[saved, 0]] = elo[:, None], since
+            clocks.resume(leagues[saved], seasons[saved], since)
+            if (batch := batch[due]).num_rows:
+                eras = clocks.advance(leagues[due], seasons[due], batch["played"].to_numpy(False))
+                before = map(from_matrix, ratings.play(batch, teams[due], eras).swapaxes(0, 1))
+                columns = [*batch.select(names).columns, pa.array(eras, pa.int32()), *before]
+                yield pa.record_batch(columns, schema.names)
+
+    ratings = start.selectExpr("league", "season", "team AS home_team", "elo", "era")
+    keys = [f"{team_key_sql(f'{side}_team')} AS {side}" for side in ("home", "away")]
+    rows = games.unionByName(ratings, allowMissingColumns=True).selectExpr("*", *keys)
+    # Spark may drop a repartition by a bare column as redundant, and then adapt the plan below it.
+    by_league = rows.repartition(F.xxhash64("league"))
+    return by_league.sortWithinPartitions(*ORDER).mapInArrow(rate, schema)

@@ -1,7 +1,6 @@
 """Ratings that are stored, saved at the end of a season, resumed and compared."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +52,10 @@ def resume(
 
 def compare_rules(tables: Tables, variants: Sequence[EloRules]) -> DataFrame:
     """`score_ratings` under each variant, labelled with its home edge and gap rule."""
-    games, large = checkpoint(results(finished_games(tables))), elo.large_leagues(tables)
-
-    def scores(rules: EloRules) -> DataFrame:
-        labels = F.lit(rules.home_edge).alias("home_edge"), F.lit(rules.gap_rule).alias("gap_rule")
-        return elo.score_ratings(elo.replay(games, rules, large_leagues=large)).select(*labels, "*")
-
-    return reduce(DataFrame.unionByName, map(scores, variants))
+    games, large = results(finished_games(tables)), elo.large_leagues(tables)
+    scores = elo.score_ratings(elo.replay_variants(games, variants, large_leagues=large), "variant")
+    labels = [
+        F.lit([getattr(rules, name) for rules in variants])[F.col("variant")].alias(name)
+        for name in ("home_edge", "gap_rule")
+    ]
+    return scores.select(*labels, *scores.drop("variant").columns)

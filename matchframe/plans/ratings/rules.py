@@ -1,11 +1,13 @@
-"""The arithmetic of margin-aware Elo. It works alike on plain numbers and on Spark columns."""
+"""The arithmetic of margin-aware Elo. It works alike on numbers, arrays and Spark columns."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from typing import Literal, TypeVar
 
+import numpy as np
 from pyspark.sql import Column
 
-Number = TypeVar("Number", float, Column)
+Number = TypeVar("Number", float, np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class EloRules:
         The factor 20 is scaled by basketball's customary margin-of-victory multiplier.
         """
         lead = home + self.home_edge - away
-        gap = lead * (2 * home_win - 1) if self.gap_rule == "winner" else -lead
+        gap = lead * (2 * (self.gap_rule == "winner") * home_win - 1)
         winning_margin = margin * (2.0 * home_win - 1)
         return 20 * (winning_margin + 3) ** 0.8 / (7.5 + 0.006 * gap) * (home_win - win_prob)
 
@@ -44,3 +46,8 @@ class EloRules:
 
 
 STANDARD = EloRules()
+
+
+def stacked(variants: Sequence[EloRules]) -> EloRules:
+    """Rules whose fields are arrays, which rate all variants at once along the last axis."""
+    return EloRules(*map(np.array, zip(*map(astuple, variants))))

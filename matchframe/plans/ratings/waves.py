@@ -1,111 +1,126 @@
-"""Elo by joins, for leagues with more games and teams than one task should see.
+"""Rating games with NumPy inside a task.
 
-Games that share no team do not depend on each other. So the ratings live in a table, and a whole
-wave of such games is rated by joining it. Normally a day is one wave; a team that plays twice, or
-a season that changes during the day, adds another. The number of Spark jobs therefore follows
-the calendar, while each of them spreads over the cluster. Only one row per large league is ever
-broadcast.
+Games that share no team do not depend on each other, so a whole *wave* of them is rated at once:
+across all leagues in the task, and under all variants of the rules.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 
 from matchframe.plans.ratings.rules import EloRules
-from matchframe.session import small_frame
-from matchframe.sources.schemas import GAME_KEY
-from matchframe.sources.scratch import Staged, checkpoint, scratch
-
-_TEAM = ["league", "team"]
-_STATE_SCHEMA = "league string, team string, elo double, era int, season string"
-
-
-def team_ratings(rated: DataFrame) -> DataFrame:
-    """Both teams' ratings after each played game."""
-    sides = """inline(array(
-        struct(home_team AS team, home_rating_after AS elo),
-        struct(away_team AS team, away_rating_after AS elo)))"""
-    return rated.where("played").selectExpr(*GAME_KEY, "game_date", "season", "era", sides)
-
-
-def replay_in_waves(
-    games: DataFrame, start: DataFrame | None, rules: EloRules, schema: StructType
-) -> DataFrame:
-    """Rate `games` from the ratings in `start`, giving rows of `schema`."""
-    spark = games.sparkSession
-    calendar, output = scratch(spark, "games-by-day"), scratch(spark, "rated-games")
-    by_date = games.hint("rebalance", "game_date").write.partitionBy("game_date")
-    by_date.mode("append").parquet(calendar.path)
-    by_day = spark.read.schema(games.schema).parquet(calendar.path)
-
-    no_ratings = small_frame(spark, [], _STATE_SCHEMA)
-    state = Staged(no_ratings if start is None else start.select(*no_ratings.columns))
-    for (day,) in sorted(by_day.select("game_date").distinct().collect()):
-        pending = by_day.where(F.col("game_date") == day)
-        while not pending.isEmpty():
-            marked = checkpoint(_mark_ready(pending))
-            with state as ratings:
-                rated = checkpoint(_rate(marked.where("ready"), ratings, rules))
-                rated.select(*schema.names).write.mode("append").parquet(output.path)
-                moved = team_ratings(rated).select(*ratings.columns)
-                state = Staged(ratings.join(moved, _TEAM, "left_anti").unionByName(moved))
-            pending = marked.where("NOT ready").drop("ready")
-    state.discard()
-    calendar.discard()
-    return spark.read.schema(schema).parquet(output.path)
-
-
-def _mark_ready(pending: DataFrame) -> DataFrame:
-    """Flag fixtures, and the games that come first for both teams and before any new season."""
-    played = pending.where("played")
-    first_games = (
-        played.selectExpr(*GAME_KEY, "explode(array(home_team, away_team)) AS team")
-        .groupBy(*_TEAM)
-        .agg(F.min("game_id").alias("first_game"))
-    )
-    next_season = "lead(opener) OVER (PARTITION BY league ORDER BY opener) AS next_opener"
-    season_changes = (
-        played.groupBy("league", "season")
-        .agg(F.min("game_id").alias("opener"))
-        .selectExpr("league", next_season)
-        .groupBy("league")
-        .agg(F.min("next_opener").alias("season_change"))
-    )
-    ready = """NOT played OR game_id = home.first_game AND game_id = away.first_game
-        AND coalesce(game_id < season_change, true) AS ready"""
-    return (
-        _with_sides(pending, first_games, "first_game")
-        .join(F.broadcast(season_changes), "league", "left")
-        .selectExpr(*pending.columns, ready)
-    )
-
-
-def _rate(wave: DataFrame, state: DataFrame, rules: EloRules) -> DataFrame:
-    clocks = state.groupBy("league").agg(F.max(F.struct("era", "season")).alias("clock"))
-    joined = (
-        _with_sides(wave, state, "elo", "era")
-        .join(F.broadcast(clocks), "league", "left")
-        .withColumn("era", F.expr("coalesce(clock.era, 0) + int(NOT season <=> clock.season)"))
-    )
-    before = {
-        f"{side}_rating_before": F.coalesce(
-            rules.regressed(F.col(f"{side}.elo"), F.col("era") - F.col(f"{side}.era")),
-            F.lit(float(rules.entry_rating)),
+
+
+class Numbering:
+    """Gives every distinct text a number, from 0 in order of first sight. Null has one too."""
+
+    def __init__(self):
+        self._numbers: dict[str | None, int] = {None: 0}
+
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        coded, known = texts.dictionary_encode(null_encoding="encode"), self._numbers
+        distinct = [known.setdefault(text, len(known)) for text in coded.dictionary.to_pylist()]
+        return np.array(distinct, np.int64)[coded.indices.to_numpy()]
+
+
+class Ratings:
+    """Numbered teams with their `elo` under each variant, and the era that it dates from."""
+
+    def __init__(self, rules: EloRules):
+        self.rules = rules
+        self.elo, self.since = np.empty((0, len(rules.entry_rating))), np.empty(0)
+
+    def extend(self, teams: int) -> None:
+        """Make room for so many teams. New ones have no rating until they play."""
+        self.elo, self.since = _grown(self.elo, teams, np.nan), _grown(self.since, teams, np.nan)
+
+    def play(
+        self,
+        games: pa.RecordBatch,
+        teams: np.ndarray,
+        eras: np.ndarray,
+        given: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """Apply games in order; return the ratings before them by game, side and variant.
+
+        `teams` has the home and the away number. A side with the number -1 is rated elsewhere and
+        enters with its rating in `given`. Games that are not `played` change nothing.
+        """
+        margins, home_wins = (
+            games[name].cast("double").to_numpy(False)[:, None] for name in ("margin", "home_win")
         )
-        for side in ("home", "away")
-    }
-    home, away = map(F.col, before)
-    win_prob = rules.home_win_prob(home, away)
-    gain = rules.home_gain(home, away, F.col("margin"), F.col("home_win"), win_prob)
-    gain = F.coalesce(gain, F.lit(0.0))
-    after = {"home_rating_after": home + gain, "away_rating_after": away - gain}
-    return joined.withColumns(before).withColumns({**after, "home_win_prob": win_prob})
-
-
-def _with_sides(games: DataFrame, teams: DataFrame, *fields: str) -> DataFrame:
-    """Add structs `home` and `away` with the `fields` of each side's row in `teams`."""
-    packed = f"struct({', '.join(fields)})"
-    for side in ("home", "away"):
-        known = teams.selectExpr("league", f"team AS {side}_team", f"{packed} AS {side}")
-        games = games.join(known, ["league", f"{side}_team"], "left")
-    return games
+        moves = games["played"].to_numpy(False)[:, None] & (teams >= 0)
+        before = np.empty((*teams.shape, self.elo.shape[1]))
+        for wave in _waves(teams):
+            sides, era = teams[wave], eras[wave, None]
+            idle = (era - self.since[sides])[..., None]
+            ratings = np.where(
+                np.isnan(idle), self.rules.entry_rating, self.rules.regressed(self.elo[sides], idle)
+            )
+            if given is not None:
+                ratings[sides < 0] = given[wave]
+            before[wave] = ratings
+            home, away = ratings[:, 0], ratings[:, 1]
+            chance = self.rules.home_win_prob(home, away)
+            gain = self.rules.home_gain(home, away, margins[wave], home_wins[wave], chance)
+            home += gain
+            away -= gain
+            moved = moves[wave]
+            self.elo[sides[moved]], self.since[sides[moved]] = ratings[moved], (era * moved)[moved]
+        return before
+
+
+class Eras:
+    """Numbered leagues with their current `era` and the number of their current season."""
+
+    def __init__(self):
+        self.era, self.season = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def extend(self, leagues: int) -> None:
+        self.era, self.season = _grown(self.era, leagues, 0), _grown(self.season, leagues, 0)
+
+    def resume(self, leagues: np.ndarray, seasons: np.ndarray, eras: np.ndarray) -> None:
+        """Go on from the latest of some saved eras."""
+        np.maximum.at(self.era, leagues, eras)
+        latest = eras == self.era[leagues]
+        self.season[leagues[latest]] = seasons[latest]
+
+    def advance(self, leagues: np.ndarray, seasons: np.ndarray, played: np.ndarray) -> np.ndarray:
+        """The era of each game in order. One that is not `played` leaves its league where it was."""
+        order = np.argsort(leagues, kind="stable")
+        leagues, seasons, played = leagues[order], seasons[order], played[order]
+        firsts = np.searchsorted(leagues, leagues)
+        latest = np.maximum.accumulate(np.where(played, np.arange(len(order)), -1))
+        previous = np.append(-1, latest[:-1])
+        opens = seasons != np.where(previous >= firsts, seasons[previous], self.season[leagues])
+        opened = np.cumsum(opens & played) - (opens & played)
+        eras = self.era[leagues] + opened - opened[firsts] + opens
+        self.resume(leagues[played], seasons[played], eras[played])
+        return eras[np.argsort(order)]
+
+
+def _waves(teams: np.ndarray) -> Iterator[np.ndarray]:
+    """Sets of games, each of which holds those whose teams' earlier games have all been yielded."""
+    sides = np.argsort(teams, axis=None, kind="stable")
+    in_order = teams.ravel()[sides]
+    again = (in_order[1:] == in_order[:-1]) & (in_order[1:] >= 0)
+    next_games = np.full(teams.shape, -1)
+    next_games.flat[sides[:-1][again]] = sides[1:][again] // 2
+    waiting = np.bincount(next_games[next_games >= 0], minlength=len(teams))
+    wave = np.flatnonzero(waiting == 0)
+    while len(wave):
+        yield wave
+        following = next_games[wave]
+        following = following[following >= 0]
+        np.subtract.at(waiting, following, 1)
+        wave = np.unique(following[waiting[following] == 0])
+
+
+def _grown(values: np.ndarray, size: int, filler: float) -> np.ndarray:
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.full((size, *values.shape[1:]), filler, values.dtype)])

@@ -1,13 +1,16 @@
+from datetime import timedelta
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matchframe.plans.cleaning.games import finished_games, results
 from matchframe.plans.ratings import elo, jobs
 from matchframe.plans.ratings.rules import STANDARD, EloRules
-from matchframe.session import MAX_REPLAY_ROWS
+from matchframe.session import MAX_REPLAY_ROWS, small_frame
 from matchframe.sources.csv_files import read_csv
 from tests import builders
-from tests.builders import game
+from tests.builders import OPENING_DAY, game
 from tests.comparison import assert_same_rows
 
 # Teams play twice a day, a game is tied, and the season changes back and forth within a day.
@@ -35,7 +38,7 @@ def test_ratings_regress_once_per_change_of_season():
     assert STANDARD.regressed(1705, 2) == STANDARD.regressed(1655, 1)
 
 
-def test_a_large_league_is_rated_by_joins_to_the_same_result(spark, configure):
+def test_a_large_league_is_rated_in_sweeps_to_the_same_result(spark, configure):
     tables = builders.tables(spark, team_basic_boxscores=GAMES)
     games = results(finished_games(tables)).checkpoint()
     fixtures = games.withColumn("game_id", F.concat(F.lit("fixture "), "game_id"))
@@ -51,6 +54,44 @@ def test_a_large_league_is_rated_by_joins_to_the_same_result(spark, configure):
     assert_same_rows(elo.replay(games, large_leagues=large, **inputs), streamed)
 
 
+def plain_replay(games: list[tuple], rules: EloRules) -> list[tuple[float, float]]:
+    ratings, seasons, after = {}, {}, []
+    for league, _, season, _, home_team, away_team, margin, home_win in games:
+        known = ratings.setdefault(league, {})
+        if seasons.setdefault(league, season) != season:
+            seasons[league] = season
+            known.update({team: 0.75 * elo + 0.25 * 1505 for team, elo in known.items()})
+        home, away = known.get(home_team, 1300), known.get(away_team, 1300)
+        gain = rules.home_gain(home, away, margin, home_win, rules.home_win_prob(home, away))
+        known[home_team], known[away_team] = home + gain, away - gain
+        after.append((home + gain, away - gain))
+    return after
+
+
+@pytest.mark.parametrize(("large", "most_jobs"), [([], 4), ([("open",)], 90)])
+def test_a_skewed_league_equals_a_plain_replay_in_few_jobs(spark, configure, large, most_jobs):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    chance, games = np.random.default_rng(1), []
+    for number in range(9_000):
+        league, size = ("open", 200) if number % 3 else (f"small {number % 5}", 6)
+        home, away = chance.choice(size, 2, replace=False).astype(str)
+        day, margin = number // 10, int(chance.normal(2, 12))
+        when = f"season {day // 100}", OPENING_DAY + timedelta(day)
+        games.append((league, f"{number:05d}", *when, home, away, margin, int(margin > 0)))
+    schema = """league string, game_id string, season string, game_date date,
+        home_team string, away_team string, margin int, home_win int"""
+    variants, group = [STANDARD, EloRules(100, "away")], f"replay {most_jobs}"
+    leagues = small_frame(spark, large, "league string") if large else None
+
+    spark.sparkContext.setJobGroup(group, "900 days of games")
+    rated = elo.replay_variants(small_frame(spark, games, schema), variants, large_leagues=leagues)
+    rows = rated.toPandas().sort_values(["variant", "game_id"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = [pair for rules in variants for pair in plain_replay(games, rules)]
+    np.testing.assert_allclose(rows[["home_rating_after", "away_rating_after"]], expected, 1e-12)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= most_jobs
+
+
 def test_resuming_writes_a_snapshot_that_keeps_idle_teams(spark, folder):
     tables = builders.tables(spark, team_basic_boxscores=GAMES)
     saved = jobs.save_snapshot(tables, "2022-23", folder)
