@@ -142,7 +142,7 @@ def error_metrics(settled: DataFrame) -> DataFrame:
     return margins.groupBy("model_name", "season").agg(*map(F.expr, measures))
 
 
-def betting_record(graded: DataFrame) -> DataFrame:
+def betting_record(graded: DataFrame, *keys: str) -> DataFrame:
     """Per league and model, settled and pending picks and the wins and losses in each market."""
     counts = [
         F.expr(f"count_if({market}_won = {value}) AS {market}_{outcome}")
@@ -151,6 +151,6 @@ def betting_record(graded: DataFrame) -> DataFrame:
     ]
     return (
         graded.where("model_name IS NOT NULL")
-        .groupBy("league", "model_name")
+        .groupBy("league", "model_name", *keys)
         .agg(F.expr("count(game_id) settled"), F.expr("count(1) - count(game_id) pending"), *counts)
     )

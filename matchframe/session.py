@@ -14,10 +14,13 @@ Result = TypeVar("Result")
 
 # Rows of one ordered group (a team's games, a ledger) above which it is split over many tasks.
 MAX_GROUP_ROWS = "spark.matchframe.maxGroupRows"
-# Box-score rows of one league above which its Elo ratings are computed by joins, day by day.
+# Box-score rows of one league above which its Elo ratings are spread over the cluster by team.
 MAX_REPLAY_ROWS = "spark.matchframe.maxReplayRows"
+# The buckets of a stored table that is created from now on; by default one for every 16 cores.
+TABLE_BUCKETS = "spark.matchframe.tableBuckets"
 
-_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_REPLAY_ROWS: 100_000_000}
+_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_REPLAY_ROWS: 10_000_000}
+_CORES_PER_BUCKET = 16
 _CONCURRENT_JOBS = 8
 _SESSION_SETTINGS = {
     "spark.ui.enabled": False,
@@ -31,7 +34,8 @@ _SESSION_SETTINGS = {
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the size limits above."""
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+    buckets = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    return int(spark.conf.get(name, str({**_DEFAULTS, TABLE_BUCKETS: buckets}[name])))
 
 
 def get_session(settings: Mapping[str, object] | None = None) -> SparkSession:

@@ -32,7 +32,12 @@ def append_csv(frame: DataFrame, log: Folder) -> None:
 
 
 def read_csv(source: Folder, schema: StructType | str) -> DataFrame:
-    """Read a CSV file, a folder of them or a report's newest version; bad records are errors."""
-    files = source.latest_version() or source
+    """Read a CSV file, a folder of them or a report's newest version.
+
+    Bad records are errors, and so is a report of which no version was finished.
+    """
+    files = source.latest_version() if source.has_versions() else source
+    if files is None:
+        raise FileNotFoundError(f"no version in {source.path} was written to the end")
     reader = source.spark.read.schema(schema).options(**READ_OPTIONS, mode="FAILFAST")
     return reader.csv(files.path)

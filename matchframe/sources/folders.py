@@ -69,6 +69,10 @@ class Folder:
         versions = (self / name for name in reversed(self._versions()))
         return next((version for version in versions if (version / marker).exists()), None)
 
+    def has_versions(self) -> bool:
+        """Whether any version was begun here, finished or not."""
+        return bool(self._versions())
+
     def _versions(self) -> list[str]:
         return [name for name in self.names() if _VERSION.fullmatch(name)]
 

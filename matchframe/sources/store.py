@@ -4,19 +4,23 @@ Plain Parquet cannot be overwritten while it is read, and an overwrite that stop
 rows. So every change writes the rows it adds or moves to a new version folder and then, as its
 last step, a small list of the folders that now make up the table. A stopped change is never seen,
 and nothing is deleted. Only one job may write to a table at a time.
+
+A table with buckets has folders for each of them, and a merge reads only the buckets of the rows that
+it brings.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchframe.operators.dedupe import newest
+from matchframe.session import TABLE_BUCKETS, setting
 from matchframe.sources.folders import Folder
 from matchframe.sources.scratch import checkpoint
 
@@ -28,6 +32,7 @@ _PART = "part"
 class _Contents:
     schema: StructType
     folders: list[str]
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,8 @@ class StoredTable:
     """The order within files. The writer then decides, by its partitioning, what a file holds."""
     dictionaries: bool = True
     """Whether values repeat. If not, trying to build dictionaries doubles the time to write."""
+    bucket_by: Sequence[str] = ()
+    """SQL expressions of the keys, whose hash is a row's bucket; see `TABLE_BUCKETS`."""
 
     def exists(self) -> bool:
         return self.folder.latest_version(_CONTENTS) is not None
@@ -58,6 +65,11 @@ class StoredTable:
         contents = self._contents()
         return like.limit(0) if contents is None else self._scan(contents.schema, contents.folders)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The buckets that `rows` fall in, and so all stored rows that can match them."""
+        contents = self._contents()
+        return self._scan(contents.schema, self._folders_near(rows, contents))
+
     def live_folders(self) -> list[str]:
         """The Parquet folders that hold the table now. A retention job may drop all others."""
         contents = self._contents()
@@ -65,20 +77,20 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, _Contents(rows.schema, []))
+        self._commit(rows, self._empty(rows))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*self.keys), list(self.keys), "left_anti")
+        return rows.join(self.near(rows).select(*self.keys), list(self.keys), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, and any new columns that they have, without rewriting anything."""
-        contents = self._contents() or _Contents(rows.schema, [])
+        contents = self._contents() or self._empty(rows)
         known = set(contents.schema.names)
         fields = [*contents.schema, *[field for field in rows.schema if field.name not in known]]
-        self._commit(rows, _Contents(StructType(fields), contents.folders))
+        self._commit(rows, replace(contents, schema=StructType(fields)))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those of `rows`, which has one per key, whose key is not stored."""
@@ -90,7 +102,7 @@ class StoredTable:
         if not self.exists():
             self.replace(offered)
             return
-        known = self.read().groupBy(*self.keys).agg(F.max("ingest_seq").alias("_stored_seq"))
+        known = self.near(rows).groupBy(*self.keys).agg(F.max("ingest_seq").alias("_stored_seq"))
         compared = offered.join(known, list(self.keys), "left")
         newer = compared.where("_stored_seq IS NULL OR ingest_seq > _stored_seq")
         changes = checkpoint(newer.select(*rows.columns))
@@ -101,47 +113,65 @@ class StoredTable:
 
         Only the folders that hold such rows are rewritten.
         """
-        contents = self._contents() or _Contents(rows.schema, [])
+        contents = self._contents() or self._empty(rows)
         touched = self._holding(stale, contents)
         staying = self._scan(contents.schema, touched).join(stale, stale.columns, "left_anti")
         merged = rows.unionByName(staying, allowMissingColumns=True)
-        self._commit(merged, _Contents(merged.schema, list(set(contents.folders) - set(touched))))
+        untouched = list(set(contents.folders) - set(touched))
+        self._commit(merged, _Contents(merged.schema, untouched, contents.buckets))
 
-    def _holding(self, stale: DataFrame, contents: _Contents) -> list[str]:
-        if len(contents.folders) <= 1:
+    def _empty(self, like: DataFrame) -> _Contents:
+        buckets = setting(self.folder.spark, TABLE_BUCKETS) if self.bucket_by else 1
+        return _Contents(like.schema, [], buckets)
+
+    def _folders_near(self, rows: DataFrame, contents: _Contents) -> list[str]:
+        if contents.buckets == 1:
             return contents.folders
+        wanted = rows.select(self._bucket(contents.buckets)).distinct().collect()
+        endings = tuple(ending for (ending,) in wanted)
+        return [name for name in contents.folders if name.endswith(endings)]
+
+    def _bucket(self, buckets: int) -> Column:
+        """The ending of the folder names of a row's bucket."""
+        if buckets == 1:
+            return F.lit("")
+        return F.expr(f"concat('.', pmod(xxhash64({', '.join(self.bucket_by)}), {buckets}))")
+
+    def _holding(self, stale: DataFrame, contents: _Contents) -> list[str]:
+        if len(near := self._folders_near(stale, contents)) <= 1:
+            return near
         folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) AS folder"
-        stored = self._scan(contents.schema, contents.folders).selectExpr(*stale.columns, folder)
+        stored = self._scan(contents.schema, near).selectExpr(*stale.columns, folder)
         holding = stored.join(stale, stale.columns, "left_semi").select("folder").distinct()
         return [name for (name,) in holding.collect()]
 
     def _commit(self, rows: DataFrame, kept: _Contents) -> None:
         version = self.folder.next_version()
-        placed = rows.select("*", self._part())
+        placed = rows.select("*", F.concat(self._part(), self._bucket(kept.buckets)).alias(_PART))
         if self.sort_by:
             placed = placed.sortWithinPartitions(_PART, *self.sort_by)
-        elif self.partition_by:
+        elif self.partition_by or kept.buckets > 1:
             placed = placed.hint("rebalance", _PART)
         writer = placed.write.option("parquet.enable.dictionary", self.dictionaries)
         writer.partitionBy(_PART).parquet(version.path)
         version_name = version.path.rpartition("/")[2]
         written = [f"{version_name}/{name}" for name in version.names() if name.startswith(_PART)]
         contents = {"schema": kept.schema.jsonValue(), "folders": sorted(kept.folders + written)}
-        version.write_text(_CONTENTS, json.dumps(contents))
+        version.write_text(_CONTENTS, json.dumps({**contents, "buckets": kept.buckets}))
 
     def _part(self) -> Column:
         """A row's folder name. The column itself stays in the files, where any text is safe."""
         if self.partition_by is None:
-            return F.lit("all").alias(_PART)
+            return F.lit("all")
         safe = f"regexp_replace(left(string({self.partition_by}), 40), '[^0-9A-Za-z-]', '_')"
-        return F.expr(f"coalesce(nullif({safe}, ''), '_') AS {_PART}")
+        return F.expr(f"coalesce(nullif({safe}, ''), '_')")
 
     def _contents(self) -> _Contents | None:
         version = self.folder.latest_version(_CONTENTS)
         if version is None:
             return None
         listed = json.loads(version.read_text(_CONTENTS))
-        return _Contents(StructType.fromJson(listed["schema"]), listed["folders"])
+        return _Contents(**{**listed, "schema": StructType.fromJson(listed["schema"])})
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         spark = self.folder.spark

@@ -38,13 +38,15 @@ def stream_odds_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's Elo rating as kept current, and repaired, from a stream of results."""
     tables = Tables.at(spark, data_dir)
-    return _fed(partial(ratings.track_ratings, aliases=tables.aliases), tables, _RESULTS)
+    job = partial(ratings.track_ratings, aliases=tables.aliases)
+    return _fed(job, tables, _RESULTS).drop(*ratings.RUNNING_COLUMNS)
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's smoothed scoring form as kept current from a stream of results."""
     tables = Tables.at(spark, data_dir)
-    return _fed(partial(form.track_form, aliases=tables.aliases), tables, _RESULTS)
+    job = partial(form.track_form, aliases=tables.aliases)
+    return _fed(job, tables, _RESULTS).drop(*form.RUNNING_COLUMNS)
 
 
 def stream_bet_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Elo ratings kept current from a stream of results.
 
-Each batch replays a league from the first day that it changes, starting from the ratings stored
-for the games before. For games that come in order that is just the new ones; a late, corrected or
-withdrawn game repairs everything after it in the same way.
+A league whose games come in order goes on from its teams' current ratings, and no history is read.
+After a late, corrected or withdrawn game, the league is replayed from the first day that changed,
+starting from the ratings stored for the games before.
 """
 
 from pyspark.sql import DataFrame
@@ -10,59 +10,73 @@ from pyspark.sql import functions as F
 
 from matchframe.plans.cleaning.games import results
 from matchframe.plans.ratings import elo
-from matchframe.plans.ratings.jobs import ratings_table
-from matchframe.plans.ratings.waves import team_ratings
 from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint
 from matchframe.sources.store import StoredTable
-from matchframe.streaming.game_log import GameChanges, ResultLog, result_stream
+from matchframe.streaming.game_log import MONTH, GameChanges, ResultLog, result_stream
 from matchframe.streaming.inbox import Inbox, drain
 
+_TEAM = ["league", "team"]
 _GAME = [*GAME_KEY, "season", "game_date", "home_team", "away_team", "margin", "home_win"]
 
+# What a team's row needs besides its rating to be continued.
+RUNNING_COLUMNS = ("last_game_date", "season", "era")
+
 
 def track_ratings(inbox: Inbox, aliases: DataFrame, warehouse: Folder) -> StoredTable:
     """Take in the results that have landed; return the table of every team's current rating."""
     state = warehouse / "live_ratings"
-    history, current = ratings_table(state), StoredTable(state / "teams", ["league", "team"])
+    history = StoredTable(state / "game_ratings", GAME_KEY, "season", bucket_by=[MONTH])
+    current = StoredTable(state / "teams", _TEAM, bucket_by=["league"])
 
     def apply(batch: DataFrame) -> None:
         changes = ResultLog(state, aliases).changes(batch)
-        _rerate(history, changes)
-        leagues = changes.touched.select("league").distinct()
-        current.swap(leagues, _current(history.read().join(leagues, "league", "left_semi")))
+        if current.exists():
+            _rerate(history, current, changes)
+            return
+        history.replace(_replay(results(changes.games), start=None))
+        current.replace(_summed(_team_games(history.read())))
 
     drain(result_stream(inbox), state / "progress", apply)
     return current
 
 
-def _rerate(history: StoredTable, changes: GameChanges) -> None:
-    fresh = results(changes.games).selectExpr(*_GAME)
-    if not history.exists():
-        history.replace(_replay(fresh, start=None))
-        return
-
-    rated = history.read()
-    # A game that was only fetched again has two equal versions here and changes nothing.
-    versions = rated.join(changes.touched, GAME_KEY, "left_semi").selectExpr(*_GAME).union(fresh)
-    changed = versions.groupBy(*_GAME).count().where("count = 1")
-    first_days = checkpoint(changed.groupBy("league").agg(F.min("game_date").alias("since")))
-    affected = rated.join(first_days, "league")
-    stale = affected.where("game_date >= since")
-    games = stale.join(changes.touched, GAME_KEY, "left_anti").selectExpr(*_GAME)
-    games = games.union(fresh.join(first_days, "league").where("game_date >= since").drop("since"))
-    start = elo.standings(affected.where("game_date < since"))
-    history.swap(stale.select(*GAME_KEY), _replay(checkpoint(games), start))
+def _rerate(history: StoredTable, current: StoredTable, changes: GameChanges) -> None:
+    touched, games = changes.touched, results(changes.games).select(*_GAME)
+    leagues, stale = touched.select("league").distinct(), games.select(*GAME_KEY, "game_date")
+    teams = checkpoint(current.near(leagues).join(leagues, "league", "left_semi"))
+    reached = teams.groupBy("league").agg(F.expr("max((last_game_date, last_game_id)) AS reached"))
+    counting = touched.where("fetches > 2 AND game_date IS NOT NULL").select(*stale.columns)
+    late = counting.union(stale).join(reached, "league").where("(game_date, game_id) <= reached")
+    upset = checkpoint(late.groupBy("league").agg(F.min("game_date").alias("since")))
+    if not upset.isEmpty():
+        rated = history.read().join(upset, "league")
+        later = rated.where("game_date >= since")
+        games = checkpoint(games.union(later.join(touched, GAME_KEY, "left_anti").select(*_GAME)))
+        stale = stale.union(later.select(*stale.columns))
+        rewound = _summed(_team_games(rated.where("game_date < since")))
+        teams = checkpoint(teams.join(upset, "league", "left_anti").unionByName(rewound))
+    rated = checkpoint(_replay(games, teams))
+    history.swap(stale, rated)
+    current.swap(leagues, _summed(teams.unionByName(_team_games(rated))))
 
 
 def _replay(games: DataFrame, start: DataFrame | None) -> DataFrame:
     sides = games.selectExpr("league", "explode(array(home_team, away_team)) AS team")
-    return elo.replay(games, large_leagues=elo.large_among(sides), start=start)
+    teams = sides if start is None else sides.union(start.select(*_TEAM))
+    return elo.replay(games, large_leagues=elo.large_among(teams), start=start)
+
+
+def _team_games(rated: DataFrame) -> DataFrame:
+    return elo.team_ratings(rated).selectExpr(
+        *_TEAM, "1L AS games", "game_id AS last_game_id", "elo",
+        "game_date AS last_game_date", "season", "era",
+    )
 
 
-def _current(rated: DataFrame) -> DataFrame:
-    teams = team_ratings(rated).groupBy("league", "team")
-    return teams.agg(
-        F.expr("count(1) AS games"), F.expr("max(struct(game_date, game_id, elo)) AS latest")
-    ).selectExpr("league", "team", "games", "latest.game_id AS last_game_id", "latest.elo")
+def _summed(rows: DataFrame) -> DataFrame:
+    """Each team's latest row, with the games of all its rows."""
+    latest = F.expr("max(struct(last_game_date, last_game_id, elo, season, era)) AS latest")
+    teams = rows.groupBy(*_TEAM).agg(F.sum("games").alias("games"), latest)
+    return teams.select("*", "latest.*").select(*rows.columns)

@@ -1,9 +1,11 @@
 """Small hand-made inputs. All teams, leagues and scores are made up."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     return Tables(spark, lambda name: table(spark, name, rows.get(name, [])).coalesce(2))
 
 
+def write(inputs: Tables, target: Path) -> None:
+    """Make `target` a data folder."""
+    for name in SCHEMAS:
+        pq.write_table(inputs[name].toArrow(), target / f"{name}.parquet")
+
+
 def game(game_id: str, day: int, home: str, away: str, score=(100, 90), **shared) -> list[dict]:
     """The home and the away row of a game in the basic box scores."""
     sides = (home, f"{home} vs. {away}", *score), (away, f"{away} @ {home}", *score[::-1])

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from matchframe.session import TABLE_BUCKETS
 from matchframe.sources.csv_files import export_csv, read_csv
 from matchframe.sources.folders import Folder
 from matchframe.sources.landing import Landing
@@ -43,6 +44,25 @@ def test_a_merge_rewrites_only_the_folders_with_replaced_rows(spark, table):
     assert Path(second).exists()
 
 
+def test_a_merge_of_one_key_reads_and_rewrites_only_its_bucket(spark, folder, configure):
+    configure({TABLE_BUCKETS: 8})
+    table = StoredTable(folder, ["id"], "season", bucket_by=["id"])
+    table.replace(rows(spark, *[(str(one), f"season {one % 2}", 1) for one in range(200)]))
+    change, before = rows(spark, ("7", "season 1", 2)), set(table.live_folders())
+    own = {Path(file).parent.name for file in table.near(change).inputFiles()}
+    assert (len(before), len(own)) == (16, 2)
+    # The other buckets are corrupted on purpose: reading any of them would fail.
+    for file in Path(folder.path).glob("*/*/*.parquet"):
+        if file.parent.name not in own:
+            file.write_text("not Parquet")
+
+    configure({TABLE_BUCKETS: 3})
+    table.upsert(change)
+    assert table.absent(change).isEmpty()
+    assert len(before - set(table.live_folders())) == len(set(table.live_folders()) - before) == 1
+    assert table.near(change).where("id = '7'").collect() == change.collect()
+
+
 def test_inserting_keeps_stored_rows_and_may_add_columns(spark, table):
     offered = rows(spark, ("a", "2021-22", 9), ("c", "2021-22", 9)).selectExpr("*", "1 AS run_no")
     table.insert_absent(offered)
@@ -79,6 +99,12 @@ def test_a_report_reads_back_exactly_and_replaces_the_previous_one(spark, folder
     assert_same_rows(read_csv(folder, frame.schema), frame, tolerance=0)
 
 
+def test_a_report_that_was_never_finished_is_an_error(folder):
+    folder.next_version().created()
+    with pytest.raises(FileNotFoundError, match="written to the end"):
+        read_csv(folder, "team string")
+
+
 def test_a_csv_with_other_columns_is_an_error(spark, folder):
     export_csv(spark.range(1).selectExpr("'east' AS league", "'A' AS team"), folder)
     with pytest.raises(Exception, match="header"):
