@@ -18,6 +18,18 @@ def season_of(day: Column) -> Column:
     return season_label(F.year(day) - (F.month(day) < _FIRST_MONTH).cast("int"))
 
 
+def season_of_id(identifier: Column) -> Column:
+    """The season in a feed's season id ("22021") or game id ("0022100445"); null for other text.
+
+    After the digit of the season's phase, the first has the start year and the second its last two
+    digits. Those from 46 up belong to the twentieth century.
+    """
+    short_year = F.substring(identifier, 4, 2).try_cast("int")
+    year = F.when(identifier.rlike(r"\A[0-9]{5}\z"), F.substring(identifier, 2, 4).try_cast("int"))
+    year = year.when(identifier.rlike(r"\A[0-9]{10}\z"), 1946 + F.pmod(short_year - 46, F.lit(100)))
+    return F.when(year.isNotNull(), season_label(year))
+
+
 def as_season_label(season: Column) -> Column:
     """A bare four-digit start year as a label; any other text stays as it is."""
     bare_year = season.rlike(r"\A[0-9]{4}\z")

@@ -128,14 +128,17 @@ def best_spans(sweep: DataFrame) -> dict[str, int]:
     return dict(known.where("ewma_span IS NOT NULL").select("stat", "ewma_span").collect())
 
 
-def smoothed_matchups(games: DataFrame, teams: Series, spans: Mapping[str, int]) -> DataFrame:
+def smoothed_matchups(
+    games: DataFrame, teams: Series, spans: Mapping[str, int], *facts: str
+) -> DataFrame:
     """Team rows whose `features` are the 43 own and then the 43 allowed statistics, smoothed.
 
-    A statistic uses its entry in `spans` on both sides, or `DEFAULT_SPAN`.
+    A statistic uses its entry in `spans` on both sides, or `DEFAULT_SPAN`. `facts` are further
+    columns of `team_rows` to keep.
     """
     decays = span_decay(np.array([[spans.get(name, DEFAULT_SPAN) for name in STATISTICS] * 2]))
     rows = team_rows(games).selectExpr(
-        *_TEAM_GAME, "home_game", "team_score", "concat(own.stats, opp.stats) AS `values`"
+        *_TEAM_GAME, "home_game", "team_score", *facts, "concat(own.stats, opp.stats) AS `values`"
     )
     smoothing = Smoothing(decays.size, decays)
     return scan.with_features(rows, teams, smoothing, lambda _, means: means.weighted[:, 0])

@@ -52,16 +52,18 @@ def form_features(
     names: Sequence[str],
     viewpoint: scan.Viewpoint = scan.before_each_row,
     all_or_nothing: bool = False,
+    textbook_shooting: bool = False,
 ) -> DataFrame:
     """Pack into `features` the named form and ratio features, or columns that `rows` has.
 
     With `all_or_nothing` they are all null as soon as any feature, named or not, is.
+    `textbook_shooting` is that of `ratios.efficiency`.
     """
     decays = span_decay(np.array(SPANS))[:, None]
     smoothing = Smoothing(len(_SMOOTHED) + len(_SHARES), decays, SPANS, len(_SHARES))
 
     def build(batch: pa.RecordBatch, means: Means) -> np.ndarray:
-        known = _by_name(means)
+        known = _by_name(means, textbook_shooting)
         packed = np.array([known[name] if name in known else batch[name] for name in names], float)
         if all_or_nothing:
             packed[:, np.isnan(sum(known.values()))] = np.nan
@@ -78,13 +80,13 @@ def latest_form(rows: DataFrame, teams: Series, names: Sequence[str]) -> DataFra
     )
 
 
-def _by_name(means: Means) -> dict[str, np.ndarray]:
+def _by_name(means: Means, textbook: bool) -> dict[str, np.ndarray]:
     by_span = dict(zip(_SMOOTHED, means.weighted.T, strict=False))
     by_span.update(zip(_SHARES, means.moving.T, strict=True))
     own = {name: by_span[name] for name in STATISTICS}
     allowed = {name: by_span[f"{name}_opp"] for name in STATISTICS}
-    by_span.update(efficiency(own, allowed, tempo="pace"), pie=impact_share(own, allowed))
-    for name, ratio in efficiency(allowed, own, tempo="pace").items():
+    by_span.update(efficiency(own, allowed, "pace", textbook), pie=impact_share(own, allowed))
+    for name, ratio in efficiency(allowed, own, "pace", textbook).items():
         by_span[f"{name}_opp"] = ratio
     return {
         f"{name}_l{span}": column

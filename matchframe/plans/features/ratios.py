@@ -11,10 +11,12 @@ RATIOS = ["oreb_pct", "dreb_pct", "reb_pct", "ts_pct", "efg_pct", "ast_ratio", "
 FREE_THROW_POSSESSIONS = 0.44
 
 
-def efficiency(own: Counts, other: Counts, tempo: str) -> dict[str, np.ndarray]:
+def efficiency(
+    own: Counts, other: Counts, tempo: str, textbook_shooting: bool = False
+) -> dict[str, np.ndarray]:
     """The `RATIOS` of one side against the other; assists are set against the column `tempo`.
 
-    `ts_pct` doubles the field-goal attempts only, unlike textbook true shooting.
+    `ts_pct` doubles the field-goal attempts only; `textbook_shooting` doubles free throws too.
     """
     attempts = own["fg2a"] + own["fg3a"]
     trips = FREE_THROW_POSSESSIONS * own["fta"]
@@ -22,7 +24,7 @@ def efficiency(own: Counts, other: Counts, tempo: str) -> dict[str, np.ndarray]:
         "oreb_pct": _share(own["oreb"], other["dreb"]),
         "dreb_pct": _share(own["dreb"], other["oreb"]),
         "reb_pct": _share(own["reb"], other["reb"]),
-        "ts_pct": _divide(own["pts"], 2 * attempts + trips),
+        "ts_pct": _divide(own["pts"], 2 * attempts + (2 if textbook_shooting else 1) * trips),
         "efg_pct": _divide(own["fg2m"] + 1.5 * own["fg3m"], attempts),
         "ast_ratio": _divide(100 * own["ast"], own[tempo]),
         "tov_pct": 100 * _share(own["tov"], attempts + trips),

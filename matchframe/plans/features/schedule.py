@@ -13,14 +13,18 @@ SCHEDULE_FEATURES = ["rest", "threein4b2b", "threein4"]
 LONGEST_REST = 7
 
 
-def with_rest(rows: DataFrame, series: Series, longest: int) -> DataFrame:
-    """Add `rest`: the days since the series' last game, at most and by default `longest`."""
+def with_rest(rows: DataFrame, series: Series, longest: int, fill: bool = True) -> DataFrame:
+    """Add `rest`: the days since the series' last game, at most `longest`.
+
+    Before its first game that is `longest` too, or without `fill` null.
+    """
     keys = ", ".join(series.keys)
 
     def rest(order: str) -> str:
         last_game = f"""max(IF(played, game_date, NULL)) OVER (PARTITION BY {keys} ORDER BY {order}
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        return f"least(datediff(game_date, {last_game}), {longest}) AS rest"
+        days = f"least(datediff(game_date, {last_game}), {longest})"
+        return f"{days} AS rest" if fill else f"nvl2({last_game}, {days}, NULL) AS rest"
 
     if not series.split:
         return rows.selectExpr("*", rest(", ".join(series.order)))
@@ -69,16 +73,16 @@ def with_congestion(rows: DataFrame, series: Series) -> DataFrame:
     return rows.join(congestion(rows.groupBy(*day).agg(F.expr("count_if(played) _games"))), day)
 
 
-def with_schedule(rows: DataFrame, teams: Series) -> DataFrame:
+def with_schedule(rows: DataFrame, teams: Series, fill_rest: bool = True) -> DataFrame:
     """Add congestion regardless of season, and rest within the season."""
-    return with_rest(with_congestion(rows, teams), by_season(teams), LONGEST_REST)
+    return with_rest(with_congestion(rows, teams), by_season(teams), LONGEST_REST, fill_rest)
 
 
-def schedule_load(rows: DataFrame, teams: Series, today: date) -> DataFrame:
+def schedule_load(rows: DataFrame, teams: Series, today: date, fill_rest: bool = True) -> DataFrame:
     """`with_schedule` plus each game's number and the days to the next one, or to `today`."""
     games = rows.selectExpr(*teams.keys, "game_id", "season", "game_date", "true AS played")
     following = f"IF(count(1) {{window}} = 2, max(game_date) {{window}}, DATE '{today}')"
-    loaded = with_schedule(teams.numbered(games, "game_no"), teams)
+    loaded = with_schedule(teams.numbered(games, "game_no"), teams, fill_rest)
     return teams.reversed().trailing(
         loaded, 2, {"days_to_next": f"datediff({following}, game_date)"}
     )
