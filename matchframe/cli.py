@@ -25,12 +25,16 @@ from matchframe.plans.ingest.warehouse import rejects, reports, stored_tables
 from matchframe.plans.models import (
     backtests,
     classifier_tuning,
+    form_wins,
     matrices,
     predictors,
+    production,
     selection,
+    similarity,
+    stacking,
     tuning,
 )
-from matchframe.plans.models.folds import season_folds
+from matchframe.plans.models.folds import game_folds, season_folds
 from matchframe.plans.models.learners import CLASSIFIERS, REGRESSORS
 from matchframe.plans.ratings import jobs as ratings
 from matchframe.plans.reports import quality
@@ -73,7 +77,16 @@ _OPTIONS = {
     "--decay": {"type": float, "default": Fading.decay},
     "--warm-up": {"type": int, "default": Fading.warm_up},
     "--count": {"type": int, "default": 20, "help": "number of features"},
-    "--trials": {"type": int, "default": 10, "help": "per classifier"},
+    "--trials": {"type": int, "default": classifier_tuning.TRIALS, "help": "per model"},
+    "--tuned": {"action": "store_true", "help": "train with the best trials in the warehouse"},
+    "--feature-list": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("MODEL", "FOLDER"),
+        "help": f"a stored feature list for one of {', '.join(production.STANDARD_RECIPES)}",
+    },
+    "--validation-season": {"default": form_wins.VALIDATION_SEASON, "help": "the first of them"},
     "--classifier": {"choices": CLASSIFIERS, "default": "logistic"},
     "--classifiers": {"choices": CLASSIFIERS, "nargs": "+", "default": ["logistic", "hinge"]},
     "--model": {"required": True, "help": "folder of the saved model"},
@@ -115,6 +128,10 @@ class Run(argparse.Namespace):
     def seasons(self) -> SeasonRange:
         return SeasonRange(self.first_season, self.last_season)
 
+    def training(self, tuned: bool) -> predictions.Training:
+        lists = {model: self.folder(path) for model, path in self.feature_list}
+        return predictions.Training(tuned, self.trials, lists)
+
     def cells(self) -> AbstractContextManager[DataFrame]:
         return self.files.readable("odds_cells", ODDS_KEY, rejects(self.store, "odds_cells"))
 
@@ -296,7 +313,7 @@ def select_features(run: Run) -> DataFrame:
 def tune_scores(run: Run) -> DataFrame:
     """Search, or go on searching, for the score model's penalty."""
     season = run.test_season or matrices.GAME_TEST_SEASON
-    matrix, folder = matrices.game_matrix(run.tables, season), run.store / "score_tuning"
+    matrix, folder = matrices.game_matrix(run.tables, season), run.store / production.SCORE_TUNING
     return tuning.tune_score_model(matrix, season_folds(season), folder)
 
 
@@ -308,6 +325,46 @@ def tune_covers(run: Run) -> DataFrame:
     return classifier_tuning.tune(matrix, season_folds(season), "team_covered", folder, run.trials)
 
 
+@command("--data", "--warehouse", "--test-season", "--trials", "--out")
+def tune_wins(run: Run) -> DataFrame:
+    """Search, or go on searching, for the settings of the three win classifiers."""
+    season = run.test_season or matrices.GAME_TEST_SEASON
+    matrix, folder = matrices.game_matrix(run.tables, season), run.store / production.WIN_TUNING
+    return classifier_tuning.tune_wins(matrix, season_folds(season), folder, run.trials)
+
+
+@command("--data", "--warehouse", "--test-season", "--trials", "--out")
+def tune_boosted_scores(run: Run) -> DataFrame:
+    """Search, or go on searching, for the settings of the boosted score model."""
+    season = run.test_season or matrices.GAME_TEST_SEASON
+    matrix = matrices.game_matrix(run.tables, season)
+    folder = run.store / production.BOOSTED_SCORE_TUNING
+    return classifier_tuning.tune_boosted_scores(matrix, season_folds(season), folder, run.trials)
+
+
+@command("--data", "--warehouse", "--test-season", "--out")
+def tune_vote(run: Run) -> DataFrame:
+    """Search, or go on searching, for the settings of the neighbour vote."""
+    matrix = matrices.cover_matrix(run.tables, run.test_season or matrices.COVER_TEST_SEASON)
+    return similarity.tune_vote(matrix, game_folds(matrix.train), run.store / "vote_tuning")
+
+
+@command("--data", "--warehouse", "--test-season", "--out")
+def train_stack(run: Run) -> DataFrame:
+    """Fit and save the stacked cover model, and score the held-out seasons with it."""
+    matrix = matrices.cover_matrix(run.tables, run.test_season or matrices.COVER_TEST_SEASON)
+    folds, folder = game_folds(matrix.train), run.store / "cover_stack"
+    return stacking.stack(matrix, folds, "team_covered", stacking.COVER_BASES, folder)
+
+
+@command("--data", "--warehouse", "--validation-season", "--test-season", "--out")
+def train_form_wins(run: Run) -> DataFrame:
+    """Fit and save the model of a team's win from its tuned-span form."""
+    test_season = run.test_season or matrices.GAME_TEST_SEASON
+    matrix = form_wins.form_matrix(run.tables, run.validation_season, test_season)
+    return form_wins.predict_wins(matrix, run.store / "form_win_model")
+
+
 @command("--data", "--warehouse", "--test-season", "--classifiers")
 def train(run: Run) -> None:
     """Fit and save the score models and some win classifiers, and report how well they do."""
@@ -330,6 +387,13 @@ def backtest_covers(run: Run) -> DataFrame:
     return backtests.cover_backtest(matrices.cover_matrix(run.tables), run.store / "cover_backtest")
 
 
+@command("--data", "--warehouse", "--out")
+def backtest_stack(run: Run) -> DataFrame:
+    """Bet with the stacked cover model and with its logistic base, refitted every season."""
+    matrix = matrices.cover_matrix(run.tables)
+    return backtests.stacked_backtest(matrix, run.store / "cover_backtest")
+
+
 @command("--data", "--warehouse", "--classifiers", "--out")
 def compare_classifiers(run: Run) -> DataFrame:
     """Grade the picks of cover classifiers that are refitted twice a season."""
@@ -337,10 +401,20 @@ def compare_classifiers(run: Run) -> DataFrame:
     return backtests.half_season_backtest(matrix, folder, run.classifiers)
 
 
-@command("--data", "--warehouse", "--as-of", "--book", "--out")
+@command("--data", "--warehouse", "--as-of", "--book", "--trials", "--feature-list", "--out")
+def deploy(run: Run) -> DataFrame:
+    """Refit and save the five models with their best stored trials, and score a day's fixtures."""
+    as_of = run.as_of or date.today()
+    return predictions.deploy(run.tables, run.store, as_of, run.book, run.training(tuned=True))
+
+
+@command(
+    "--data", "--warehouse", "--as-of", "--book", "--tuned", "--trials", "--feature-list", "--out"
+)
 def daily(run: Run) -> DataFrame:
     """Refresh, rebuild, retrain, predict, log and grade; by default for today."""
-    return predictions.run_day(run.landed, run.store, run.as_of or date.today(), run.book)
+    as_of = run.as_of or date.today()
+    return predictions.run_day(run.landed, run.store, as_of, run.book, run.training(run.tuned))
 
 
 @command("--data", "--warehouse", "--as-of", "--classifier", "--model")

@@ -1,4 +1,4 @@
-"""Both daily runs for today, on the tables in a data folder."""
+"""The runs for today, on the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,11 @@ def daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.run_day(Tables.at(spark, data_dir), scratch(spark, "warehouse"), TODAY)
 
 
+def tuned_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's predictions from the five models, each refitted with its search's best settings."""
+    return predictions.deploy(Tables.at(spark, data_dir), scratch(spark, "warehouse"), TODAY)
+
+
 def daily_cover_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's cover chances from a model that was fitted on the earlier seasons and saved."""
     tables, folder = Tables.at(spark, data_dir), scratch(spark, "warehouse")

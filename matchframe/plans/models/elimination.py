@@ -13,13 +13,14 @@ import numpy as np
 
 from matchframe.operators.blocks import Blocks, Moments, Period
 from matchframe.plans.models.folds import Folds
+from matchframe.plans.models.learners import NotConvergedError
 from matchframe.plans.models.stepwise import LOGISTIC, is_right, logistic, mean_products, ridge
 
 _LOOK_AHEAD = 16
 # A Newton step is far larger than the error it leaves. It may be as large as the gap between the
 # weights on either side of the cut, within these bounds.
 _FINEST_STEP, _COARSEST_STEP = 1e-9, 1e-3
-_FOLD_TOLERANCE, _MAX_PASSES = 2e-5, 60
+_FOLD_TOLERANCE, _MAX_PASSES = 2e-5, 2_000
 
 
 class _Fit(NamedTuple):
@@ -35,10 +36,12 @@ def eliminate(blocks: Blocks, features: int, at_once: int, penalty: float) -> li
     columns, guesses = np.arange(features + 1), np.zeros((features + 1, 1))
     dropped, fruitless = [], 0
     while len(columns) > 1:
+        if fruitless > _MAX_PASSES:
+            raise NotConvergedError(f"a fit did not settle in {_MAX_PASSES} passes")
         slopes, curvature = _derivatives(blocks, columns, guesses)
         alive, open_fits = np.ones(len(columns), bool), []
         for fit in _coming_fits(guesses, slopes, curvature, at_once, penalty):
-            if not open_fits and (fit.certain or fruitless > _MAX_PASSES):
+            if not open_fits and fit.certain:
                 dropped.append(sorted(int(column) - 1 for column in columns[fit.weakest]))
                 alive[fit.weakest], fruitless = False, 0
             elif len(open_fits) < _LOOK_AHEAD:
@@ -77,20 +80,23 @@ def fold_accuracies(
         for fold, models in weights.items():
             if period < fold:
                 sums["slope", fold] = inputs.T @ LOGISTIC.slope(inputs @ models, labels)
+                sums["ones", fold] = labels.sum()
             elif period == fold:
                 sums["right", fold] = is_right(inputs @ models, labels).sum(axis=0)
         return sums
 
-    for _ in range(_MAX_PASSES):
+    for done in range(_MAX_PASSES):
         sums, largest = blocks.sum(measure), 0.0
         for fold, factor in factors.items():
             slopes = sums["slope", fold] / training[fold].count + shrink @ weights[fold]
             step = factor.T @ (inside * (factor @ slopes))
             weights[fold] -= step
-            largest = max(largest, np.abs(step).max())
+            # With labels all alike the intercept grows for ever, but no pick changes any more.
+            if 0 < sums["ones", fold] < training[fold].count or done == 0:
+                largest = max(largest, np.abs(step).max())
         if largest < _FOLD_TOLERANCE:
-            break
-    return np.mean([sums["right", fold] / periods[fold].count for fold in training], axis=0)
+            return np.mean([sums["right", one] / periods[one].count for one in training], axis=0)
+    raise NotConvergedError(f"the folds' fits did not converge in {_MAX_PASSES} passes")
 
 
 def _coming_fits(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.numbers import flag
 from matchframe.operators.blocks import Moments, Period
 from matchframe.operators.series import Series
+from matchframe.sources.schemas import GAME_KEY
 
 FOLD_COUNT = 5
 
@@ -23,6 +24,11 @@ class Folds:
     period: Column
     validated: Sequence[Period]
 
+    def usable(self, rows: DataFrame) -> list[Period]:
+        """The validated periods, in order, of the folds that have rows on both sides."""
+        periods = sorted(period for (period,) in rows.select(self.period).distinct().collect())
+        return [period for period in periods[1:] if period in self.validated]
+
     def training_moments(self, periods: Mapping[Period, Moments]) -> dict[Period, Moments]:
         """From the moments of each period, those that each fold with two sides trains on."""
         return {key: past for key, past in moments_before(periods).items() if key in self.validated}
@@ -77,6 +83,11 @@ def block_folds(rows: DataFrame, keys: Sequence[str], count: int = FOLD_COUNT) -
     return Folds(sum(reached, F.lit(0)), range(1, count + 1))
 
 
+def game_folds(rows: DataFrame) -> Folds:
+    """`block_folds` of the distinct games, so that the two rows of a game stay together."""
+    return block_folds(rows.select("game_date", *GAME_KEY).distinct(), GAME_KEY)
+
+
 def holdout_cutoff(games: DataFrame, test_share: float) -> Column:
     """The date of some game after which about `test_share` of the games were played."""
     point = F.percentile_approx("game_date", 1 - test_share, _RANK_ACCURACY)

@@ -2,6 +2,10 @@
 
 Outcomes of games are mostly noise and the features overlap heavily, so penalties are strong and
 trees are shallow. Settings are fixed here, never chosen on test rows.
+
+No fit ends on a budget. Linear models run until they converge; boosting and the network run until
+their loss on a watched share of the training games stops falling (see `training.fit`). Reaching
+`MAX_ITERATIONS` is an error.
 """
 
 from collections.abc import Mapping
@@ -20,15 +24,22 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 
 SEED = 7
 HIDDEN_LAYERS = (512, 256, 64)
+PENALTY = 0.3
+MAX_ITERATIONS = 5_000
 
 _BOOSTING = {
-    "maxIter": 20,
+    "maxIter": MAX_ITERATIONS,
+    "validationTol": 5e-4,
     "stepSize": 0.3,
     "featureSubsetStrategy": "onethird",
     "minWeightFractionPerNode": 0.01,
     "seed": SEED,
 }
-_CONVERGENCE = {"maxIter": 20, "tol": 1e-3}
+_CONVERGENCE = {"maxIter": MAX_ITERATIONS, "tol": 1e-6}
+
+
+class NotConvergedError(ArithmeticError):
+    """A fit ran out of iterations before its stopping rule was met."""
 
 
 @dataclass(frozen=True)
@@ -52,23 +63,25 @@ def least_squares(label: str) -> Learner:
 
 
 def elastic_net(label: str, alpha: float = 0.2, l1_ratio: float = 0.5) -> Learner:
-    return Learner(LinearRegression, label, {"regParam": alpha, "elasticNetParam": l1_ratio})
+    settings = {"regParam": alpha, "elasticNetParam": l1_ratio, **_CONVERGENCE}
+    return Learner(LinearRegression, label, settings)
 
 
 def huber(label: str) -> Learner:
-    return Learner(LinearRegression, label, {"loss": "huber", "regParam": 0.1, "maxIter": 50})
+    return Learner(LinearRegression, label, {"loss": "huber", "regParam": 0.1, **_CONVERGENCE})
 
 
 def boosted_regression(label: str) -> Learner:
     return Learner(GBTRegressor, label, {"maxDepth": 3, **_BOOSTING})
 
 
-def logistic(label: str, penalty: float = 0.3) -> Learner:
+def logistic(label: str, penalty: float = PENALTY) -> Learner:
     return Learner(LogisticRegression, label, {"regParam": penalty, **_CONVERGENCE})
 
 
-def hinge(label: str, penalty: float = 0.3) -> Learner:
-    return Learner(LinearSVC, label, {"regParam": penalty, **_CONVERGENCE})
+def hinge(label: str, penalty: float = PENALTY) -> Learner:
+    """The hinge has kinks, so its last digits come slowly; 20 iterations must gain less than `tol`."""
+    return Learner(LinearSVC, label, {"regParam": penalty, **_CONVERGENCE, "tol": 1e-4})
 
 
 def boosted(label: str) -> Learner:
@@ -81,9 +94,12 @@ def forest(label: str) -> Learner:
 
 
 def neural(label: str, features: int) -> Learner:
-    """A dense network. Stopping early stands in for the dropout that MLlib lacks."""
+    """A dense network. Stopping early stands in for the dropout that MLlib lacks.
+
+    `maxIter` is the number of iterations between two looks at the watched games.
+    """
     layers = [features, *HIDDEN_LAYERS, 2]
-    settings = {"layers": layers, "maxIter": 10, "blockSize": 256, "seed": SEED}
+    settings = {"layers": layers, "maxIter": 5, "blockSize": 256, "seed": SEED}
     return Learner(MultilayerPerceptronClassifier, label, settings, effort=HIDDEN_LAYERS[0])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.numbers import gapless_sql, pack_sql, repack_sql
-from matchframe.operators.blocks import Blocks, Moments
+from matchframe.operators.blocks import Blocks, Moments, Period, task_count
 from matchframe.plans.features import differences, wide
 from matchframe.plans.features.differences import DIFFERENCES, PRE_GAME
 from matchframe.plans.models.scaling import Scaling
@@ -21,6 +21,7 @@ GAME_TEST_SEASON = "2021-22"
 COVER_TEST_SEASON = "2016-17"
 SCORES = ["home_team_score", "away_team_score"]
 GAME_LABELS = [*SCORES, "home_point_diff", "home_wl"]
+GAME_COLUMNS = [*GAME_KEY, "season", "game_date", *GAME_LABELS, "home_spread", "features"]
 COVER_KEY = [*GAME_KEY, "team"]
 COVER_FEATURES = sorted([*DIFFERENCES, *PRE_GAME])
 
@@ -39,13 +40,30 @@ class Matrix:
 
     @classmethod
     def split(
-        cls, rows: DataFrame, keys: Sequence[str], names: Sequence[str], trains: Column
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        names: Sequence[str],
+        trains: Column,
+        validates: Column | bool = False,
     ) -> Matrix:
-        """Train on the rows for which `trains` holds. No other row affects the scaling."""
-        staged = Staged(rows.withColumn("split_name", F.when(trains, "train").otherwise("test")))
+        """Train on the rows for which `trains` holds. No other row affects the scaling.
+
+        Of the others, those for which `validates` holds are validation rows, and the rest test rows.
+        """
+        staged = Staged(_with_split(rows, trains, validates))
         scaling = Scaling.fit(staged.rows.where("split_name = 'train'"), names)
         return cls(staged.rows, keys, scaling, staged)
 
+    def resplit(self, rows: DataFrame, trains: Column) -> Matrix:
+        """Some of these rows, split and scaled anew."""
+        scaling = Scaling.fit(rows.where(trains), self.names)
+        return replace(self, rows=_with_split(rows, trains), scaling=scaling)
+
+    def fold(self, period: Column, tested: Period) -> Matrix:
+        """The train rows of one period as test rows, and those of earlier ones as train rows."""
+        return self.resplit(self.train.where(period <= tested), period < tested)
+
     def __enter__(self) -> Matrix:
         return self
 
@@ -75,13 +93,19 @@ class Matrix:
 
     def train_blocks(self, labels: Sequence[str], period: Column | None = None) -> Blocks:
         """The train rows as blocks of a constant 1, the standardised features and the labels."""
-        return design_blocks(self.scaling.apply(self.train), labels, period)
+        tasks = task_count(self.spark, self.scaling.rows * len(self.names), effort=2)
+        return design_blocks(self.scaling.apply(self.train.coalesce(tasks)), labels, period)
 
     def train_moments(self) -> Moments | None:
         """The moments of the raw features over the train rows, if there are any."""
         return Blocks(self.train, F.col("features")).by_period(Moments.of).get(0)
 
 
+def _with_split(rows: DataFrame, trains: Column, validates: Column | bool = False) -> DataFrame:
+    name = F.when(trains, "train").when(F.lit(validates), "validation").otherwise("test")
+    return rows.withColumn("split_name", name)
+
+
 def design_blocks(rows: DataFrame, labels: Sequence[str], period: Column | None = None) -> Blocks:
     """Blocks of a constant 1, which carries the intercept, then `features`, then the labels."""
     return Blocks(rows, F.expr(f"concat(array(1D), features, {pack_sql(labels)})"), period)
@@ -89,8 +113,7 @@ def design_blocks(rows: DataFrame, labels: Sequence[str], period: Column | None
 
 def game_rows(tables: Tables) -> DataFrame:
     """The games of the main feature table with their labels, spread and model features."""
-    games = wide.wide_features(tables, wide.MODEL_FEATURES)
-    return games.select(*GAME_KEY, "season", "game_date", *GAME_LABELS, "home_spread", "features")
+    return wide.wide_features(tables, wide.MODEL_FEATURES).select(*GAME_COLUMNS)
 
 
 def game_matrix(tables: Tables, test_season: str = GAME_TEST_SEASON) -> Matrix:

@@ -8,6 +8,7 @@ from matchframe.plans.models import (
     backtests,
     classifier_tuning,
     folds,
+    form_wins,
     learners,
     matrices,
     points,
@@ -15,6 +16,7 @@ from matchframe.plans.models import (
     screens,
     selection,
     similarity,
+    stacking,
     tuning,
 )
 from matchframe.plans.models.matrices import (
@@ -31,6 +33,8 @@ from matchframe.sources.tables import Tables
 _DATED_GAME = [*GAME_KEY, "season", "game_date"]
 _PREDICTED_SCORES = [*GAME_KEY, *SCORES, "home_score_pred", "away_score_pred", "margin_pred"]
 _COVER_PICK = ["prob_avg", "cover_pick_home AS bet_home", "cover_won AS bet_won"]
+_COVER_VIEWS = ["home_covered", "home_cover_prob", "away_cover_prob"]
+_COVER_BET = [*_DATED_GAME, *_COVER_VIEWS, *_COVER_PICK, "stake", "balance_after"]
 _BASE_SCORES = ["boosted AS boosted_prob", "hinge_decision", "logistic AS logistic_prob"]
 _TESTED = "split_name = 'test'"
 
@@ -113,7 +117,7 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
 
 def boosted_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ever smaller feature sets for the boosted win model, by its own importances."""
-    by_season, folder = folds.season_folds(GAME_TEST_SEASON, count=2), scratch(spark, "selection")
+    by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "selection")
     with _games(spark, data_dir) as matrix:
         return selection.eliminate_by_importance(matrix, by_season, folder)
 
@@ -125,6 +129,27 @@ def cover_classifier_search(spark: SparkSession, data_dir: str) -> DataFrame:
         return classifier_tuning.tune(matrix, by_season, "team_covered", folder)
 
 
+def win_classifier_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten settings each of the logistic, hinge and boosted win models, compared over seasons."""
+    by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "tuning")
+    with _games(spark, data_dir) as matrix:
+        return classifier_tuning.tune_wins(matrix, by_season, folder)
+
+
+def boosted_score_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten settings of the boosted score model, compared over season folds."""
+    by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "tuning")
+    with _games(spark, data_dir) as matrix:
+        return classifier_tuning.tune_boosted_scores(matrix, by_season, folder)
+
+
+def neighbour_vote_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of neighbours and shares of variance for the vote, compared over blocks of time."""
+    with _covers(spark, data_dir) as matrix:
+        by_block, folder = folds.game_folds(matrix.train), scratch(spark, "tuning")
+        return similarity.tune_vote(matrix, by_block, folder)
+
+
 def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five penalties for the score model, compared over season folds."""
     by_season, folder = folds.season_folds(GAME_TEST_SEASON), scratch(spark, "tuning")
@@ -179,7 +204,7 @@ def stacked_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in each test game, from a blend of three models."""
     by_season, bases = folds.season_folds(GAME_TEST_SEASON), ["boosted", "hinge", "logistic"]
     with _games(spark, data_dir) as matrix:
-        rows = predictors.stack(matrix, by_season, "home_wl", bases)
+        rows = stacking.stack(matrix, by_season, "home_wl", bases, scratch(spark, "model"))
     outcome = ["blend AS home_win_prob", "int(blend > 0.5D) AS pick_home"]
     return rows.selectExpr(*GAME_KEY, "home_wl", *_BASE_SCORES, *outcome)
 
@@ -194,12 +219,13 @@ def cover_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stacked_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test row's chance to cover, from a blend of the four cover classifiers."""
-    by_season, bases = folds.season_folds(COVER_TEST_SEASON), list(learners.CLASSIFIERS)
+    """Each test row's chance to cover, from a blend of four classifiers and the neighbour vote."""
     with _covers(spark, data_dir) as matrix:
-        rows = predictors.stack(matrix, by_season, "team_covered", bases)
-    outcome = ["forest AS forest_prob", "blend AS cover_prob", "int(blend > 0.5D) AS cover_pred"]
-    return rows.selectExpr(*COVER_KEY, "team_covered", *_BASE_SCORES, *outcome)
+        by_block, folder = folds.game_folds(matrix.train), scratch(spark, "model")
+        rows = stacking.stack(matrix, by_block, "team_covered", stacking.COVER_BASES, folder)
+    bases = [*_BASE_SCORES, "forest AS forest_prob", "neighbour AS neighbour_prob"]
+    outcome = ["blend AS cover_prob", "int(blend > 0.5D) AS cover_pred"]
+    return rows.selectExpr(*COVER_KEY, "team_covered", *bases, *outcome)
 
 
 def team_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +235,15 @@ def team_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("model_name", *matrix.keys, "game_date", "team_score", "points_pred")
 
 
+def tuned_form_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance from its tuned-span form, in train, validation and test seasons."""
+    tables, seasons = Tables.at(spark, data_dir), (form_wins.VALIDATION_SEASON, GAME_TEST_SEASON)
+    with form_wins.form_matrix(tables, *seasons) as matrix:
+        rows = form_wins.predict_wins(matrix, scratch(spark, "model"))
+    outcome = ["win", "prob AS win_prob", "pick AS win_pred"]
+    return rows.selectExpr(*matrix.keys, "season", "split_name", "rest", *outcome)
+
+
 def model_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear weights and tree importances of every feature, with the strongest marked."""
     with _games(spark, data_dir) as matrix:
@@ -239,8 +274,14 @@ def walk_forward_cover_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     """Tiered bets and balances of a cover model that is refitted every season."""
     with _covers(spark, data_dir) as matrix:
         bets = backtests.cover_backtest(matrix, scratch(spark, "backtest"))
-    views = ["home_covered", "home_cover_prob", "away_cover_prob"]
-    return bets.selectExpr(*_DATED_GAME, *views, *_COVER_PICK, "stake", "balance_after")
+    return bets.selectExpr(*_COVER_BET)
+
+
+def stacked_cover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiered bets of the stacked cover model and its logistic base, refitted every season."""
+    with _covers(spark, data_dir) as matrix:
+        bets = backtests.stacked_backtest(matrix, scratch(spark, "backtest"))
+    return bets.selectExpr("model_name", *_COVER_BET)
 
 
 def half_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,32 +3,44 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LinearSVCModel, LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVCModel,
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.numbers import sigmoid
 from matchframe.operators.blocks import task_count
 from matchframe.plans.models.folds import Folds
-from matchframe.plans.models.learners import Learner
+from matchframe.plans.models.learners import MAX_ITERATIONS, Learner, NotConvergedError
 from matchframe.plans.models.matrices import Matrix
 from matchframe.plans.models.scaling import Scaling
 from matchframe.session import side_by_side
 from matchframe.sources.folders import Folder
-from matchframe.sources.scratch import checkpoint
+from matchframe.sources.schemas import GAME_KEY
+from matchframe.sources.scratch import checkpoint, scratch
 
 _MODEL_LIST = "_models.json"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Labels that are all alike give a logistic model an infinite intercept.
 _LARGEST_SCORE = 1e6
+# One in so many training games is not learnt from, but watched to tell when to stop.
+_GAMES_PER_WATCHED = 5
+_LEAST_FALL = 1e-5
 
 
 @dataclass(frozen=True)
@@ -98,20 +110,67 @@ def as_vectors(rows: DataFrame) -> DataFrame:
 
 
 def fit(learner: Learner, rows: DataFrame) -> Model:
-    """Fit one learner on rows whose `features` are vectors."""
+    """Fit one learner, up to its stopping rule, on rows of games whose `features` are vectors."""
     # Without being told, most classifiers reject labels that are all 0. Logistic regression
     # accepts them, and if it is told, it wrongly predicts 1.
     told = learner.classifies and learner.family is not LogisticRegression
     metadata = _TWO_CLASSES if told else {}
     label = F.col(learner.label).cast("double").alias("label", metadata=metadata)
-    model = learner.family(**learner.settings).fit(rows.select("features", label))
-    if isinstance(model, HasTrainingSummary):
-        # The summary drags the session into every scoring task. Spark 4.1 cannot serialise a
-        # session in which any job has used an `Observation`.
-        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    watched = F.pmod(F.xxhash64(*GAME_KEY), F.lit(_GAMES_PER_WATCHED)) == 0
+    examples = rows.select("features", label, watched.alias("watched"))
+    estimator = learner.family(**learner.settings)
+    boosts = isinstance(estimator, GBTClassifier | GBTRegressor)
+    if boosts or isinstance(estimator, MultilayerPerceptronClassifier):
+        varied = F.expr("min(watched) < max(watched) AND min(label) < max(label)")
+        if examples.agg(varied).first()[0]:
+            return _boost(estimator, examples) if boosts else _train_network(estimator, examples)
+        # Games that are too few to divide, or all alike, have no more than one step to teach.
+        return _reloaded(estimator.setMaxIter(1).fit(examples), rows.sparkSession)
+    model = estimator.fit(examples)
+    summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
+    _require_convergence(estimator, summary.totalIterations)
+    return _reloaded(model, rows.sparkSession)
+
+
+def _boost(estimator: Estimator, examples: DataFrame) -> Model:
+    """Add trees while they lower the loss on the watched games."""
+    model = estimator.setValidationIndicatorCol("watched").fit(examples)
+    _require_convergence(estimator, model.getNumTrees)
     return model
 
 
+def _train_network(estimator: Estimator, examples: DataFrame) -> Model:
+    """Train in spells, and keep the network from before the first that does not help."""
+    judge = MulticlassClassificationEvaluator(metricName="logLoss")
+    best, least = None, math.inf
+    for _ in range(0, MAX_ITERATIONS, estimator.getMaxIter()):
+        model = _reloaded(estimator.fit(examples.where("NOT watched")), examples.sparkSession)
+        loss = judge.evaluate(model.transform(examples.where("watched")))
+        if loss > least - _LEAST_FALL:
+            return best
+        best, least = model, loss
+        estimator.setInitialWeights(model.weights)
+    raise NotConvergedError(f"the network still improved after {MAX_ITERATIONS} iterations")
+
+
+def _require_convergence(estimator: Estimator, iterations: int) -> None:
+    if estimator.hasParam("maxIter") and iterations >= estimator.getMaxIter():
+        raise NotConvergedError(f"{type(estimator).__name__} ran out of {iterations} iterations")
+
+
+def _reloaded(model: Model, spark: SparkSession) -> Model:
+    """The model without its training summary, which drags the session into every scoring task.
+
+    Spark 4.1 cannot serialise a session in which any job has used an `Observation`.
+    """
+    folder = scratch(spark, "model")
+    try:
+        model.save((folder / "fitted").path)
+        return type(model).load((folder / "fitted").path)
+    finally:
+        folder.discard()
+
+
 def fit_all(learners: Mapping[str, Learner], rows: DataFrame) -> dict[str, Model]:
     """Fit several learners on the same vectors, side by side."""
     models = side_by_side(rows.sparkSession, lambda learner: fit(learner, rows), learners.values())
@@ -155,8 +214,7 @@ def train_and_score(matrix: Matrix, learners: Mapping[str, Learner], folder: Fol
 
 def out_of_fold(learners: Mapping[str, Learner], folds: Folds, rows: DataFrame) -> DataFrame:
     """Score each fold's validation `vectors` with models that saw only the periods before it."""
-    periods = sorted(period for (period,) in rows.select(folds.period).distinct().collect())
-    usable = [period for period in periods[1:] if period in folds.validated]
+    usable = folds.usable(rows)
     fits = [(period, name) for period in reversed(usable) for name in learners]
 
     def fit_before(job: tuple) -> Model:
@@ -169,13 +227,19 @@ def out_of_fold(learners: Mapping[str, Learner], folds: Folds, rows: DataFrame)
     return checkpoint(reduce(DataFrame.union, scored, unscored(rows, list(learners))))
 
 
-def fold_accuracies(
-    learners: Mapping[str, Learner], folds: Folds, rows: DataFrame
-) -> dict[str, list[float]]:
-    """Each classifier's validation accuracy in every fold that has two sides, in time order."""
-    hits = [
-        F.expr(f"avg(int(int({name} > 0.5D) = {learner.label})) AS {name}")
+def score_columns(learners: Mapping[str, Learner]) -> list[Column]:
+    """Aggregates of scored rows: a classifier's accuracy, a regressor's mean absolute error."""
+    accuracy, error = "avg(int(int({} > 0.5D) = {}))", "avg(abs({} - {}))"
+    return [
+        F.expr((accuracy if learner.classifies else error).format(name, learner.label)).alias(name)
         for name, learner in learners.items()
     ]
-    by_fold = sorted(out_of_fold(learners, folds, rows).groupBy(folds.period).agg(*hits).collect())
+
+
+def fold_scores(
+    learners: Mapping[str, Learner], folds: Folds, rows: DataFrame
+) -> dict[str, list[float]]:
+    """Each learner's `score_columns` in every fold that has two sides, in time order."""
+    scored = out_of_fold(learners, folds, rows)
+    by_fold = sorted(scored.groupBy(folds.period).agg(*score_columns(learners)).collect())
     return {name: [fold[name] for fold in by_fold] for name in learners}

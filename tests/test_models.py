@@ -1,5 +1,7 @@
 """Models find a planted signal in held-out games, and never learn from them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
@@ -11,16 +13,20 @@ from matchframe.plans.models import (
     classifier_tuning,
     learners,
     predictors,
+    production,
     queries,
     regression,
     screens,
+    selection,
     similarity,
+    stacking,
     training,
     tuning,
 )
-from matchframe.plans.models.folds import season_folds
+from matchframe.plans.models.folds import game_folds, season_folds
 from matchframe.plans.models.regression import Penalty
 from matchframe.plans.models.training import ModelSet
+from matchframe.plans.models.trials import History
 from tests import builders
 from tests.builders import League
 from tests.comparison import assert_same_rows
@@ -95,9 +101,9 @@ def test_labels_that_are_all_alike_still_give_finite_scores(spark, folder):
     assert not np.isinf(rows["decision"]).any()
 
 
-def test_the_blend_is_logistic_in_its_base_scores(matrix):
+def test_the_blend_is_logistic_in_its_base_scores(matrix, folder):
     by_season = season_folds("2021-22", count=2)
-    rows = predictors.stack(matrix, by_season, "home_wl", ["hinge", "logistic"]).toPandas()
+    rows = stacking.stack(matrix, by_season, "home_wl", ["hinge", "logistic"], folder).toPandas()
     inputs = np.c_[np.ones(len(rows)), rows[["hinge_decision", "logistic"]]]
     log_odds = np.log(rows["blend"] / (1 - rows["blend"]))
     np.testing.assert_allclose(inputs @ np.linalg.lstsq(inputs, log_odds)[0], log_odds, atol=1e-8)
@@ -105,6 +111,46 @@ def test_the_blend_is_logistic_in_its_base_scores(matrix):
     assert ((rows["blend"] > 0.5) == rows["home_wl"]).mean() > 0.75
 
 
+def test_the_blend_does_not_trust_a_base_that_only_knows_its_own_rows(spark):
+    noise = League(games=660)
+    noise.scores = np.random.default_rng(2).permutation(noise.scores)
+    matrix, bases = noise.cover_matrix(spark), ["forest", stacking.VOTE]
+    stack = stacking.Stack.fit(matrix, season_folds("2021-22", count=3), "team_covered", bases)
+    rows = stack.score(matrix.train).toPandas()
+    assert ((rows["forest"] > 0.5) == rows["team_covered"]).mean() > 0.7
+    assert rows["blend"].between(0.25, 0.75).all()
+
+
+def test_a_reloaded_stack_predicts_as_the_fitted_one(covers, folder):
+    bases = ["boosted", stacking.VOTE]
+    fitted = stacking.Stack.fit(covers, season_folds("2021-22", count=1), "team_covered", bases)
+    fitted.save(folder)
+    assert_same_rows(stacking.Stack.load(folder).score(covers.test), fitted.score(covers.test))
+
+
+def test_a_stacked_backtest_refits_on_the_seasons_before(covers, folder):
+    known = covers.resplit(covers.rows, F.col("season") < "2023-24")
+    bets = backtests.stacked_backtest(known, folder, ["logistic"]).toPandas()
+    stack = stacking.Stack.fit(known, game_folds(known.train), "team_covered", ["logistic"])
+    direct = stack.score(known.test.where("home_game = 1")).toPandas().set_index("game_id")
+    for name, column in (("stacked", "blend"), ("logistic", "logistic")):
+        own = bets[bets["model_name"] == name].set_index("game_id").loc[direct.index]
+        np.testing.assert_allclose(own["home_cover_prob"], direct[column], atol=1e-6)
+        assert own["cover_won"].mean() > 0.7
+    assert len(bets) == 300 and len(builders.report(folder / "stacked_seasons")) == 2
+
+
+def test_fits_stop_on_their_rule_or_fail(spark, matrix):
+    noise = League()
+    noise.scores = np.random.default_rng(2).permutation(noise.scores)
+    models = {"trees": learners.boosted_regression("home_team_score")}
+    trees = [ModelSet.fit(m, models).models["trees"].getNumTrees for m in (noise.matrix(spark), matrix)]
+    assert trees[0] < 4 < trees[1]
+    hurried = replace(learners.hinge("home_wl"), settings={"maxIter": 2})
+    with pytest.raises(learners.NotConvergedError):
+        ModelSet.fit(matrix, {"hinge": hurried})
+
+
 def test_the_weights_report_ranks_the_planted_features_at_the_ends(matrix, folder):
     rows = predictors.weights_report(matrix, folder).toPandas().set_index(["model_name", "feature"])
     linear, boosted = rows.loc["elastic_net"], rows.loc["boosted"]
@@ -140,13 +186,93 @@ def test_a_restarted_search_runs_only_the_trials_that_are_left(matrix, folder, m
     assert len(ModelSet.load(folder / "models").models) == 2
 
 
+def test_a_corrected_score_invalidates_the_stored_trials(spark, matrix, folder):
+    corrected, by_season = League(), season_folds("2021-22")
+    corrected.scores[5, 0] += 400
+    errors = [
+        tuning.search_penalties(rows, by_season, folder, tuning.PENALTIES[:1])[0].cv_mae
+        for rows in (matrix, corrected.matrix(spark), with_other_future(2021).matrix(spark))
+    ]
+    assert errors[0] == errors[2] < errors[1]
+    assert tuning.trials_table(folder).read().count() == 2
+
+
+def test_the_best_stored_trial_and_feature_list_reach_the_production_models(matrix, folder):
+    known, season = matrix.resplit(matrix.rows, F.col("season") < "2015-16"), "2015-16"
+    by_season, store = season_folds(season), folder / production.WIN_TUNING
+    wins = classifier_tuning.tune_wins(known, by_season, store, trials=1).toPandas()
+    scores = classifier_tuning.tune_boosted_scores(
+        known, by_season, folder / production.BOOSTED_SCORE_TUNING, trials=2
+    ).toPandas()
+    assert wins["best"].all() and (wins[["cv_accuracy", "test_accuracy"]] > 0.55).all(axis=None)
+    assert scores["test_mae"].notna().equals(scores["cv_mae"] == scores["cv_mae"].min())
+
+    # A second trial with a made-up perfect score.
+    planted = classifier_tuning.WIN_SPACES["logistic"].draw("logistic", 2)
+    history = History.of(known.train, ["home_wl", *by_season.validated], store)
+    history.record([planted._replace(fold_scores=[1.0])])
+    recipes = production.tuned_recipes(matrix, folder, season, trials=2)
+    assert history.table.read().count() == 6
+    assert recipes["boosted_score"].trial_no == scores["trial_no"][scores["best"]].item()
+
+    selection.save_feature_list(["x2", "x0"], folder / "list")
+    production.retrain(matrix, recipes, folder / "models", {"logistic": folder / "list"})
+    saved = ModelSet.load(folder / "models" / "logistic")
+    assert saved.scaling.names == ["x0", "x2"]
+    assert saved.models["linear_win"].getRegParam() == planted.settings["regParam"]
+    rows = production.score(matrix.test, matrix.names, folder / "models").toPandas()
+    assert ((rows["linear_win"] > 0.5) == rows["home_wl"]).mean() > 0.75
+    assert rows["boosted_home"].corr(rows["linear_home"]) > 0.7
+
+
+def test_the_vote_search_equals_brute_force_and_repeats_no_trial(spark, folder, monkeypatch):
+    monkeypatch.setattr(similarity, "SEARCHED_PERCENTS", range(80, 100, 19))
+    matrix = League(games=220).cover_matrix(spark)
+    by_block = game_folds(matrix.train)
+    trials = similarity.tune_vote(matrix, by_block, folder).collect()
+    rows = matrix.train.withColumn("block", by_block.period).toPandas()
+    features, covered = np.stack(rows["features"]), rows["team_covered"].to_numpy()
+    assert len(trials) == 24 and (rows.groupby("game_id")["block"].nunique() == 1).all()
+    for trial in trials:
+        for block, accuracy in enumerate(trial.fold_accuracies, 1):
+            past, right = (rows["block"] < block).to_numpy(), []
+            scaled = (features - features[past].mean(axis=0)) / features[past].std(axis=0)
+            _, sizes, directions = np.linalg.svd(scaled[past], full_matrices=False)
+            kept = (np.cumsum(sizes**2) < trial.variance_pct / 100 * (sizes**2).sum()).sum() + 1
+            points = scaled @ directions[:kept].T
+            for new in np.flatnonzero(rows["block"] == block):
+                voters = past & (rows["league"] == rows["league"][new])
+                nearest = np.linalg.norm(points[voters] - points[new], axis=1).argsort()
+                right.append((covered[voters][nearest[: trial.neighbours]].mean() > 0.5) == covered[new])
+            assert accuracy == pytest.approx(np.mean(right))
+    (best,) = [trial for trial in trials if trial.best]
+    assert best == max(trials, key=lambda trial: round(trial.cv_accuracy, 12))
+    assert similarity.Vote.load(folder / "vote").count == best.neighbours
+    monkeypatch.delattr(similarity, "_fold_points")
+    assert similarity.tune_vote(matrix, by_block, folder).collect() == trials
+
+
+def test_similar_matchups_are_nearly_the_nearest(covers):
+    rows = screens.projected(covers, screens.principal_components(covers)).toPandas()
+    points = rows.set_index(["game_id", "team"])["point"]
+    found = similarity.similar_matchups(covers).toPandas()
+    ends = [
+        np.stack(points.loc[list(zip(found[f"{side}game_id"], found[f"{side}team"]))])
+        for side in ("", "neighbour_")
+    ]
+    np.testing.assert_allclose(found["neighbour_distance"], np.linalg.norm(ends[0] - ends[1], axis=1))
+    new, past = (np.stack(rows["point"][rows["split_name"] == one]) for one in ("test", "train"))
+    nearest = np.sort(np.linalg.norm(new[:, None] - past, axis=2))[:, :23]
+    assert len(found) == nearest.size and found["neighbour_distance"].mean() <= 1.1 * nearest.mean()
+
+
 def test_a_classifier_search_saves_its_best_model_and_repeats_no_trial(covers, folder, monkeypatch):
     last_season = season_folds("2021-22", count=1)
     trials = classifier_tuning.tune(covers, last_season, "team_covered", folder, trials=1).collect()
     (best,) = [trial for trial in trials if trial.best]
     assert best.cv_accuracy == max(trial.cv_accuracy for trial in trials) > 0.7
     assert list(ModelSet.load(folder / "models").models) == [best.model_name]
-    monkeypatch.delattr(training, "fold_accuracies")
+    monkeypatch.delattr(training, "fold_scores")
     again = classifier_tuning.tune(covers, last_season, "team_covered", folder, trials=1)
     assert again.collect() == trials
 

@@ -144,6 +144,31 @@ def test_forward_selection_finds_the_features_that_decide_wins(matrix, folder):
     assert steps[-1].test_accuracy_after > max(0.75, steps[-1].test_accuracy_before - 0.02)
 
 
+def fit_hinge(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """By iteratively reweighted least squares."""
+    signed, shrink = inputs * (2 * labels - 1)[:, None], stepwise.ridge(inputs.shape[1], penalty)
+    gaps = np.ones(len(labels))
+    for _ in range(300):
+        curvature = (signed.T / gaps) @ signed + 2 * len(labels) * shrink
+        weights = np.linalg.solve(curvature, signed.T @ (1 + 1 / gaps))
+        gaps = np.maximum(np.abs(1 - signed @ weights), 1e-8)
+    return weights
+
+
+def test_the_win_search_ranks_candidates_by_their_own_hinge_fits(matrix):
+    def accuracy(features) -> float:
+        inputs, penalty = design(features), stepwise.HINGE.penalty
+        fits = [(fit_hinge(inputs[a], WINS[a], penalty), b) for a, b in SEASON_SIDES]
+        return np.mean([((inputs @ fit > 0) == WINS)[valid].mean() for fit, valid in fits])
+
+    with matrix.train_blocks(["home_wl"], by_season().period) as blocks:
+        search = stepwise.Search(blocks, by_season(), 8, stepwise.HINGE)
+        for chosen in map(frozenset, [(), (0,), (0, 2)]):
+            merit, switched = search.merits(chosen)
+            exact = [accuracy(chosen), *[accuracy(chosen ^ {one}) for one in range(8)]]
+            assert [merit, *switched] == pytest.approx(exact, abs=0.006)
+
+
 def test_floating_selection_reports_the_true_accuracy_of_every_size(matrix, folder):
     sets = selection.select_floating(matrix, by_season(), folder, "home_wl").collect()
     assert [one.feature_count for one in sets] == list(range(1, 9))
@@ -157,7 +182,7 @@ def test_floating_selection_reports_the_true_accuracy_of_every_size(matrix, fold
 
 
 def test_floating_search_takes_back_an_early_choice():
-    known = {(0,): 5, (0, 1): 6, (0, 1, 2): 7, (1, 2): 8}
+    known = {(0,): 5, (0, 1): 6, (0, 1, 2): 7, (1, 2): 7.000001}
 
     class Table:
         usable, features = True, 4
