@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.documents import distinct_documents, document_key, whole_text
 from matchframe.llm.staging import stage
+from matchframe.operators.series import Series, has_long_group
 
-# Gives the weight of each row in a table that has one row per `source`.
-Weights = Callable[[Column], Column]
+# Adds `weight` to a table that has one row per `source`.
+Weights = Callable[[DataFrame], DataFrame]
 
 BUDGET = 1.5
 MAX_COPIES = 2
@@ -34,20 +35,18 @@ _DRAW_BUCKETS = 4_096
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
     """Weights by the name of the source."""
-
-    def weigh(source: Column) -> Column:
-        cases = (F.when(source.eqNullSafe(name), weight) for name, weight in weights.items())
-        return F.coalesce(*cases, F.lit(others))
-
-    return weigh
+    cases = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()]
+    return lambda sources: sources.withColumn("weight", F.coalesce(*cases, F.lit(others)))
 
 
 def cycled_weights(pattern: Sequence[float]) -> Weights:
     """Weights that repeat `pattern` over the sources in code point order, the null source last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in pattern])[place % len(pattern)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        pooled = sources.selectExpr("*", "0 AS pool", "source IS NULL AS unnamed")
+        in_order = Series(("pool",), ("unnamed", "source"), has_long_group(pooled, ["pool"]))
+        weight = F.lit([float(one) for one in pattern])[(F.col("place") - 1) % len(pattern)]
+        return in_order.numbered(pooled, "place").withColumn("weight", weight)
 
     return weigh
 
@@ -86,7 +85,7 @@ def _plan(documents: DataFrame, weights: Weights, budget: float, max_copies: int
             F.sum(F.col("size") * F.col("count")).alias("source_size"),
             F.min(F.nullif("size", F.lit(0))).alias("least_size"),
         )
-        weighted = stage(sources.withColumn("weight", weights(F.col("group.source")))).rows
+        weighted = stage(weights(sources.select("*", "group.source"))).rows
         tilts = _solve_tilts(histogram, _with_targets(weighted, budget, max_copies), max_copies)
     return _round(sizes.join(tilts, "group").withColumn("rate", _rate(max_copies)))
 
