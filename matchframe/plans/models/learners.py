@@ -36,6 +36,8 @@ _BOOSTING = {
     "seed": SEED,
 }
 _CONVERGENCE = {"maxIter": MAX_ITERATIONS, "tol": 1e-6}
+# A classifier stops once 20 iterations together lower its loss by less than this share.
+_CLASSIFIER_CONVERGENCE = {**_CONVERGENCE, "tol": 1e-4}
 
 
 class NotConvergedError(ArithmeticError):
@@ -76,12 +78,11 @@ def boosted_regression(label: str) -> Learner:
 
 
 def logistic(label: str, penalty: float = PENALTY) -> Learner:
-    return Learner(LogisticRegression, label, {"regParam": penalty, **_CONVERGENCE})
+    return Learner(LogisticRegression, label, {"regParam": penalty, **_CLASSIFIER_CONVERGENCE})
 
 
 def hinge(label: str, penalty: float = PENALTY) -> Learner:
-    """The hinge has kinks, so its last digits come slowly; 20 iterations must gain less than `tol`."""
-    return Learner(LinearSVC, label, {"regParam": penalty, **_CONVERGENCE, "tol": 1e-4})
+    return Learner(LinearSVC, label, {"regParam": penalty, **_CLASSIFIER_CONVERGENCE})
 
 
 def boosted(label: str) -> Learner:

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from threading import BoundedSemaphore
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
@@ -41,6 +42,8 @@ _LARGEST_SCORE = 1e6
 # One in so many training games is not learnt from, but watched to tell when to stop.
 _GAMES_PER_WATCHED = 5
 _LEAST_FALL = 1e-5
+# Each running fit caches its own copy of the rows.
+_RUNNING_FITS = BoundedSemaphore(12)
 
 
 @dataclass(frozen=True)
@@ -118,18 +121,22 @@ def fit(learner: Learner, rows: DataFrame) -> Model:
     label = F.col(learner.label).cast("double").alias("label", metadata=metadata)
     watched = F.pmod(F.xxhash64(*GAME_KEY), F.lit(_GAMES_PER_WATCHED)) == 0
     examples = rows.select("features", label, watched.alias("watched"))
-    estimator = learner.family(**learner.settings)
+    with _RUNNING_FITS:
+        return _fit(learner.family(**learner.settings), examples)
+
+
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
     boosts = isinstance(estimator, GBTClassifier | GBTRegressor)
     if boosts or isinstance(estimator, MultilayerPerceptronClassifier):
         varied = F.expr("min(watched) < max(watched) AND min(label) < max(label)")
         if examples.agg(varied).first()[0]:
             return _boost(estimator, examples) if boosts else _train_network(estimator, examples)
         # Games that are too few to divide, or all alike, have no more than one step to teach.
-        return _reloaded(estimator.setMaxIter(1).fit(examples), rows.sparkSession)
+        return _reloaded(estimator.setMaxIter(1).fit(examples), examples.sparkSession)
     model = estimator.fit(examples)
     summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
     _require_convergence(estimator, summary.totalIterations)
-    return _reloaded(model, rows.sparkSession)
+    return _reloaded(model, examples.sparkSession)
 
 
 def _boost(estimator: Estimator, examples: DataFrame) -> Model:

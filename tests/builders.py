@@ -8,11 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from matchframe.operators.arrays import from_matrix
 from matchframe.plans.models.matrices import Matrix
 from matchframe.sources.folders import Folder
-from matchframe.sources.schemas import SCHEMAS
+from matchframe.sources.schemas import BOXSCORE_TABLES, SCHEMAS
 from matchframe.sources.tables import Tables
 
 OPENING_DAY = date(2023, 11, 1)
@@ -56,6 +57,17 @@ def game(game_id: str, day: int, home: str, away: str, score=(100, 90), **shared
     ]
 
 
+def with_details(basic: list[dict], **measures) -> dict[str, list[dict]]:
+    """The four box-score tables for some basic rows, with 1 for every column that is not given."""
+    ones = {IntegerType(): 1, DoubleType(): 1.0, StringType(): "1"}
+
+    def rows(name: str) -> list[dict]:
+        filler = {one.name: ones[one.dataType] for one in SCHEMAS[name] if one.dataType in ones}
+        return [{**filler, **row, **measures} for row in basic]
+
+    return {name: rows(name) for name in BOXSCORE_TABLES.values()}
+
+
 def report(folder: Folder) -> list[dict]:
     """The rows of a CSV report's newest version, as text."""
     reader = folder.spark.read.options(header=True, multiLine=True, escape='"')

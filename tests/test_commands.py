@@ -5,8 +5,8 @@ import pytest
 
 from matchframe.catalog import QUERIES
 from matchframe.cli import main
-from matchframe.plans.betting.grading import LOG_SCHEMA
-from matchframe.plans.daily import covers
+from matchframe.plans.betting.grading import LOG_SCHEMA, current_predictions
+from matchframe.plans.daily import covers, predictions
 from matchframe.plans.defaults import TODAY
 from matchframe.plans.ingest.warehouse import reports, stored
 from matchframe.sources.csv_files import read_csv
@@ -56,6 +56,25 @@ def test_only_the_last_daily_run_counts(folder, run):
     assert sum(row["game_date"] == str(TODAY) for row in graded) == len(predicted)
 
 
+def test_predictions_that_land_after_a_run_enter_the_log_once(spark, folder):
+    def said(team: str, chance: float) -> dict:
+        fixture = {"game_date": TODAY, "home_team": team, "away_team": "Z"}
+        return {**fixture, "model_name": "linear", "home_win_prob": chance}
+
+    def run_day(landed: list[dict], own: dict) -> None:
+        made = builders.table(spark, "prediction_log", [own]).drop("ingest_seq", "landed_at")
+        predictions.extend_log(folder, builders.table(spark, "prediction_log", landed), made)
+
+    landed = [said("A", 0.1), said("B", 0.3), said("C", 0.4), said("C", 0.5)]
+    run_day(landed[:1], said("B", 0.2))
+    run_day(landed, said("A", 0.6))
+    run_day(landed, said("A", 0.7))
+    log = read_csv(folder, LOG_SCHEMA)
+    assert log.count() == log.select("ingest_seq").distinct().count() == 7
+    counting = dict(current_predictions(log).select("home_team", "home_win_prob").collect())
+    assert counting == {"A": 0.7, "B": 0.3, "C": 0.5}
+
+
 def test_a_saved_cover_model_scores_and_logs_a_days_fixtures(folder, run, small_dir):
     options = ["--as-of", str(TODAY), "--model", (folder / "model").path]
     run("train-covers", *options, data=small_dir)

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.functions.seasons import SeasonRange
+from matchframe.operators.series import Series
 from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS
 from matchframe.plans.cleaning.games import finished_games, results, team_rows, team_series
 from matchframe.plans.cleaning.odds import SLATE_LINES
 from matchframe.plans.defaults import LAST_REFRESH
-from matchframe.plans.features import forecasts, queries, schedule, wide
+from matchframe.plans.features import forecasts, queries, ratios, schedule, wide
 from matchframe.plans.features.fixtures import fixture_games
 from matchframe.sources.tables import Tables
 from tests import builders
@@ -60,6 +61,22 @@ def test_rest_and_congestion(spark):
     assert columns["days_to_next"] == [2, 1, 2, 14, 10]
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_rest_before_a_season_opener_can_stay_null(spark, split):
+    rows = builders.game("1", 0, "A", "B", season="2022-23")
+    rows += builders.game("2", 2, "A", "B") + builders.game("3", 30, "A", "B")
+    played = team_rows(finished_games(builders.tables(spark, team_basic_boxscores=rows)))
+    teams = Series(("league", "team"), split=split)
+    load = schedule.schedule_load(played, teams, date(2024, 1, 1), fill_rest=False)
+    assert dict(load.select("game_id", "rest").collect()) == {"1": None, "2": None, "3": 7}
+
+
+def test_textbook_true_shooting_doubles_the_free_throws_too():
+    counts = dict.fromkeys(STATISTICS, np.ones(1)) | {"pts": 110, "fg2a": 50, "fg3a": 30, "fta": 25}
+    shares = [ratios.efficiency(counts, counts, "pace", form)["ts_pct"] for form in (False, True)]
+    assert shares == pytest.approx([110 / 171, 110 / 182])
+
+
 def test_no_feature_depends_on_its_own_game_or_a_later_one(tables):
     original = wide.wide_features(tables).select(*GAME, "game_date", "features").toPandas()
     day = sorted(original["game_date"])[len(original) // 2]

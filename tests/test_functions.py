@@ -24,6 +24,11 @@ def test_american_prices_become_decimal_odds(spark):
     check(spark, odds.decimal_odds, {150.0: 2.5, -200.0: 1.5, 0.0: None, None: None}, "double")
 
 
+def test_the_season_in_an_id(spark):
+    cases = {"22021": "2021-22", "0022200445": "2022-23", "0029900001": "1999-00"}
+    check(spark, seasons.season_of_id, {**cases, **dict.fromkeys(["2021", "2202x", None])})
+
+
 def test_spread_texts(spark):
     cases = {
         "-3½-110,+7-105,PK-110": [-3.5, 7.0, 0.0],
