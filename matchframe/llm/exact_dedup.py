@@ -53,7 +53,8 @@ def content_chunks(text: Column, mean_words: int = MEAN_CHUNK_WORDS) -> Column:
         return F.transform(runs(words, is_boundary), chunk)
 
     def within_limit(chunk: Column) -> Column:
-        parts = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}"), 0)
+        # Possessive, or Java would recurse wherever narrow and wide characters alternate.
+        parts = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0)
         return F.when(F.octet_length(chunk) > MAX_CHUNK_CHARS, parts).otherwise(F.array(chunk))
 
     return F.flatten(F.transform(let(F.split(text, " "), between_words), within_limit))

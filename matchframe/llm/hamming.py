@@ -4,8 +4,8 @@ Two values at most r bits apart have a common variant within ceil(r / 2) flips o
 emits that whole ball of variants, the variants are shuffled, and values that meet are linked.
 
 A ball is large (2,081 variants for r = 3), so it travels packed. Variants are routed by their
-leading bits, their *cell*, and all of a value's variants in one cell are one row, which the receiving
-task unpacks. A cell with too many variants is routed on more bits, in the end on all 64.
+leading bits, their *cell*, and all of a value's variants in one cell are one row, which the
+receiving task unpacks. A cell with too many variants is routed on more bits, in the end on all 64.
 """
 
 from functools import reduce

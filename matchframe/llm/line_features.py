@@ -81,9 +81,10 @@ def _measure(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mixed[1:] += mixed[:-1] * _MULTIPLIER
     mixed *= (mixed >> 11 | 1) * inked
     word_starts = np.flatnonzero(inked & ~np.roll(inked, 1))
-    line_of_word = np.repeat(np.arange(len(ends)), np.diff(word_starts.searchsorted(ends), prepend=0))
+    n_words = np.diff(word_starts.searchsorted(ends), prepend=0)
+    line_of_word = np.repeat(np.arange(len(ends)), n_words)
     words = line_of_word << 32 | np.add.reduceat(mixed, word_starts, dtype=np.uint32)
-    n_words = np.maximum(np.bincount(line_of_word, minlength=len(ends)), 1)
+    n_words = np.maximum(n_words, 1)
 
     def share_like_previous(sequence: np.ndarray) -> np.ndarray:
         again = line_of_word[1:][sequence[1:] == sequence[:-1]]

@@ -1,15 +1,15 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012).
 
-Each source is given a target number of words. Among all document rates that meet the targets and stay
-within a cap, those closest in relative entropy to "every document once" are exponential tilts,
-`min(cap, exp(tilt * size))`, with one tilt per source. The tilts minimise a convex dual whose gradient
-is a source's expected words less its target. Newton's method finds them, with one aggregation for all
-sources per step. The rates are then rounded into whole copies, so that each source ends within half a
-document of its target. All draws are hashes of the rows, so reruns agree.
-
-A document's size is its number of words, runs of anything but ASCII white space. Null and blank texts
-have size 0 and keep the rate 1. The null source is a source like any other. Every input row takes
-part, whether or not its id is null or repeated, and an empty table gives an empty result.
+Each source is given a target number of words. Among all document rates that meet the targets and
+stay within a cap, those closest in relative entropy to "every document once" are exponential tilts,
+`min(cap, exp(tilt * size))`, with one tilt per source. The tilts minimise a convex dual whose
+gradient is a source's expected words less its target. Newton's method finds them, with one
+aggregation for all sources per step. The rates are then rounded into whole copies, so that each
+source ends within half a document of its target. All draws are hashes of the rows, so reruns agree.
+
+A document's size is its number of words, runs of anything but ASCII white space. Null and blank
+texts have size 0 and keep the rate 1. The null source is a source like any other. Every input row
+takes part, whether or not its id is null or repeated, and an empty table gives an empty result.
 """
 
 import math
@@ -174,7 +174,8 @@ def _round(rates: DataFrame) -> DataFrame:
     )
     source = Window.partitionBy("group")
     earlier = F.sum("wanted").over(source.orderBy("bucket")) - F.col("wanted")
-    used = buckets.select("group", "bucket", (F.sum("certain").over(source) + earlier).alias("used"))
+    certain = F.sum("certain").over(source)
+    used = buckets.select("group", "bucket", (certain + earlier).alias("used"))
 
     queue = Window.partitionBy("group", "bucket").orderBy("draw", "key")
     up_to_here = F.sum("wanted").over(queue.rowsBetween(Window.unboundedPreceding, 0))

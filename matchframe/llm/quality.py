@@ -36,9 +36,9 @@ def fit_quality_model(
     """Fit the field to (doc_id, quality) labels of whole documents.
 
     The fit uses a sample of whole documents, in the order of a hash of their ids, that stays within
-    `max_documents` and `max_lines`. Labels other than 0 and 1, and those of unknown or null ids, are
-    ignored; of conflicting labels 0 wins. Without an example of a bad document, the model accepts
-    every text.
+    `max_documents` and `max_lines`. Labels other than 0 and 1, and those of unknown or null ids,
+    are ignored; of conflicting labels 0 wins. Without an example of a bad document, the model
+    accepts every text.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(doc_id(), "quality")
     chosen = (

@@ -1,7 +1,7 @@
 """Removing every long passage that occurs more than once in a corpus.
 
-A byte goes if a window of `length` bytes covers it that also starts somewhere else, in the same text
-or another one. All occurrences go, overlapping ones too. Windows never cross documents and are
+A byte goes if a window of `length` bytes covers it that also starts somewhere else, in the same
+text or another one. All occurrences go, overlapping ones too. Windows never cross documents and are
 judged on the input. The `SuffixIndex` narrows the search to the excerpts whose anchors start alike;
 here these are compared to their full length, byte by byte, so the result is exact.
 

@@ -4,7 +4,8 @@ Three rules find secrets of a known shape. A `RandomnessModel` adds the long str
 covers and that look more like random keys than like identifiers; it never removes a rule's finding.
 
 A null or empty text has no secrets. Every input row gives one output row, whether or not its id is
-null or repeated, and an empty table gives an empty result. Work grows as n log n in a text's matches.
+null or repeated, and an empty table gives an empty result. Work grows as n log n in a text's
+matches.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,9 @@ TRAINING_DOCUMENTS = 2_000
 
 # A value given to a telling name, a cloud access key id, and a long hexadecimal string.
 RULES = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }

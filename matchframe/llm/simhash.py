@@ -1,9 +1,10 @@
 """Near-duplicate detection by SimHash: similar texts get fingerprints that differ in few bits.
 
-Words are runs of anything but ASCII white space, with A-Z lower-cased. Every shingle of neighbouring
-words votes with its XXH64 hash, and a bit is set if more than half the votes have it; a tie gives 0.
-A text shorter than a shingle is one shingle. Null, empty and blank texts have the fingerprint 0,
-which links like any other. Equal fingerprints are searched once, however many documents have them.
+Words are runs of anything but ASCII white space, with A-Z lower-cased. Every shingle of
+neighbouring words votes with its XXH64 hash, and a bit is set if more than half the votes have it;
+a tie gives 0. A text shorter than a shingle is one shingle. Null, empty and blank texts have the
+fingerprint 0, which links like any other. Equal fingerprints are searched once, however many
+documents have them.
 
 A group is named after its smallest id; a null id comes last. Every input row gives one output row,
 so repeated rows share a group. An empty table gives an empty result.

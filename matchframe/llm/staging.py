@@ -43,7 +43,7 @@ def stage(frame: DataFrame) -> Staged:
 def split_crowded(
     rows: DataFrame, key: str, load: Column, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys whose aggregate `load` is within `limit`, and the others if there are any."""
+    """The rows of keys whose aggregate `load` is within `limit`, and the others, if any."""
     loads = rows.groupBy(key).agg(load.alias("load"))
     crowded = stage(loads.where(loads["load"] > limit).select(key)).rows
     if crowded.isEmpty():

@@ -1,10 +1,10 @@
 """A growing corpus indexed by a logarithmic family of suffix arrays (Bentley and Saxe, 1980).
 
 Level k is the sparse suffix array of 2**k batches, and there is at most one level of each size. A
-new batch gets its own array and is merge-scanned against every level to find the suffixes that start
-alike. Then levels of equal size merge, as carries do in a binary counter, so an entry is rewritten
-log2(batches) times. All levels are tables bucketed and sorted in the same way: scans and merges are
-sort-merge joins that shuffle nothing.
+new batch gets its own array and is merge-scanned against every level to find the suffixes that
+start alike. Then levels of equal size merge, as carries do in a binary counter, so an entry is
+rewritten log2(batches) times. All levels are tables bucketed and sorted in the same way: scans and
+merges are sort-merge joins that shuffle nothing.
 """
 
 import json

@@ -3,13 +3,13 @@
 A long text is cut into overlapping chunks, which are spread over the cluster and encoded on their
 own. Near its ends a chunk's tokens may be wrong. But no merge crosses the start of a piece, and
 whether a piece starts somewhere depends only on the `Vocabulary.context_bytes` around it. A piece
-start that far inside a chunk is therefore proven to be one of the whole text, and the tokens between
-two such starts are the whole text's. Neighbouring chunks are spliced at a start that both have
-proven. Where they have none in common, as inside a very long word, the text is cut again with wider
-overlaps; at worst one chunk comes to hold all of it.
+start that far inside a chunk is therefore proven to be one of the whole text, and the tokens
+between two such starts are the whole text's. Neighbouring chunks are spliced at a start that both
+have proven. Where they have none in common, as inside a very long word, the text is cut again with
+wider overlaps; at worst one chunk comes to hold all of it.
 
-Every input row gives one output row, whether or not its id is null or repeated. A null or empty text
-has no tokens. An empty table gives an empty result.
+Every input row gives one output row, whether or not its id is null or repeated. A null or empty
+text has no tokens. An empty table gives an empty result.
 """
 
 from functools import reduce

@@ -66,7 +66,8 @@ class Vocabulary:
             if number not in spelled:
                 spelled[number] = bytes(byte_of[symbol] for symbol in token)
         spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)])
-        return cls(np.array([ids[s] for s in symbols], np.int32), Merges(rules), spellings, specials)
+        byte_ids = np.array([ids[symbol] for symbol in symbols], np.int32)
+        return cls(byte_ids, Merges(rules), spellings, specials)
 
     @property
     def context_bytes(self) -> int:

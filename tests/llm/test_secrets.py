@@ -15,9 +15,9 @@ from matchframe.session import small_frame
 from tests.llm.corpus import documents, in_order, odd_rows
 
 SAMPLES = "token string, is_secret boolean"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [
-    ("assign", ASSIGNMENT, 2, 6),
+    ("assign", ASSIGN, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -60,7 +60,8 @@ def test_the_model_adds_random_strings_and_leaves_identifiers(spark, model):
         (2, "getUserAccountSettings MAX_RETRY_ATTEMPTS_PER_HOST internationalisations"),
         (3, f"secret: {key}"),
     ]
-    assert found(spark, rows, model) == [(1, [("random", 4, 28)]), (2, []), (3, [("assign", 0, 32)])]
+    expected = [(1, [("random", 4, 28)]), (2, []), (3, [("assign", 0, 32)])]
+    assert found(spark, rows, model) == expected
 
 
 def test_held_out_strings_are_told_apart(spark, small_dir, model):

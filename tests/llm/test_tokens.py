@@ -41,7 +41,8 @@ def test_equal_ranks_merge_from_the_left_in_many_trees_and_in_one(vocabulary, li
 def test_tables_are_encoded_and_decoded_row_by_row(spark, vocabulary, library):
     encoded = bpe.encode(documents(spark, odd_rows()), vocabulary)
     assert in_order(encoded) == in_order((one, ids_of(library, text)) for one, text in odd_rows())
-    assert in_order(bpe.decode(encoded, vocabulary)) == in_order((a, b or "") for a, b in odd_rows())
+    decoded = bpe.decode(encoded, vocabulary)
+    assert in_order(decoded) == in_order((one, text or "") for one, text in odd_rows())
 
 
 def test_decoding_broken_characters_and_unknown_ids(spark, vocabulary, library):
