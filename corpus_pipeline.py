@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, handing them on as tables in the shared folder."""
+    """Apply all stages to the folder's documents, with a shared table between any two."""
     docs, previous = read_table(spark, sf_dir), None
     for _, apply in STAGES:
         table = stage(apply(spark, docs, sf_dir))
