@@ -49,7 +49,8 @@ class Matrix:
     ) -> Matrix:
         """Train on the rows for which `trains` holds. No other row affects the scaling.
 
-        Of the others, those for which `validates` holds are validation rows, and the rest test rows.
+        Of the others, those for which `validates` holds are validation rows, and the rest test
+        rows.
         """
         staged = Staged(_with_split(rows, trains, validates))
         scaling = Scaling.fit(staged.rows.where("split_name = 'train'"), names)

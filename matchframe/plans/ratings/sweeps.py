@@ -2,9 +2,9 @@
 
 If its opponents' ratings were known, a team's whole history could be rated on its own. So teams are
 spread over the cluster and rated against a guess of those ratings, and each result is passed to the
-opponent as a better guess: one shuffle per sweep, over all days at once. A wrong guess moves a rating
-by only a few hundredths of its error, and only later games can feel it, so the errors die out. The
-number of sweeps follows the games per team, not the days, teams or games of the league.
+opponent as a better guess: one shuffle per sweep, over all days at once. A wrong guess moves a
+rating by only a few hundredths of its error, and only later games can feel it, so the errors die
+out. The number of sweeps follows the games per team, not the days, teams or games of the league.
 
 What stays sequential is one team's own history.
 """

@@ -90,7 +90,7 @@ class Eras:
         self.season[leagues[latest]] = seasons[latest]
 
     def advance(self, leagues: np.ndarray, seasons: np.ndarray, played: np.ndarray) -> np.ndarray:
-        """The era of each game in order. One that is not `played` leaves its league where it was."""
+        """The era of each game in order. Only those that are `played` move their league on."""
         order = np.argsort(leagues, kind="stable")
         leagues, seasons, played = leagues[order], seasons[order], played[order]
         firsts = np.searchsorted(leagues, leagues)

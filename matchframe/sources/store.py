@@ -5,8 +5,8 @@ rows. So every change writes the rows it adds or moves to a new version folder a
 last step, a small list of the folders that now make up the table. A stopped change is never seen,
 and nothing is deleted. Only one job may write to a table at a time.
 
-A table with buckets has folders for each of them, and a merge reads only the buckets of the rows that
-it brings.
+A table with buckets has folders for each of them, and a merge reads only the buckets of the rows
+that it brings.
 """
 
 from __future__ import annotations

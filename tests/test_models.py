@@ -144,8 +144,8 @@ def test_fits_stop_on_their_rule_or_fail(spark, matrix):
     noise = League()
     noise.scores = np.random.default_rng(2).permutation(noise.scores)
     models = {"trees": learners.boosted_regression("home_team_score")}
-    trees = [ModelSet.fit(m, models).models["trees"].getNumTrees for m in (noise.matrix(spark), matrix)]
-    assert trees[0] < 4 < trees[1]
+    fits = [ModelSet.fit(rows, models).models["trees"] for rows in (noise.matrix(spark), matrix)]
+    assert fits[0].getNumTrees < 4 < fits[1].getNumTrees
     hurried = replace(learners.hinge("home_wl"), settings={"maxIter": 2})
     with pytest.raises(learners.NotConvergedError):
         ModelSet.fit(matrix, {"hinge": hurried})
@@ -243,7 +243,8 @@ def test_the_vote_search_equals_brute_force_and_repeats_no_trial(spark, folder,
             for new in np.flatnonzero(rows["block"] == block):
                 voters = past & (rows["league"] == rows["league"][new])
                 nearest = np.linalg.norm(points[voters] - points[new], axis=1).argsort()
-                right.append((covered[voters][nearest[: trial.neighbours]].mean() > 0.5) == covered[new])
+                vote = covered[voters][nearest[: trial.neighbours]].mean()
+                right.append((vote > 0.5) == covered[new])
             assert accuracy == pytest.approx(np.mean(right))
     (best,) = [trial for trial in trials if trial.best]
     assert best == max(trials, key=lambda trial: round(trial.cv_accuracy, 12))
@@ -260,7 +261,8 @@ def test_similar_matchups_are_nearly_the_nearest(covers):
         np.stack(points.loc[list(zip(found[f"{side}game_id"], found[f"{side}team"]))])
         for side in ("", "neighbour_")
     ]
-    np.testing.assert_allclose(found["neighbour_distance"], np.linalg.norm(ends[0] - ends[1], axis=1))
+    distances = np.linalg.norm(ends[0] - ends[1], axis=1)
+    np.testing.assert_allclose(found["neighbour_distance"], distances)
     new, past = (np.stack(rows["point"][rows["split_name"] == one]) for one in ("test", "train"))
     nearest = np.sort(np.linalg.norm(new[:, None] - past, axis=2))[:, :23]
     assert len(found) == nearest.size and found["neighbour_distance"].mean() <= 1.1 * nearest.mean()

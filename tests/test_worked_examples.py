@@ -68,7 +68,8 @@ def test_bet_attributes_and_their_segments(run):
 def test_hit_rates_by_team_and_by_probability(run):
     teams = run(betting.team_hit_rates, "team", "home_bets", "away_wins", "hit_rate", "rank_no")
     assert teams == [("A", 3, 0, 1 / 3, 1), ("B", 0, 1, 1 / 3, 1)]
-    bins = run(betting.probability_bin_hit_rates, "bin_no", "games", "home_win_rate", "ats_hit_rate")
+    rates = "home_win_rate", "ats_hit_rate"
+    bins = run(betting.probability_bin_hit_rates, "bin_no", "games", *rates)
     assert bins == [(3, 1, 0, 1), (6, 1, 1, 0), (7, 2, 1, 0)]
 
 
@@ -122,7 +123,7 @@ def test_form_against_the_league(run):
 
 
 def test_differences_for_a_game_and_for_a_fixture(run):
-    points, record = (f"diffs[{DIFFERENCES.index(f'{one}_diff')}]" for one in ("pts_team", "wl_pct"))
+    points, record = (f"diffs[{DIFFERENCES.index(x)}]" for x in ("pts_team_diff", "wl_pct_diff"))
     rows = run(features.matchup_features_diff, "game_id", "team", points, "team_rating_n")
     gain = 20 * 5**0.8 / (7.5 + 0.006 * 69) * (1 - 0.598014)
     assert rows[0][2:] == (None, approx(1300 + gain)) and (rows[2][2], rows[3][2]) == (2, -2)
