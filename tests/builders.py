@@ -63,7 +63,7 @@ def with_details(basic: list[dict], **measures) -> dict[str, list[dict]]:
 
     def rows(name: str) -> list[dict]:
         filler = {one.name: ones[one.dataType] for one in SCHEMAS[name] if one.dataType in ones}
-        return [{**filler, **row, **measures} for row in basic]
+        return [{**filler, "league": "east", **row, **measures} for row in basic]
 
     return {name: rows(name) for name in BOXSCORE_TABLES.values()}
 
