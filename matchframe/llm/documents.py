@@ -38,11 +38,13 @@ def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
     """One whole input `row` for each `key`: of several, the first by its other plain columns."""
     rows = documents.select(key, F.struct("*").alias("row"))
     plain = [
-        rows.row[field.name].asc_nulls_last()
+        field.name
         for field in documents.schema
         if isinstance(field.dataType, AtomicType) and documents.columns.count(field.name) == 1
     ]
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key", *plain))
+    # The key settles the text, and as a sort column it would be shuffled a second time.
+    order = [F.isnull("row.text"), *(rows.row[name] for name in plain if name != "text")]
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
