@@ -36,16 +36,17 @@ def key_order() -> Column:
 
 def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
     """One whole input `row` for each `key`: of several, the first by its other plain columns."""
-    rows = documents.select(key, F.struct("*").alias("row"))
+    whole = F.struct("*")
     plain = [
-        field.name
-        for field in documents.schema
+        whole[field.name]
+        for field in documents.drop("text").schema
         if isinstance(field.dataType, AtomicType) and documents.columns.count(field.name) == 1
     ]
-    # The key settles the text, and as a sort column it would be shuffled a second time.
-    order = [F.isnull("row.text"), *(rows.row[name] for name in plain if name != "text")]
-    place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+    # Sorting by a field of `row` would make Spark shuffle a second copy of that field.
+    order = F.struct(F.isnull("text"), *plain)
+    rows = documents.select(key, whole.alias("row"), order.alias("order"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
+    return rows.withColumn("place", place).where("place = 1").select("key", "row")
 
 
 def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
