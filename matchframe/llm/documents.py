@@ -26,7 +26,8 @@ def text_bytes(text: Column | str = "text") -> Column:
 
 def document_key(*more: str) -> Column:
     """A join key that is never null and tells apart different rows with one id, or with none."""
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *more).alias("digest")).alias("key")
+    # The cast makes the fields nullable, as stored keys are. Otherwise a join would shuffle again.
+    return F.struct(doc_id(), F.xxhash64(whole_text(), *more)).cast(KEY_TYPE).alias("key")
 
 
 def key_order() -> Column:
@@ -42,7 +43,6 @@ def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
         for field in documents.drop("text").schema
         if isinstance(field.dataType, AtomicType) and documents.columns.count(field.name) == 1
     ]
-    # Sorting by a field of `row` would make Spark shuffle a second copy of that field.
     order = F.struct(F.isnull("text"), *plain)
     rows = documents.select(key, whole.alias("row"), order.alias("order"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
