@@ -38,7 +38,7 @@ def backfill(landing: Landing, warehouse: Folder, seasons: SeasonRange = ALL_SEA
             if kind == "basic":
                 rows = seasons.select(rows)
             elif seasons != ALL_SEASONS:
-                games = seasons.select(stored_boxscores(warehouse, "basic").read())
+                games = stored_boxscores(warehouse, "basic").between(seasons.first, seasons.last)
                 rows = rows.join(games, GAME_KEY, "left_semi")
             stored_boxscores(warehouse, kind).upsert(rows)
 

@@ -26,6 +26,7 @@ from matchframe.sources.scratch import checkpoint
 
 _CONTENTS = "_contents.json"
 _PART = "part"
+_LONGEST_PART = 40
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,26 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the returned frame."""
+        return self.between(None, None)
+
+    def between(self, first: str | None, last: str | None) -> DataFrame:
+        """The rows whose `partition_by` text lies in an inclusive range; None is an open end.
+
+        The folders of other values are not even listed.
+        """
         contents = self._contents()
         if contents is None:
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
-        return self._scan(contents.schema, contents.folders)
+
+        def may_hold(folder: str) -> bool:
+            value = folder.partition("=")[2].partition(".")[0]
+            altered = "_" in value or len(value) == _LONGEST_PART
+            return altered or (first or value) <= value <= (last or value)
+
+        rows = self._scan(contents.schema, list(filter(may_hold, contents.folders)))
+        value = F.expr(f"string({self.partition_by})")
+        rows = rows if first is None else rows.where(value >= first)
+        return rows if last is None else rows.where(value <= last)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` before its first write."""
@@ -163,7 +180,8 @@ class StoredTable:
         """A row's folder name. The column itself stays in the files, where any text is safe."""
         if self.partition_by is None:
             return F.lit("all")
-        safe = f"regexp_replace(left(string({self.partition_by}), 40), '[^0-9A-Za-z-]', '_')"
+        short = f"left(string({self.partition_by}), {_LONGEST_PART})"
+        safe = f"regexp_replace({short}, '[^0-9A-Za-z-]', '_')"
         return F.expr(f"coalesce(nullif({safe}, ''), '_')")
 
     def _contents(self) -> _Contents | None:

@@ -144,3 +144,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_season_range_lists_only_its_own_folders(spark, folder, configure):
+    configure({TABLE_BUCKETS: 2})
+    seasons = ["2019-20", "2020-21", "2021-22", "2022-23", "2020/21", "2023/24", None]
+    table = StoredTable(folder / "games", ["id"], "season", bucket_by=["id"])
+    table.replace(spark.createDataFrame(list(enumerate(seasons)), "id int, season string"))
+    chosen = table.between("2020-21", "2021-22")
+    assert sorted(row.id for row in chosen.collect()) == [1, 2, 4]
+    assert not [name for name in chosen.inputFiles() if "=2019-20" in name or "=2022-23" in name]
+    assert sorted(row.id for row in table.between(None, "2020-21").collect()) == [0, 1]
+    assert table.read().count() == len(seasons)
