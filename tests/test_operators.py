@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.operators import scan
+from matchframe.operators import neighbours, scan
 from matchframe.operators.arrays import from_matrix
 from matchframe.operators.blocks import Blocks, Moments
 from matchframe.operators.dedupe import newest
@@ -121,3 +121,30 @@ def test_approximate_neighbours_are_near_and_never_too_few(spark, cell_rows):
     np.testing.assert_allclose(found["distance"], true[found["query"], found["match"]])
     if cell_rows > 10:
         assert found["distance"].mean() < 1.1 * np.sort(true)[:, :10].mean()
+
+
+@pytest.mark.parametrize("rows", [5_000, 80_000])
+def test_a_larger_index_copies_no_more_and_stays_near(spark, monkeypatch, rows):
+    search, entries = neighbours._nearest_by_tiles, []
+
+    def counted(queries, candidates, *more):
+        entries.append((queries.count(), candidates.count()))
+        return search(queries, candidates, *more)
+
+    monkeypatch.setattr(neighbours, "_nearest_by_tiles", counted)
+    chance = np.random.default_rng(5)
+    new, past = (chance.normal(size=(size, 27)) / np.arange(1, 28) ** 0.3 for size in (60, rows))
+    queries, candidates = points(spark, "query", new), points(spark, "match", past)
+    found = approximately_nearest(queries, candidates, ["query"], 23).toPandas()
+    true = [np.sort(np.linalg.norm(past - point, axis=1))[:23] for point in new]
+    assert entries == [(60, rows * neighbours.CELLS_PER_CANDIDATE)]
+    assert len(found) == 60 * 23
+    assert found["distance"].mean() < 1.1 * np.mean(true)
+
+
+@pytest.mark.parametrize("count", [7, 500])
+def test_approximate_neighbours_among_few_different_points(spark, count):
+    past = np.repeat(np.eye(3), [298, 1, 1], axis=0)
+    queries, candidates = points(spark, "query", np.eye(3)), points(spark, "match", past)
+    found = approximately_nearest(queries, candidates, ["query"], count, cell_rows=20).toPandas()
+    assert found.groupby("query")["match"].nunique().tolist() == [min(count, 300)] * 3
