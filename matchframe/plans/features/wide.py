@@ -1,13 +1,16 @@
 """The main feature table: one row per game with both teams' form going into it."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.numbers import pack_sql, unpack_sql
 from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
+from matchframe.operators.blocks import task_count
 from matchframe.plans.cleaning.games import game_rows, team_series
 from matchframe.plans.features import form, schedule
 from matchframe.plans.features.fixtures import among_games, fixtures_first
@@ -42,6 +45,8 @@ _GAME_FACTS = {
     "home_wl": "home.win",
 }
 _STORED_ORDER = ("game_date", "game_id")
+# That order as one number: the day, with the digits of the id as its fraction.
+_PLACE = "unix_date(game_date) + double(concat('0.', regexp_extract(game_id, '^[0-9]*', 0)))"
 _BOTH_SIDES = "concat(away.features, home.features) AS features"
 _TEXT_AND_DATE_FACTS = {"season", "game_date", "matchup", "home_team_abbreviation"}
 
@@ -100,12 +105,13 @@ def feature_table(warehouse: Folder, name: str = "matchup_features_wide") -> Sto
 
 def rebuild(tables: Tables, table: StoredTable, seasons: SeasonRange = ALL_SEASONS) -> None:
     """Replace `table` by the games of `seasons`. Earlier seasons still count as history."""
-    table.replace(_unpacked(seasons.select(wide_features(tables))))
+    games, log = map(seasons.select, (wide_features(tables), tables.boxscores("basic")))
+    table.replace(_unpacked(_in_date_ranges(games, log)))
 
 
 def extend(tables: Tables, table: StoredTable, run_no: int) -> None:
     """Add the games that `table` lacks, marked with `run_no`; stored rows are never revised."""
-    absent = table.absent(wide_features(tables))
+    absent = _in_date_ranges(table.absent(wide_features(tables)), tables.boxscores("basic"))
     table.append(_unpacked(absent.withColumn("run_no", F.lit(run_no))))
 
 
@@ -153,6 +159,21 @@ def _per_side(names: Sequence[str]) -> list[str]:
     return [name.removeprefix("home_") for name in names if name.startswith("home_")]
 
 
+def _in_date_ranges(games: DataFrame, log: DataFrame) -> DataFrame:
+    """Partition `games` into ascending ranges, cut at quantiles of the box-score `log`.
+
+    `repartitionByRange` would sample the wide rows for its cuts, and so assemble them twice.
+    """
+    spark, place = games.sparkSession, F.expr(f"coalesce({_PLACE}, 0) AS _place")
+    wanted = task_count(spark, log.count() * len(_SIDE_FEATURES))
+    ranges = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shares = [number / ranges for number in range(1, ranges)]
+    cuts = log.select(place).approxQuantile("_place", shares, 0.1 / ranges) if shares else [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    numbering = Bucketizer(splits=splits, inputCol="_place", outputCol="_range")
+    placed = numbering.transform(games.select("*", place))
+    return placed.repartitionById(ranges, F.col("_range").cast("int")).drop("_place", "_range")
+
+
 def _unpacked(games: DataFrame) -> DataFrame:
-    ranges = games.repartitionByRange("season", *_STORED_ORDER)
-    return ranges.selectExpr("* EXCEPT (features)", *unpack_sql("features", FEATURES))
+    return games.selectExpr("* EXCEPT (features)", *unpack_sql("features", FEATURES))

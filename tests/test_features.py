@@ -113,6 +113,17 @@ def test_a_rebuild_replaces_the_table_by_sorted_seasons(tables, folder):
         assert rows["game_date"].to_pylist() == sorted(rows["game_date"].to_pylist())
 
 
+def test_date_ranges_ascend_and_are_about_even(tables, monkeypatch):
+    monkeypatch.setattr(wide, "task_count", lambda *_: 6)
+    log = tables.boxscores("basic")
+    games = log.select("game_date", "game_id").dropna().distinct()
+    placed = wide._in_date_ranges(games, log)
+    rows = sorted(placed.selectExpr("*", "spark_partition_id() AS part").collect())
+    parts = [row.part for row in rows]
+    assert parts == sorted(parts)
+    assert np.bincount(parts).max() < 1.3 * len(parts) / 6
+
+
 def test_appending_and_comparing_builds_follow_from_the_two_builds(spark, small_dir):
     tables = Tables.at(spark, small_dir)
     old, new = (
