@@ -30,7 +30,8 @@ MAX_COPIES = 2
 
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
-_DRAW_BUCKETS = 4_096
+# Draws have a density of at most 1/4, so a bucket expects at most 1/4096 of a source's documents.
+_BUCKETS_PER_UNIT = 1_024
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
@@ -150,25 +151,36 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
     raise ArithmeticError(f"the tilts did not converge in {_MAX_STEPS} steps")
 
 
-def _round(rates: DataFrame) -> DataFrame:
-    """Add `copies`: the whole part of the rate, and one more for as many as the target has room.
+def queue_for_copy(rates: DataFrame) -> DataFrame:
+    """Add the `whole` copies of a rate, the words `wanted` for one more, a `draw` and its `bucket`.
 
-    Documents queue for that copy in the order of Pareto sampling (Rosén, 1997), which gives each
-    about the chance of its rate's fraction. A source's queue is cut into buckets, and only their
-    totals are summed in one place.
+    Draws are those of Pareto sampling (Rosén, 1997): taking the lowest gives each document about
+    the chance of its rate's fraction. They are log odds, which a fraction shifts but does not
+    squeeze, so buckets stay small even where all rates are nearly whole.
     """
+
+    def log_odds(chance: Column) -> Column:
+        return F.log(chance) - F.log1p(-chance)
+
     fraction = F.col("rate") % 1
     uniform = (F.shiftrightunsigned(F.xxhash64("key"), 12) + 0.5) / 2.0**52
-    odds = uniform * (1 - fraction)
-    draw = F.when(fraction > 0, odds / (odds + (1 - uniform) * fraction)).otherwise(uniform)
-    queued = rates.withColumns(
+    draw = log_odds(uniform) - F.when(fraction > 0, log_odds(fraction)).otherwise(0.0)
+    return rates.withColumns(
         {
             "whole": F.floor("rate"),
             "wanted": F.when(fraction > 0, F.col("size")).otherwise(0),
             "draw": draw,
-            "bucket": F.floor(draw * _DRAW_BUCKETS),
+            "bucket": F.floor(draw * _BUCKETS_PER_UNIT),
         }
     )
+
+
+def _round(rates: DataFrame) -> DataFrame:
+    """Add `copies`: the whole part of the rate, and one more for as many as the target has room.
+
+    A source's queue for that copy is cut into buckets; only their totals are summed in one place.
+    """
+    queued = queue_for_copy(rates)
     buckets = queued.groupBy("group", "bucket").agg(
         F.sum("wanted").alias("wanted"), F.sum(F.col("whole") * F.col("size")).alias("certain")
     )

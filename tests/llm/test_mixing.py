@@ -92,3 +92,17 @@ def test_the_report_meets_every_target(spark, small_dir):
     assert_targets_met(groups)
     for row in sum(groups.values(), []):
         assert row.size == len(row.text.encode().split()) and row.taken == row.size * row.copies
+
+
+def test_the_queue_of_a_source_is_spread_whatever_its_rates(spark):
+    rates = "explode(array(0D, 1e-12D, 0.5D, 0.999999D, 1D, 1.000001D, 2D)) AS rate"
+    queued = mixing.queue_for_copy(spark.range(20_000).selectExpr("id AS key", "5 AS size", rates))
+    buckets = queued.groupBy("rate", "bucket").count().toPandas()
+    assert buckets["bucket"].notna().all() and buckets["count"].max() < 30
+
+
+def test_a_document_draws_below_zero_with_the_chance_of_its_fraction(spark):
+    rates = "explode(array(0.1D, 0.5D, 1.8D)) AS rate"
+    queued = mixing.queue_for_copy(spark.range(20_000).selectExpr("id AS key", "5 AS size", rates))
+    early = dict(queued.where("draw < 0").groupBy("rate").count().collect())
+    assert early == pytest.approx({0.1: 2_000, 0.5: 10_000, 1.8: 16_000}, abs=250)
