@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from matchframe.llm.documents import whole_text
 from matchframe.llm.quotes import hashed_units, own_text, passages
 from matchframe.llm.staging import stage
+from matchframe.session import MAX_GROUP_ROWS, setting
 
 # The ChatML layout of one turn, filled with its role and text.
 TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 MAX_TURNS = 256
 
 _LAST_TURN = 2**63 - 1
-_TURNS_PER_BUCKET_BITS = 12
+_TURNS_PER_BUCKET = 1 << 12
 _NO_QUOTE = 2**31 - 1
 
 
@@ -88,7 +89,8 @@ def _reply_links(parsed: DataFrame, follow_unquoted: bool) -> DataFrame:
         levels = F.explode(F.lit([0, _NO_QUOTE]))
         units = units.union(parsed.select("id", levels, F.xxhash64(F.lit("")), F.lit(0)))
     with stage(units) as hashed:
-        votes = _with_originals(hashed).groupBy("id", "level", "original").agg(F.sum("chars"))
+        traced = _with_originals(with_buckets(hashed, parsed))
+        votes = traced.groupBy("id", "level", "original").agg(F.sum("chars"))
         votes = stage(votes.toDF("id", "level", "original", "chars")).rows
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "chars", "original"))
     return votes.groupBy("id").agg(
@@ -96,14 +98,31 @@ def _reply_links(parsed: DataFrame, follow_unquoted: bool) -> DataFrame:
     )
 
 
+def with_buckets(units: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add `bucket`, which cuts each thread of `messages` into bounded runs in the order of `id`.
+
+    A bucket is a stretch of turns. Where too many messages share those turns, as the null thread's
+    may, each turn is cut further by the messages' digests.
+    """
+    position, limit = F.col("id.position"), setting(units.sparkSession, MAX_GROUP_ROWS)
+    first_turn = position.bitwiseAND(-_TURNS_PER_BUCKET)
+    stretch = F.struct("id.conv_id", first_turn.alias("first_turn")).alias("stretch")
+    parts = messages.groupBy(stretch).agg(F.ceil(F.count("*") / limit).alias("parts"))
+    crowded = stage(parts.where("parts > 1")).rows
+    part = F.floor(F.col("id.digest") / 2.0**64 * F.col("parts"))
+    turn = F.when(part.isNull(), first_turn).otherwise(position)
+    bucket = F.struct(turn.alias("turn"), part.alias("part")).alias("bucket")
+    placed = units.select("*", stretch).join(crowded, "stretch", "left")
+    return placed.select(*units.columns, bucket)
+
+
 def _with_originals(units: DataFrame) -> DataFrame:
     """Quoted units with their `original`, the latest earlier message that wrote the same.
 
-    A passage that fills a huge thread is looked up within buckets of turns. A quotation with no
+    A passage that fills a huge thread is looked up within each `bucket`. A quotation with no
     original in its own bucket takes the last one of the buckets before.
     """
-    bucket = F.shiftright("id.position", _TURNS_PER_BUCKET_BITS)
-    units = units.withColumns({"passage": F.struct("id.conv_id", "hash"), "bucket": bucket})
+    units = units.withColumn("passage", F.struct("id.conv_id", "hash"))
     writer = F.max(F.when(F.col("level") == 0, F.col("id")))
 
     def before(*order: Column | str, within: list[str]) -> Window:

@@ -1,9 +1,10 @@
 """All messages in this file are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchframe.llm import quotes
-from matchframe.llm.chats import build_chats
+from matchframe.llm.chats import build_chats, with_buckets
 from tests.llm.corpus import documents, in_order, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -64,6 +65,24 @@ def test_a_long_chat_without_quotations_comes_in_parts(spark):
     assert parts[0].text.startswith("<|im_start|>user\nMessage 0<|im_end|>\n<|im_start|>")
 
 
+@pytest.mark.usefixtures("long_groups")
+def test_messages_that_share_their_turns_fall_into_small_ordered_buckets(spark):
+    identity = "struct(bigint(NULL) AS conv_id, id % 3 - 1 AS position, xxhash64(id) AS digest)"
+    messages = spark.range(1_000).select(F.expr(identity).alias("id"))
+    buckets = [bucket for _, bucket in sorted(with_buckets(messages, messages).collect())]
+    assert len(buckets) == 1_000 and buckets == sorted(buckets)
+    assert max(map(buckets.count, buckets)) < 25
+
+
+@pytest.mark.usefixtures("long_groups")
+def test_quotations_are_traced_across_the_buckets_of_crowded_turns(spark):
+    asked = [f"What is the way to pier {number}?" for number in range(20)]
+    rows = [(None, 0, "ann", question) for question in asked]
+    rows += [(None, None, "bob", f"> {text}\nGate {number}.") for number, text in enumerate(asked)]
+    chats = build_chats(documents(spark, rows, SCHEMA), follow_unquoted=False)
+    assert texts_by_chat(chats) == sorted([text, f"Gate {n}."] for n, text in enumerate(asked))
+
+
 def test_odd_messages_are_all_kept_once(spark):
     long = prose(1, 20_000)
     rows = [
