@@ -45,12 +45,13 @@ def with_fingerprint(
 def likeness(first: Column | str, second: Column | str) -> Column:
     """From 0 to 1: the share of letters that need no edit, at the finest block size in common.
 
-    Equal fingerprints give 1, those without a common block size 0, and a null one gives null.
+    Equal fingerprints give 1 and those without a common block size 0. A null, or any text that does
+    not start with a block size, gives null.
     """
 
     def parts(fingerprint: Column | str) -> tuple[Column, Column, Column]:
         size, fine, coarse = (F.split_part(fingerprint, F.lit(":"), F.lit(i)) for i in (1, 2, 3))
-        return size.cast("long"), fine, coarse
+        return size.try_cast("long"), fine, coarse
 
     def unedited(a: Column, b: Column) -> Column:
         return 1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b), F.lit(1))

@@ -19,8 +19,10 @@ def test_signatures_are_compared_at_a_common_block_size(spark):
         ("6:abcd:xy", "24:abcd:xy"),
         ("3::", "3::"),
         ("3::", None),
+        ("3::", ""),
+        ("no:finger:print", "6:abcd:xy"),
     ]
-    assert likenesses(spark, pairs) == [0.75, 0.5, 0.5, 0.0, 1.0, None]
+    assert likenesses(spark, pairs) == [0.75, 0.5, 0.5, 0.0, 1.0, None, None, None]
 
 
 def test_likeness_follows_the_share_of_text_in_common(spark):
