@@ -63,7 +63,7 @@ def predict_wins(matrix: Matrix, folder: Folder) -> DataFrame:
     models = {"logistic": replace(plain, settings={**plain.settings, **_CLOSE_FIT})}
     rows = predictors.classify(matrix, models, folder)
 
-    with training.vectors(matrix, matrix.train) as train:
+    with training.vectors(matrix) as train:
         hits = training.fold_scores(models, game_folds(matrix.train), train)["logistic"]
     by_fold = small_frame(matrix.spark, enumerate(hits, 1), "fold_no int, accuracy double")
     export_csv(by_fold.coalesce(1), folder / "fold_accuracy")

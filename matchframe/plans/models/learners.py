@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.param.shared import HasSeed
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 
 SEED = 7
@@ -58,6 +59,11 @@ class Learner:
     def classifies(self) -> bool:
         return issubclass(self.family, Classifier)
 
+    @property
+    def draws(self) -> bool:
+        """Whether a fit uses random numbers."""
+        return issubclass(self.family, HasSeed)
+
 
 def least_squares(label: str) -> Learner:
     """Some features add up to others; the vanishing ridge only picks one of the equal fits."""

@@ -59,7 +59,8 @@ class ModelSet:
         if not matrix.scaling.rows:
             raise ValueError("there are no rows to train on")
         effort = max(learner.effort for learner in learners.values())
-        with vectors(matrix, matrix.train, effort) as train:
+        draws = any(learner.draws for learner in learners.values())
+        with vectors(matrix, effort=effort, keyed=draws) as train:
             return cls(matrix.scaling, fit_all(learners, train))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -91,14 +92,18 @@ class ModelSet:
 
 
 @contextmanager
-def vectors(matrix: Matrix, rows: DataFrame, effort: int = 1) -> Iterator[DataFrame]:
-    """Some of a matrix's rows as cached, standardised vectors.
+def vectors(
+    matrix: Matrix, rows: DataFrame | None = None, effort: int = 1, keyed: bool = True
+) -> Iterator[DataFrame]:
+    """Some of a matrix's rows, by default the train rows, as cached, standardised vectors.
 
-    Their layout follows from their keys alone, so seeded sampling inside MLlib is repeatable and
-    cannot depend on any other row.
+    A `keyed` layout follows from the keys alone, so seeded sampling inside MLlib is repeatable and
+    cannot depend on any other row. It takes a shuffle, which fits that draw nothing can do without.
     """
-    tasks = task_count(matrix.spark, rows.count() * len(matrix.names), effort)
-    laid_out = matrix.scaling.apply(rows).repartition(tasks, *matrix.keys)
+    rows, count = (matrix.train, matrix.scaling.rows) if rows is None else (rows, rows.count())
+    tasks = task_count(matrix.spark, count * len(matrix.names), effort)
+    scaled = matrix.scaling.apply(rows)
+    laid_out = scaled.repartition(tasks, *matrix.keys) if keyed else scaled.coalesce(tasks)
     cached = as_vectors(laid_out.sortWithinPartitions(*matrix.keys)).persist()
     try:
         cached.count()

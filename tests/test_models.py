@@ -86,6 +86,15 @@ def test_models_ignore_test_rows_and_reload_unchanged(spark, matrix, folder):
     assert_same_rows(reloaded.score(matrix.test), fitted.score(matrix.test), tolerance=1e-6)
 
 
+def test_linear_fits_need_no_keyed_layout(matrix):
+    linear = {"logistic": learners.logistic("home_wl")}
+    assert not linear["logistic"].draws and learners.forest("home_wl").draws
+    with training.vectors(matrix) as keyed:
+        expected = training.fit(linear["logistic"], keyed).coefficients.toArray()
+    found = ModelSet.fit(matrix, linear).models["logistic"].coefficients.toArray()
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
 def test_a_fresh_model_scores_in_a_session_that_observes_metrics(spark, matrix):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     fitted = ModelSet.fit(matrix, {"logistic": learners.logistic("home_wl")})
