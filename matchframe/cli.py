@@ -309,6 +309,15 @@ def select_features(run: Run) -> DataFrame:
     return selection.select_for_scores(matrix, season_folds(season), folder, run.count)
 
 
+@command("--data", "--warehouse", "--test-season", "--classifiers", "--count", "--out")
+def select_cover_features(run: Run) -> DataFrame:
+    """Pick a feature list for each cover classifier, and save it refitted on that list."""
+    matrix = matrices.cover_matrix(run.tables, run.test_season or matrices.COVER_TEST_SEASON)
+    searches = {name: selection.cover_searches(run.count)[name] for name in run.classifiers}
+    folds, folder = game_folds(matrix.train), run.store / "cover_features"
+    return selection.select_for_each(matrix, folds, folder, searches)
+
+
 @command("--data", "--warehouse", "--test-season", "--out")
 def tune_scores(run: Run) -> DataFrame:
     """Search, or go on searching, for the score model's penalty."""

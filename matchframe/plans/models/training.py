@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +118,12 @@ def as_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 
 
+def sliced(rows: DataFrame, features: list[int]) -> DataFrame:
+    """Keep only these places of the vector `features`."""
+    slicer = VectorSlicer(inputCol="offered", outputCol="features", indices=features)
+    return slicer.transform(rows.withColumnRenamed("features", "offered")).drop("offered")
+
+
 def fit(learner: Learner, rows: DataFrame) -> Model:
     """Fit one learner, up to its stopping rule, on rows of games whose `features` are vectors."""
     # Without being told, most classifiers reject labels that are all 0. Logistic regression

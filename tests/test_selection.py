@@ -1,9 +1,12 @@
 """Model inputs, screens and feature searches against brute-force versions in NumPy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from matchframe.plans.models import folds, screens, selection, stepwise
+from matchframe.plans.models import folds, screens, selection, stepwise, training
+from matchframe.plans.models.refits import RefitSearch
 from matchframe.plans.models.scaling import Scaling
 from matchframe.plans.models.training import ModelSet
 from tests import builders
@@ -216,3 +219,42 @@ def test_elimination_by_importance_ends_with_the_features_that_matter(matrix, fo
     sets = selection.eliminate_by_importance(matrix, last_season, folder, 0.4, fewest=3).collect()
     assert [one.features for one in sets] == [["x0", "x2", "x3"], LEAGUE.names]
     assert all(one.cv_accuracy > 0.7 for one in sets)
+
+
+def test_each_cover_classifier_gets_and_is_refitted_on_its_own_list(spark, folder):
+    covers = LEAGUE.cover_matrix(spark).keeping(["x0", "x2", "x5"])
+    standard = selection.cover_searches(count=2)
+    searches = {name: standard[name] for name in ("hinge", "boosted", "forest")}
+    small = replace(searches["forest"].learner, settings={"numTrees": 9, "maxDepth": 3, "seed": 1})
+    searches["forest"] = replace(searches["forest"], learner=small)
+    rows = selection.select_for_each(covers, folds.season_folds("2021-22", 1), folder, searches)
+    best = {row.model_name: row for row in rows.where("best").collect()}
+    assert rows.count() == 6
+    for name in searches:
+        assert best[name].features == ["x0", "x2"] and best[name].cv_accuracy > 0.7
+        assert selection.load_feature_list(folder / name / "features") == ["x0", "x2"]
+        accuracies = [float(row["accuracy"]) for row in builders.report(folder / name / "accuracy")]
+        assert len(accuracies) == 2 and min(accuracies) > 0.7
+
+
+def test_a_search_without_folds_leaves_the_stored_list(spark, folder):
+    stored, too_early = folder / "forest" / "features", folds.season_folds("2014-15")
+    selection.save_feature_list(["x0"], stored)
+    covers, searches = LEAGUE.cover_matrix(spark), {"forest": selection.cover_searches(2)["forest"]}
+    assert selection.select_for_each(covers, too_early, folder, searches).isEmpty()
+    assert selection.load_feature_list(stored) == ["x0"]
+
+
+def test_a_refitting_search_floats_and_fits_no_set_twice(matrix, monkeypatch):
+    known = {(0,): 0.6, (0, 1): 0.65, (0, 1, 2): 0.7, (1, 2): 0.8, (1, 2, 3): 0.85}
+    fitted = []
+
+    def fold_scores(models, _, features):
+        fitted.append(features)
+        return dict.fromkeys(models, [known.get(features, 0.5)])
+
+    monkeypatch.setattr(training, "sliced", lambda _, features: tuple(features))
+    monkeypatch.setattr(training, "fold_scores", fold_scores)
+    steps = stepwise.forward(RefitSearch(matrix.train, by_season(), 5, None), 4, floating=True)
+    assert [tuple(sorted(step.chosen)) for step in steps] == [*known, (0, 1, 2, 3)]
+    assert len(fitted) == len(set(fitted)) and {len(one) for one in fitted} == {1, 2, 3, 4}
