@@ -6,11 +6,17 @@ the edit distance of two signatures tells how much of the texts they share. A fi
 `block size:signature:signature at twice the block size`. Signatures always cover the whole text:
 where one would get too long, the block size grows instead.
 
+A repetitive text has so few different windows that they trigger either never or all the time.
+Kornblum's step back to a smaller block would leave it without a block size in common with its
+edited copies. Instead, a window that recurs within a block does not trigger again, and no piece is
+longer than two blocks, so repetition gets about as many letters as other text of its length.
+
 A null text has the fingerprint of the empty one. Equal texts have equal fingerprints, whatever else
 their rows hold. Every input row gives one output row, and an empty table an empty result.
 """
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +30,7 @@ _WINDOW = 7
 _LEAST_BLOCK = 3
 _USUAL_PIECES = 64
 _MAX_PIECES = 256
+_LETTERS_PER_HASH = 5
 _STRETCH_CHARS = 1 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTERS = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(), np.uint8)
@@ -69,29 +76,19 @@ def fingerprint(text: str) -> str:
     block = _LEAST_BLOCK
     while block * _USUAL_PIECES < len(text):
         block *= 2
-    triggers, sums = _triggers(text, block)
-    while len(fine := _signature(triggers, sums, block)) > _MAX_PIECES:
+    rolling = _text_hashes(text)
+    while len(fine := _signature(rolling, block)) > _MAX_PIECES:
         block *= 2
-    return f"{block}:{fine}:{_signature(triggers, sums, 2 * block)}"
-
+    return f"{block}:{fine}:{_signature(rolling, 2 * block)}"
 
-def _triggers(text: str, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """At each end of a piece: the rolling hash, and the sum of all rolling hashes so far.
 
-    The end of the text comes with the hash -1, which ends a piece at every block size.
-    """
-    triggers, sums, total = [np.empty(0, np.int64)], [np.empty(0, np.uint32)], np.uint32(0)
-    padded = "\0" * (_WINDOW - 1) + text
+def _text_hashes(text: str) -> np.ndarray:
+    """The rolling hash at each character, computed in stretches to keep working arrays small."""
+    rolling, padded = np.empty(len(text), np.uint32), "\0" * (_WINDOW - 1) + text
     for start in range(0, len(text), _STRETCH_CHARS):
-        rolling = _rolling_hashes(code_points(padded[start : start + _STRETCH_CHARS + _WINDOW - 1]))
-        running = np.cumsum(rolling, dtype=np.uint32) + total
-        total, rolling = running[-1], rolling.astype(np.int64)
-        if start + _STRETCH_CHARS >= len(text):
-            rolling[-1] = -1
-        ends = np.flatnonzero(rolling < (1 << 32) // block)
-        triggers.append(rolling[ends])
-        sums.append(running[ends])
-    return np.concatenate(triggers), np.concatenate(sums)
+        stop = start + _STRETCH_CHARS
+        rolling[start:stop] = _rolling_hashes(code_points(padded[start : stop + _WINDOW - 1]))
+    return rolling
 
 
 def _rolling_hashes(points: np.ndarray) -> np.ndarray:
@@ -104,10 +101,48 @@ def _rolling_hashes(points: np.ndarray) -> np.ndarray:
     return hashes * _MULTIPLIER
 
 
-def _signature(triggers: np.ndarray, sums: np.ndarray, block: int) -> str:
-    """One letter for each piece; a piece that only repeats the one before it adds none."""
-    pieces = sums[triggers < (1 << 32) // block]
-    pieces[1:] -= pieces[:-1]
-    fresh = np.ones(len(pieces), bool)
+def _triggers(rolling: np.ndarray, block: int) -> Iterator[int]:
+    """The offsets after windows with a low hash that the last block lacks, and the text's end."""
+    low, seen = np.flatnonzero(rolling[:-1] < (1 << 32) // block), {}
+    for at in map(int, low):
+        window = rolling.item(at)
+        if at - seen.get(window, -block) >= block:
+            yield at + 1
+        seen[window] = at
+    yield len(rolling)
+
+
+def _piece_starts(rolling: np.ndarray, block: int) -> list[int]:
+    starts = [0]
+    for end in _triggers(rolling, block):
+        while end - (start := starts[-1]) > 2 * block:
+            starts.append(start + _forced_length(rolling[start : start + 2 * block], block))
+        starts.append(end)
+    return starts[:-1]
+
+
+def _forced_length(rolling: np.ndarray, block: int) -> int:
+    """Where to cut two blocks without a trigger: after the lowest hash of the second.
+
+    Among equal windows, the block of text before each decides. As the content places the cut, the
+    pieces fall back into step after an insertion, which pieces of a fixed length would not.
+    """
+    sums = rolling.cumsum(dtype=np.uint32)
+    ranks = rolling[block:].astype(np.uint64) << 32 | (sums[block:] - sums[:block])
+    return block + int(ranks.argmin()) + 1
+
+
+def _signature(rolling: np.ndarray, block: int) -> str:
+    """One letter for each piece.
+
+    A run of equal pieces spells out their hash again and again, six bits at a time. With one letter
+    throughout, unrelated runs would look the same once in 64.
+    """
+    if not len(rolling):
+        return ""
+    pieces = np.add.reduceat(rolling, _piece_starts(rolling, block), dtype=np.uint32)
+    numbers, fresh = np.arange(len(pieces)), np.ones(len(pieces), bool)
     fresh[1:] = pieces[1:] != pieces[:-1]
-    return _LETTERS[pieces[fresh] * _MULTIPLIER >> 26].tobytes().decode()
+    repeats = numbers - np.maximum.accumulate(numbers * fresh)
+    shifts = 26 - 6 * (repeats % _LETTERS_PER_HASH)
+    return _LETTERS[(pieces * _MULTIPLIER >> shifts) & 63].tobytes().decode()

@@ -1,3 +1,6 @@
+import itertools
+import random
+
 import pytest
 
 from matchframe.llm import fingerprints
@@ -35,6 +38,40 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     assert [rewritten, halved] == pytest.approx([0.5, 0.5], abs=0.2)
 
 
+def repetitive(seed: int) -> str:
+    """20,000 characters of one phrase. It and its edits are made up for the test."""
+    return (f"{prose(seed, 2 + seed % 12)} " * 5_000)[:20_000]
+
+
+def test_likeness_follows_the_share_of_a_repetitive_text_in_common(spark):
+    texts, other = [repetitive(seed) for seed in range(40)], prose("other", 4_000)[:20_000]
+
+    def against(edit):
+        return likenesses(spark, [(fingerprint(text), fingerprint(edit(text))) for text in texts])
+
+    halves = pytest.approx([0.5] * len(texts), abs=0.2)
+    assert against(lambda text: text[:10_000] + other[10_000:]) == halves
+    assert against(lambda text: other[:10_000] + text[10_000:]) == halves
+    changed = against(lambda text: f"{text[:9_000]}#{text[9_001:]}")
+    shifted = against(lambda text: f"A new opening. {text}")
+    assert min(changed + shifted) > 0.8
+    # An edited piece keeps its letter once in 64.
+    assert (changed + shifted).count(1) < 5
+
+
+def test_unrelated_repetitive_texts_are_not_alike(spark):
+    prints = [fingerprint(repetitive(seed)) for seed in range(40)]
+    values = likenesses(spark, itertools.combinations(prints, 2))
+    assert max(values) < 0.5 and sum(values) / len(values) < 0.15
+
+
+def test_pieces_of_a_text_of_few_words_fall_back_into_step(spark):
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(prose(seed, 3).split(), k=3_000)) for seed in range(20)]
+    pairs = [(fingerprint(text), fingerprint(f"A new opening. {text}")) for text in texts]
+    assert min(likenesses(spark, pairs)) > 0.8
+
+
 def test_the_end_of_a_huge_text_counts_and_signatures_stay_short():
     text = prose(1, 3_000) * 60
     assert len({fingerprint(text + ending) for ending in "abcdef"}) > 3
