@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.expressions import let, running_totals, runs
 
-MIN_SENTENCE_CHARS = 16
-
 _MARKERS = r"^[ \t]*>(?:[ \t>]*>)? ?"
 # A line such as "On Monday, Ann wrote:" right above a quotation.
 _ATTRIBUTION = r"(?md)^.*wrote:[ \t]*\n(?=\s*>)"
+_SENTENCE_GAP = r"(?<=[.!?]) "
 
 
 def passages(text: Column) -> Column:
@@ -51,17 +50,28 @@ def own_text(parsed: Column) -> Column:
 
 
 def hashed_units(passage: Column) -> Column:
-    """Structs of `hash` and `chars` for a passage as a whole and for each longer sentence in it.
+    """Structs of `hash` and `chars` for a passage as a whole and for each line and sentence in it.
 
-    Case and white space do not count, so a quotation may be re-wrapped or cut to a few sentences.
+    Case and white space do not count, so a quotation may be re-wrapped or cut to a few lines or
+    sentences. A line break may or may not end a sentence, so both readings are hashed. The parts
+    overlap, and the whole counts for more `chars` than all of them: its writer outvotes a later
+    message that only repeats them.
     """
 
-    def units(normal: Column) -> Column:
-        sentences = F.split(normal, r"(?<=[.!?]) ")
-        telling = F.filter(sentences, lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
-        return F.array_remove(F.array_union(F.array(normal), telling), "")
+    def hashed(unit: Column, chars: Column) -> Column:
+        return F.struct(F.xxhash64(unit).alias("hash"), chars.alias("chars"))
+
+    def with_whole(whole: Column, parts: Column) -> Column:
+        outvoting = F.aggregate(parts["chars"], F.lit(1), lambda total, chars: total + chars)
+        return F.array_prepend(parts, hashed(whole, F.greatest(F.length(whole), outvoting)))
 
-    def hashed(unit: Column) -> Column:
-        return F.struct(F.xxhash64(unit).alias("hash"), F.length(unit).alias("chars"))
+    def units(lines: Column) -> Column:
+        whole = F.replace(lines, F.lit("\n"), F.lit(" "))
+        sentences = F.concat(F.split(whole, _SENTENCE_GAP), F.split(lines, f"\n|{_SENTENCE_GAP}"))
+        texts = F.array_remove(F.array_union(F.split(lines, "\n"), sentences), whole)
+        parts = F.transform(texts, lambda text: hashed(text, F.length(text)))
+        found = let(parts, lambda known: with_whole(whole, known))
+        return F.when(lines == "", F.array()).when(lines != "", found)
 
-    return F.transform(let(F.lower(F.trim(F.regexp_replace(passage, r"\s+", " "))), units), hashed)
+    spaced = F.regexp_replace(passage, r"[^\S\n]+", " ")
+    return let(F.lower(F.btrim(F.regexp_replace(spaced, r" ?\n\s*", "\n"), F.lit(" \n"))), units)

@@ -41,6 +41,26 @@ def test_quotations_decide_the_order_and_are_removed(spark):
     ]
 
 
+def test_a_short_sentence_or_a_bare_line_is_traced_to_its_writer(spark):
+    asked = "Hello all\nWhy not? We could sail.\n things to  bring \n\nboots and a map"
+    quoted = ["Why not?", "We could sail.", "Things to bring", "boots and\n> a map"]
+    rows = [
+        (thread, turn, "user", text)
+        for thread, quote in enumerate(quoted)
+        for turn, text in enumerate([asked, "Something else.", f"> {quote}\nAgreed."])
+    ]
+    expected = [[asked, "Agreed."], [asked, "Something else."]] * len(quoted)
+    assert texts_by_chat(build_chats(documents(spark, rows, SCHEMA))) == sorted(expected)
+
+
+def test_a_whole_passage_outvotes_its_overlapping_parts(spark):
+    texts = ["Hi all\nWhy not? We could\nsail. Or row.", "Why not?", " \n "]
+    units = spark.range(1).select(*(quotes.hashed_units(F.lit(text)) for text in texts))
+    (whole, *parts), (alone,), blank = units.first()
+    assert whole.chars > sum(part.chars for part in parts) > len(texts[0])
+    assert alone.chars == len(texts[1]) and alone in parts and blank == []
+
+
 def test_a_repeated_passage_belongs_to_its_latest_earlier_writer(spark):
     rows = [
         (1, 0, "a", f"{ANSWER} First."),
