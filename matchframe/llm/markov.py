@@ -50,10 +50,10 @@ class RandomnessModel:
         random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
         return cls({pair: random[pair] - ordinary[pair] for pair in random})
 
-    def score(self, token: Column) -> Column:
+    def score(self, token: Column, most_per_pair: float = math.inf) -> Column:
         """The mean log-likelihood ratio of an ASCII string; null if it has no two characters."""
         pairs = (chr(a) + chr(b) for a in range(_ASCII) for b in range(_ASCII))
-        listed = ",".join(f"{self.ratios.get(pair, 0):.4g}" for pair in pairs)
+        listed = ",".join(f"{min(self.ratios.get(pair, 0), most_per_pair):.4g}" for pair in pairs)
         table = F.split(F.lit(listed), ",").cast("array<double>")
 
         def mean_ratio(codes: Column) -> Column:

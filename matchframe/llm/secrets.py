@@ -1,7 +1,8 @@
 """Finding credentials in texts, in DataFrame operations only and without a shuffle.
 
-Three rules find secrets of a known shape. A `RandomnessModel` adds the long strings that no rule
+Three rules find secrets of a known shape. A `RandomnessModel` adds the strings that no rule
 covers and that look more like random keys than like identifiers; it never removes a rule's finding.
+A short string must gather as much evidence in all as the shortest long one needs.
 
 A null or empty text has no secrets. Every input row gives one output row, whether or not its id is
 null or repeated, and an empty table gives an empty result. Work grows as n log n in a text's
@@ -17,7 +18,8 @@ from matchframe.llm.documents import doc_id, whole_text
 from matchframe.llm.expressions import let, running_totals
 from matchframe.llm.markov import CHARACTER, RandomnessModel
 
-MIN_RANDOM_CHARS = 20
+# From this length on, a string is judged by its mean evidence, and below it by the sum.
+LONG_RUN_CHARS = 20
 # Nats per character by which the random model must lead.
 THRESHOLD = 0.5
 TRAINING_DOCUMENTS = 2_000
@@ -33,6 +35,8 @@ RULES = {
 KINDS = (*RULES, "random")
 
 _MIN_ASSIGNED_CHARS = 6
+# Nats that one pair may add to a short string, so that a rare pair such as "3D" is no key.
+_MOST_PER_PAIR = 3.0
 _WORDS_PER_SAMPLE = 16
 
 
@@ -40,7 +44,7 @@ def find_secrets(
     documents: DataFrame,
     model: RandomnessModel,
     threshold: float = THRESHOLD,
-    min_chars: int = MIN_RANDOM_CHARS,
+    min_chars: int = 2,
 ) -> DataFrame:
     """Per row: doc_id and `spans`, structs of kind, start and end, by start and then as in KINDS.
 
@@ -52,12 +56,22 @@ def find_secrets(
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, RULES["assign"], 2)) >= _MIN_ASSIGNED_CHARS
 
-    candidate = f"(?<!{CHARACTER}){CHARACTER}{{{min_chars},}}"
+    needed = threshold * (LONG_RUN_CHARS - 1)
+
+    def is_random(match: Column) -> Column:
+        size = F.length(match)
+        summed = model.score(match, _MOST_PER_PAIR) * (size - 1)
+        by_sum = F.when(size < LONG_RUN_CHARS, summed > needed)
+        return by_sum.otherwise(model.score(match) > threshold)
+
+    # Shorter runs have too few pairs to reach the needed sum.
+    shortest = min(int(needed / _MOST_PER_PAIR) + 2, LONG_RUN_CHARS)
+    candidate = f"(?<!{CHARACTER}){CHARACTER}{{{max(min_chars, shortest)},}}"
     found = F.concat(
         _spans(text, "assign", RULES["assign"], has_long_value),
         _spans(text, "access", RULES["access"], F.isnotnull),
         _spans(text, "hex", RULES["hex"], F.isnotnull),
-        _spans(text, "random", candidate, lambda match: model.score(match) > threshold),
+        _spans(text, "random", candidate, is_random),
     )
     return texts.select("doc_id", let(F.sort_array(found), _named).alias("spans"))
 

@@ -64,6 +64,17 @@ def test_the_model_adds_random_strings_and_leaves_identifiers(spark, model):
     assert found(spark, rows, model) == expected
 
 
+def test_short_keys_without_a_name_are_found_and_short_identifiers_are_not(spark, model):
+    chance = random.Random(3)
+    keys = [base64.b64encode(chance.randbytes(15)).decode()[: 12 + n % 8] for n in range(400)]
+    rows = [(n, f"use {key} here") for n, key in enumerate(keys)]
+    rows += [(-1, "q8Zr2LmX"), (-2, "getUserName max_retry_count international 3D 4K B2B x86")]
+    spans = dict(found(spark, rows, model))
+    hits = [spans[n] == [("random", 4, 4 + len(key))] for n, key in enumerate(keys)]
+    assert sum(hits) > 0.9 * len(keys)
+    assert spans[-1] == [("random", 0, 8)] and spans[-2] == []
+
+
 def test_held_out_strings_are_told_apart(spark, small_dir, model):
     chance = random.Random(2)
     keys = [base64.b64encode(chance.randbytes(18)).decode() for _ in range(300)]
