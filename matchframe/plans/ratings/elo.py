@@ -2,7 +2,8 @@
 
 Every game couples two teams, so a league's games depend on each other in time order. Leagues of
 ordinary size are streamed through tasks that remember one number per team; see `waves`. A league
-with too many games or teams for that is spread over the cluster by team; see `sweeps`.
+with too many games or teams for that, or with several times an average task's games, is spread over
+the cluster by team; see `sweeps`.
 
 A league's `era` counts its changes of season. A team's rating is kept with the era of its last
 game and regressed when it is next needed, so a new season never has to touch all teams.
@@ -38,6 +39,10 @@ _FIXTURE = ["league", "game_id", "season", "game_date", "home_team", "away_team"
 _TEAM = ["league", "team"]
 # The ratings of this many teams take a few hundred megabytes in a task.
 _MOST_TEAMS = 2_000_000
+# A league with the rows of this many average tasks would hold up all others.
+_MOST_TASK_SHARES = 4
+# An average task counts as at least this many rows; smaller ones cost more to start than to run.
+_LEAST_TASK_ROWS = 10_000
 
 
 def large_leagues(tables: Tables) -> DataFrame | None:
@@ -47,8 +52,10 @@ def large_leagues(tables: Tables) -> DataFrame | None:
 
 def large_among(appearances: DataFrame) -> DataFrame | None:
     """`large_leagues` from a cheap frame with `league` and `team` for both sides of each game."""
-    most_rows = setting(appearances.sparkSession, MAX_REPLAY_ROWS)
-    if appearances.count() <= min(most_rows, _MOST_TEAMS):
+    spark, rows = appearances.sparkSession, appearances.count()
+    task_rows = max(rows // int(spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_TASK_ROWS)
+    most_rows = min(setting(spark, MAX_REPLAY_ROWS), _MOST_TASK_SHARES * task_rows)
+    if rows <= min(most_rows, _MOST_TEAMS):
         return None
     sizes = appearances.groupBy("league").agg(
         F.count("*").alias("sides"), F.approx_count_distinct("team").alias("teams")
@@ -150,7 +157,7 @@ def _outcome(variant: int, rules: EloRules) -> Column:
 def _rate_by_size(
     games: DataFrame, start: DataFrame, rules: EloRules, large: DataFrame
 ) -> DataFrame:
-    # Every large league stands for millions of rows, which bounds how many there can be.
+    # Every large league fills several tasks or has millions of rows, which bounds their number.
     large = F.broadcast(large)
 
     def leagues(how: str) -> tuple[DataFrame, DataFrame]:

@@ -54,6 +54,14 @@ def test_a_large_league_is_rated_in_sweeps_to_the_same_result(spark, configure):
     assert_same_rows(elo.replay(games, large_leagues=large, **inputs), streamed)
 
 
+def test_a_league_of_several_average_tasks_is_large(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    league = "IF(id % 10 = 0, 'open', string(id % 300)) AS league"
+    appearances = spark.range(600_000).selectExpr(league, "string(id % 7) AS team")
+    assert elo.large_among(appearances).collect() == [("open",)]
+    assert elo.large_among(appearances.where("league != 'open'")) is None
+
+
 def plain_replay(games: list[tuple], rules: EloRules) -> list[tuple[float, float]]:
     ratings, seasons, after = {}, {}, []
     for league, _, season, _, home_team, away_team, margin, home_win in games:
