@@ -8,9 +8,11 @@ from matchframe.llm.crf import ChainModel
 from matchframe.llm.documents import read_table
 from matchframe.llm.markov import RandomnessModel
 from matchframe.llm.token_counts import count_tokens
+from matchframe.llm.vector_search import nearest
 from matchframe.llm.vocabulary import Vocabulary
 
 CONTEXT_TOKENS = 512
+ROWS_PER_QUERY = 20
 SOURCE_WEIGHTS = mixing.cycled_weights([3, 1, 2])
 
 
@@ -95,3 +97,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, the 20 nearest among all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest(embeddings, embeddings.where(F.col("vec_id") % ROWS_PER_QUERY == 0))
