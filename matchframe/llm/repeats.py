@@ -8,12 +8,13 @@ here these are compared to their full length, byte by byte, so the result is exa
 Null and empty texts, and all shorter than a window, stay as they are. Every input row gives one
 output row, whether or not its id is null or repeated; repeated rows are copies of each other. An
 empty table gives an empty result. What is kept are bytes, since a cut may fall inside a character.
+A very long text is indexed a megabyte at a time, and is held whole only to be cut.
 """
 
 from functools import reduce
-from math import isqrt
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ MIN_REPEAT_BYTES = 200
 # Excerpts with a common core above which they are split instead of being compared in one task.
 CROWD = 1_000
 
+_SPANS = f"key {KEY_TYPE}, start int, size int"
+_EXCERPT = ["key", "start", "lead", "data"]
+
 
 def remove_repeats(
     documents: DataFrame, length: int = MIN_REPEAT_BYTES, batches: int = 4
@@ -105,45 +109,87 @@ def _compare(excerpts: DataFrame, sampling: Sampling, crowd: int) -> DataFrame:
     """The spans of the windows that occur twice among the excerpts.
 
     Equal windows lie in excerpts with the same *core*, the bytes from the anchor on that all their
-    windows cover. Excerpts of a crowded core are cut into shorter runs of windows, whose cores are
-    longer and so rarer. What is crowded even then is counted window by window.
+    windows cover. As in a quicksort, a core's excerpts are divided around a pivot until each group
+    is small enough to be sorted in a task.
     """
-    length, calm, crowded = sampling.length, [], excerpts
-    for windows in (sampling.choices, isqrt(sampling.choices)):
-        rows = _narrow(crowded, windows, length) if calm else crowded
-        core = F.substring("data", F.col("lead") + 1, length - windows + 1)
-        rows = rows.select(F.xxhash64(core).alias("core"), "key", "start", "lead", "data")
-        few, crowded = split_crowded(rows, "core", F.count("*"), crowd)
-        calm.append(few)
-        if crowded is None:
-            break
 
     def kernel(batch):
         rows, skipped, count = _repeated_runs(batch["data"], batch["lead"].to_numpy(), sampling)
-        yield batch["key"].take(rows), batch["start"].to_numpy()[rows] + skipped, count + length - 1
-
-    schema = f"key {KEY_TYPE}, start int, size int"
-    spans = map_batches(reduce(DataFrame.unionByName, calm), kernel, schema, group="core")
-    if crowded is None:
-        return spans
-    singles = _narrow(crowded, 1, length)
-    twice = stage(singles.groupBy("data").count().where("count > 1").select("data")).rows
-    repeated = singles.join(twice, "data", "left_semi")
-    return spans.union(repeated.select("key", "start", F.lit(length)))
-
-
-def _narrow(excerpts: DataFrame, windows: int, length: int) -> DataFrame:
-    """Cut excerpts at every multiple of `windows` before the anchor, which gives new anchors."""
-    farthest, nearest = F.col("lead"), F.col("lead") - (F.length("data") - length)
-    shifts = F.sequence(nearest - nearest % windows, farthest, F.lit(windows))
-    shift = F.col("shift")
-    far, near = F.least(farthest, shift + windows - 1), F.greatest(nearest, shift)
-    return excerpts.withColumn("shift", F.explode(shifts)).select(
-        "key",
-        (F.col("start") + farthest - far).alias("start"),
-        (far - shift).alias("lead"),
-        F.substring("data", farthest - far + 1, far - near + length).alias("data"),
-    )
+        starts = batch["start"].to_numpy()[rows] + skipped
+        yield batch["key"].take(rows), starts, count + sampling.length - 1
+
+    core = F.xxhash64(F.substring("data", F.col("lead") + 1, sampling.depth))
+    rows, calm, spans = excerpts.select(core.alias("core"), *_EXCERPT), [], []
+    while rows is not None:
+        few, rows = split_crowded(rows, "core", F.count("*"), crowd)
+        calm.append(few)
+        if rows is not None:
+            settled, rows = split_at_pivots(rows, sampling)
+            spans.append(settled)
+    compared = map_batches(reduce(DataFrame.unionByName, calm), kernel, _SPANS, group="core")
+    return reduce(DataFrame.union, spans, compared)
+
+
+def split_at_pivots(excerpts: DataFrame, sampling: Sampling) -> tuple[DataFrame, DataFrame]:
+    """Compare the excerpts of each `core` with a random one of them; give repeats and what is left.
+
+    The windows that agree with the pivot are one span. Those before it all cover the first byte that
+    differs going backwards from the anchor, and those after it the first going forwards. Equal
+    windows differ from the pivot alike, so either end gets a new core from that place and byte. An
+    excerpt thus becomes a span and two shorter excerpts at most, however crowded its core is.
+    """
+    length, anchor = sampling.length, sampling.choices
+
+    def kernel(batch):
+        own, near, far = _around(batch["data"], batch["lead"].to_numpy(), sampling)
+        pivot = pa.RecordBatch.from_struct_array(batch["pivot"])
+        other, other_near, other_far = _around(pivot["data"], pivot["lead"].to_numpy(), sampling)
+        behind = _common(own[:, anchor - 1 :: -1], other[:, anchor - 1 :: -1])
+        behind = np.minimum(behind, np.minimum(far, other_far))
+        ahead = _common(own[:, anchor:], other[:, anchor:])
+        ahead = np.minimum(ahead, length - np.maximum(near, other_near))
+
+        # From here on, a window is known by how far before the anchor it starts.
+        def windows(kind: str, of, rows: np.ndarray, nearest, farthest, turn=None) -> tuple:
+            of, nearest, farthest = of.take(rows), nearest[rows], farthest[rows]
+            starts = of["start"].to_numpy() + of["lead"].to_numpy() - farthest
+            sizes, rest = farthest - nearest + length, [pa.nulls(len(rows))] * 3
+            if turn is not None:
+                places, around = np.arange(own.shape[1]) - (anchor - farthest)[:, None], own[rows]
+                data = around[(places >= 0) & (places < sizes[:, None])]
+                branches = turn[rows] << 8 | own[rows, turn[rows]]
+                rest = batch["core"].take(rows), branches, pack(data, np.append(0, sizes.cumsum()))
+            return [kind] * len(rows), of["key"], starts, sizes, farthest, *rest
+
+        before = np.maximum(near, behind + 1), far, anchor - 1 - behind
+        after = near, np.minimum(behind, length - ahead - 1), anchor + ahead
+        for nearest, farthest, turn in before, after:
+            yield windows("open", batch, np.flatnonzero(nearest <= farthest), nearest, farthest, turn)
+        is_pivot, agreeing = batch["is_pivot"].to_numpy(False), (length - ahead, behind)
+        equal = np.flatnonzero((length - ahead <= behind) & ~is_pivot)
+        shapes = np.c_[batch["core"].to_numpy(), ahead, behind][equal]
+        yield windows("equal", batch, equal, *agreeing)
+        yield windows("equal", pivot, equal[np.unique(shapes, True, axis=0)[1]], *agreeing)
+        yield windows("pivot", batch, np.flatnonzero(is_pivot), *agreeing)
+
+    whole = F.struct(*_EXCERPT)
+    drawn = F.min(F.struct(F.xxhash64("core", "key", "start"), whole.alias("row")))["row"]
+    with stage(excerpts.groupBy("core").agg(drawn.alias("pivot"))) as pivots:
+        paired = excerpts.join(pivots, "core").withColumn("is_pivot", whole == F.col("pivot"))
+        schema = f"kind string, {_SPANS}, lead int, core long, branch long, data binary"
+        parts = stage(map_batches(paired, kernel, schema)).rows
+    span = ["key", "start", "size"]
+    twins = parts.where("kind = 'pivot'").groupBy(*span).count().where("count > 1")
+    rest = parts.where("kind = 'open'").select(F.xxhash64("core", "branch").alias("core"), *_EXCERPT)
+    return parts.where("kind = 'equal'").select(*span).union(twins.select(*span)), rest
+
+
+def _around(excerpts, leads: np.ndarray, sampling: Sampling) -> tuple[np.ndarray, ...]:
+    """Rows of bytes with the anchors in column `choices`, and how near and far windows start."""
+    length, choices = sampling.length, sampling.choices
+    data, offsets = unpack(excerpts)
+    around = sliding_window_view(np.pad(data, (choices, length)), choices + length)
+    return around[offsets[:-1] + leads], leads - (np.diff(offsets) - length), leads
 
 
 def _repeated_runs(excerpts, leads: np.ndarray, sampling: Sampling) -> tuple[np.ndarray, ...]:
@@ -153,12 +199,9 @@ def _repeated_runs(excerpts, leads: np.ndarray, sampling: Sampling) -> tuple[np.
     length - d bytes and the texts read backwards from the anchors agree in d.
     """
     length, choices = sampling.length, sampling.choices
-    data, offsets = unpack(excerpts)
-    around = sliding_window_view(np.pad(data, (choices, length)), choices + length)
-    around = around[offsets[:-1] + leads]
+    around, nearest, _ = _around(excerpts, leads, sampling)
     forward_rank, forward_common = _sorted_neighbours(around[:, choices:])
     backward_rank, backward_common = _sorted_neighbours(around[:, choices - 1 :: -1])
-    nearest = leads - (np.diff(offsets) - length)
 
     repeated = np.zeros((choices + 2, len(leads)), np.int8)
     for distance in range(choices):
@@ -176,6 +219,10 @@ def _sorted_neighbours(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's rank in byte order, and by rank the bytes in common with the row before."""
     strings = np.ascontiguousarray(strings)
     order = np.argsort(strings.view(f"S{strings.shape[1]}").ravel())
-    differs = strings[order[1:]] != strings[order[:-1]]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), strings.shape[1])
-    return np.argsort(order), np.append(0, common)
+    return np.argsort(order), np.append(0, _common(strings[order[1:]], strings[order[:-1]]))
+
+
+def _common(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """Row by row, the number of leading bytes that agree."""
+    differs = these != those
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), these.shape[1])

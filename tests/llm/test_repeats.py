@@ -58,6 +58,23 @@ def test_crowded_cores_are_split_without_changing_the_result(spark, folder, leng
     assert plain(result) == in_order(brute_force(rows, length))
 
 
+def test_a_passage_in_very_many_documents_takes_a_few_rows_per_excerpt(spark, monkeypatch):
+    passage, split, counts = prose(0, 60), repeats.split_at_pivots, []
+    rows = [(n, f"{prose(2 * n, 30)} {passage} {prose(2 * n + 1, 30)}") for n in range(1, 1_501)]
+    rows += rows[:3]
+
+    def counted(excerpts, sampling):
+        settled, rest = split(excerpts, sampling)
+        counts.append((excerpts.count(), settled.count() + rest.count()))
+        return settled, rest
+
+    monkeypatch.setattr(repeats, "split_at_pivots", counted)
+    result = repeats.remove_repeats(documents(spark, rows), batches=1)
+    assert plain(result) == in_order(brute_force(rows, 200))
+    crowded, made = zip(*counts)
+    assert crowded[0] > repeats.CROWD and sum(made) < 4 * crowded[0]
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_a_restart(spark, folder):
     rows = [(one, f"{prose(one, 40)} {prose(one % 3 + 10, 30)}") for one in range(5)]
     sizes = []
