@@ -3,12 +3,14 @@
 The input has `conv_id`, the thread or mailbox within which messages may quote each other, `turn`,
 which orders them, `role` and `text`. Quoted passages are hashed and joined to the latest earlier
 message that wrote them. A message replies to the one from which it quotes most, at the outermost
-quote level that can be traced. The replies form trees, which are cut into chats without quotations
-in which every turn answers the one before it.
+quote level that can be traced; a stock phrase in a long quotation from elsewhere is no trace. The
+replies form trees, which are cut into chats without quotations in which every turn answers the one
+before it.
 
 A null text is empty, a null role is `unknown`, a null turn comes last and the null `conv_id` is a
 thread like any other. Repeated rows are one message. Different messages with the same turn are
-ordered by a hash of their content. An empty table gives an empty result.
+ordered by a hash of their content. A very long message is parsed and kept whole. Other columns are
+ignored, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +24,8 @@ from matchframe.session import MAX_GROUP_ROWS, setting
 # The ChatML layout of one turn, filled with its role and text.
 TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 MAX_TURNS = 256
+# The share of a quoted passage that a message must have written to count as its source.
+MIN_SHARE = 0.25
 
 _LAST_TURN = 2**63 - 1
 _TURNS_PER_BUCKET = 1 << 12
@@ -37,11 +41,14 @@ def build_chats(
     """One row per chat: conv_id, chat_id, part, its `turns` and their `text` in `template`.
 
     A message's first reply continues its chat. Each later reply starts another chat, which opens
-    with the message replied to. A chat longer than `max_turns` comes in parts, numbered from 0. A
+    with the message replied to. A chat longer than `max_turns` comes in parts, numbered from 0, each
+    of which opens with the last turn of the one before, so every reply is seen with its parent. A
     message without a traceable quotation answers the one before it if `follow_unquoted`, and
     otherwise starts a chat. Each turn is a struct of turn, role, text, and `quoted`, whether a
     quotation linked it.
     """
+    if max_turns < 2:
+        raise ValueError("a part must hold a message and its reply")
     parsed = _parse(messages)
     with stage(parsed) as distinct:
         links = stage(_reply_links(distinct, follow_unquoted)).rows
@@ -50,11 +57,15 @@ def build_chats(
 
     quoted = F.coalesce("quoted", F.lit(False)).alias("quoted")
     turn = F.struct("turn", "role", "text", quoted).alias("turn")
+    step = max_turns - 1
+    parts = F.expr(f"explode(sequence(greatest(place - 1, 0) DIV {step}, place DIV {step}))")
     chats = (
         _places(turns.select("id", "parent"))
         .join(turns, "id")
-        .groupBy("head", F.floor(F.col("place") / max_turns).alias("part"))
+        .withColumn("part", parts)
+        .groupBy("head", "part")
         .agg(F.sort_array(F.collect_list(F.struct("place", turn)))["turn"].alias("turns"))
+        .where("part = 0 OR size(turns) > 1")
     )
     laid_out = F.transform("turns", lambda one: F.format_string(template, one["role"], one["text"]))
     return chats.select(
@@ -87,11 +98,13 @@ def _reply_links(parsed: DataFrame, follow_unquoted: bool) -> DataFrame:
     if follow_unquoted:
         # As its last resort every message quotes an empty passage, which every message also writes.
         levels = F.explode(F.lit([0, _NO_QUOTE]))
-        units = units.union(parsed.select("id", levels, F.xxhash64(F.lit("")), F.lit(0)))
+        empty = F.xxhash64(F.lit("")), F.lit(0), F.lit(1).cast("float")
+        units = units.union(parsed.select("id", levels, *empty))
     with stage(units) as hashed:
-        traced = _with_originals(with_buckets(hashed, parsed))
-        votes = traced.groupBy("id", "level", "original").agg(F.sum("chars"))
-        votes = stage(votes.toDF("id", "level", "original", "chars")).rows
+        traced = _with_originals(with_buckets(hashed, parsed), _divided_threads(parsed))
+        sums = [F.sum(name).alias(name) for name in ("chars", "share")]
+        votes = traced.groupBy("id", "level", "original").agg(*sums)
+        votes = stage(votes.where(F.col("share") >= MIN_SHARE)).rows
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "chars", "original"))
     return votes.groupBy("id").agg(
         best["original"].alias("parent"), (best["nearness"] > -_NO_QUOTE).alias("quoted")
@@ -116,11 +129,20 @@ def with_buckets(units: DataFrame, messages: DataFrame) -> DataFrame:
     return placed.select(*units.columns, bucket)
 
 
-def _with_originals(units: DataFrame) -> DataFrame:
+def _divided_threads(messages: DataFrame) -> DataFrame:
+    """Every `thread` that `with_buckets` may give more than one bucket."""
+    stretch = F.col("id.position").bitwiseAND(-_TURNS_PER_BUCKET)
+    crowded = F.count("*") > setting(messages.sparkSession, MAX_GROUP_ROWS)
+    threads = messages.groupBy(F.struct("id.conv_id").alias("thread"))
+    judged = threads.agg(((F.min(stretch) < F.max(stretch)) | crowded).alias("divided"))
+    return stage(judged.where("divided").select("thread")).rows
+
+
+def _with_originals(units: DataFrame, divided: DataFrame) -> DataFrame:
     """Quoted units with their `original`, the latest earlier message that wrote the same.
 
     A passage that fills a huge thread is looked up within each `bucket`. A quotation with no
-    original in its own bucket takes the last one of the buckets before.
+    original in its own bucket takes the last one of the buckets before, if its thread is `divided`.
     """
     units = units.withColumn("passage", F.struct("id.conv_id", "hash"))
     writer = F.max(F.when(F.col("level") == 0, F.col("id")))
@@ -129,7 +151,8 @@ def _with_originals(units: DataFrame) -> DataFrame:
         ordered = Window.partitionBy(*within).orderBy(*order)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    lasts = units.groupBy("passage", "bucket").agg(writer.alias("last"))
+    long = units.withColumn("thread", F.struct("id.conv_id")).join(divided, "thread", "left_semi")
+    lasts = long.groupBy("passage", "bucket").agg(writer.alias("last"))
     carried = F.max("last").over(before("bucket", within=["passage"])).alias("carried")
     carried = lasts.select("passage", "bucket", carried).where("carried IS NOT NULL")
     nearby = writer.over(before("id", F.desc("level"), within=["passage", "bucket"]))
@@ -137,7 +160,7 @@ def _with_originals(units: DataFrame) -> DataFrame:
         units.withColumn("nearby", nearby)
         .where("level > 0")
         .join(carried, ["passage", "bucket"], "left")
-        .select("id", "level", "chars", F.coalesce("nearby", "carried").alias("original"))
+        .select("id", "level", "chars", "share", F.coalesce("nearby", "carried").alias("original"))
         .where("original IS NOT NULL")
     )
 
@@ -158,11 +181,14 @@ def _places(links: DataFrame) -> DataFrame:
     )
     chain = stage(chain).rows
     openers = chain.where("opener IS NOT NULL").select("opener", "head", F.lit(0))
-    chain = chain.drop("opener")
+    chain, table = chain.drop("opener"), None
     while not (climbing := chain.where("climbing")).isEmpty():
         further = chain.toDF("head", "further", "distance", "still_climbing")
         jumped = climbing.join(further, "head").select(
             "id", "further", F.col("place") + F.col("distance"), "still_climbing"
         )
-        chain = stage(chain.where("NOT climbing").union(jumped)).rows
+        superseded, table = table, stage(chain.where("NOT climbing").union(jumped))
+        chain = table.rows
+        if superseded:
+            superseded.discard()
     return chain.select("id", "head", "place").union(openers)

@@ -3,28 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchframe.llm.expressions import let, running_totals, runs
+from matchframe.llm.expressions import let, runs
 
 _MARKERS = r"^[ \t]*>(?:[ \t>]*>)? ?"
-# A line such as "On Monday, Ann wrote:" right above a quotation.
-_ATTRIBUTION = r"(?md)^.*wrote:[ \t]*\n(?=\s*>)"
+# The line that a mail program puts right above a quotation, such as "On Monday, Ann Lee wrote:". A
+# name is one word or a few capitalised ones. Any other line is the author's, however it ends.
+_WORD = r"\p{Lu}(?:\.|[\p{L}'-]*+)"
+_NAME = rf"(?:\S+|{_WORD}(?: {_WORD}){{1,3}})(?: <[^<>\s]+>)?"
+_DATE = r"On (?:[^.!?\n]|\.\d){0,80}(?:\d|day|[AaPp][Mm]),? "
+_ATTRIBUTION = rf"[ \t>]*+(?:{_DATE})?{_NAME} wrote:[ \t]*\n(?=\s*+>)"
+# A code block lasts until a bare fence that is as long as its opening one, or to the end.
+_CODE = r"(?<fence>`{3,}+(?!.*`)|~{3,}+)(?s:.*?)(?:\n\k<fence>[`~]*[ \t]*(?=\n)|(?=\n\z))"
+_LINE = rf"(?d)(?:{_ATTRIBUTION})*+({_CODE}|.*)\n"
 _SENTENCE_GAP = r"(?<=[.!?]) "
 
 
 def passages(text: Column) -> Column:
     """The runs of lines at one quote level, as structs of `level` and `text` without the markers.
 
-    Level 0 is the author's own text, which includes everything inside their ``` code fences.
+    Level 0 is the author's own text. A fenced code block is read as a single line of it, so nothing
+    inside counts as a quotation or an attribution.
     """
 
-    def with_levels(lines: Column) -> Column:
-        fences = running_totals(F.transform(lines, lambda line: line.startswith("```").cast("int")))
-
-        def parsed(line: Column, fences_so_far: Column) -> Column:
-            markers = F.when(fences_so_far % 2 == 0, F.regexp_extract(line, _MARKERS, 0))
-            return let(F.coalesce(markers, F.lit("")), lambda found: _unmarked(line, found))
-
-        return F.zip_with(lines, fences, parsed)
+    def parsed(line: Column) -> Column:
+        return let(F.regexp_extract(line, _MARKERS, 0), lambda markers: _unmarked(line, markers))
 
     def joined(lines: Column) -> Column:
         def passage(run: Column) -> Column:
@@ -34,8 +36,8 @@ def passages(text: Column) -> Column:
         alike = runs(lines, lambda i: F.get(lines, i)["level"] != F.get(lines, i - 1)["level"])
         return F.transform(alike, passage)
 
-    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
-    return let(let(F.split(plain, "\n"), with_levels), joined)
+    plain = F.concat(F.regexp_replace(text, r"\r\n?", "\n"), F.lit("\n"))
+    return let(F.transform(F.regexp_extract_all(plain, F.lit(_LINE)), parsed), joined)
 
 
 def _unmarked(line: Column, markers: Column) -> Column:
@@ -50,7 +52,7 @@ def own_text(parsed: Column) -> Column:
 
 
 def hashed_units(passage: Column) -> Column:
-    """Structs of `hash` and `chars` for a passage as a whole and for each line and sentence in it.
+    """The `hash`, `chars` and `share` of a passage as a whole and of each line and sentence in it.
 
     Case and white space do not count, so a quotation may be re-wrapped or cut to a few lines or
     sentences. A line break may or may not end a sentence, so both readings are hashed. The parts
@@ -58,18 +60,19 @@ def hashed_units(passage: Column) -> Column:
     message that only repeats them.
     """
 
-    def hashed(unit: Column, chars: Column) -> Column:
-        return F.struct(F.xxhash64(unit).alias("hash"), chars.alias("chars"))
+    def hashed(unit: Column, chars: Column, whole: Column) -> Column:
+        share = (F.octet_length(unit) / F.octet_length(whole)).cast("float")
+        return F.struct(F.xxhash64(unit).alias("hash"), chars.alias("chars"), share.alias("share"))
 
     def with_whole(whole: Column, parts: Column) -> Column:
         outvoting = F.aggregate(parts["chars"], F.lit(1), lambda total, chars: total + chars)
-        return F.array_prepend(parts, hashed(whole, F.greatest(F.length(whole), outvoting)))
+        return F.array_prepend(parts, hashed(whole, F.greatest(F.length(whole), outvoting), whole))
 
     def units(lines: Column) -> Column:
         whole = F.replace(lines, F.lit("\n"), F.lit(" "))
         sentences = F.concat(F.split(whole, _SENTENCE_GAP), F.split(lines, f"\n|{_SENTENCE_GAP}"))
         texts = F.array_remove(F.array_union(F.split(lines, "\n"), sentences), whole)
-        parts = F.transform(texts, lambda text: hashed(text, F.length(text)))
+        parts = F.transform(texts, lambda text: hashed(text, F.length(text), lines))
         found = let(parts, lambda known: with_whole(whole, known))
         return F.when(lines == "", F.array()).when(lines != "", found)
 

@@ -1,10 +1,15 @@
 """All messages in this file are made up for the test."""
 
+import random
+import re
+from collections import Counter
+from itertools import groupby, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from matchframe.llm import quotes
-from matchframe.llm.chats import build_chats, with_buckets
+from matchframe.llm.chats import MIN_SHARE, build_chats, with_buckets
 from tests.llm.corpus import documents, in_order, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -31,6 +36,76 @@ def test_nested_levels_attributions_and_code(spark):
     assert parsed == [(2, "a\nb"), (1, "c"), (0, "mine > yours\n```\n>>> 1 + 1\n```")]
 
 
+def test_only_real_attributions_go_and_code_stays_as_it_is(spark):
+    warning = "No. Do not deploy on Friday, whatever the vendor wrote:"
+    code, nested = "```\nAnn wrote:\n> make\n```", "````md\n```\n> shown\n```\n````"
+    kept = {
+        f"{warning}\n> Is it safe?\nBye": f"{warning}\nBye",
+        "On Friday, mind what the vendor wrote:\n> Safe?": "On Friday, mind what the vendor wrote:",
+        "On Tue, 3 Jan 2023 at 10:15, Ann B. Lee <ann@example.org> wrote:\n\n> Hi\nBye": "Bye",
+        f"{code}\nOn Monday, Ann wrote:\n> Hi": code,
+        f"{nested}\n> Hi": nested,
+        "```ls```\n> Hi\nBye": "```ls```\nBye",
+        "~~~\n> never closed": "~~~\n> never closed",
+    }
+    texts = spark.createDataFrame([(text,) for text in kept], "text string")
+    assert dict(texts.select("text", quotes.own_text(quotes.passages(texts.text))).collect()) == kept
+
+
+def test_a_stock_phrase_does_not_link_a_quotation_from_elsewhere(spark):
+    foreign = prose(1, 40).replace("\n", "\n> ")
+    rows = [(1, 0, "ann", f"{ANSWER}\nThanks."), (1, 1, "bob", f"> {foreign}\n> Thanks.\nSee?")]
+    chats = build_chats(documents(spark, rows, SCHEMA), follow_unquoted=False)
+    assert [len(texts) for texts in texts_by_chat(chats)] == [1, 1]
+
+
+def plain_units(text):
+    """Level, text, votes and share of every quotable unit in a message."""
+    for level, lines in groupby(text.split("\n"), lambda line: line.count(">")):
+        lines = [" ".join(line.replace(">", "").lower().split()) for line in lines]
+        whole = " ".join(lines)
+        sentences = {one for read in (whole, *lines) for one in re.split(r"(?<=[.!?]) ", read)}
+        parts = {*lines, *sentences} - {whole}
+        yield level, whole, max(len(whole), 1 + sum(map(len, parts))), 1
+        yield from ((level, part, len(part), len(part) / len(whole)) for part in parts)
+
+
+def plain_parents(texts):
+    writers = {}
+    for turn, text in enumerate(texts):
+        units, votes, shares = list(plain_units(text)), Counter(), Counter()
+        for level, unit, chars, share in units:
+            if level and unit in writers:
+                votes[level, writers[unit]] += chars
+                shares[level, writers[unit]] += share
+        traced = [(-key[0], votes[key], key[1]) for key in votes if shares[key] >= MIN_SHARE]
+        writers.update({unit: turn for level, unit, *_ in units if not level})
+        if turn:
+            yield turn, max(traced)[2] if traced else turn - 1, bool(traced)
+
+
+def test_random_threads_are_linked_as_by_brute_force(spark):
+    chance, threads = random.Random(3), {}
+    words = "pier ferry map north ticket late rain harbour".split()
+    stock = [" ".join(chance.choices(words, k=n % 7 + 1)) + chance.choice(".?,") for n in range(40)]
+    for thread in range(30):
+        own = [[" ".join(chance.choices(stock, k=chance.randint(1, 2))) for _ in range(3)]]
+        threads[thread] = ["\n".join(own[0])]
+        for _ in range(11):
+            sources = [chance.choice([*own, stock[:5]]) for _ in range(chance.randint(0, 2))]
+            quoted = [
+                f"{'> ' * level}{line.upper()}"
+                for level, source in enumerate(sources, 1)
+                for line in source[chance.randint(0, 1) :]
+            ]
+            own.append(chance.choices(stock, k=chance.randint(2, 3)))
+            threads[thread].append("\n".join(quoted + own[-1]))
+    rows = [(n, turn, "user", text) for n in threads for turn, text in enumerate(threads[n])]
+    chats = build_chats(documents(spark, rows, SCHEMA), max_turns=2).collect()
+    links = [(one.conv_id, b.turn, a.turn, b.quoted) for one in chats for a, b in pairwise(one.turns)]
+    assert sorted(links) == [(n, *link) for n in threads for link in plain_parents(threads[n])]
+
+
 def test_quotations_decide_the_order_and_are_removed(spark):
     chats = build_chats(documents(spark, THREAD, SCHEMA), follow_unquoted=False)
     assert texts_by_chat(chats) == [
@@ -58,7 +133,7 @@ def test_a_whole_passage_outvotes_its_overlapping_parts(spark):
     units = spark.range(1).select(*(quotes.hashed_units(F.lit(text)) for text in texts))
     (whole, *parts), (alone,), blank = units.first()
     assert whole.chars > sum(part.chars for part in parts) > len(texts[0])
-    assert alone.chars == len(texts[1]) and alone in parts and blank == []
+    assert alone.chars == len(texts[1]) and alone[:2] in [one[:2] for one in parts] and blank == []
 
 
 def test_a_repeated_passage_belongs_to_its_latest_earlier_writer(spark):
@@ -79,9 +154,10 @@ def test_a_repeated_passage_belongs_to_its_latest_earlier_writer(spark):
 def test_a_long_chat_without_quotations_comes_in_parts(spark):
     rows = [(1, turn * 1_000, "user", f"Message {turn}") for turn in range(23)]
     parts = build_chats(documents(spark, rows, SCHEMA), max_turns=10).orderBy("part").collect()
-    assert [len(part.turns) for part in parts] == [10, 10, 3]
+    assert [len(part.turns) for part in parts] == [10, 10, 5]
     assert len({part.chat_id for part in parts}) == 1
-    assert [turn[:3] for part in parts for turn in part.turns] == [row[1:] for row in rows]
+    replies = [pair for part in parts for pair in pairwise(turn[:3] for turn in part.turns)]
+    assert replies == list(pairwise(row[1:] for row in rows))
     assert parts[0].text.startswith("<|im_start|>user\nMessage 0<|im_end|>\n<|im_start|>")
 
 
