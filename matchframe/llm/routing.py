@@ -43,13 +43,19 @@ class Router:
     def dimensions(self) -> int:
         return len(self.weights)
 
-    def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """By vector and part, the log-probability up to a constant per vector."""
-        return _directions(vectors) @ self.weights + self.bias
+    @classmethod
+    def from_numbers(cls, numbers: np.ndarray, dimensions: int) -> Router:
+        rows = np.reshape(numbers, (dimensions + 1, -1))
+        return cls(rows[:-1], rows[-1])
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector all parts, the most probable first."""
-        return np.argsort(-self.scores(vectors), axis=1, kind="stable")
+    def to_numbers(self) -> list[float]:
+        return np.append(self.weights, self.bias).tolist()
+
+    def scores(self, vectors: np.ndarray) -> np.ndarray:
+        """By vector and part, the log-probability."""
+        scores = _directions(vectors) @ self.weights + self.bias
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
 def neighbour_graph(sample: np.ndarray, count: int) -> np.ndarray:

@@ -1,9 +1,14 @@
 """Approximate search for the largest inner products, through learned partitions.
 
-A `Router` is learnt from a bounded sample and puts every row in its most probable part. A query
-visits several of its most probable parts, whose rows are then ranked by their exact inner product.
-How many it takes is measured: a bounded sample of the queries is answered by brute force against
-all rows, and the search probes the fewest parts that reach the wanted recall on them.
+A `Router` is learnt from a bounded sample and puts every row in the most probable of up to 64 parts.
+A part that is still large gets a router of its own, learnt in a task from a sample of its rows, and
+so on. The final parts thus keep their size however many rows there are, and the driver holds only
+the first router.
+
+A query descends along its most probable parts, and the rows of those that it ends in are ranked by
+their exact inner product. How many it follows is measured: a bounded sample of the queries is
+answered by brute force against all rows, and the search probes enough parts to reach the wanted
+recall on them.
 
 A part is searched in tiles of bounded size, so one that holds a large share of all rows or queries
 is spread over many tasks. Only each tile's best few leave it; pairs never become rows.
@@ -17,10 +22,12 @@ result is empty.
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +37,23 @@ from pyspark.sql import functions as F
 from matchframe.llm.routing import Router, places_in_groups
 from matchframe.llm.staging import stage
 from matchframe.session import small_frame
+from matchframe.sources.folders import Folder
 
 NEIGHBOURS = 20
 RECALL = 0.95
-# The most rows that the router learns from, and the most queries on which recall is measured.
-SAMPLE_ROWS = 65_536
+# The most rows that a router learns from, and the most queries on which recall is measured.
+SAMPLE_ROWS = 16_384
 TRIAL_QUERIES = 512
+# A part with twice as many rows is divided into parts of at most about this size.
+PART_ROWS = 2_048
 TILE_ROWS = 32_768
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_FOUND = "query_id long, vec_id long, score double, part int"
-_PART_ROWS, _USUAL_PARTS = 4_096, 64
+_FOUND = "query_id long, vec_id long, score double, part long"
+_VISITS = "query_id long, part long, likelihood double, held long, turn long"
+_STATE = "index.json"
+# A part's number is its parent's, followed by this many bits; nine levels fit into a long.
+_HALVINGS, _ROOT, _MOST_LEVELS = 6, 1, 9
 _LEAST_SAMPLED, _MOST_SAMPLED = 16, 256
 _SCORES_AT_ONCE = 1_000_000
 
@@ -53,61 +66,101 @@ def nearest(
     """Index `embeddings` and give each query's `count` best finds; see `VectorIndex.search`."""
     if (index := VectorIndex.build(embeddings)) is None:
         return small_frame(embeddings.sparkSession, [], _RESULT)
-    curve = index.recall_by_probes(queries, count)
-    probes = int(np.searchsorted(curve, min(recall, 1.0))) + 1
-    _log.info("probing %d of %d parts for a recall of %.3f", probes, len(curve), curve[probes - 1])
-    return index.search(queries, count, probes)
+    return index.search(queries, count, index.probes_for(queries, count, recall))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable `rows` with their `part`, and the number of rows in each part."""
+    """All usable `rows` with their final `part`, and the routers that lead there."""
 
-    router: Router
     rows: DataFrame
-    sizes: np.ndarray
+    root: Router
+    root_sizes: np.ndarray
+    levels: Sequence[DataFrame]
+    """Per level below the root: each divided `part`, its router's `numbers` and its parts' `sizes`."""
 
     @classmethod
-    def build(cls, embeddings: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorIndex | None:
+    def build(
+        cls, embeddings: DataFrame, sample_rows: int = SAMPLE_ROWS, part_rows: int = PART_ROWS
+    ) -> VectorIndex | None:
         """Index every usable row, if there is one.
 
-        There is a part for every few thousand rows and 64 at least, as far as the sample has 16
-        rows for each.
+        A router has as many parts as its sample has 16 rows for. Rows that no router can tell
+        apart, such as copies of one vector, stay in one part.
         """
         vectors = _usable(embeddings)
         total, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         if not total:
             return None
-        wanted = max(total / _PART_ROWS, _USUAL_PARTS)
-        halvings = int(math.log2(max(min(wanted, min(total, sample_rows) / _LEAST_SAMPLED), 1)))
-        sample = _draw(vectors, min(sample_rows, _MOST_SAMPLED << halvings), total, "graph")
-        router = Router.fit(_matrix(sample["vector"], dimensions), halvings)
+        sample = _matrix(_draw(vectors, sample_rows, total, "graph")["vector"], dimensions)
+        root = Router.fit(sample, _halvings(len(sample), 2**_HALVINGS))
 
-        @F.arrow_udf("int")
+        @F.arrow_udf("long")
         def likeliest(column: pa.Array) -> pa.Array:
-            return pa.array(router.scores(_matrix(column, dimensions)).argmax(axis=1), pa.int32())
-
-        rows = stage(vectors.withColumn("part", likeliest("vector"))).rows
-        return cls(router, rows, _part_sizes(rows, 2**halvings))
+            return pa.array(_ROOT << _HALVINGS | root.scores(_matrix(column, dimensions)).argmax(1))
+
+        rows, final, levels = stage(vectors.withColumn("part", likeliest("vector"))).rows, [], []
+        root_sizes = np.array(_sizes_by_parent(rows).first()["sizes"])
+        while root_sizes.max() > 2 * part_rows and len(levels) < _MOST_LEVELS:
+            if (routers := _learn_routers(rows, dimensions, sample_rows, part_rows)).isEmpty():
+                break
+            final.append(rows.join(routers, "part", "left_anti").select(*rows.columns))
+            rows = stage(_routed(rows, routers, dimensions)).rows
+            levels.append(stage(routers.join(_sizes_by_parent(rows), "part")).rows)
+        if final:
+            rows = stage(reduce(DataFrame.union, final, rows)).rows
+        return cls(rows, root, root_sizes, levels)
+
+    def save(self, folder: Folder) -> None:
+        """Save as the folder's newest version, which counts only once all of it is written."""
+        version = folder.next_version()
+        for number, table in enumerate([self.rows, *self.levels]):
+            table.write.parquet((version / f"table-{number}").path)
+        root = self.root.to_numbers(), self.root.dimensions
+        version.write_text(_STATE, json.dumps([root, self.root_sizes.tolist(), len(self.levels)]))
 
-    def recall_by_probes(
-        self, queries: DataFrame, count: int = NEIGHBOURS, trials: int = TRIAL_QUERIES
-    ) -> np.ndarray:
-        """The share of the true neighbours of up to `trials` queries in 1, 2, ... probed parts."""
-        asking, dimensions = _distinct_queries(queries), self.router.dimensions
-        tried = _draw(asking, trials, asking.count(), "trials").sort_by("query_id")
+    @classmethod
+    def load(cls, folder: Folder) -> VectorIndex:
+        if (version := folder.latest_version(_STATE)) is None:
+            raise FileNotFoundError(f"no vector index is saved in {folder.path}")
+        root, sizes, depth = json.loads(version.read_text(_STATE))
+        paths = [(version / f"table-{number}").path for number in range(depth + 1)]
+        rows, *levels = map(folder.spark.read.parquet, paths)
+        return cls(rows, Router.from_numbers(*root), np.array(sizes), levels)
+
+    def probes_for(
+        self,
+        queries: DataFrame,
+        count: int = NEIGHBOURS,
+        recall: float = RECALL,
+        trials: int = TRIAL_QUERIES,
+    ) -> int:
+        """A number of probes that finds that share of the true nearest of `trials` queries."""
+        asking, dimensions = _distinct_queries(queries), self.root.dimensions
+        tried = _draw(asking, trials, asking.count(), "trials")
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from _best(tried, pa.table(batch), count, dimensions).to_batches()
 
-        truth = _ranked(self.rows.mapInArrow(scan, _FOUND), count).toArrow()
-        if not truth.num_rows:
-            return np.ones(len(self.sizes))
-        turns = np.argsort(self.router.ranking(_matrix(tried["vector"], dimensions)), axis=1)
-        asked = np.searchsorted(tried["query_id"].to_numpy(), truth["query_id"].to_numpy())
-        found = np.bincount(turns[asked, truth["part"].to_numpy()], minlength=len(self.sizes))
-        return found.cumsum() / truth.num_rows
+        def recall_by_turn(probes: int) -> np.ndarray:
+            visits = self._visits(queries.sparkSession.createDataFrame(tried), 0, probes)
+            met = truth.join(visits, ["query_id", "part"]).groupBy("turn").count()
+            found = dict(met.collect())
+            return np.cumsum([found.get(turn, 0) for turn in range(1, probes + 1)]) / total
+
+        with stage(_ranked(self.rows.mapInArrow(scan, _FOUND), count)) as truth:
+            if not (total := truth.count()):
+                return 1
+            probes, recall = 2**_HALVINGS, min(recall, 1.0)
+            while (curve := recall_by_turn(probes))[-1] < recall:
+                probes *= 4
+            probes = int(np.searchsorted(curve, recall)) + 1
+            # With fewer probes, a query may give up a part whose own parts it would have liked.
+            while self.levels and (curve := recall_by_turn(probes))[-1] < recall:
+                probes = math.ceil(probes * 1.5)
+        _log.info("probing %d parts for a recall of %.3f", probes, curve[probes - 1])
+        return probes
 
     def search(
         self, queries: DataFrame, count: int, probes: int, tile_rows: int = TILE_ROWS
@@ -116,35 +169,140 @@ class VectorIndex:
 
         A query probes further parts if it needs them to get `count` rows.
         """
-        router, sizes = self.router, self.sizes
-
-        @F.arrow_udf("array<int>")
-        def probed(column: pa.Array) -> pa.Array:
-            ranking = router.ranking(_matrix(column, router.dimensions))
-            held = sizes[ranking]
-            due = (np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= count)
-            due &= held > 0
-            offsets = np.append(0, due.sum(axis=1).cumsum())
-            return pa.ListArray.from_arrays(offsets, pa.array(ranking[due], pa.int32()))
-
-        routed = stage(_distinct_queries(queries).withColumn("parts", probed("vector"))).rows
-        visits = routed.select("query_id", "vector", F.explode("parts").alias("part"))
-        loads = {"query_id": _part_sizes(visits, len(sizes)), "vec_id": sizes}
-
-        def tiled(side: DataFrame) -> GroupedData:
-            for key, rows in loads.items():
-                tiles = F.lit((rows // tile_rows + 1).tolist())[F.col("part")]
-                own = F.pmod(F.xxhash64(key), tiles).cast("int")
-                every = F.explode(F.sequence(F.lit(0), tiles - 1))
-                side = side.withColumn(f"{key}_tile", own if key in side.columns else every)
-            return side.groupBy("part", *(f"{key}_tile" for key in loads))
-
-        def rerank(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            return _best(asking, offered, count, router.dimensions)
-
-        found = tiled(visits).cogroup(tiled(self.rows)).applyInArrow(rerank, _FOUND)
+        asking, dimensions = stage(_distinct_queries(queries)).rows, self.root.dimensions
+        visits = stage(self._visits(asking, count, probes).select("query_id", "part")).rows
+
+        def rerank(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            return _best(asked, offered, count, dimensions)
+
+        found = _in_tiles(visits, self.rows, rerank, _FOUND, asking, tile_rows)
         return _ranked(found, count).select("query_id", "rank", "vec_id", "score")
 
+    def _visits(self, asking: DataFrame, count: int, probes: int) -> DataFrame:
+        """The final parts that each query visits, by `turn`: a beam search down the levels."""
+        root, root_sizes, dimensions = self.root, self.root_sizes, self.root.dimensions
+
+        def from_root(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _descend(batch, _ROOT, root, root_sizes, count, probes).to_batches()
+
+        def further(asked: pa.Table, divided: pa.Table) -> pa.Table:
+            (row,) = divided.to_pylist()
+            router = Router.from_numbers(row["numbers"], dimensions)
+            return _descend(asked, row["part"], router, np.array(row["sizes"]), count, probes)
+
+        visits = asking.mapInArrow(from_root, _VISITS)
+        order = Window.partitionBy("query_id").orderBy(F.desc("likelihood"), "part")
+        held_before = F.sum("held").over(order) - F.col("held")
+        for routers in self.levels:
+            visits = stage(visits).rows
+            arrived = visits.join(routers, "part", "left_anti")
+            visits = (
+                arrived.unionByName(_in_tiles(visits, routers, further, _VISITS, asking))
+                .withColumn("turn", F.row_number().over(order))
+                .where(F.col("turn") <= max(probes, count + 1))
+                .withColumn("due", (F.col("turn") <= probes) | (held_before <= count))
+                .where("due")
+                .drop("due")
+            )
+        return visits
+
+
+def _halvings(sampled: int, wanted_parts: float) -> int:
+    allowed = math.floor(math.log2(max(sampled / _LEAST_SAMPLED, 1)))
+    return min(allowed, math.ceil(math.log2(wanted_parts)), _HALVINGS)
+
+
+def _learn_routers(rows: DataFrame, dimensions: int, sample_rows: int, part_rows: int) -> DataFrame:
+    """The `numbers` of a router for every large `part` that one can divide."""
+
+    def learn(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample.sort_by("draw")["vector"], dimensions)[:sample_rows]
+        router = Router.fit(vectors, _halvings(len(vectors), sample["count"][0].as_py() / part_rows))
+        divides = len(np.unique(router.scores(vectors).argmax(axis=1))) > 1
+        return pa.table({"part": sample["part"][:1], "numbers": [router.to_numbers()]})[: int(divides)]
+
+    large = stage(rows.groupBy("part").count().where(F.col("count") > 2 * part_rows)).rows
+    wanted = F.least(F.lit(sample_rows), _MOST_SAMPLED * F.col("count") / part_rows)
+    drawn = rows.join(large, "part").withColumn("draw", F.xxhash64("part", "vector"))
+    sample = drawn.where(F.pmod("draw", "count") < wanted).drop("vec_id").distinct()
+    return stage(sample.groupBy("part").applyInArrow(learn, "part long, numbers array<double>")).rows
+
+
+def _routed(rows: DataFrame, routers: DataFrame, dimensions: int) -> DataFrame:
+    """The rows of the parts that have a router, each in its likeliest part below."""
+
+    def route(held: pa.Table, divided: pa.Table) -> pa.Table:
+        (row,) = divided.to_pylist()
+        router = Router.from_numbers(row["numbers"], dimensions)
+        parts = row["part"] << _HALVINGS | router.scores(_matrix(held["vector"], dimensions)).argmax(1)
+        return held.select(["vec_id", "vector"]).append_column("part", pa.array(parts))
+
+    return _in_tiles(rows, routers, route, rows.schema)
+
+
+def _sizes_by_parent(rows: DataFrame) -> DataFrame:
+    """For the parent of some parts, the number of rows in each that it may have."""
+    own, counted = F.col("part") % 2**_HALVINGS, rows.groupBy("part").count()
+    by_parent = counted.groupBy(F.shiftright("part", _HALVINGS).alias("parent"))
+    known = by_parent.agg(F.map_from_entries(F.collect_list(F.struct(own, "count"))).alias("known"))
+    sizes = f"transform(sequence(0L, {2**_HALVINGS - 1}), own -> nvl(known[own], 0)) AS sizes"
+    return known.selectExpr("parent AS part", sizes)
+
+
+def _descend(
+    asked: pa.Table, part: int, router: Router, sizes: np.ndarray, count: int, probes: int
+) -> pa.Table:
+    """Each query's likeliest parts below `part`, and further ones until they hold `count` rows."""
+    filled = np.flatnonzero(sizes)
+    scores = router.scores(_matrix(asked["vector"], router.dimensions))[:, filled]
+    if "likelihood" in asked.column_names:
+        scores += asked["likelihood"].to_numpy()[:, None]
+    ranking = np.argsort(-scores, axis=1, kind="stable")
+    held = sizes[filled][ranking]
+    rows, turns = np.nonzero((np.arange(len(filled)) < probes) | (held.cumsum(1) - held <= count))
+    chosen = ranking[rows, turns]
+    return pa.table(
+        {
+            "query_id": asked["query_id"].take(rows),
+            "part": part << _HALVINGS | filled[chosen],
+            "likelihood": scores[rows, chosen],
+            "held": held[rows, turns],
+            "turn": turns + 1,
+        }
+    )
+
+
+def _in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema,
+    queries: DataFrame | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Cut both sides of each `part` into tiles, and apply `function` to every pair of them.
+
+    The left side is counted as it is, and only then given the vectors of its `queries`.
+    """
+    keys = {"left": left.columns[0], "right": right.columns[0]}
+    counted = [
+        side.groupBy("part").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}_tiles"))
+        for name, side in zip(keys, (left, right), strict=True)
+    ]
+    grid = stage(counted[0].join(counted[1], "part")).rows
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.join(grid, "part").select(
+            *side.columns,
+            F.pmod(F.xxhash64(keys[own]), f"{own}_tiles").alias(f"{own}_tile"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
+        )
+        return placed.groupBy("part", "left_tile", "right_tile")
+
+    asking = tiled(left if queries is None else left.join(queries, "query_id"), "left", "right")
+    return asking.cogroup(tiled(right, "right", "left")).applyInArrow(function, schema)
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding AS vector")
@@ -166,11 +324,6 @@ def _draw(rows: DataFrame, size: int, total: int, purpose: str) -> pa.Table:
     return rows.where(likely).orderBy(draw).limit(size).toArrow()
 
 
-def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
-    counted = dict(rows.groupBy("part").count().collect())
-    return np.array([counted.get(part, 0) for part in range(parts)])
-
-
 def _ranked(found: DataFrame, count: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

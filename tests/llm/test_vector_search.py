@@ -42,25 +42,41 @@ def test_parts_are_equal_and_cut_few_edges():
 def test_clustered_vectors_need_few_probes(spark):
     rows = list(enumerate(clustered(8_000, 53).tolist()))
     index, asking = VectorIndex.build(documents(spark, rows, VECTORS), 3_000), rows[::10]
-    curve = index.recall_by_probes(documents(spark, asking[::2], VECTORS), trials=200)
-    probes = int(np.searchsorted(curve, 0.95)) + 1
+    probes = index.probes_for(documents(spark, asking[::2], VECTORS), trials=200)
     found = index.search(documents(spark, asking[1::2], VECTORS), 20, probes).collect()
-    assert index.sizes.sum() == len(rows) and probes <= len(index.sizes) / 8
+    assert index.root_sizes.sum() == len(rows) and probes <= len(index.root_sizes) / 8
     assert recall(found, brute_force(rows, asking[1::2], 20)) >= 0.9
 
 
-def test_probing_all_parts_in_small_tiles_is_exact_with_ties_and_a_hot_vector(spark):
+def test_large_parts_are_divided_and_a_saved_index_keeps_its_recall(spark, folder):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(12_000, 5)) @ chance.normal(size=(5, 16))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1)[:, None]).tolist()))
+    VectorIndex.build(documents(spark, rows, VECTORS), sample_rows=250, part_rows=200).save(folder)
+    index, asking = VectorIndex.load(folder), rows[::20]
+    sizes = [size for _, size in index.rows.groupBy("part").count().collect()]
+    assert index.root_sizes.max() > 1_000 and sum(sizes) == len(rows) and max(sizes) <= 400
+
+    probes = index.probes_for(documents(spark, asking[::2], VECTORS))
+    found = index.search(documents(spark, asking[1::2], VECTORS), 20, probes).collect()
+    assert probes < len(sizes) / 8 and recall(found, brute_force(rows, asking[1::2], 20)) >= 0.9
+
+
+@pytest.mark.parametrize("part_rows", [2_000, 30])
+def test_probing_all_parts_in_small_tiles_is_exact_with_ties_and_a_hot_vector(spark, part_rows):
     vectors = np.random.default_rng(1).integers(-2, 3, (600, 5)) + 0.5
     vectors[::3] = 2.5
     rows = list(enumerate(vectors.tolist(), -300))
-    index = VectorIndex.build(documents(spark, rows, VECTORS), sample_rows=64)
-    found = index.search(documents(spark, rows[::7], VECTORS), 9, len(index.sizes), tile_rows=50)
+    index = VectorIndex.build(documents(spark, rows, VECTORS), 64, part_rows)
+    found = index.search(documents(spark, rows[::7], VECTORS), 9, probes=100, tile_rows=50)
+    assert bool(index.levels) == (part_rows == 30)
     assert in_order(found) == in_order(brute_force(rows, rows[::7], 9))
 
 
-def test_a_query_probes_on_until_it_has_enough_rows(spark):
+@pytest.mark.parametrize("sizes", [{}, {"sample_rows": 50, "part_rows": 40}])
+def test_a_query_probes_on_until_it_has_enough_rows(spark, sizes):
     rows = documents(spark, list(enumerate(clustered(256, 16).tolist())), VECTORS)
-    found = VectorIndex.build(rows).search(rows, count=100, probes=1)
+    found = VectorIndex.build(rows, **sizes).search(rows, count=100, probes=1)
     assert found.count() == 256 * 100
 
 
