@@ -9,7 +9,7 @@ thus crosses the network once, in small pieces; all later steps move recipes.
 Texts are compared after each run of ASCII white space has become one space; nothing is trimmed.
 Null and empty texts are equal. Of equal texts the smallest id stays, and a null id comes last. Rows
 that repeat both id and text are reported once, but all count in `group_size`. An empty table gives
-an empty result.
+an empty result. A very long text is compared whole, and moves in chunks like any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window

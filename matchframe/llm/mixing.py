@@ -9,7 +9,8 @@ source ends within half a document of its target. All draws are hashes of the ro
 
 A document's size is its number of words, runs of anything but ASCII white space. Null and blank
 texts have size 0 and keep the rate 1. The null source is a source like any other. Every input row
-takes part, whether or not its id is null or repeated, and an empty table gives an empty result.
+takes part, whether or not its id is null or repeated, and an empty table gives an empty result. A
+very long text is taken whole or not at all. Documents that tie for a copy get it in order of id.
 """
 
 import math

@@ -5,7 +5,8 @@ forward-backward marginals, weighted by length: the expected share of its charac
 It depends on the text alone.
 
 A null or empty text is scored as one empty line. Every input row gives one output row, whether or
-not its id is null or repeated, and an empty table gives an empty result.
+not its id is null or repeated, and an empty table gives an empty result. All lines of a very long
+text are scored.
 """
 
 import numpy as np

@@ -7,7 +7,8 @@ fingerprint 0, which links like any other. Equal fingerprints are searched once,
 documents have them.
 
 A group is named after its smallest id; a null id comes last. Every input row gives one output row,
-so repeated rows share a group. An empty table gives an empty result.
+so repeated rows share a group. An empty table gives an empty result. All shingles of a very long
+text vote.
 """
 
 import re

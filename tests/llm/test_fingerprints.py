@@ -1,5 +1,6 @@
 import itertools
 import random
+import string
 
 import pytest
 
@@ -85,6 +86,43 @@ def test_working_in_stretches_does_not_change_a_fingerprint(monkeypatch):
     assert fingerprint(text) == whole
 
 
+def plain_fingerprint(text):
+    """The definition, one character at a time in whole numbers."""
+    mask, golden, hashes = 2**32 - 1, 0x9E3779B1, []
+    for end in range(1, len(text) + 1):
+        value = 1
+        for character in text[max(end - 7, 0) : end].rjust(7, "\0"):
+            value = (value + ord(character)) * golden & mask
+        hashes.append((value ^ value >> 15) * golden & mask)
+    sums = [0, *itertools.accumulate(hashes)]
+
+    def signature(block):
+        low = [at for at, value in enumerate(hashes[:-1]) if value < 2**32 // block]
+        ends = [at + 1 for at in low if hashes[at] not in hashes[max(at - block + 1, 0) : at]]
+        cuts, letters = [0], ""
+        for end in [*ends, len(text)] if text else []:
+            while end - cuts[-1] > 2 * block:
+                second = range(cuts[-1] + block + 1, cuts[-1] + 2 * block + 1)
+                ranks = [(hashes[at - 1], sums[at] - sums[at - block] & mask, at) for at in second]
+                cuts.append(min(ranks)[2])
+            cuts.append(end)
+        pieces = [sums[b] - sums[a] & mask for a, b in itertools.pairwise(cuts)]
+        for piece, run in itertools.groupby(pieces):
+            for _, shift in zip(run, itertools.cycle([26, 20, 14, 8, 2])):
+                letters += f"{string.ascii_letters}{string.digits}+/"[piece * golden >> shift & 63]
+        return letters
+
+    sizes = (3 << doublings for doublings in itertools.count())
+    block = next(one for one in sizes if 64 * one >= len(text) and len(signature(one)) <= 256)
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
+
+
+def test_fingerprints_equal_their_plain_definition(spark):
+    rows = [*odd_rows(), *[(n, prose(n, 3**n) * (7 - n)) for n in range(7)], (7, "ab" * 900 + "c")]
+    result = with_fingerprint(documents(spark, rows)).select("doc_id", "fingerprint")
+    assert in_order(result) == in_order((one, plain_fingerprint(text or "")) for one, text in rows)
+
+
 def test_odd_rows_get_the_fingerprint_of_their_text(spark):
     result = with_fingerprint(documents(spark, odd_rows()), output="hash").select("doc_id", "hash")
     assert in_order(result) == in_order((one, fingerprint(text or "")) for one, text in odd_rows())
