@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 _FIRST_MONTH = 8
 
+# Feeds put digits of the season ahead of a game's running number. Tables use them to keep a season's
+# games together; with ids of another kind they merely skip less.
+GAME_ID_ERA_SQL = "substring(game_id, -6, 2)"
+
 
 def season_label(start_year: Column) -> Column:
     """2021 gives "2021-22" and 1999 gives "1999-00"."""
@@ -18,6 +22,11 @@ def season_of(day: Column) -> Column:
     return season_label(F.year(day) - (F.month(day) < _FIRST_MONTH).cast("int"))
 
 
+def start_year_sql(day: str) -> str:
+    """The year in which a date's season began."""
+    return f"year({day}) - int(month({day}) < {_FIRST_MONTH})"
+
+
 def season_of_id(identifier: Column) -> Column:
     """The season in a feed's season id ("22021") or game id ("0022100445"); null for other text.
 

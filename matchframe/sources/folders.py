@@ -33,10 +33,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it does not exist."""
-        file_system, path = self._locate()
-        if not file_system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        """Those of `names` that are folders."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
@@ -73,6 +74,15 @@ class Folder:
         """Whether any version was begun here, finished or not."""
         return bool(self._versions())
 
+    @property
+    def number(self) -> int:
+        """The number of a version folder."""
+        return int(self.path.rpartition("/v")[2])
+
+    def _entries(self) -> list:
+        file_system, path = self._locate()
+        return list(file_system.listStatus(path)) if file_system.exists(path) else []
+
     def _versions(self) -> list[str]:
         return [name for name in self.names() if _VERSION.fullmatch(name)]
 

@@ -44,10 +44,11 @@ class Staged:
     As a context manager it gives its `rows`, and discards them at the end.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, partition_by: str | None = None):
         self._folder = scratch(frame.sparkSession, "staged")
         path = (self._folder / "rows").path
-        frame.write.option("parquet.enable.dictionary", False).parquet(path)
+        writer = frame.write.option("parquet.enable.dictionary", False)
+        writer.parquet(path, partitionBy=partition_by)
         self.rows = frame.sparkSession.read.schema(frame.schema).parquet(path)
 
     def discard(self) -> None:

@@ -1,12 +1,12 @@
 """Keyed Parquet tables that can be merged into safely.
 
 Plain Parquet cannot be overwritten while it is read, and an overwrite that stops midway loses
-rows. So every change writes the rows it adds or moves to a new version folder and then, as its
-last step, a small list of the folders that now make up the table. A stopped change is never seen,
+rows. So every change writes the rows it adds or moves to new partitions and then, as its last step,
+a small list of the finished partitions that now make up the table. A stopped change is never seen,
 and nothing is deleted. Only one job may write to a table at a time.
 
-A table with buckets has folders for each of them, and a merge reads only the buckets of the rows
-that it brings.
+Apart from that list, a table is ordinary partitioned Parquet. Reads hand Spark all finished
+partitions and a `where` on the partition columns, and Spark skips what it does not need.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchframe.operators.dedupe import newest
 from matchframe.session import TABLE_BUCKETS, setting
 from matchframe.sources.folders import Folder
 from matchframe.sources.scratch import checkpoint
 
-_CONTENTS = "_contents.json"
-_PART = "part"
-_LONGEST_PART = 40
+_CONTENTS = "_finished.json"
+_PLACE = _VERSION, _PART, _ZONE, _BUCKET = "in_version", "in_part", "in_zone", "in_bucket"
+# Stands for null, and for any text that would not make a safe folder name.
+_OTHER = "_"
 
 
 @dataclass(frozen=True)
@@ -43,54 +44,49 @@ class StoredTable:
     folder: Folder
     keys: Sequence[str]
     partition_by: str | None = None
-    """A SQL expression with few values, each of which gets folders of its own."""
+    """A SQL expression with few values, by which `between` reads ranges."""
     sort_by: Sequence[str] = ()
     """The order within files. The writer then decides, by its partitioning, what a file holds."""
     dictionaries: bool = True
     """Whether values repeat. If not, trying to build dictionaries doubles the time to write."""
     bucket_by: Sequence[str] = ()
     """SQL expressions of the keys, whose hash is a row's bucket; see `TABLE_BUCKETS`."""
+    zone_by: str | None = None
+    """A SQL expression of the keys that follows time, so that a day's rows meet few stored ones."""
 
     def exists(self) -> bool:
-        return self.folder.latest_version(_CONTENTS) is not None
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last finished change, or 0."""
+        latest = self.folder.latest_version(_CONTENTS)
+        return latest.number if latest else 0
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the returned frame."""
-        return self.between(None, None)
+        return self._scan(self._stored()).drop(*_PLACE)
 
     def between(self, first: str | None, last: str | None) -> DataFrame:
-        """The rows whose `partition_by` text lies in an inclusive range; None is an open end.
-
-        The folders of other values are not even listed.
-        """
-        contents = self._contents()
-        if contents is None:
-            raise FileNotFoundError(f"no table is stored in {self.folder.path}")
+        """The rows whose `partition_by` text lies in an inclusive range; None is an open end."""
 
-        def may_hold(folder: str) -> bool:
-            value = folder.partition("=")[2].partition(".")[0]
-            altered = "_" in value or len(value) == _LONGEST_PART
-            return altered or (first or value) <= value <= (last or value)
+        def within(text: Column) -> Column:
+            return F.lit(first is None or text >= first) & F.lit(last is None or text <= last)
 
-        rows = self._scan(contents.schema, list(filter(may_hold, contents.folders)))
-        value = F.expr(f"string({self.partition_by})")
-        rows = rows if first is None else rows.where(value >= first)
-        return rows if last is None else rows.where(value <= last)
+        parts = self._scan(self._stored()).where(within(F.col(_PART)) | (F.col(_PART) == _OTHER))
+        return parts.where(within(F.expr(f"string({self.partition_by})"))).drop(*_PLACE)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` before its first write."""
-        contents = self._contents()
-        return like.limit(0) if contents is None else self._scan(contents.schema, contents.folders)
+        return self.read() if self.exists() else like.limit(0)
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The buckets that `rows` fall in, and so all stored rows that can match them."""
-        contents = self._contents()
-        return self._scan(contents.schema, self._folders_near(rows, contents))
+        """The zones and buckets that `rows` fall in, and so all stored rows that can match them."""
+        return self._near(rows, self._stored()).drop(*_PLACE)
 
     def live_folders(self) -> list[str]:
         """The Parquet folders that hold the table now. A retention job may drop all others."""
         contents = self._contents()
-        return [(self.folder / name).path for name in contents.folders] if contents else []
+        return [(self._rows / name).path for name in contents.folders] if contents else []
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -119,20 +115,34 @@ class StoredTable:
         if not self.exists():
             self.replace(offered)
             return
-        known = self.near(rows).groupBy(*self.keys).agg(F.max("ingest_seq").alias("_stored_seq"))
+        contents = self._stored()
+        stored = self._near(rows, contents)
+        known = stored.groupBy(*self.keys).agg(F.max("ingest_seq").alias("_stored_seq"))
         compared = offered.join(known, list(self.keys), "left")
         newer = compared.where("_stored_seq IS NULL OR ingest_seq > _stored_seq")
         changes = checkpoint(newer.select(*rows.columns))
-        self.swap(changes.select(*self.keys), changes)
+        self._swap(changes.select(*self.keys), changes, stored, contents)
 
     def swap(self, stale: DataFrame, rows: DataFrame) -> None:
         """Take out the stored rows that match `stale` on all its columns, and add `rows`.
 
-        Only the folders that hold such rows are rewritten.
+        Only the partitions that hold such rows are rewritten.
         """
-        contents = self._contents() or self._empty(rows)
-        touched = self._holding(stale, contents)
-        staying = self._scan(contents.schema, touched).join(stale, stale.columns, "left_anti")
+        if contents := self._contents():
+            self._swap(stale, rows, self._near(stale, contents), contents)
+        else:
+            self.replace(rows)
+
+    @property
+    def _rows(self) -> Folder:
+        return self.folder / "rows"
+
+    def _swap(self, stale: DataFrame, rows: DataFrame, near: DataFrame, contents: _Contents) -> None:
+        folder = F.format_string("/".join(f"{name}=%s" for name in _PLACE), *_PLACE)
+        holding = near.join(stale, stale.columns, "left_semi").select(folder).distinct()
+        touched = [name for (name,) in holding.collect()]
+        rewritten = near.where(folder.isin(touched)).drop(*_PLACE)
+        staying = rewritten.join(stale, stale.columns, "left_anti")
         merged = rows.unionByName(staying, allowMissingColumns=True)
         untouched = list(set(contents.folders) - set(touched))
         self._commit(merged, _Contents(merged.schema, untouched, contents.buckets))
@@ -141,48 +151,38 @@ class StoredTable:
         buckets = setting(self.folder.spark, TABLE_BUCKETS) if self.bucket_by else 1
         return _Contents(like.schema, [], buckets)
 
-    def _folders_near(self, rows: DataFrame, contents: _Contents) -> list[str]:
-        if contents.buckets == 1:
-            return contents.folders
-        wanted = rows.select(self._bucket(contents.buckets)).distinct().collect()
-        endings = tuple(ending for (ending,) in wanted)
-        return [name for name in contents.folders if name.endswith(endings)]
+    def _near(self, rows: DataFrame, contents: _Contents) -> DataFrame:
+        if self.zone_by is None and contents.buckets == 1:
+            return self._scan(contents)
+        own = F.concat_ws("/", _safe(self.zone_by), self._bucket(contents.buckets))
+        wanted = [place for (place,) in rows.select(own).distinct().collect()]
+        return self._scan(contents).where(F.concat_ws("/", _ZONE, _BUCKET).isin(wanted))
 
     def _bucket(self, buckets: int) -> Column:
-        """The ending of the folder names of a row's bucket."""
-        if buckets == 1:
-            return F.lit("")
-        return F.expr(f"concat('.', pmod(xxhash64({', '.join(self.bucket_by)}), {buckets}))")
-
-    def _holding(self, stale: DataFrame, contents: _Contents) -> list[str]:
-        if len(near := self._folders_near(stale, contents)) <= 1:
-            return near
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) AS folder"
-        stored = self._scan(contents.schema, near).selectExpr(*stale.columns, folder)
-        holding = stored.join(stale, stale.columns, "left_semi").select("folder").distinct()
-        return [name for (name,) in holding.collect()]
+        hashed = f"pmod(xxhash64({', '.join(self.bucket_by)}), {buckets})"
+        return _safe(hashed if buckets > 1 else None)
 
     def _commit(self, rows: DataFrame, kept: _Contents) -> None:
-        version = self.folder.next_version()
-        placed = rows.select("*", F.concat(self._part(), self._bucket(kept.buckets)).alias(_PART))
+        version = self.folder.next_version().created()
+        target = (self._rows / f"{_VERSION}={version.number}").path
+        values = _safe(self.partition_by), _safe(self.zone_by), self._bucket(kept.buckets)
+        place = dict(zip(_PLACE[1:], values, strict=True))
+        placed = rows.select("*", *[value.alias(name) for name, value in place.items()])
         if self.sort_by:
-            placed = placed.sortWithinPartitions(_PART, *self.sort_by)
-        elif self.partition_by or kept.buckets > 1:
-            placed = placed.hint("rebalance", _PART)
+            placed = placed.sortWithinPartitions(*place, *self.sort_by)
+        elif self.partition_by or self.zone_by or kept.buckets > 1:
+            placed = placed.hint("rebalance", *place)
         writer = placed.write.option("parquet.enable.dictionary", self.dictionaries)
-        writer.partitionBy(_PART).parquet(version.path)
-        version_name = version.path.rpartition("/")[2]
-        written = [f"{version_name}/{name}" for name in version.names() if name.startswith(_PART)]
-        contents = {"schema": kept.schema.jsonValue(), "folders": sorted(kept.folders + written)}
-        version.write_text(_CONTENTS, json.dumps({**contents, "buckets": kept.buckets}))
-
-    def _part(self) -> Column:
-        """A row's folder name. The column itself stays in the files, where any text is safe."""
-        if self.partition_by is None:
-            return F.lit("all")
-        short = f"left(string({self.partition_by}), {_LONGEST_PART})"
-        safe = f"regexp_replace({short}, '[^0-9A-Za-z-]', '_')"
-        return F.expr(f"coalesce(nullif({safe}, ''), '_')")
+        writer.partitionBy(*place).parquet(target)
+        files = self.folder.spark.read.schema(f"{_PART} string").parquet(target).inputFiles()
+        written = {"/".join(file.split("/")[-1 - len(_PLACE) : -1]) for file in files}
+        listed = {"schema": kept.schema.jsonValue(), "folders": sorted([*kept.folders, *written])}
+        version.write_text(_CONTENTS, json.dumps({**listed, "buckets": kept.buckets}))
+
+    def _stored(self) -> _Contents:
+        if (contents := self._contents()) is None:
+            raise FileNotFoundError(f"no table is stored in {self.folder.path}")
+        return contents
 
     def _contents(self) -> _Contents | None:
         version = self.folder.latest_version(_CONTENTS)
@@ -191,8 +191,19 @@ class StoredTable:
         listed = json.loads(version.read_text(_CONTENTS))
         return _Contents(**{**listed, "schema": StructType.fromJson(listed["schema"])})
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
+    def _scan(self, contents: _Contents) -> DataFrame:
+        """All rows, with the partition columns."""
+        spark, place = self.folder.spark, [StructField(name, StringType()) for name in _PLACE]
+        schema = StructType([*contents.schema, *place])
+        if not contents.folders:
             return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(*[(self.folder / name).path for name in folders])
+        reader = spark.read.schema(schema).option("basePath", self._rows.path)
+        return reader.parquet(*[(self._rows / name).path for name in contents.folders])
+
+
+def _safe(expression: str | None) -> Column:
+    """A value as a partition's name. Its columns stay in the files, where any text is safe."""
+    if expression is None:
+        return F.lit("all")
+    text = F.expr(expression).cast("string")
+    return F.when(text.rlike(r"\A[0-9A-Za-z-]{1,40}\z"), text).otherwise(_OTHER)

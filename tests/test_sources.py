@@ -1,15 +1,19 @@
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from matchframe.plans.ingest.warehouse import stored_boxscores
 from matchframe.session import TABLE_BUCKETS
+from matchframe.sources import views
 from matchframe.sources.csv_files import export_csv, read_csv
 from matchframe.sources.folders import Folder
 from matchframe.sources.landing import Landing
 from matchframe.sources.scratch import Staged, scratch, shared_folder
 from matchframe.sources.store import StoredTable
+from matchframe.sources.tables import Tables
 from tests import builders
 from tests.awkward import NUMBERS, TEXTS
 from tests.comparison import assert_same_rows
@@ -25,6 +29,15 @@ def stored_rows(table: StoredTable) -> list[tuple]:
     return sorted(table.read().select("id", "season", "ingest_seq").collect())
 
 
+def partition_filters(frame, capsys) -> str:
+    frame.explain("formatted")
+    return " ".join(re.findall(r"PartitionFilters: .*", capsys.readouterr().out))
+
+
+def folders_read(frame) -> set[str]:
+    return {str(Path(file).parent) for (file,) in frame.selectExpr("input_file_name()").collect()}
+
+
 @pytest.fixture
 def table(spark, folder) -> StoredTable:
     stored = StoredTable(folder / "a table", ["id"], "season")
@@ -47,12 +60,12 @@ def test_a_merge_rewrites_only_the_folders_with_replaced_rows(spark, table):
 def test_a_merge_of_one_key_reads_and_rewrites_only_its_bucket(spark, folder, configure):
     configure({TABLE_BUCKETS: 8})
     table = StoredTable(folder, ["id"], "season", bucket_by=["id"])
-    table.replace(rows(spark, *[(str(one), f"season {one % 2}", 1) for one in range(200)]))
-    change, before = rows(spark, ("7", "season 1", 2)), set(table.live_folders())
-    own = {Path(file).parent.name for file in table.near(change).inputFiles()}
+    table.replace(rows(spark, *[(str(one), f"season-{one % 2}", 1) for one in range(200)]))
+    change, before = rows(spark, ("7", "season-1", 2)), set(table.live_folders())
+    own = [Path(name).name for name in folders_read(table.near(change))]
     assert (len(before), len(own)) == (16, 2)
     # The other buckets are corrupted on purpose: reading any of them would fail.
-    for file in Path(folder.path).glob("*/*/*.parquet"):
+    for file in Path(folder.path).rglob("*.parquet"):
         if file.parent.name not in own:
             file.write_text("not Parquet")
 
@@ -146,13 +159,49 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_season_range_lists_only_its_own_folders(spark, folder, configure):
+def test_a_season_range_reads_only_its_own_folders(spark, folder, configure, capsys):
     configure({TABLE_BUCKETS: 2})
     seasons = ["2019-20", "2020-21", "2021-22", "2022-23", "2020/21", "2023/24", None]
     table = StoredTable(folder / "games", ["id"], "season", bucket_by=["id"])
     table.replace(spark.createDataFrame(list(enumerate(seasons)), "id int, season string"))
-    chosen = table.between("2020-21", "2021-22")
-    assert sorted(row.id for row in chosen.collect()) == [1, 2, 4]
-    assert not [name for name in chosen.inputFiles() if "=2019-20" in name or "=2022-23" in name]
     assert sorted(row.id for row in table.between(None, "2020-21").collect()) == [0, 1]
     assert table.read().count() == len(seasons)
+    # Two seasons are corrupted on purpose: reading either of them would fail.
+    for season in ("2019-20", "2022-23"):
+        (file,) = Path(folder.path).glob(f"**/*={season}/**/*.parquet")
+        file.write_text("not Parquet")
+    chosen = table.between("2020-21", "2021-22")
+    assert sorted(row.id for row in chosen.collect()) == [1, 2, 4]
+    assert "in_part" in partition_filters(chosen, capsys)
+
+
+def test_a_batch_of_recent_games_meets_a_small_share_of_the_log(spark, folder, small_dir, capsys):
+    log, table = Tables.at(spark, small_dir).boxscores("basic"), stored_boxscores(folder, "basic")
+    table.upsert(log)
+    near = table.near(log.orderBy(log.game_date.desc(), "ingest_seq").limit(100))
+    assert 0 < near.count() < 0.12 * table.read().count()
+    assert "in_zone" in partition_filters(near, capsys)
+
+
+def test_a_new_session_finds_the_finished_tables_of_all_jobs(spark, folder, table, monkeypatch):
+    StoredTable(folder / "job" / "state", ["id"]).replace(rows(spark, ("a", None, 1)))
+    table.upsert(rows(spark, ("c", "2021-22", 6)))
+    export_csv(rows(spark), folder / "reports" / "nothing")
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "write_text", lambda *_: None)
+        table.replace(rows(spark))
+        StoredTable(folder / "unfinished", ["id"]).replace(rows(spark))
+
+    later = Folder(spark.newSession(), folder.path)
+    columns = ["id string", "season string", "ingest_seq bigint"]
+    listed = [("a_table", 2, 3, columns), ("job_state", 1, 1, columns)]
+    assert views.list_tables(later).collect() == listed
+    text = "SELECT id FROM a_table JOIN job_state USING (id) WHERE a_table.season = :season"
+    assert views.run_sql(later, text, season="2021-22").collect() == [("a",)]
+    assert [row.table_name for row in views.list_tables(later / "job").collect()] == ["state"]
+
+
+def test_two_tables_cannot_share_a_name(spark, folder, table):
+    StoredTable(folder / "a" / "table", ["id"]).replace(table.read())
+    with pytest.raises(ValueError, match="both a_table"):
+        views.find_tables(folder)
