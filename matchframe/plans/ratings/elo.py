@@ -3,7 +3,7 @@
 Every game couples two teams, so a league's games depend on each other in time order. Leagues of
 ordinary size are streamed through tasks that remember one number per team; see `waves`. A league
 with too many games or teams for that, or with several times an average task's games, is spread over
-the cluster by team; see `sweeps`.
+the cluster by team, provided that it has the teams to play many games at once; see `sweeps`.
 
 A league's `era` counts its changes of season. A team's rating is kept with the era of its last
 game and regressed when it is next needed, so a new season never has to touch all teams.
@@ -21,7 +21,7 @@ from matchframe.operators.dedupe import first_per_key
 from matchframe.plans.ratings.rules import STANDARD, EloRules, stacked
 from matchframe.plans.ratings.sweeps import ORDER, rate_in_sweeps, team_key_sql
 from matchframe.plans.ratings.waves import Eras, Numbering, Ratings
-from matchframe.session import MAX_REPLAY_ROWS, setting, small_frame
+from matchframe.session import MAX_REPLAY_ROWS, MIN_SPREAD_TEAMS, setting, small_frame
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint
 from matchframe.sources.tables import Tables
@@ -60,7 +60,8 @@ def large_among(appearances: DataFrame) -> DataFrame | None:
     sizes = appearances.groupBy("league").agg(
         F.count("*").alias("sides"), F.approx_count_distinct("team").alias("teams")
     )
-    large = checkpoint(sizes.where(f"sides > {most_rows} OR teams > {_MOST_TEAMS}"))
+    heavy = f"sides > {most_rows} AND teams >= {setting(spark, MIN_SPREAD_TEAMS)}"
+    large = checkpoint(sizes.where(f"{heavy} OR teams > {_MOST_TEAMS}"))
     return None if large.isEmpty() else large.select("league")
 
 
@@ -100,8 +101,13 @@ def replay_variants(
         rated = _rate_in_order(games, start, stacked(variants))
     else:
         rated = _rate_by_size(checkpoint(games), start, stacked(variants), large_leagues)
+    return with_outcomes(rated.select(*games.columns, "era", "home", "away"), variants)
+
+
+def with_outcomes(rated: DataFrame, variants: Sequence[EloRules]) -> DataFrame:
+    """Replace the arrays `home` and `away` of ratings before a game by a row per variant."""
     outcomes = F.array(*[_outcome(number, rules) for number, rules in enumerate(variants)])
-    return rated.select(*games.columns, "era", F.inline(outcomes))
+    return rated.select(*rated.drop("home", "away").columns, F.inline(outcomes))
 
 
 def team_ratings(rated: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Elo for leagues with more games and teams than one task should see.
 
-If its opponents' ratings were known, a team's whole history could be rated on its own. So teams are
+If its opponents' ratings were known, a team's games could be rated on their own. So teams are
 spread over the cluster and rated against a guess of those ratings, and each result is passed to the
-opponent as a better guess: one shuffle per sweep, over all days at once. A wrong guess moves a
+opponent as a better guess: one shuffle per sweep, over many days at once. A wrong guess moves a
 rating by only a few hundredths of its error, and only later games can feel it, so the errors die
 out. The number of sweeps follows the games per team, not the days, teams or games of the league.
 
+The calendar is therefore cut into windows of a fixed number of games per team. Only one window is
+in the shuffle at a time; of the games behind it, nothing but each team's standing is left. So the
+shuffles that a game goes through do not grow with the length of the history.
+
 What stays sequential is one team's own history.
 """
 
 from collections.abc import Iterable, Iterator
+from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.arrays import from_matrix, to_matrix
+from matchframe.operators.dedupe import first_per_key
 from matchframe.plans.ratings.rules import EloRules
 from matchframe.plans.ratings.waves import Numbering, Ratings
+from matchframe.session import SWEEP_WINDOW_GAMES, setting
 from matchframe.sources.scratch import Staged
 
 ORDER = ("game_date", "played", "game_id")
@@ -36,18 +44,66 @@ def team_key_sql(team: str) -> str:
 
 def rate_in_sweeps(games: DataFrame, start: DataFrame, rules: EloRules) -> DataFrame:
     """Add `era` and the arrays `home` and `away` of ratings before the game, one per variant."""
+    borders = _window_borders(games)
+    window = F.size(F.filter(F.lit(borders).cast("array<date>"), lambda day: day < F.col("game_date")))
+    same = F.array_repeat("elo", len(rules.entry_rating)).alias("own")
+    standings, rated = Staged(start.select("league", "team", same, "era")), []
+    with Staged(_with_eras(games, start).withColumn("window", window), "window") as calendar:
+        for number in range(len(borders) + 1):
+            with standings as known:
+                due = calendar.where(F.col("window") == number).drop("window")
+                rated.append(_settle(due, known, rules))
+                if number < len(borders):
+                    standings = Staged(_standings_after(rated[-1], known, rules))
+    return reduce(DataFrame.union, rated)
+
+
+def _window_borders(games: DataFrame) -> list[date]:
+    """The last day of every window but the last. A day counts as in its busiest league."""
+    sides = games.selectExpr("league", "season", "game_date", "explode(array(home_team, away_team))")
+    teams = sides.groupBy("league", "season").agg(F.approx_count_distinct("col").alias("teams"))
+    days = sides.groupBy("league", "season", "game_date").count().join(teams, ["league", "season"])
+    loads = sorted(days.groupBy("game_date").agg(F.expr("max(count / teams)")).collect())
+    before = np.cumsum([0, *(load for _, load in loads)])[:-1]
+    windows = before // setting(games.sparkSession, SWEEP_WINDOW_GAMES)
+    return [loads[place][0] for place in np.flatnonzero(np.diff(windows))]
+
+
+def _settle(games: DataFrame, standings: DataFrame, rules: EloRules) -> DataFrame:
+    """Sweep the games of a window until their ratings no longer move."""
     guess = F.lit(rules.entry_rating.tolist()).cast("array<double>")
-    sides = _with_eras(games, start).selectExpr("*", "explode(array(true, false)) AS at_home")
+    sides = games.selectExpr("*", "explode(array(true, false)) AS at_home")
     sides = sides.withColumns({"own": guess, "rival": guess, "settled": F.lit(False)})
-    saved = start.selectExpr("league", "team AS home_team", "true AS at_home", "elo", "era")
-    state = Staged(sides.unionByName(saved, allowMissingColumns=True))
-    while not state.rows.where("NOT settled").isEmpty():
-        with state as rows:
-            for _ in range(_SWEEPS_PER_CHECK):
-                rows = _sweep(rows, rules)
-            state = Staged(rows)
-    home_sides = state.rows.where("at_home AND elo IS NULL")
-    return home_sides.selectExpr(*games.columns, "era", "own AS home", "rival AS away")
+    saved = standings.selectExpr("league", "team AS home_team", "true AS at_home", "own", "era")
+    rows, state = sides.unionByName(saved, allowMissingColumns=True), None
+    while state is None or not rows.where("NOT settled").isEmpty():
+        for _ in range(_SWEEPS_PER_CHECK):
+            rows = _sweep(rows, rules)
+        superseded, state = state, Staged(rows)
+        rows = state.rows
+        if superseded:
+            superseded.discard()
+    home_sides = rows.where("at_home AND played IS NOT NULL")
+    return home_sides.selectExpr(*games.columns, "own AS home", "rival AS away")
+
+
+def _standings_after(rated: DataFrame, earlier: DataFrame, rules: EloRules) -> DataFrame:
+    """Every team's ratings after its last game so far, with that game's era."""
+
+    @F.arrow_udf("array<double>")
+    def home_gain(home: pa.Array, away: pa.Array, margin: pa.Array, won: pa.Array) -> pa.Array:
+        before = to_matrix(home), to_matrix(away)
+        outcome = (one.cast("double").to_numpy(False)[:, None] for one in (margin, won))
+        return from_matrix(rules.home_gain(*before, *outcome, rules.home_win_prob(*before)))
+
+    sides = """inline(array(
+        struct(home_team AS team, zip_with(home, gain, (elo, points) -> elo + points) AS own),
+        struct(away_team AS team, zip_with(away, gain, (elo, points) -> elo - points) AS own)))"""
+    moved = rated.where("played").withColumn("gain", home_gain("home", "away", "margin", "home_win"))
+    after = moved.selectExpr("league", "era", "game_date", "game_id", sides)
+    both = after.unionByName(earlier, allowMissingColumns=True)
+    latest = first_per_key(both, ["league", "team"], "game_date DESC, game_id DESC")
+    return latest.select(*earlier.columns)
 
 
 def _sweep(sides: DataFrame, rules: EloRules) -> DataFrame:
@@ -57,12 +113,13 @@ def _sweep(sides: DataFrame, rules: EloRules) -> DataFrame:
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ratings = Numbering(), Ratings(rules)
         for batch in batches:
-            teams, saved = number(batch["team"]), batch["elo"].is_valid().to_numpy(False)
+            teams, saved = number(batch["team"]), batch["played"].is_null().to_numpy(False)
             eras = batch["era"].to_numpy()
             ratings.extend(len(number))
-            ratings.elo[teams[saved]] = batch["elo"].drop_null().to_numpy()[:, None]
-            ratings.since[teams[saved]] = eras[saved]
-            yield batch.filter(saved).select(names)
+            if saved.any():
+                ratings.elo[teams[saved]] = to_matrix(batch["own"].filter(saved))
+                ratings.since[teams[saved]] = eras[saved]
+                yield batch.filter(saved).select(names)
             if saved.all():
                 continue
             games = batch.filter(~saved)

@@ -16,10 +16,19 @@ Result = TypeVar("Result")
 MAX_GROUP_ROWS = "spark.matchframe.maxGroupRows"
 # Box-score rows of one league above which its Elo ratings are spread over the cluster by team.
 MAX_REPLAY_ROWS = "spark.matchframe.maxReplayRows"
+# Teams below which a league is never spread: it cannot rate more games at once than it has pairs.
+MIN_SPREAD_TEAMS = "spark.matchframe.minSpreadTeams"
+# Games per team that a spread league rates together; earlier ones have left the shuffle by then.
+SWEEP_WINDOW_GAMES = "spark.matchframe.sweepWindowGames"
 # The buckets of a stored table that is created from now on; by default one for every 16 cores.
 TABLE_BUCKETS = "spark.matchframe.tableBuckets"
 
-_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_REPLAY_ROWS: 10_000_000}
+_DEFAULTS = {
+    MAX_GROUP_ROWS: 1_000_000,
+    MAX_REPLAY_ROWS: 10_000_000,
+    MIN_SPREAD_TEAMS: 2_000,
+    SWEEP_WINDOW_GAMES: 100,
+}
 _CORES_PER_BUCKET = 16
 _CONCURRENT_JOBS = 8
 _SESSION_SETTINGS = {

@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.plans.cleaning.games import finished_games, results
-from matchframe.plans.ratings import elo, jobs
+from matchframe.plans.ratings import elo, jobs, sweeps
 from matchframe.plans.ratings.rules import STANDARD, EloRules
-from matchframe.session import MAX_REPLAY_ROWS, small_frame
+from matchframe.session import MAX_REPLAY_ROWS, MIN_SPREAD_TEAMS, SWEEP_WINDOW_GAMES, small_frame
 from matchframe.sources.csv_files import read_csv
 from tests import builders
 from tests.builders import OPENING_DAY, game
 from tests.comparison import assert_same_rows
 
+RESULT = """league string, game_id string, season string, game_date date,
+    home_team string, away_team string, margin int, home_win int"""
 # Teams play twice a day, a game is tied, and the season changes back and forth within a day.
 GAMES = [
     *game("1", 0, "A", "B", season="2022-23"),
@@ -48,18 +50,19 @@ def test_a_large_league_is_rated_in_sweeps_to_the_same_result(spark, configure):
     assert elo.large_leagues(tables) is None
     streamed = elo.replay(games, large_leagues=None, **inputs)
 
-    configure({MAX_REPLAY_ROWS: 2})
+    configure({MAX_REPLAY_ROWS: 2, MIN_SPREAD_TEAMS: 2, SWEEP_WINDOW_GAMES: 1})
     large = elo.large_leagues(tables)
     assert large.collect() == [("east",)]
     assert_same_rows(elo.replay(games, large_leagues=large, **inputs), streamed)
 
 
-def test_a_league_of_several_average_tasks_is_large(spark, configure):
+def test_a_league_of_several_average_tasks_is_spread_if_it_has_many_teams(spark, configure):
     configure({"spark.sql.shuffle.partitions": 200})
     league = "IF(id % 10 = 0, 'open', string(id % 300)) AS league"
-    appearances = spark.range(600_000).selectExpr(league, "string(id % 7) AS team")
+    appearances = spark.range(600_000).selectExpr(league, "string(id % 2999) AS team")
     assert elo.large_among(appearances).collect() == [("open",)]
     assert elo.large_among(appearances.where("league != 'open'")) is None
+    assert elo.large_among(appearances.selectExpr("league", "int(team) % 30 AS team")) is None
 
 
 def plain_replay(games: list[tuple], rules: EloRules) -> list[tuple[float, float]]:
@@ -86,13 +89,11 @@ def test_a_skewed_league_equals_a_plain_replay_in_few_jobs(spark, configure, lar
         day, margin = number // 10, int(chance.normal(2, 12))
         when = f"season {day // 100}", OPENING_DAY + timedelta(day)
         games.append((league, f"{number:05d}", *when, home, away, margin, int(margin > 0)))
-    schema = """league string, game_id string, season string, game_date date,
-        home_team string, away_team string, margin int, home_win int"""
     variants, group = [STANDARD, EloRules(100, "away")], f"replay {most_jobs}"
     leagues = small_frame(spark, large, "league string") if large else None
 
     spark.sparkContext.setJobGroup(group, "900 days of games")
-    rated = elo.replay_variants(small_frame(spark, games, schema), variants, large_leagues=leagues)
+    rated = elo.replay_variants(small_frame(spark, games, RESULT), variants, large_leagues=leagues)
     rows = rated.toPandas().sort_values(["variant", "game_id"])
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     expected = [pair for rules in variants for pair in plain_replay(games, rules)]
@@ -100,6 +101,33 @@ def test_a_skewed_league_equals_a_plain_replay_in_few_jobs(spark, configure, lar
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= most_jobs
 
 
+def test_shuffles_per_game_do_not_grow_with_the_history(spark, configure, monkeypatch):
+    configure({SWEEP_WINDOW_GAMES: 7, "spark.sql.shuffle.partitions": 2})
+    chance, games = np.random.default_rng(2), []
+    for day in range(21):
+        for home, away in chance.permutation(8).astype(str).reshape(-1, 2):
+            when, margin = (f"season {day // 5}", OPENING_DAY + timedelta(day)), day % 9 - 4
+            games.append(("open", f"{len(games):04d}", *when, home, away, margin, int(margin > 0)))
+    settle, sweep, windows = sweeps._settle, sweeps._sweep, []
+
+    def counted_sweep(*arguments):
+        windows[-1]["sweeps"] += 1
+        return sweep(*arguments)
+
+    def counted_window(due, *more):
+        windows.append({"games": due.count(), "sweeps": 0})
+        return settle(due, *more)
+
+    monkeypatch.setattr(sweeps, "_sweep", counted_sweep)
+    monkeypatch.setattr(sweeps, "_settle", counted_window)
+    large = small_frame(spark, [("open",)], "league string")
+    rated = elo.replay(small_frame(spark, games, RESULT), large_leagues=large).toPandas()
+    after = rated.sort_values("game_id")[["home_rating_after", "away_rating_after"]]
+    np.testing.assert_allclose(after, plain_replay(games, STANDARD), 1e-12)
+    assert [window["games"] for window in windows] == [28] * 3
+    assert max(window["sweeps"] for window in windows) <= 12
+
+
 def test_resuming_writes_a_snapshot_that_keeps_idle_teams(spark, folder):
     tables = builders.tables(spark, team_basic_boxscores=GAMES)
     saved = jobs.save_snapshot(tables, "2022-23", folder)
