@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
-Corrections come years late, so there are no watermarks: state lives in stored tables, which each
-batch merges into. A batch may be applied twice without effect, so resuming from the stream's
-checkpoint neither loses nor doubles anything.
+Corrections come years late, so there are no watermarks: history lives in stored tables, which each
+batch merges into, and running ratings in Spark's state store. A batch may be applied twice without
+effect, so resuming from the stream's checkpoint neither loses nor doubles anything.
 """

@@ -1,24 +1,34 @@
 """Elo ratings kept current from a stream of results.
 
-A league whose games come in order goes on from its teams' current ratings, and no history is read.
-After a late, corrected or withdrawn game, the league is replayed from the first day that changed,
-starting from the ratings stored for the games before.
+A first stream pairs box-score rows into games, and posts the games that changed. A second one rates
+them from each league's checkpointed state (see `league_state`), without reading any ratings. After
+a late, corrected or withdrawn game, the league is replayed from the first day that changed,
+starting from the ratings stored for the games before, and its new standings are posted back to the
+state. A league with too many games in a batch, or too many teams, for one task takes that way too.
+
+Events may be posted twice and batches applied twice: a game that is seen again looks late.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.operators.dedupe import first_per_key
 from matchframe.plans.cleaning.games import results
 from matchframe.plans.ratings import elo
+from matchframe.plans.ratings.rules import STANDARD
+from matchframe.session import MAX_GROUP_ROWS, setting
 from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint
 from matchframe.sources.store import StoredTable
-from matchframe.streaming.game_log import MONTH, GameChanges, ResultLog, result_stream
+from matchframe.streaming.game_log import BY_DATE, GameChanges, ResultLog, result_stream
 from matchframe.streaming.inbox import Inbox, drain
+from matchframe.streaming.league_state import EVENT_SCHEMA, as_events, rate_in_state
 
 _TEAM = ["league", "team"]
 _GAME = [*GAME_KEY, "season", "game_date", "home_team", "away_team", "margin", "home_win"]
+_DATED = [*GAME_KEY, "game_date"]
+_EVENTS = "events"
 
 # What a team's row needs besides its rating to be continued.
 RUNNING_COLUMNS = ("last_game_date", "season", "era")
@@ -26,53 +36,111 @@ RUNNING_COLUMNS = ("last_game_date", "season", "era")
 
 def track_ratings(inbox: Inbox, aliases: DataFrame, warehouse: Folder) -> StoredTable:
     """Take in the results that have landed; return the table of every team's current rating."""
-    state = warehouse / "live_ratings"
-    history = StoredTable(state / "game_ratings", GAME_KEY, "season", bucket_by=[MONTH])
-    current = StoredTable(state / "teams", _TEAM, bucket_by=["league"])
-
-    def apply(batch: DataFrame) -> None:
-        changes = ResultLog(state, aliases).changes(batch)
-        if current.exists():
-            _rerate(history, current, changes)
+    state, most_rows = warehouse / "live_ratings", setting(warehouse.spark, MAX_GROUP_ROWS)
+    history = StoredTable(state / "game_ratings", _DATED, **BY_DATE)
+    current, queue = StoredTable(state / "teams", _TEAM, bucket_by=["league"]), Inbox(state)
+
+    def post(events: DataFrame, around: DataFrame | None = None) -> None:
+        rows = as_events(events).withColumn("around", F.lit(False))
+        if around is not None:
+            rows = rows.union(as_events(around).withColumn("around", F.lit(True)))
+        queue.deliver(_EVENTS, rows)
+
+    def pair(batch: DataFrame) -> None:
+        games = checkpoint(_changed_games(ResultLog(state, aliases).changes(batch)))
+        large = games.groupBy("league").count().where(F.col("count") > most_rows)
+        notices = as_events(large.selectExpr("league", "'spread' AS kind"))
+        small = as_events(games.join(large, "league", "left_anti"))
+        post(small.union(notices), around=games.join(large, "league", "left_semi"))
+
+    def keep(batch: DataFrame) -> None:
+        answers = checkpoint(_with_dates(batch))
+        before = ["era", "array(home) AS home", "array(away) AS away"]
+        in_order = answers.where("kind = 'rated'").selectExpr(*_GAME, "true AS played", *before)
+        rated = elo.with_outcomes(in_order, [STANDARD]).drop("variant")
+        teams, stale = _standings(answers.where("kind = 'team'")), rated.select(*_DATED)
+        tickets = answers.where("kind = 'ticket'").select("league", "kind", "serial")
+        if replays := not tickets.isEmpty():
+            news = answers.where("kind IN ('game', 'withdrawn')")
+            known = current.near(tickets) if current.exists() else teams
+            known = known.join(tickets, "league", "left_semi")
+            outdated, replayed, standings = _rerate(history.read_or_empty(rated), known, news)
+            stale, rated = stale.union(outdated), rated.unionByName(replayed)
+            teams = teams.unionByName(standings)
+        elif answers.isEmpty():
             return
-        history.replace(_replay(results(changes.games), start=None))
-        current.replace(_summed(_team_games(history.read())))
-
-    drain(result_stream(inbox), state / "progress", apply)
+        history.swap(stale, rated)
+        current.swap(answers.select("league").distinct(), teams)
+        if replays:
+            post(_answer(tickets, standings, most_rows))
+
+    drain(result_stream(inbox), state / "progress", pair)
+    events = queue.stream(_EVENTS, f"{EVENT_SCHEMA}, around boolean")
+    followed = rate_in_state(events.where("NOT around").drop("around"), most_rows)
+    drain(followed.union(events.where("around").drop("around")), state / "league_states", keep)
     return current
 
 
-def _rerate(history: StoredTable, current: StoredTable, changes: GameChanges) -> None:
-    touched, games = changes.touched, results(changes.games).select(*_GAME)
-    leagues, stale = touched.select("league").distinct(), games.select(*GAME_KEY, "game_date")
-    teams = checkpoint(current.near(leagues).join(leagues, "league", "left_semi"))
+def _changed_games(changes: GameChanges) -> DataFrame:
+    """An event per game that counts now or may have counted before."""
+    earlier = changes.touched.groupBy(*GAME_KEY).agg(
+        F.expr("max(fetches) AS serial"), F.expr("min(IF(fetches > 2, game_date, NULL)) AS once")
+    )
+    games = earlier.join(results(changes.games), GAME_KEY, "left").selectExpr(
+        "*",
+        "nvl2(game_date, 'game', 'withdrawn') AS kind",
+        "unix_date(least(once, game_date)) AS since",
+        "unix_date(game_date) AS day",
+    )
+    return games.where("since IS NOT NULL").fillna(0, ["day", "home_win"])
+
+
+def _with_dates(events: DataFrame) -> DataFrame:
+    days = {"game_date": "day", "since": "since"}
+    dates = {name: F.date_from_unix_date(F.col(day).cast("int")) for name, day in days.items()}
+    numbers = {name: F.col(name).cast("int") for name in ("margin", "home_win", "era")}
+    return events.withColumns(dates | numbers)
+
+
+def _answer(tickets: DataFrame, standings: DataFrame, most_rows: int) -> DataFrame:
+    """The events with which replayed leagues go back into the state store, unless too large."""
+    large = standings.groupBy("league").count().where(2 * F.col("count") > most_rows)
+    tickets = tickets.join(large, "league", "left_anti")
+    teams = standings.join(tickets.drop("kind"), "league").selectExpr(
+        "*", "'team' AS kind", "last_game_id AS game_id", "unix_date(last_game_date) AS day"
+    )
+    # One file holds all of a league's answer, so that a stopped write cannot post half of it.
+    return as_events(tickets).union(as_events(teams)).repartition(F.xxhash64("league"))
+
+
+def _rerate(history: DataFrame, teams: DataFrame, news: DataFrame) -> tuple[DataFrame, ...]:
+    """The stored games that `news` outdate, the ratings that replace them, and the standings."""
+    news, teams = checkpoint(first_per_key(news, GAME_KEY, "serial DESC")), checkpoint(teams)
+    games = news.where("kind = 'game'").select(*_GAME)
+    stale = games.select(*_DATED)
     reached = teams.groupBy("league").agg(F.expr("max((last_game_date, last_game_id)) AS reached"))
-    counting = touched.where("fetches > 2 AND game_date IS NOT NULL").select(*stale.columns)
-    late = counting.union(stale).join(reached, "league").where("(game_date, game_id) <= reached")
-    upset = checkpoint(late.groupBy("league").agg(F.min("game_date").alias("since")))
+    late = news.join(reached, "league").where("(since, game_id) <= reached")
+    upset = checkpoint(late.groupBy("league").agg(F.min("since").alias("since")))
     if not upset.isEmpty():
-        rated = history.read().join(upset, "league")
+        rated = history.join(upset, "league")
         later = rated.where("game_date >= since")
-        games = checkpoint(games.union(later.join(touched, GAME_KEY, "left_anti").select(*_GAME)))
-        stale = stale.union(later.select(*stale.columns))
+        games = checkpoint(games.union(later.join(news, GAME_KEY, "left_anti").select(*_GAME)))
+        stale = stale.union(later.select(*_DATED))
         rewound = _summed(_team_games(rated.where("game_date < since")))
         teams = checkpoint(teams.join(upset, "league", "left_anti").unionByName(rewound))
-    rated = checkpoint(_replay(games, teams))
-    history.swap(stale, rated)
-    current.swap(leagues, _summed(teams.unionByName(_team_games(rated))))
-
-
-def _replay(games: DataFrame, start: DataFrame | None) -> DataFrame:
     sides = games.selectExpr("league", "explode(array(home_team, away_team)) AS team")
-    teams = sides if start is None else sides.union(start.select(*_TEAM))
-    return elo.replay(games, large_leagues=elo.large_among(teams), start=start)
+    large = elo.large_among(sides.union(teams.select(*_TEAM)))
+    rated = checkpoint(elo.replay(games, large_leagues=large, start=teams))
+    return stale, rated, checkpoint(_summed(teams.unionByName(_team_games(rated))))
 
 
 def _team_games(rated: DataFrame) -> DataFrame:
-    return elo.team_ratings(rated).selectExpr(
-        *_TEAM, "1L AS games", "game_id AS last_game_id", "elo",
-        "game_date AS last_game_date", "season", "era",
-    )
+    return _standings(elo.team_ratings(rated).selectExpr("*", "1L AS games"))
+
+
+def _standings(rows: DataFrame) -> DataFrame:
+    last_game = "game_id AS last_game_id", "elo", "game_date AS last_game_date"
+    return rows.selectExpr(*_TEAM, "games", *last_game, "season", "era")
 
 
 def _summed(rows: DataFrame) -> DataFrame:
