@@ -65,6 +65,35 @@ def with_features(
     return scan(frame, series, smoothing, report, schema, viewpoint)
 
 
+def with_states(
+    frame: DataFrame, series: Series, smoothing: Smoothing, start: DataFrame | None = None
+) -> DataFrame:
+    """Add to played rows the `games` so far and the `state`, a saved `History`, after each.
+
+    A series that has a `state` in `start` goes on from there.
+    """
+    names = frame.columns
+    schema = frame.selectExpr("*", "0L AS games", "binary(NULL) AS state").schema.toNullable()
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        history = None
+        for rows in _small_batches(batches, smoothing.chunk_rows):
+            parts = []
+            for opens, first, _, values in _stretches(rows, smoothing.width):
+                if opens:
+                    history = _resumed(rows, first, smoothing) or History(smoothing)
+                parts.append(history.trace(values))
+            states = np.concatenate(parts)
+            packed = pa.binary(states.itemsize * states.shape[1])
+            saved = pa.Array.from_buffers(packed, len(states), [None, pa.py_buffer(states.tobytes())])
+            added = [states[:, 0].astype(np.int64), saved.cast(pa.binary())]
+            played = rows.filter(_flags(rows, "played")).select(names)
+            yield pa.record_batch([*played.columns, *added], schema.names)
+
+    opening = None if start is None else start.selectExpr(*series.keys, f"state AS {_HISTORY}")
+    return _arranged(frame, series, smoothing, opening).mapInArrow(run, schema)
+
+
 def scan(
     frame: DataFrame,
     series: Series,
@@ -74,15 +103,29 @@ def scan(
     viewpoint: Viewpoint = before_each_row,
 ) -> DataFrame:
     """Let `report` turn each task's chunks of rows, with their means, into rows of `schema`."""
-    if series.split:
-        sliced = series.sliced(frame)
-        openings = _opening_histories(sliced, series, smoothing)
-        frame, series = sliced.unionByName(openings, allowMissingColumns=True), series.by_slice()
 
     def run(batches: Batches) -> Batches:
         return report(_chunks(batches, smoothing, viewpoint))
 
-    return series.arranged(frame).mapInArrow(run, schema)
+    return _arranged(frame, series, smoothing).mapInArrow(run, schema)
+
+
+def _arranged(
+    frame: DataFrame, series: Series, smoothing: Smoothing, openings: DataFrame | None = None
+) -> DataFrame:
+    """Each series or slice in order, behind a row with the history before it if there is one."""
+    if series.split:
+        frame = series.sliced(frame)
+        openings = _opening_histories(frame, series, smoothing, openings)
+        series = series.by_slice()
+    if openings is not None:
+        frame = frame.unionByName(openings, allowMissingColumns=True)
+    return series.arranged(frame)
+
+
+def _resumed(rows: pa.RecordBatch, place: int, smoothing: Smoothing) -> History | None:
+    saved = rows[_HISTORY][place].as_py() if _HISTORY in rows.schema.names else None
+    return History.from_bytes(smoothing, saved) if saved else None
 
 
 def _small_batches(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
@@ -107,11 +150,10 @@ def _stretches(rows: pa.RecordBatch, width: int) -> Iterator[tuple[bool, int, in
 def _chunks(batches: Batches, smoothing: Smoothing, viewpoint: Viewpoint) -> Chunks:
     history = None
     for rows in _small_batches(batches, smoothing.chunk_rows):
-        played, resumes = _flags(rows, "played"), _HISTORY in rows.schema.names
-        reported, parts = [], []
+        played, reported, parts = _flags(rows, "played"), [], []
         for opens, start, stop, values in _stretches(rows, smoothing.width):
-            if opens and resumes and (saved := rows[_HISTORY][start].as_py()):
-                history, start = History.from_bytes(smoothing, saved), start + 1
+            if opens and (saved := _resumed(rows, start, smoothing)):
+                history, start = saved, start + 1
             elif opens:
                 history = History(smoothing)
             wanted, points = viewpoint(played[start:stop])
@@ -123,8 +165,10 @@ def _chunks(batches: Batches, smoothing: Smoothing, viewpoint: Viewpoint) -> Chu
             yield rows if len(positions) == rows.num_rows else rows.take(positions), Means(*merged)
 
 
-def _opening_histories(sliced: DataFrame, series: Series, smoothing: Smoothing) -> DataFrame:
-    """For each slice of a series that has several, one row with the history before it.
+def _opening_histories(
+    sliced: DataFrame, series: Series, smoothing: Smoothing, start: DataFrame | None
+) -> DataFrame:
+    """For each slice of a series that has several, or a `start`, a row with the history before it.
 
     Its order columns are null, so the row sorts ahead of the slice's own.
     """
@@ -154,8 +198,17 @@ def _opening_histories(sliced: DataFrame, series: Series, smoothing: Smoothing)
             yield saved(row, history)
             history.absorb(History.from_bytes(smoothing, row[_HISTORY][0].as_py()))
 
+    spans = sliced.groupBy(*series.keys).agg(
+        F.expr(f"min({SLICE}) AS first"), F.expr(f"min({SLICE}) < max({SLICE}) AS crosses")
+    )
     # Only one series can cross each border between slices, which bounds this broadcast.
-    crossing = sliced.groupBy(*series.keys).agg(F.expr(f"min({SLICE}) < max({SLICE}) AS crosses"))
-    long_rows = sliced.join(F.broadcast(crossing.where("crosses")), list(series.keys), "left_semi")
+    long_rows = sliced.join(F.broadcast(spans.where("crosses")), list(series.keys), "left_semi")
     summaries = series.by_slice().arranged(long_rows).mapInArrow(summarise, schema)
-    return Series(series.keys, (SLICE,)).arranged(summaries).mapInArrow(chain, schema)
+    slices = Series(series.keys, (SLICE,))
+    if start is None:
+        return slices.arranged(summaries).mapInArrow(chain, schema)
+    # The start of a series with several slices is chained as one more slice, ahead of all.
+    starts = start.join(spans, list(series.keys))
+    starts = starts.selectExpr(*series.keys, f"IF(crosses, -1, first) AS {SLICE}", _HISTORY)
+    chained = slices.arranged(summaries.union(starts.where(f"{SLICE} < 0"))).mapInArrow(chain, schema)
+    return chained.union(starts).where(f"{SLICE} >= 0")

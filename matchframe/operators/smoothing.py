@@ -8,6 +8,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Within a chunk, newer values are weighted up instead of older ones down, which turns the
 # recurrence into cumulative sums. Chunks are kept short enough for weights to stay below this.
@@ -68,6 +69,17 @@ class Smoothing:
         """The weight of each row of a chunk relative to the row before the chunk, which is 1."""
         return self.decays ** -np.arange(self.chunk_rows + 1.0)[:, None, None]
 
+    def means_of(self, states: np.ndarray) -> Means:
+        """The means that histories have reached, from a row of `History.to_bytes` numbers each."""
+        cells, depth = len(self.decays) * self.width, max(self.windows, default=0)
+        borders = np.cumsum([1, self.width, cells, cells])
+        games, seen, mean, _, recent = np.split(states, borders, axis=1)
+        weighted = np.where(seen[:, None] > 0, mean.reshape(len(states), -1, self.width), np.nan)
+        recent = recent.reshape(len(states), depth, self.moving_width)
+        sizes = np.array(self.windows, int)
+        moving = recent[:, ::-1].cumsum(axis=1)[:, sizes - 1] / sizes[:, None]
+        return Means(games[:, 0].astype(np.int64), seen, weighted, moving)
+
 
 class History:
     """All that a series needs to remember of its rows so far. Its size does not grow."""
@@ -88,6 +100,18 @@ class History:
         self.games, self.seen = games[-1], seen[-1]
         return Means(games, seen, self._weighted(values, present), self._moving(values))
 
+    def trace(self, values: np.ndarray) -> np.ndarray:
+        """Take in the next rows; return for each the numbers of `to_bytes` right after it."""
+        growth, (depth, width) = self.smoothing.growth[: len(values) + 1], self.recent.shape
+        weights = _accumulate(self.weight, (~np.isnan(values)).astype(float), growth) / growth
+        latest = np.concatenate([self.recent, values[:, values.shape[1] - width :]])
+        recent = sliding_window_view(latest, depth, axis=0).swapaxes(1, 2)
+        means = self.advance(values)
+        begun = means.seen[:, None] > 0
+        mean, weights = np.where(begun, means.weighted, 0), np.maximum(weights, _MIN_WEIGHT * begun)
+        parts = means.games, means.seen, mean, weights, recent
+        return np.hstack([part.reshape(len(growth), -1) for part in parts])[1:]
+
     def absorb(self, later: History) -> None:
         """Take in the rows that another history, started from nothing, has seen."""
         aged = self._floored(self.weight * self.smoothing.decays**later.games)

@@ -4,16 +4,17 @@ Training rows, fixtures and the current state of every team all come out of `for
 model is served the same numbers that it was trained on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchframe.operators import scan
+from matchframe.operators.arrays import from_matrix
 from matchframe.operators.dedupe import first_per_key
 from matchframe.operators.series import Series
-from matchframe.operators.smoothing import Means, Smoothing, span_decay
+from matchframe.operators.smoothing import History, Means, Smoothing, span_decay
 from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS, paced_games
 from matchframe.plans.cleaning.games import team_rows
 from matchframe.plans.cleaning.odds import team_lines
@@ -26,9 +27,13 @@ _SMOOTHED = [*STATISTICS, *OPPONENT_STATISTICS, "avg_ats_diff"]
 _SHARES = ["win_pct", "cover_pct"]
 _RATIOS = [*[name for ratio in RATIOS for name in (ratio, f"{ratio}_opp")], "pie"]
 _TEAM_GAME = ["league", "game_id", "team", "season", "game_date", "true AS played"]
+_STATES_AT_ONCE = 1_000
 
 FORM_FEATURES = [f"{name}_l{span}" for span in SPANS for name in (*_SMOOTHED, *_SHARES)]
 RATIO_FEATURES = [f"{name}_l{span}" for span in SPANS for name in _RATIOS]
+SMOOTHING = Smoothing(
+    len(_SMOOTHED) + len(_SHARES), span_decay(np.array(SPANS))[:, None], SPANS, len(_SHARES)
+)
 
 
 def form_inputs(tables: Tables, *facts: str) -> DataFrame:
@@ -59,17 +64,29 @@ def form_features(
     With `all_or_nothing` they are all null as soon as any feature, named or not, is.
     `textbook_shooting` is that of `ratios.efficiency`.
     """
-    decays = span_decay(np.array(SPANS))[:, None]
-    smoothing = Smoothing(len(_SMOOTHED) + len(_SHARES), decays, SPANS, len(_SHARES))
 
     def build(batch: pa.RecordBatch, means: Means) -> np.ndarray:
-        known = _by_name(means, textbook_shooting)
-        packed = np.array([known[name] if name in known else batch[name] for name in names], float)
-        if all_or_nothing:
-            packed[:, np.isnan(sum(known.values()))] = np.nan
-        return packed.T
+        return _packed(_by_name(means, textbook_shooting), batch, names, all_or_nothing)
 
-    return scan.with_features(rows, teams, smoothing, build, viewpoint)
+    return scan.with_features(rows, teams, SMOOTHING, build, viewpoint)
+
+
+def features_of_states(
+    rows: DataFrame, names: Sequence[str], all_or_nothing: bool = False
+) -> DataFrame:
+    """Like `form_features`, from the `state` of `scan.with_states`, which is null without games."""
+    schema = rows.selectExpr("* EXCEPT (state)", "CAST(NULL AS array<double>) AS features").schema
+    unplayed = History(SMOOTHING).to_bytes()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_STATES_AT_ONCE):
+                saved = b"".join(state or unplayed for state in part["state"].to_pylist())
+                means = SMOOTHING.means_of(np.frombuffer(saved).reshape(part.num_rows, -1))
+                features = _packed(_by_name(means, False), part, names, all_or_nothing)
+                yield part.drop_columns("state").append_column("features", from_matrix(features))
+
+    return rows.mapInArrow(run, schema)
 
 
 def latest_form(rows: DataFrame, teams: Series, names: Sequence[str]) -> DataFrame:
@@ -80,6 +97,15 @@ def latest_form(rows: DataFrame, teams: Series, names: Sequence[str]) -> DataFra
     )
 
 
+def _packed(
+    known: dict[str, np.ndarray], batch: pa.RecordBatch, names: Sequence[str], all_or_nothing: bool
+) -> np.ndarray:
+    packed = np.array([known[name] if name in known else batch[name] for name in names], float)
+    if all_or_nothing:
+        packed[:, np.isnan(sum(known.values()))] = np.nan
+    return packed.T
+
+
 def _by_name(means: Means, textbook: bool) -> dict[str, np.ndarray]:
     by_span = dict(zip(_SMOOTHED, means.weighted.T, strict=False))
     by_span.update(zip(_SHARES, means.moving.T, strict=True))

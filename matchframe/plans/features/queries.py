@@ -3,16 +3,20 @@
 Wide results pack their features into arrays, in the order of the sorted feature names.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchframe.functions.numbers import repack_sql, unpack_sql
+from matchframe.functions.numbers import flag, repack_sql, unpack_sql
 from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS, paced_games
 from matchframe.plans.cleaning.games import finished_games, team_rows, team_series
 from matchframe.plans.cleaning.odds import clean_slate
 from matchframe.plans.defaults import LAST_REFRESH, TODAY
 from matchframe.plans.features import differences, forecasts, form, league, schedule, season, wide
 from matchframe.plans.features.fixtures import fixture_games
-from matchframe.sources.schemas import GAME_KEY
+from matchframe.plans.features.stored_form import FormStore
+from matchframe.sources.schemas import FIXTURE_KEY, GAME_KEY
 from matchframe.sources.scratch import checkpoint, scratch
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
@@ -166,6 +170,19 @@ def slate_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.slate_features(tables, fixture_games(clean_slate(tables)))
 
 
+def stored_form_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fixture's model features from stored form, as of the first of three runs to serve it."""
+    tables, store = Tables.at(spark, data_dir), FormStore(scratch(spark, "warehouse"))
+    cutoffs = [LAST_REFRESH, TODAY]
+    run_no = 1 + sum(flag(F.col("game_date") >= day) for day in cutoffs)
+    slate, served = checkpoint(clean_slate(tables).withColumn("run_no", run_no)), []
+    for number, seen in enumerate([*map(tables.landed_before, cutoffs), tables], 1):
+        store.update(seen)
+        rows = store.serve(slate.where(F.col("run_no") == number))
+        served.append(rows.selectExpr(*FIXTURE_KEY, f"{number} AS run_no", *rows.columns[4:]))
+    return reduce(DataFrame.union, served)
+
+
 def slate_features_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixture's two mirrored rows with form differences, ratings and lines as of its day."""
     tables = Tables.at(spark, data_dir)

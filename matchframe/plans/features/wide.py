@@ -27,7 +27,7 @@ _REDUNDANT = {
     for span in form.SPANS
 }
 _SIDE_FEATURES = sorted([*form.FORM_FEATURES, *form.RATIO_FEATURES, *schedule.SCHEDULE_FEATURES])
-_SIDE_FACTS = "home_game matchup win team_score point_diff ml spread ats_diff team_covered".split()
+SIDE_FACTS = "home_game matchup win team_score point_diff ml spread ats_diff team_covered".split()
 _GAME_FACTS = {
     "season": "home.season",
     "game_date": "home.game_date",
@@ -47,7 +47,7 @@ _GAME_FACTS = {
 _STORED_ORDER = ("game_date", "game_id")
 # That order as one number: the day, with the digits of the id as its fraction.
 _PLACE = "unix_date(game_date) + double(concat('0.', regexp_extract(game_id, '^[0-9]*', 0)))"
-_BOTH_SIDES = "concat(away.features, home.features) AS features"
+BOTH_SIDES = "concat(away.features, home.features) AS features"
 _TEXT_AND_DATE_FACTS = {"season", "game_date", "matchup", "home_team_abbreviation"}
 
 FEATURES = [f"{side}_{name}" for side in ("away", "home") for name in _SIDE_FEATURES]
@@ -61,13 +61,16 @@ def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
     first 20 games fall out, because its longest record needs them. Pushes stay.
     """
     teams = team_series(tables)
-    rows = schedule.with_schedule(form.form_inputs(tables, *_SIDE_FACTS), teams)
-    sides = form.form_features(rows, teams, _per_side(names), all_or_nothing=True).where(
-        "ml IS NOT NULL AND ats_diff IS NOT NULL AND features[0] IS NOT NULL"
-    )
+    rows = schedule.with_schedule(form.form_inputs(tables, *SIDE_FACTS), teams)
+    return as_games(form.form_features(rows, teams, per_side(names), all_or_nothing=True))
+
+
+def as_games(sides: DataFrame) -> DataFrame:
+    """Fold team rows with `SIDE_FACTS` and `features` into the games that lack nothing."""
+    whole = sides.where("ml IS NOT NULL AND ats_diff IS NOT NULL AND features[0] IS NOT NULL")
     facts = [f"{source} AS {name}" for name, source in _GAME_FACTS.items()]
-    games = game_rows(sides).where("home IS NOT NULL AND away IS NOT NULL")
-    return games.selectExpr(*GAME_KEY, *facts, _BOTH_SIDES)
+    games = game_rows(whole).where("home IS NOT NULL AND away IS NOT NULL")
+    return games.selectExpr(*GAME_KEY, *facts, BOTH_SIDES)
 
 
 def usable_games(tables: Tables) -> DataFrame:
@@ -83,7 +86,7 @@ def slate_features(tables: Tables, fixtures: DataFrame) -> DataFrame:
     sides = form.form_features(
         schedule.with_schedule(rows, teams),
         teams,
-        _per_side(MODEL_FEATURES),
+        per_side(MODEL_FEATURES),
         scan.before_unplayed_rows,
     )
     return game_rows(sides).selectExpr(
@@ -93,7 +96,7 @@ def slate_features(tables: Tables, fixtures: DataFrame) -> DataFrame:
         "away.team AS away_team",
         "home.season",
         "concat(home.team, ' vs. ', away.team) AS matchup",
-        _BOTH_SIDES,
+        BOTH_SIDES,
     )
 
 
@@ -106,13 +109,13 @@ def feature_table(warehouse: Folder, name: str = "matchup_features_wide") -> Sto
 def rebuild(tables: Tables, table: StoredTable, seasons: SeasonRange = ALL_SEASONS) -> None:
     """Replace `table` by the games of `seasons`. Earlier seasons still count as history."""
     games, log = map(seasons.select, (wide_features(tables), tables.boxscores("basic")))
-    table.replace(_unpacked(_in_date_ranges(games, log)))
+    table.replace(unpacked(_in_date_ranges(games, log)))
 
 
 def extend(tables: Tables, table: StoredTable, run_no: int) -> None:
     """Add the games that `table` lacks, marked with `run_no`; stored rows are never revised."""
     absent = _in_date_ranges(table.absent(wide_features(tables)), tables.boxscores("basic"))
-    table.append(_unpacked(absent.withColumn("run_no", F.lit(run_no))))
+    table.append(unpacked(absent.withColumn("run_no", F.lit(run_no))))
 
 
 def read_packed(table: StoredTable, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -155,7 +158,8 @@ def compare_builds(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> D
     )
 
 
-def _per_side(names: Sequence[str]) -> list[str]:
+def per_side(names: Sequence[str]) -> list[str]:
+    """The names of one side's features, without the prefix."""
     return [name.removeprefix("home_") for name in names if name.startswith("home_")]
 
 
@@ -175,5 +179,6 @@ def _in_date_ranges(games: DataFrame, log: DataFrame) -> DataFrame:
     return placed.repartitionById(ranges, F.col("_range").cast("int")).drop("_place", "_range")
 
 
-def _unpacked(games: DataFrame) -> DataFrame:
+def unpacked(games: DataFrame) -> DataFrame:
+    """Games as they are stored, with one column per feature."""
     return games.selectExpr("* EXCEPT (features)", *unpack_sql("features", FEATURES))
