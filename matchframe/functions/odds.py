@@ -39,6 +39,11 @@ def extreme_quote(quotes: Column) -> Column:
     return F.when(high < 0, low).otherwise(F.greatest(F.abs(high), F.abs(low)))
 
 
+def best_quote(quotes: Column) -> Column:
+    """The most generous among the books' spreads or decimal odds."""
+    return F.array_max(quotes) + 0.0
+
+
 def quote_count(quotes: Column) -> Column:
     """How many books quote; 0 for a missing text."""
     return F.coalesce(F.array_size(quotes), F.lit(0))

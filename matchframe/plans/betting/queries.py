@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.plans.betting import grading, hit_rates, ledgers, thresholds
+from matchframe.plans.betting import grading, hit_rates, ledgers, prices, thresholds
 from matchframe.plans.betting.ledgers import LEDGER_COLUMNS
 from matchframe.sources.csv_files import append_csv, export_csv
 from matchframe.sources.scratch import checkpoint, scratch
@@ -90,3 +90,8 @@ def strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six staking strategies compared per league, model and season."""
     bets = ledgers.logged_ledgers(Tables.at(spark, data_dir), ledgers.STRATEGIES)
     return ledgers.summarise(bets, ["league", "model_name", "season"])
+
+
+def best_price_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pick settled at the best and at the extreme quote, with what shopping has gained."""
+    return prices.shop(Tables.at(spark, data_dir), scratch(spark, "price-reports"))

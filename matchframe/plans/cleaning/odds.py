@@ -62,7 +62,7 @@ def clean_spreads(tables: Tables) -> DataFrame:
         *_QUOTED_GAME,
         "season",
         *_per_side("spread", odds.extreme_quote),
-        *_per_side("best", lambda spreads: F.array_max(spreads) + 0.0),
+        *_per_side("best", odds.best_quote),
         *_per_side("books", odds.quote_count),
     )
 
@@ -75,7 +75,7 @@ def clean_moneylines(tables: Tables) -> DataFrame:
         "season",
         "home_ml",
         "away_ml",
-        *_per_side("best", lambda prices: F.array_max(F.transform(prices, odds.decimal_odds))),
+        *_per_side("best", lambda prices: odds.best_quote(F.transform(prices, odds.decimal_odds))),
         F.expr("1 / home_ml AS implied_home_prob"),
         *_per_side("books", odds.quote_count),
     )

@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import pytest
 
-from matchframe.plans.betting import grading, ledgers, thresholds
+from matchframe.plans.betting import grading, ledgers, prices, thresholds
 from matchframe.sources.csv_files import append_csv
 from tests import builders
 from tests.builders import OPENING_DAY, game
@@ -53,3 +53,23 @@ def test_the_kept_bets_are_those_that_the_best_threshold_counts(spark):
     ]
     kept = sorted(row.prob_avg for row in thresholds.kept_bets(bets, best).collect())
     assert kept == [0.5, 0.61, 0.7, 0.9]
+
+
+def test_shopping_turns_a_push_into_a_win_and_reports_picks_without_quotes(spark, folder):
+    said = {"model_name": "linear", "game_date": OPENING_DAY, "home_spread": -5.0}
+    said |= {"home_score_pred": 107.0, "away_score_pred": 100.0, "home_win_prob": 0.7}
+    quotes = {"season": "2023-24", "gm_date": OPENING_DAY, "home_team": "A", "away_team": "B"}
+    tables = builders.tables(
+        spark,
+        team_basic_boxscores=game("1", 0, "A", "B", (105, 100)) + game("2", 0, "C", "D"),
+        prediction_log=[{**said, "home_team": a, "away_team": b} for a, b in ("AB", "CD")],
+        spreads=[{**quotes, "home_spread": "-5-110,-4½-110,OFF"}],
+        moneylines=[{**quotes, "home_ml": "-200,-125"}],
+    )
+    bets = {bet.market: bet[-5:] for bet in prices.shop(tables, folder).collect()}
+    assert bets["spread"] == pytest.approx((-5, -4.5, 0, 3 / 1.1, 3 / 1.1))
+    assert bets["moneyline"] == pytest.approx((1.5, 1.8, 5, 8, 3))
+    report = builders.report(folder / "returns_by_quote")
+    returns = {(row["market"], row["quote"]): float(row["roi"]) for row in report}
+    assert [returns[key] for key in sorted(returns)] == pytest.approx([0.8, 0.5, 1 / 1.1, 0])
+    assert [row["game_id"] for row in builders.report(folder / "unquoted_picks")] == ["2", "2"]
