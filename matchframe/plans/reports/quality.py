@@ -43,11 +43,6 @@ def register_boxscores(tables: Tables) -> None:
         newest(tables.boxscores(kind), BOXSCORE_KEY).createOrReplaceTempView(view)
 
 
-def list_boxscores(tables: Tables) -> DataFrame:
-    """The names under which `run_sql` offers the box scores."""
-    return run_sql(tables, "SHOW VIEWS LIKE '*_boxscores'").select("viewName")
-
-
 def run_sql(tables: Tables, text: str, season: str | None = None) -> DataFrame:
     """Run SQL over the views of `register_boxscores`; it may use the parameter `:season`."""
     register_boxscores(tables)

@@ -1,10 +1,15 @@
 """Data-quality and market reports on the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.plans.cleaning.queries import team_game_lines
 from matchframe.plans.defaults import AUDITED_SEASON
-from matchframe.plans.reports import market, quality
+from matchframe.plans.ingest.warehouse import reports
+from matchframe.plans.reports import market, quality, seasons
+from matchframe.sources import views
+from matchframe.sources.csv_files import export_csv
+from matchframe.sources.scratch import scratch
 from matchframe.sources.tables import Tables
 
 
@@ -41,3 +46,13 @@ def cover_rate_by_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_cover_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each league's home teams cover more or less often than half the time."""
     return market.home_cover_t_test(team_game_lines(spark, data_dir))
+
+
+def warehouse_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo, recent form and the market compared by season, in SQL over stored tables by name."""
+    warehouse = scratch(spark, "warehouse")
+    seasons.publish(Tables.at(spark, data_dir), warehouse)
+    listed = views.list_tables(warehouse, stored_only=True)
+    as_text = listed.withColumn("columns", F.concat_ws(", ", "columns"))
+    export_csv(as_text, reports(warehouse) / "tables")
+    return seasons.season_report(warehouse)
