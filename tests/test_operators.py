@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import neighbours, scan
 from matchframe.operators.arrays import from_matrix
+from matchframe.operators.axis_votes import AxisVotes
 from matchframe.operators.blocks import Blocks, Moments
 from matchframe.operators.dedupe import newest
 from matchframe.operators.neighbours import approximately_nearest, nearest_in_group
@@ -124,7 +125,7 @@ def test_approximate_neighbours_are_near_and_never_too_few(spark, cell_rows):
 
 
 @pytest.mark.parametrize("rows", [5_000, 80_000])
-def test_a_larger_index_copies_no_more_and_stays_near(spark, monkeypatch, rows):
+def test_a_larger_index_copies_no_more_and_finds_nine_in_ten(spark, monkeypatch, rows):
     search, entries = neighbours._nearest_by_tiles, []
 
     def counted(queries, candidates, *more):
@@ -132,13 +133,16 @@ def test_a_larger_index_copies_no_more_and_stays_near(spark, monkeypatch, rows):
         return search(queries, candidates, *more)
 
     monkeypatch.setattr(neighbours, "_nearest_by_tiles", counted)
+    monkeypatch.setattr(neighbours, "TRIAL_QUERIES", 30)
     chance = np.random.default_rng(5)
-    new, past = (chance.normal(size=(size, 27)) / np.arange(1, 28) ** 0.3 for size in (60, rows))
+    new, past = (chance.normal(size=(size, 27)) / np.arange(1, 28) ** 0.3 for size in (120, rows))
     queries, candidates = points(spark, "query", new), points(spark, "match", past)
     found = approximately_nearest(queries, candidates, ["query"], 23).toPandas()
-    true = [np.sort(np.linalg.norm(past - point, axis=1))[:23] for point in new]
-    assert entries == [(60, rows * neighbours.CELLS_PER_CANDIDATE)]
-    assert len(found) == 60 * 23
+    true = np.array([np.sort(np.linalg.norm(past - point, axis=1))[:23] for point in new])
+    ((visits, entered),) = entries
+    assert visits <= 120 * 24 and entered == rows * neighbours.CELLS_PER_CANDIDATE
+    assert len(found) == len(found.drop_duplicates(["query", "match"])) == 120 * 23
+    assert (found["distance"] <= true[found["query"], -1] + 1e-12).mean() >= 0.9
     assert found["distance"].mean() < 1.1 * np.mean(true)
 
 
@@ -148,3 +152,27 @@ def test_approximate_neighbours_among_few_different_points(spark, count):
     queries, candidates = points(spark, "query", np.eye(3)), points(spark, "match", past)
     found = approximately_nearest(queries, candidates, ["query"], count, cell_rows=20).toPandas()
     assert found.groupby("query")["match"].nunique().tolist() == [min(count, 300)] * 3
+
+
+@pytest.mark.parametrize("tile_rows", [1_000, 25])
+def test_votes_on_every_added_axis_equal_brute_force_across_tiles_and_ties(spark, tile_rows):
+    chance, sides = np.random.default_rng(6), []
+    for pools in np.arange(90) % 3, (np.arange(104) < 4).astype(int):
+        values = chance.integers(0, 3, (len(pools), 4)).astype(float)
+        sides.append((values, pools, chance.integers(0, 2, len(pools), "i4")))
+    (new, new_pools, truths), (past, past_pools, votes) = sides
+
+    def hits(axes: list[int]) -> int:
+        picks = []
+        for point, own in zip(new, new_pools[:, None] == past_pools, strict=True):
+            nearest = ((past[own] - point)[:, axes] ** 2).sum(axis=1).argsort(kind="stable")[:6]
+            picks.append(2 * votes[own][nearest].sum() > len(nearest))
+        return (picks == truths).sum()
+
+    frames = [
+        points(spark, "id", values, pool=pools, label=labels).withColumn("fold", F.lit(1))
+        for values, pools, labels in sides
+    ]
+    with AxisVotes(*frames, ["pool"], ["id"], 6, tile_rows) as tiles:
+        assert tiles.hits([], [1]) == {(1, 1): hits([1])}
+        assert tiles.hits([2, 0], [1, 3]) == {(1, axis): hits([2, 0, axis]) for axis in (1, 3)}
