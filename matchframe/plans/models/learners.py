@@ -3,9 +3,9 @@
 Outcomes of games are mostly noise and the features overlap heavily, so penalties are strong and
 trees are shallow. Settings are fixed here, never chosen on test rows.
 
-No fit ends on a budget. Linear models run until they converge; boosting and the network run until
-their loss on a watched share of the training games stops falling (see `training.fit`). Reaching
-`MAX_ITERATIONS` is an error.
+No fit ends on a budget. Linear models run until they converge. Boosting and the network first find
+their size on a watched share of the training games, and are then fitted on all of them (see
+`training.sized`). Reaching `MAX_ITERATIONS` is an error.
 """
 
 from collections.abc import Mapping
@@ -23,14 +23,14 @@ from pyspark.ml.classification import (
 from pyspark.ml.param.shared import HasSeed
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 
+from matchframe.plans.models.formulas import BlockClassifier
+
 SEED = 7
 HIDDEN_LAYERS = (512, 256, 64)
 PENALTY = 0.3
 MAX_ITERATIONS = 5_000
 
 _BOOSTING = {
-    "maxIter": MAX_ITERATIONS,
-    "validationTol": 5e-4,
     "stepSize": 0.3,
     "featureSubsetStrategy": "onethird",
     "minWeightFractionPerNode": 0.01,
@@ -47,9 +47,9 @@ class NotConvergedError(ArithmeticError):
 
 @dataclass(frozen=True)
 class Learner:
-    """An MLlib estimator with its settings and the column that it learns."""
+    """An estimator with its settings and the column that it learns."""
 
-    family: type[Estimator]
+    family: type[Estimator | BlockClassifier]
     label: str
     settings: Mapping[str, object]
     effort: int = 1
@@ -57,7 +57,7 @@ class Learner:
 
     @property
     def classifies(self) -> bool:
-        return issubclass(self.family, Classifier)
+        return issubclass(self.family, Classifier | BlockClassifier)
 
     @property
     def draws(self) -> bool:
@@ -101,12 +101,9 @@ def forest(label: str) -> Learner:
 
 
 def neural(label: str, features: int) -> Learner:
-    """A dense network. Stopping early stands in for the dropout that MLlib lacks.
-
-    `maxIter` is the number of iterations between two looks at the watched games.
-    """
+    """A dense network. Stopping early stands in for the dropout that MLlib lacks."""
     layers = [features, *HIDDEN_LAYERS, 2]
-    settings = {"layers": layers, "maxIter": 5, "blockSize": 256, "seed": SEED}
+    settings = {"layers": layers, "blockSize": 256, "seed": SEED}
     return Learner(MultilayerPerceptronClassifier, label, settings, effort=HIDDEN_LAYERS[0])
 
 

@@ -7,6 +7,7 @@ from matchframe.plans.features.wide import usable_games
 from matchframe.plans.models import (
     backtests,
     classifier_tuning,
+    component_selection,
     folds,
     form_wins,
     learners,
@@ -108,6 +109,23 @@ def floating_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         return selection.select_floating(matrix, by_block, folder, "team_covered")
 
 
+def cover_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best cover features of every number for the hinge, boosted and forest classifiers."""
+    searches = selection.cover_searches(len(matrices.COVER_FEATURES))
+    del searches["logistic"]
+    with _covers(spark, data_dir) as matrix:
+        by_block, folder = folds.game_folds(matrix.train), scratch(spark, "selection")
+        sets = selection.select_for_each(matrix, by_block, folder, searches)
+    return sets.selectExpr("model_name", "feature_count set_size", "features", "cv_accuracy", "best")
+
+
+def neighbour_component_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal components for the neighbour vote, by greedy forward search over time."""
+    with _covers(spark, data_dir) as matrix:
+        by_block, folder = folds.game_folds(matrix.train), scratch(spark, "selection")
+        return component_selection.select_components(matrix, by_block, folder)
+
+
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which the win model's features drop out, five at a time, and the best set."""
     with _games(spark, data_dir) as matrix:
@@ -219,13 +237,13 @@ def cover_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stacked_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test row's chance to cover, from a blend of four classifiers and the neighbour vote."""
+    """Each test row's chance to cover, from a blend of five classifiers and the neighbour vote."""
     with _covers(spark, data_dir) as matrix:
         by_block, folder = folds.game_folds(matrix.train), scratch(spark, "model")
         rows = stacking.stack(matrix, by_block, "team_covered", stacking.COVER_BASES, folder)
-    bases = [*_BASE_SCORES, "forest AS forest_prob", "neighbour AS neighbour_prob"]
+    others = [f"{name} AS {name}_prob" for name in ("forest", "modified_huber", "neighbour")]
     outcome = ["blend AS cover_prob", "int(blend > 0.5D) AS cover_pred"]
-    return rows.selectExpr(*COVER_KEY, "team_covered", *bases, *outcome)
+    return rows.selectExpr(*COVER_KEY, "team_covered", *_BASE_SCORES, *others, *outcome)
 
 
 def team_points_model(spark: SparkSession, data_dir: str) -> DataFrame:

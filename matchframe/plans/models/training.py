@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import islice
 from threading import BoundedSemaphore
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.numbers import sigmoid
 from matchframe.operators.blocks import task_count
 from matchframe.plans.models.folds import Folds
+from matchframe.plans.models.formulas import GAME_DRAW, BlockClassifier
 from matchframe.plans.models.learners import MAX_ITERATIONS, Learner, NotConvergedError
 from matchframe.plans.models.matrices import Matrix
 from matchframe.plans.models.scaling import Scaling
@@ -36,13 +38,21 @@ from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
 from matchframe.sources.scratch import checkpoint, scratch
 
+logger = logging.getLogger(__name__)
+
+# So many trees, or spells of a network, must fail to help before a size counts as the best.
+PATIENCE = 4
+
 _MODEL_LIST = "_models.json"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Labels that are all alike give a logistic model an infinite intercept.
 _LARGEST_SCORE = 1e6
-# One in so many training games is not learnt from, but watched to tell when to stop.
+# While a size is chosen, one in so many training games is not learnt from but watched.
 _GAMES_PER_WATCHED = 5
-_LEAST_FALL = 1e-5
+# A step helps if it lowers the least watched loss so far by this share.
+_LEAST_FALL = 1e-3
+_SPELL_ITERATIONS = 5
+_GROWING = (GBTClassifier, GBTRegressor, MultilayerPerceptronClassifier)
 # Each running fit caches its own copy of the rows.
 _RUNNING_FITS = BoundedSemaphore(12)
 
@@ -125,56 +135,87 @@ def sliced(rows: DataFrame, features: list[int]) -> DataFrame:
 
 
 def fit(learner: Learner, rows: DataFrame) -> Model:
-    """Fit one learner, up to its stopping rule, on rows of games whose `features` are vectors."""
+    """Fit one learner on all `rows`, which are games whose `features` are vectors."""
+    estimator, examples = learner.family(**sized(learner, rows).settings), _examples(learner, rows)
+    with _RUNNING_FITS:
+        if learner.family is MultilayerPerceptronClassifier:
+            spells = -(-estimator.getMaxIter() // _SPELL_ITERATIONS)
+            return next(islice(_spells(estimator, examples), spells - 1, None))
+        model = estimator.fit(examples)
+    if issubclass(learner.family, (*_GROWING, BlockClassifier)):
+        return model
+    summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
+    if estimator.hasParam("maxIter") and summary.totalIterations >= estimator.getMaxIter():
+        raise NotConvergedError(f"{learner.family.__name__} ran out of iterations")
+    return _reloaded(model, rows.sparkSession)
+
+
+def sized(learner: Learner, rows: DataFrame) -> Learner:
+    """Boosting or a network with the `maxIter` that suits `rows`, unless it has one already.
+
+    A trial model learns from four fifths of the games, and its loss on the others is followed step
+    by step until `best_size` is sure. Other learners are returned as they are.
+    """
+    if learner.family not in _GROWING or "maxIter" in learner.settings:
+        return learner
+    estimator, examples = learner.family(**learner.settings), _examples(learner, rows)
+    if not examples.agg(F.expr("min(watched) < max(watched)")).first()[0]:
+        logger.warning("too few games to watch any; %s takes %d steps", estimator, PATIENCE)
+        size = PATIENCE
+    else:
+        network = learner.family is MultilayerPerceptronClassifier
+        with _RUNNING_FITS:
+            choose = _network_iterations if network else _tree_count
+            size = choose(estimator, examples.where("NOT watched"), examples.where("watched"))
+    return replace(learner, settings={**learner.settings, "maxIter": size})
+
+
+def best_size(losses: Iterable[float]) -> int | None:
+    """The first number of steps that `PATIENCE` more do not improve on; None if `losses` end."""
+    best, least = 0, None
+    for size, loss in enumerate(losses, 1):
+        if least is None or loss < least - _LEAST_FALL * max(least, 0.1):
+            best, least = size, loss
+        elif size - best >= PATIENCE:
+            return best
+    return None
+
+
+def _examples(learner: Learner, rows: DataFrame) -> DataFrame:
     # Without being told, most classifiers reject labels that are all 0. Logistic regression
     # accepts them, and if it is told, it wrongly predicts 1.
     told = learner.classifies and learner.family is not LogisticRegression
     metadata = _TWO_CLASSES if told else {}
     label = F.col(learner.label).cast("double").alias("label", metadata=metadata)
     watched = F.pmod(F.xxhash64(*GAME_KEY), F.lit(_GAMES_PER_WATCHED)) == 0
-    examples = rows.select("features", label, watched.alias("watched"))
-    with _RUNNING_FITS:
-        return _fit(learner.family(**learner.settings), examples)
-
-
-def _fit(estimator: Estimator, examples: DataFrame) -> Model:
-    boosts = isinstance(estimator, GBTClassifier | GBTRegressor)
-    if boosts or isinstance(estimator, MultilayerPerceptronClassifier):
-        varied = F.expr("min(watched) < max(watched) AND min(label) < max(label)")
-        if examples.agg(varied).first()[0]:
-            return _boost(estimator, examples) if boosts else _train_network(estimator, examples)
-        # Games that are too few to divide, or all alike, have no more than one step to teach.
-        return _reloaded(estimator.setMaxIter(1).fit(examples), examples.sparkSession)
-    model = estimator.fit(examples)
-    summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
-    _require_convergence(estimator, summary.totalIterations)
-    return _reloaded(model, examples.sparkSession)
+    return rows.select("features", label, watched.alias("watched"), F.expr(f"{GAME_DRAW} AS draw"))
 
 
-def _boost(estimator: Estimator, examples: DataFrame) -> Model:
-    """Add trees while they lower the loss on the watched games."""
-    model = estimator.setValidationIndicatorCol("watched").fit(examples)
-    _require_convergence(estimator, model.getNumTrees)
-    return model
+def _tree_count(estimator: Estimator, taught: DataFrame, watched: DataFrame) -> int:
+    """MLlib cannot add trees to a model, so a curve that is too short is drawn again, longer."""
+    loss, trees = ["squared"] if isinstance(estimator, GBTRegressor) else [], 3 * PATIENCE
+    while trees < MAX_ITERATIONS:
+        curve = estimator.setMaxIter(trees).fit(taught).evaluateEachIteration(watched, *loss)
+        if size := best_size(curve):
+            return size
+        trees *= 3
+    raise NotConvergedError(f"boosting still improved after {trees // 3} trees")
 
 
-def _train_network(estimator: Estimator, examples: DataFrame) -> Model:
-    """Train in spells, and keep the network from before the first that does not help."""
+def _network_iterations(estimator: Estimator, taught: DataFrame, watched: DataFrame) -> int:
     judge = MulticlassClassificationEvaluator(metricName="logLoss")
-    best, least = None, math.inf
-    for _ in range(0, MAX_ITERATIONS, estimator.getMaxIter()):
-        model = _reloaded(estimator.fit(examples.where("NOT watched")), examples.sparkSession)
-        loss = judge.evaluate(model.transform(examples.where("watched")))
-        if loss > least - _LEAST_FALL:
-            return best
-        best, least = model, loss
-        estimator.setInitialWeights(model.weights)
+    networks = islice(_spells(estimator, taught), MAX_ITERATIONS // _SPELL_ITERATIONS)
+    if spells := best_size(judge.evaluate(one.transform(watched)) for one in networks):
+        return spells * _SPELL_ITERATIONS
     raise NotConvergedError(f"the network still improved after {MAX_ITERATIONS} iterations")
 
 
-def _require_convergence(estimator: Estimator, iterations: int) -> None:
-    if estimator.hasParam("maxIter") and iterations >= estimator.getMaxIter():
-        raise NotConvergedError(f"{type(estimator).__name__} ran out of {iterations} iterations")
+def _spells(estimator: Estimator, examples: DataFrame) -> Iterator[Model]:
+    """The network after every few iterations."""
+    estimator.setMaxIter(_SPELL_ITERATIONS)
+    while True:
+        yield (model := _reloaded(estimator.fit(examples), examples.sparkSession))
+        estimator.setInitialWeights(model.weights)
 
 
 def _reloaded(model: Model, spark: SparkSession) -> Model:

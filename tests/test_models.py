@@ -24,6 +24,7 @@ from matchframe.plans.models import (
     tuning,
 )
 from matchframe.plans.models.folds import game_folds, season_folds
+from matchframe.plans.models.huber import modified_huber
 from matchframe.plans.models.regression import Penalty
 from matchframe.plans.models.training import ModelSet
 from matchframe.plans.models.trials import History
@@ -160,6 +161,61 @@ def test_fits_stop_on_their_rule_or_fail(spark, matrix):
         ModelSet.fit(matrix, {"hinge": hurried})
 
 
+def test_a_step_that_does_not_help_does_not_end_a_fit():
+    assert training.best_size([9, 8, 8.5, 7, 7, 7.2, 7.1, 7.3, 1]) == 4
+    assert training.best_size([9, 8, 8.5, 7, 7, 7.2]) is None
+
+
+@pytest.mark.parametrize("family", [learners.boosted, learners.boosted_regression])
+def test_every_train_row_is_at_the_root_of_every_boosted_tree(spark, matrix, folder, family):
+    model = ModelSet.fit(matrix, {"trees": family("home_wl")}).models["trees"]
+    model.save((folder / "trees").path)
+    roots = spark.read.parquet((folder / "trees" / "data").path).where("nodeData.id = 0")
+    counts = [count for (count,) in roots.select("nodeData.rawCount").collect()]
+    assert len(counts) > 2 and set(counts) == {LEAGUE.trains.sum()}
+
+
+def test_the_final_network_learns_from_every_train_row(matrix, monkeypatch):
+    spells, taught, neural = training._spells, [], learners.neural("home_wl", 8)
+
+    def recorded(estimator, examples):
+        taught.append(examples.count())
+        return spells(estimator, examples)
+
+    monkeypatch.setattr(training, "_spells", recorded)
+    ModelSet.fit(matrix, {"net": replace(neural, settings=neural.settings | {"layers": [8, 3, 2]})})
+    assert len(taught) == 2 and taught[0] < taught[1] == LEAGUE.trains.sum()
+
+
+def test_the_modified_huber_fit_is_the_minimum_of_its_loss(matrix, folder):
+    inputs, weights = np.c_[np.ones(len(LEAGUE.ids)), LEAGUE.standardised], np.zeros(9)
+    signed = (inputs * np.where(LEAGUE.margins > 0, 1, -1)[:, None])[LEAGUE.trains]
+    for _ in range(3_000):
+        slope = -2 * np.clip(1 - signed @ weights, 0, 2) @ signed / len(signed)
+        weights -= 0.2 * (slope + 0.01 * np.append(0, weights[1:]))
+    rows = predictors.classify(matrix, {"huber": modified_huber("home_wl", 0.01)}, folder)
+    found = rows.toPandas().set_index("game_id").loc[LEAGUE.ids, "prob"]
+    assert (signed @ weights < -1).any()
+    np.testing.assert_allclose(found, np.clip((inputs @ weights + 1) / 2, 0, 1), atol=1e-5)
+
+
+def test_all_six_cover_bases_enter_the_blend_as_refitted_on_all_train_rows(covers, folder):
+    bases, last_season = stacking.COVER_BASES, season_folds("2021-22", count=1)
+    rows = stacking.stack(covers, last_season, "team_covered", bases, folder)
+    alone = {name: stacking.FAMILIES[name]("team_covered") for name in ("forest", "modified_huber")}
+    direct = ModelSet.fit(covers, alone).score(covers.test).select(*covers.keys, *alone)
+    assert_same_rows(rows.select(*direct.columns), direct)
+    votes = similarity.neighbour_vote(covers).selectExpr(*covers.keys, "cover_prob AS neighbour")
+    assert_same_rows(rows.select(*votes.columns), votes)
+
+    rows, blend = rows.toPandas(), stacking.Stack.load(folder).blend
+    scores = rows[["hinge_decision" if name == "hinge" else name for name in bases]]
+    log_odds = scores @ blend.coefficients.toArray() + blend.intercept
+    np.testing.assert_allclose(rows["blend"], 1 / (1 + np.exp(-log_odds)))
+    hits = [((rows[name] > 0.5) == rows["team_covered"]).mean() for name in (*bases, "blend")]
+    assert len(hits) == 7 and min(hits) > 0.7 and blend.coefficients.toArray().all()
+
+
 def test_the_weights_report_ranks_the_planted_features_at_the_ends(matrix, folder):
     rows = predictors.weights_report(matrix, folder).toPandas().set_index(["model_name", "feature"])
     linear, boosted = rows.loc["elastic_net"], rows.loc["boosted"]

@@ -1,11 +1,17 @@
 """Model inputs, screens and feature searches against brute-force versions in NumPy."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
-from matchframe.plans.models import folds, screens, selection, stepwise, training
+from matchframe.plans.models import (
+    component_selection,
+    folds,
+    learners,
+    screens,
+    selection,
+    stepwise,
+    training,
+)
 from matchframe.plans.models.refits import RefitSearch
 from matchframe.plans.models.scaling import Scaling
 from matchframe.plans.models.training import ModelSet
@@ -225,11 +231,11 @@ def test_each_cover_classifier_gets_and_is_refitted_on_its_own_list(spark, folde
     covers = LEAGUE.cover_matrix(spark).keeping(["x0", "x2", "x5"])
     standard = selection.cover_searches(count=2)
     searches = {name: standard[name] for name in ("hinge", "boosted", "forest")}
-    small = replace(searches["forest"].learner, settings={"numTrees": 9, "maxDepth": 3, "seed": 1})
-    searches["forest"] = replace(searches["forest"], learner=small)
+    deeper = selection.ListSearch(learners.forest("team_covered"), 2, floating=True)
+    searches["deeper"] = deeper.having(numTrees=9, maxDepth=3, seed=1)
     rows = selection.select_for_each(covers, folds.season_folds("2021-22", 1), folder, searches)
     best = {row.model_name: row for row in rows.where("best").collect()}
-    assert rows.count() == 6
+    assert rows.count() == 8
     for name in searches:
         assert best[name].features == ["x0", "x2"] and best[name].cv_accuracy > 0.7
         assert selection.load_feature_list(folder / name / "features") == ["x0", "x2"]
@@ -258,3 +264,34 @@ def test_a_refitting_search_floats_and_fits_no_set_twice(matrix, monkeypatch):
     steps = stepwise.forward(RefitSearch(matrix.train, by_season(), 5, None), 4, floating=True)
     assert [tuple(sorted(step.chosen)) for step in steps] == [*known, (0, 1, 2, 3)]
     assert len(fitted) == len(set(fitted)) and {len(one) for one in fitted} == {1, 2, 3, 4}
+
+
+def test_component_selection_equals_a_brute_force_forward_search(spark, folder):
+    matrix = League(games=220).cover_matrix(spark).keeping(LEAGUE.names[:5])
+    by_block, components = folds.game_folds(matrix.train), screens.principal_components(matrix, 0.99)
+    steps = component_selection.select_components(matrix, by_block, folder, count=8).collect()
+    rows = screens.projected(matrix, components).where("split_name = 'train'")
+    rows = rows.withColumn("block", by_block.period).toPandas().sort_values(["game_id", "team"])
+    points, covered = np.stack(rows["point"]), rows["team_covered"].to_numpy()
+    blocks, leagues = rows["block"].to_numpy(), rows["league"].to_numpy()
+
+    def accuracy(axes: list[int]) -> float:
+        right = np.zeros(len(rows), bool)
+        for new, point in enumerate(points):
+            voters = (blocks < blocks[new]) & (leagues == leagues[new])
+            nearest = ((points[voters] - point)[:, axes] ** 2).sum(axis=1).argsort(kind="stable")[:8]
+            right[new] = (2 * covered[voters][nearest].sum() > len(nearest)) == covered[new]
+        return round(np.mean([right[blocks == block].mean() for block in range(1, 6)]), 12)
+
+    chosen = []
+    while left := [axis for axis in range(points.shape[1]) if axis not in chosen]:
+        chosen.append(max(left, key=lambda axis: accuracy([*chosen, axis])))
+    merits = [accuracy(chosen[: step.step_no]) for step in steps]
+    assert [step.component_no - 1 for step in steps] == chosen and len(chosen) > 3
+    assert [step.cv_accuracy for step in steps] == pytest.approx(merits)
+    assert [step.selected for step in steps] == [n <= np.argmax(merits) for n in range(len(steps))]
+    stored = component_selection.load_projection(folder).apply(matrix.train).toPandas()
+    kept = points[:, sorted(chosen[: np.argmax(merits) + 1])]
+    np.testing.assert_allclose(np.stack(stored.sort_values(["game_id", "team"])["point"]), kept)
+    too_early = folds.season_folds("2014-15")
+    assert component_selection.select_components(matrix, too_early, folder).isEmpty()
