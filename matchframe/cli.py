@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.catalog import QUERIES
 from matchframe.functions.seasons import SeasonRange
+from matchframe.plans.betting import prices
 from matchframe.plans.betting.grading import grade_log
 from matchframe.plans.cleaning import games
 from matchframe.plans.cleaning.boxscores import paced_games
@@ -20,11 +22,13 @@ from matchframe.plans.daily import covers, predictions
 from matchframe.plans.features import differences, forecasts, wide
 from matchframe.plans.features.fixtures import fixture_games
 from matchframe.plans.features.season import Fading
+from matchframe.plans.features.stored_form import FormStore
 from matchframe.plans.ingest import boxscores, gaps, measures, odds
 from matchframe.plans.ingest.warehouse import rejects, reports, stored_tables
 from matchframe.plans.models import (
     backtests,
     classifier_tuning,
+    component_selection,
     form_wins,
     matrices,
     predictors,
@@ -37,8 +41,9 @@ from matchframe.plans.models import (
 from matchframe.plans.models.folds import game_folds, season_folds
 from matchframe.plans.models.learners import CLASSIFIERS, REGRESSORS
 from matchframe.plans.ratings import jobs as ratings
-from matchframe.plans.reports import quality
-from matchframe.session import get_session
+from matchframe.plans.reports import quality, seasons
+from matchframe.session import get_session, small_frame
+from matchframe.sources import views
 from matchframe.sources.csv_files import export_csv
 from matchframe.sources.folders import Folder
 from matchframe.sources.landing import Landing
@@ -57,6 +62,9 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command `queries`"},
     "text": {"help": "a SQL query, which may use the parameter :season"},
     "subject": {"choices": [*_STREAMED_LOADS, *_TRACKERS]},
+    "league": {},
+    "home": {"help": "the home team's current code"},
+    "away": {"help": "the away team's current code"},
     "--data": {"required": True, "help": "folder with the input tables as <name>.parquet"},
     "--warehouse": {"required": True, "help": "folder of stored tables, models and reports"},
     "--landing": {"required": True, "help": "folder with a subfolder of landed files per table"},
@@ -77,6 +85,15 @@ _OPTIONS = {
     "--decay": {"type": float, "default": Fading.decay},
     "--warm-up": {"type": int, "default": Fading.warm_up},
     "--count": {"type": int, "default": 20, "help": "number of features"},
+    "--neighbours": {"type": int, "default": component_selection.NEIGHBOURS},
+    "--variance": {"type": float, "default": component_selection.VARIANCE_SHARE},
+    "--setting": {
+        "nargs": 3,
+        "action": "append",
+        "default": [],
+        "metavar": ("CLASSIFIER", "NAME", "NUMBER"),
+        "help": "like: boosted trees 60, forest bins 15 or hinge regParam 1.0",
+    },
     "--trials": {"type": int, "default": classifier_tuning.TRIALS, "help": "per model"},
     "--tuned": {"action": "store_true", "help": "train with the best trials in the warehouse"},
     "--feature-list": {
@@ -141,7 +158,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*options: str) -> Callable[[Command], Command]:
-    """Offer a function as the command of its name, with some of `_OPTIONS`."""
+    """Offer a function as the command of its name, with some of `_OPTIONS`; [one] is optional."""
 
     def register(function: Command) -> Command:
         _COMMANDS[function] = options
@@ -258,6 +275,23 @@ def slate_features(run: Run) -> DataFrame:
     return wide.slate_features(run.tables, fixture_games(slate, run.as_of))
 
 
+@command("--data", "--warehouse", "--out")
+def update_form(run: Run) -> DataFrame:
+    """Bring the stored team form up to date, and give what was recomputed for each team."""
+    store = FormStore(run.store)
+    before = store.table.version()
+    store.update(run.tables)
+    return store.updates.read().where(f"update_no > {before}")
+
+
+@command("league", "home", "away", "--warehouse", "--as-of", "--out")
+def serve(run: Run) -> DataFrame:
+    """Give the model features of any pairing from the stored team form; by default for today."""
+    fixture = run.league, run.as_of or date.today(), run.home, run.away
+    schema = "league string, game_date date, home_team string, away_team string"
+    return FormStore(run.store).serve(small_frame(run.spark, [fixture], schema))
+
+
 @command("--data", "--warehouse", "--out")
 def sweep_windows(run: Run) -> DataFrame:
     """Export the errors of all smoothing windows, and give each statistic's best."""
@@ -290,15 +324,37 @@ def grade(run: Run) -> None:
 
 
 @command("--data", "--warehouse", "--out")
+def shop_prices(run: Run) -> DataFrame:
+    """Settle the logged picks at the best and at the extreme quote, and report both returns."""
+    return prices.shop(run.tables, reports(run.store))
+
+
+@command("--data", "--warehouse")
+def publish(run: Run) -> None:
+    """Store results, cleaned odds, features and ratings for the command `sql`."""
+    seasons.publish(run.tables, run.store)
+
+
+@command("--warehouse", "--out")
+def season_report(run: Run) -> DataFrame:
+    """Compare Elo, form and the market in each season of the published tables."""
+    return seasons.season_report(run.store)
+
+
+@command("[--data]", "--warehouse", "--out")
 def tables(run: Run) -> DataFrame:
-    """List the tables that the command `sql` can read."""
-    return quality.list_boxscores(run.tables)
+    """List the tables that the command `sql` can read, with their rows and columns."""
+    if run.data:
+        quality.register_boxscores(run.tables)
+    return views.list_tables(run.store)
 
 
-@command("text", "--data", "--warehouse", "--season", "--out")
+@command("text", "[--data]", "--warehouse", "--season", "--out")
 def sql(run: Run) -> DataFrame:
-    """Query the box scores by name."""
-    return quality.run_sql(run.tables, run.text, run.season)
+    """Query the stored tables by name, and with a data folder also the current box scores."""
+    if run.data:
+        quality.register_boxscores(run.tables)
+    return views.run_sql(run.store, run.text, season=run.season)
 
 
 @command("--data", "--warehouse", "--test-season", "--count", "--out")
@@ -309,15 +365,25 @@ def select_features(run: Run) -> DataFrame:
     return selection.select_for_scores(matrix, season_folds(season), folder, run.count)
 
 
-@command("--data", "--warehouse", "--test-season", "--classifiers", "--count", "--out")
+@command("--data", "--warehouse", "--test-season", "--classifiers", "--count", "--setting", "--out")
 def select_cover_features(run: Run) -> DataFrame:
     """Pick a feature list for each cover classifier, and save it refitted on that list."""
     matrix = matrices.cover_matrix(run.tables, run.test_season or matrices.COVER_TEST_SEASON)
     searches = {name: selection.cover_searches(run.count)[name] for name in run.classifiers}
+    for classifier, name, number in run.setting:
+        searches[classifier] = searches[classifier].having(**{name: json.loads(number)})
     folds, folder = game_folds(matrix.train), run.store / "cover_features"
     return selection.select_for_each(matrix, folds, folder, searches)
 
 
+@command("--data", "--warehouse", "--test-season", "--neighbours", "--variance", "--out")
+def select_components(run: Run) -> DataFrame:
+    """Pick and store the principal components on which the neighbour vote compares matchups."""
+    matrix = matrices.cover_matrix(run.tables, run.test_season or matrices.COVER_TEST_SEASON)
+    folds, folder = game_folds(matrix.train), run.store / "vote_components"
+    return component_selection.select_components(matrix, folds, folder, run.neighbours, run.variance)
+
+
 @command("--data", "--warehouse", "--test-season", "--out")
 def tune_scores(run: Run) -> DataFrame:
     """Search, or go on searching, for the score model's penalty."""
@@ -458,7 +524,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         one = commands.add_parser(name, help=about, description=about)
         one.set_defaults(job=function)
         for option in options:
-            one.add_argument(option, **_OPTIONS[option])
+            relaxed = {"required": False} if option.startswith("[") else {}
+            one.add_argument(option.strip("[]"), **_OPTIONS[option.strip("[]")] | relaxed)
     run = parser.parse_args(arguments, Run())
     logging.basicConfig(level=logging.WARNING)
     result = run.job(run)

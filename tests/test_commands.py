@@ -9,6 +9,8 @@ from matchframe.plans.betting.grading import LOG_SCHEMA, current_predictions
 from matchframe.plans.daily import covers, predictions
 from matchframe.plans.defaults import TODAY
 from matchframe.plans.ingest.warehouse import reports, stored
+from matchframe.plans.models import matrices, production
+from matchframe.plans.models.folds import season_folds
 from matchframe.sources.csv_files import read_csv
 from matchframe.sources.landing import Landing
 from matchframe.sources.tables import Tables
@@ -83,3 +85,20 @@ def test_a_saved_cover_model_scores_and_logs_a_days_fixtures(folder, run, small_
     assert log["home_cover_prob"].nunique() == len(log) > 5
     averaged = (log["home_cover_prob"] + 1 - log["away_cover_prob"]) / 2
     assert log["home_cover_avg"].tolist() == pytest.approx(averaged.tolist())
+
+
+def test_deployed_models_are_fitted_on_all_games_before_the_day(spark, folder, small_dir, monkeypatch):
+    monkeypatch.setattr(production, "season_folds", lambda season: season_folds(season, count=1))
+    tables, training = Tables.at(spark, small_dir), predictions.Training(tuned=True, trials=1)
+    rows = predictions.deploy(tables, folder, TODAY, training=training).toPandas()
+    assert set(rows["model_name"]) == set(production.STANDARD_RECIPES)
+    assert rows["alpha"].isna().equals(rows["model_name"].str.startswith("boosted"))
+    assert rows["home_win_prob"].isna().equals(rows["home_score_pred"].notna())
+    assert set(rows["home_win_prob"][rows["model_name"] == "hinge"]) <= {0, 1}
+
+    games = matrices.game_rows(tables).where(f"game_date < '{TODAY}'").count()
+    nodes = spark.read.parquet(f"{folder.path}/daily_models/boosted*/*/models/*/stages/*/data")
+    roots = nodes.where("nodeData.id = 0").select("nodeData.rawCount")
+    # A trial may offer each tree as little as 60% of the games, drawn from all of them.
+    assert all(0.55 * games < count <= games for (count,) in roots.collect())
+    assert production.ModelSet.load(folder / "daily_models" / "boosted").scaling.rows == games
