@@ -1,7 +1,10 @@
 """From raw documents to training tokens: filter, de-duplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return rows of the documents table.
+but the last return rows of the documents table, with any extra columns, whatever their names.
+
+Every stage reads a null text as an empty one, works on the whole of a very long text, and gives an
+empty table for an empty one. A null id comes after all others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +18,36 @@ from matchframe.llm.vocabulary import Vocabulary
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model learnt from the folder's labels rejects."""
+    """Drop the documents that the model learnt from the folder's labels rejects.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return quality.drop_poor_documents(docs, quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts that differ only in white space."""
+    """Keep the smallest id of texts that differ only in white space; a repeated row stays once."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the smallest id of each group of linked SimHash fingerprints.
+
+    Texts without words are one group, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight asks; copies keep their id."""
+    """Take each document as often as its source's weight asks; copies keep their id.
+
+    Null is a source of its own. Repeated rows each take part, and texts without words stay once.
+    """
     return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a digest of the text that they decode to."""
+    """Each row's token ids, with a digest of the text that they decode to; none if empty."""
     return bpe.round_trip(docs, Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

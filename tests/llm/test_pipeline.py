@@ -1,8 +1,14 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from matchframe.llm.documents import read_table
+from tests.llm.corpus import documents, odd_rows
+
+SCHEMA = "doc_id long, text string, source string"
+ODD = [(*row, None if place % 3 else "web") for place, row in enumerate(odd_rows())]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path, library):
@@ -23,3 +29,44 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path,
         assert row.token_ids == library.encode(texts[row.doc_id], add_special_tokens=False).ids
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
     assert sorted(corpus_pipeline.run(spark, tiny_dir).collect()) == sorted(encoded)
+
+
+def applied(spark, tiny_dir, apply, rows) -> Counter:
+    docs = documents(spark, rows, SCHEMA)
+    result = apply(spark, docs, tiny_dir)
+    assert result.dtypes == docs.dtypes
+    return Counter(row[:3] for row in result.collect())
+
+
+@pytest.mark.parametrize("apply", dict(corpus_pipeline.STAGES).values())
+def test_an_empty_table_stays_empty(spark, tiny_dir, apply):
+    assert apply(spark, documents(spark, [], SCHEMA), tiny_dir).isEmpty()
+
+
+def test_quality_is_judged_by_the_text_alone(spark, tiny_dir):
+    texts = {row.text for row in read_table(spark, tiny_dir).collect()} | {row[1] for row in ODD}
+    rows = [(one, text, None) for text in texts for one in (1, 1, None)]
+    kept = applied(spark, tiny_dir, corpus_pipeline.filter_quality, rows)
+    good = {text for _, text, _ in kept}
+    assert good and good < texts and kept == Counter(row for row in rows if row[1] in good)
+
+
+@pytest.mark.parametrize(
+    ("apply", "blanks"),
+    [(corpus_pipeline.drop_exact_copies, [101, 103]), (corpus_pipeline.drop_near_copies, [101])],
+)
+def test_one_of_each_group_of_odd_rows_stays(spark, tiny_dir, apply, blanks):
+    kept = sorted(one for one, *_ in applied(spark, tiny_dir, apply, ODD).elements())
+    assert kept == [-(2**63), *blanks, 104, 105, 106, 107, 108, 108]
+
+
+def test_odd_rows_are_mixed_within_the_cap(spark, tiny_dir):
+    taken, given = applied(spark, tiny_dir, corpus_pipeline.mix_sources, ODD), Counter(ODD)
+    assert taken <= given + given and taken.total() > len(ODD)
+    assert all(taken[row] == 1 for row in ODD if not (row[1] or "").strip())
+
+
+def test_odd_rows_are_encoded_one_by_one(spark, tiny_dir, library):
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, ODD, SCHEMA), tiny_dir).collect()
+    plain = [library.encode(text or "", add_special_tokens=False).ids for _, text, _ in ODD]
+    assert sorted(row.token_ids for row in encoded) == sorted(plain)
