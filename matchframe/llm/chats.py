@@ -41,8 +41,8 @@ def build_chats(
     """One row per chat: conv_id, chat_id, part, its `turns` and their `text` in `template`.
 
     A message's first reply continues its chat. Each later reply starts another chat, which opens
-    with the message replied to. A chat longer than `max_turns` comes in parts, numbered from 0, each
-    of which opens with the last turn of the one before, so every reply is seen with its parent. A
+    with the message replied to. A chat longer than `max_turns` comes in parts, numbered from 0.
+    Each opens with the last turn of the one before, so every reply is seen with its parent. A
     message without a traceable quotation answers the one before it if `follow_unquoted`, and
     otherwise starts a chat. Each turn is a struct of turn, role, text, and `quoted`, whether a
     quotation linked it.

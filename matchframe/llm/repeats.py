@@ -133,7 +133,7 @@ def _compare(excerpts: DataFrame, sampling: Sampling, crowd: int) -> DataFrame:
 def split_at_pivots(excerpts: DataFrame, sampling: Sampling) -> tuple[DataFrame, DataFrame]:
     """Compare the excerpts of each `core` with a random one of them; give repeats and what is left.
 
-    The windows that agree with the pivot are one span. Those before it all cover the first byte that
+    The windows that agree with the pivot are one span. Those before it cover the first byte that
     differs going backwards from the anchor, and those after it the first going forwards. Equal
     windows differ from the pivot alike, so either end gets a new core from that place and byte. An
     excerpt thus becomes a span and two shorter excerpts at most, however crowded its core is.
@@ -164,7 +164,8 @@ def split_at_pivots(excerpts: DataFrame, sampling: Sampling) -> tuple[DataFrame,
         before = np.maximum(near, behind + 1), far, anchor - 1 - behind
         after = near, np.minimum(behind, length - ahead - 1), anchor + ahead
         for nearest, farthest, turn in before, after:
-            yield windows("open", batch, np.flatnonzero(nearest <= farthest), nearest, farthest, turn)
+            rows = np.flatnonzero(nearest <= farthest)
+            yield windows("open", batch, rows, nearest, farthest, turn)
         is_pivot, agreeing = batch["is_pivot"].to_numpy(False), (length - ahead, behind)
         equal = np.flatnonzero((length - ahead <= behind) & ~is_pivot)
         shapes = np.c_[batch["core"].to_numpy(), ahead, behind][equal]
@@ -180,7 +181,7 @@ def split_at_pivots(excerpts: DataFrame, sampling: Sampling) -> tuple[DataFrame,
         parts = stage(map_batches(paired, kernel, schema)).rows
     span = ["key", "start", "size"]
     twins = parts.where("kind = 'pivot'").groupBy(*span).count().where("count > 1")
-    rest = parts.where("kind = 'open'").select(F.xxhash64("core", "branch").alias("core"), *_EXCERPT)
+    rest = parts.where("kind = 'open'").selectExpr("xxhash64(core, branch) AS core", *_EXCERPT)
     return parts.where("kind = 'equal'").select(*span).union(twins.select(*span)), rest
 
 

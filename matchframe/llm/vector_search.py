@@ -1,6 +1,6 @@
 """Approximate search for the largest inner products, through learned partitions.
 
-A `Router` is learnt from a bounded sample and puts every row in the most probable of up to 64 parts.
+A `Router` is learnt from a bounded sample and puts every row in the likeliest of up to 64 parts.
 A part that is still large gets a router of its own, learnt in a task from a sample of its rows, and
 so on. The final parts thus keep their size however many rows there are, and the driver holds only
 the first router.
@@ -33,6 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchframe.llm.routing import Router, places_in_groups
 from matchframe.llm.staging import stage
@@ -77,7 +78,7 @@ class VectorIndex:
     root: Router
     root_sizes: np.ndarray
     levels: Sequence[DataFrame]
-    """Per level below the root: each divided `part`, its router's `numbers` and its parts' `sizes`."""
+    """Below the root: each divided `part`, its router's `numbers` and its own parts' `sizes`."""
 
     @classmethod
     def build(
@@ -218,15 +219,18 @@ def _learn_routers(rows: DataFrame, dimensions: int, sample_rows: int, part_rows
 
     def learn(sample: pa.Table) -> pa.Table:
         vectors = _matrix(sample.sort_by("draw")["vector"], dimensions)[:sample_rows]
-        router = Router.fit(vectors, _halvings(len(vectors), sample["count"][0].as_py() / part_rows))
+        parts = sample["count"][0].as_py() / part_rows
+        router = Router.fit(vectors, _halvings(len(vectors), parts))
         divides = len(np.unique(router.scores(vectors).argmax(axis=1))) > 1
-        return pa.table({"part": sample["part"][:1], "numbers": [router.to_numbers()]})[: int(divides)]
+        learnt = pa.table({"part": sample["part"][:1], "numbers": [router.to_numbers()]})
+        return learnt if divides else learnt[:0]
 
     large = stage(rows.groupBy("part").count().where(F.col("count") > 2 * part_rows)).rows
     wanted = F.least(F.lit(sample_rows), _MOST_SAMPLED * F.col("count") / part_rows)
     drawn = rows.join(large, "part").withColumn("draw", F.xxhash64("part", "vector"))
     sample = drawn.where(F.pmod("draw", "count") < wanted).drop("vec_id").distinct()
-    return stage(sample.groupBy("part").applyInArrow(learn, "part long, numbers array<double>")).rows
+    routers = sample.groupBy("part").applyInArrow(learn, "part long, numbers array<double>")
+    return stage(routers).rows
 
 
 def _routed(rows: DataFrame, routers: DataFrame, dimensions: int) -> DataFrame:
@@ -235,7 +239,8 @@ def _routed(rows: DataFrame, routers: DataFrame, dimensions: int) -> DataFrame:
     def route(held: pa.Table, divided: pa.Table) -> pa.Table:
         (row,) = divided.to_pylist()
         router = Router.from_numbers(row["numbers"], dimensions)
-        parts = row["part"] << _HALVINGS | router.scores(_matrix(held["vector"], dimensions)).argmax(1)
+        likeliest = router.scores(_matrix(held["vector"], dimensions)).argmax(axis=1)
+        parts = row["part"] << _HALVINGS | likeliest
         return held.select(["vec_id", "vector"]).append_column("part", pa.array(parts))
 
     return _in_tiles(rows, routers, route, rows.schema)
@@ -277,7 +282,7 @@ def _in_tiles(
     left: DataFrame,
     right: DataFrame,
     function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema,
+    schema: StructType | str,
     queries: DataFrame | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:

@@ -49,7 +49,8 @@ def test_only_real_attributions_go_and_code_stays_as_it_is(spark):
         "~~~\n> never closed": "~~~\n> never closed",
     }
     texts = spark.createDataFrame([(text,) for text in kept], "text string")
-    assert dict(texts.select("text", quotes.own_text(quotes.passages(texts.text))).collect()) == kept
+    own = quotes.own_text(quotes.passages(texts.text))
+    assert dict(texts.select("text", own).collect()) == kept
 
 
 def test_a_stock_phrase_does_not_link_a_quotation_from_elsewhere(spark):
@@ -102,7 +103,11 @@ def test_random_threads_are_linked_as_by_brute_force(spark):
             threads[thread].append("\n".join(quoted + own[-1]))
     rows = [(n, turn, "user", text) for n in threads for turn, text in enumerate(threads[n])]
     chats = build_chats(documents(spark, rows, SCHEMA), max_turns=2).collect()
-    links = [(one.conv_id, b.turn, a.turn, b.quoted) for one in chats for a, b in pairwise(one.turns)]
+    links = [
+        (chat.conv_id, reply.turn, parent.turn, reply.quoted)
+        for chat in chats
+        for parent, reply in pairwise(chat.turns)
+    ]
     assert sorted(links) == [(n, *link) for n in threads for link in plain_parents(threads[n])]
 
 
