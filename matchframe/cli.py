@@ -381,7 +381,8 @@ def select_components(run: Run) -> DataFrame:
     """Pick and store the principal components on which the neighbour vote compares matchups."""
     matrix = matrices.cover_matrix(run.tables, run.test_season or matrices.COVER_TEST_SEASON)
     folds, folder = game_folds(matrix.train), run.store / "vote_components"
-    return component_selection.select_components(matrix, folds, folder, run.neighbours, run.variance)
+    settings = run.neighbours, run.variance
+    return component_selection.select_components(matrix, folds, folder, *settings)
 
 
 @command("--data", "--warehouse", "--test-season", "--out")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 _FIRST_MONTH = 8
 
-# Feeds put digits of the season ahead of a game's running number. Tables use them to keep a season's
-# games together; with ids of another kind they merely skip less.
+# Feeds put digits of the season ahead of a game's running number. Tables use them to keep a
+# season's games together; with ids of another kind they merely skip less.
 GAME_ID_ERA_SQL = "substring(game_id, -6, 2)"
 
 

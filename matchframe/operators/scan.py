@@ -84,8 +84,8 @@ def with_states(
                     history = _resumed(rows, first, smoothing) or History(smoothing)
                 parts.append(history.trace(values))
             states = np.concatenate(parts)
-            packed = pa.binary(states.itemsize * states.shape[1])
-            saved = pa.Array.from_buffers(packed, len(states), [None, pa.py_buffer(states.tobytes())])
+            size, data = states.itemsize * states.shape[1], pa.py_buffer(states.tobytes())
+            saved = pa.Array.from_buffers(pa.binary(size), len(states), [None, data])
             added = [states[:, 0].astype(np.int64), saved.cast(pa.binary())]
             played = rows.filter(_flags(rows, "played")).select(names)
             yield pa.record_batch([*played.columns, *added], schema.names)
@@ -210,5 +210,6 @@ def _opening_histories(
     # The start of a series with several slices is chained as one more slice, ahead of all.
     starts = start.join(spans, list(series.keys))
     starts = starts.selectExpr(*series.keys, f"IF(crosses, -1, first) AS {SLICE}", _HISTORY)
-    chained = slices.arranged(summaries.union(starts.where(f"{SLICE} < 0"))).mapInArrow(chain, schema)
+    summaries = summaries.union(starts.where(f"{SLICE} < 0"))
+    chained = slices.arranged(summaries).mapInArrow(chain, schema)
     return chained.union(starts).where(f"{SLICE} >= 0")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matchframe.operators.series import Series, has_long_group
 from matchframe.plans.betting.grading import settled_bets
 from matchframe.plans.betting.ledgers import FLAT, WINNERS
-from matchframe.plans.cleaning.odds import MONEYLINE, SPREAD, Market, clean_moneylines, clean_spreads
+from matchframe.plans.cleaning import odds
+from matchframe.plans.cleaning.odds import MONEYLINE, SPREAD, Market
 from matchframe.session import side_by_side
 from matchframe.sources.csv_files import export_csv
 from matchframe.sources.folders import Folder
@@ -40,12 +41,14 @@ def shop(tables: Tables, reports: Folder) -> DataFrame:
 
 def quoted_picks(tables: Tables) -> DataFrame:
     """The spread and moneyline picks on finished games, with the backed side's quotes or nulls."""
-    markets = f"stack(2, '{SPREAD.name}', bet_home, '{MONEYLINE.name}', pick_home) (market, bet_home)"
+    markets = f"""stack(2, '{SPREAD.name}', bet_home, '{MONEYLINE.name}', pick_home)
+        AS (market, bet_home)"""
     outcome = ["double(home_score) - away_score AS margin", "ml_won"]
     picks = settled_bets(tables).selectExpr(
         *FIXTURE_KEY, "season", "model_name", "game_id", *outcome, markets
     )
-    quotes = _sides(clean_spreads(tables), SPREAD).union(_sides(clean_moneylines(tables), MONEYLINE))
+    quotes = _sides(odds.clean_spreads(tables), SPREAD)
+    quotes = quotes.union(_sides(odds.clean_moneylines(tables), MONEYLINE))
     side = ["market", *FIXTURE_KEY, "season", "bet_home"]
     return picks.where("bet_home IS NOT NULL").join(quotes, side, "left")
 

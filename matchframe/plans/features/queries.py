@@ -171,7 +171,7 @@ def slate_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_form_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fixture's model features from stored form, as of the first of three runs to serve it."""
+    """Every fixture's model features from stored team form that three runs keep current."""
     tables, store = Tables.at(spark, data_dir), FormStore(scratch(spark, "warehouse"))
     cutoffs = [LAST_REFRESH, TODAY]
     run_no = 1 + sum(flag(F.col("game_date") >= day) for day in cutoffs)

@@ -31,9 +31,9 @@ PENALTY = 0.3
 MAX_ITERATIONS = 5_000
 
 _BOOSTING = {
-    "stepSize": 0.3,
+    "stepSize": 0.15,
     "featureSubsetStrategy": "onethird",
-    "minWeightFractionPerNode": 0.01,
+    "minWeightFractionPerNode": 0.04,
     "seed": SEED,
 }
 _CONVERGENCE = {"maxIter": MAX_ITERATIONS, "tol": 1e-6}

@@ -116,7 +116,8 @@ def cover_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     with _covers(spark, data_dir) as matrix:
         by_block, folder = folds.game_folds(matrix.train), scratch(spark, "selection")
         sets = selection.select_for_each(matrix, by_block, folder, searches)
-    return sets.selectExpr("model_name", "feature_count set_size", "features", "cv_accuracy", "best")
+    outcome = ["features", "cv_accuracy", "best"]
+    return sets.selectExpr("model_name", "feature_count AS set_size", *outcome)
 
 
 def neighbour_component_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -193,7 +194,9 @@ def _examples(learner: Learner, rows: DataFrame) -> DataFrame:
 
 def _tree_count(estimator: Estimator, taught: DataFrame, watched: DataFrame) -> int:
     """MLlib cannot add trees to a model, so a curve that is too short is drawn again, longer."""
-    loss, trees = ["squared"] if isinstance(estimator, GBTRegressor) else [], 3 * PATIENCE
+    loss = ["squared"] if isinstance(estimator, GBTRegressor) else []
+    # More rows bear more trees. This first guess affects only the time that the search takes.
+    trees = min(max(3 * PATIENCE, math.isqrt(taught.count()) // 3), MAX_ITERATIONS // 30)
     while trees < MAX_ITERATIONS:
         curve = estimator.setMaxIter(trees).fit(taught).evaluateEachIteration(watched, *loss)
         if size := best_size(curve):

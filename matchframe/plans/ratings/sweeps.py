@@ -45,7 +45,8 @@ def team_key_sql(team: str) -> str:
 def rate_in_sweeps(games: DataFrame, start: DataFrame, rules: EloRules) -> DataFrame:
     """Add `era` and the arrays `home` and `away` of ratings before the game, one per variant."""
     borders = _window_borders(games)
-    window = F.size(F.filter(F.lit(borders).cast("array<date>"), lambda day: day < F.col("game_date")))
+    last_days = F.lit(borders).cast("array<date>")
+    window = F.size(F.filter(last_days, lambda day: day < F.col("game_date")))
     same = F.array_repeat("elo", len(rules.entry_rating)).alias("own")
     standings, rated = Staged(start.select("league", "team", same, "era")), []
     with Staged(_with_eras(games, start).withColumn("window", window), "window") as calendar:
@@ -60,8 +61,8 @@ def rate_in_sweeps(games: DataFrame, start: DataFrame, rules: EloRules) -> DataF
 
 def _window_borders(games: DataFrame) -> list[date]:
     """The last day of every window but the last. A day counts as in its busiest league."""
-    sides = games.selectExpr("league", "season", "game_date", "explode(array(home_team, away_team))")
-    teams = sides.groupBy("league", "season").agg(F.approx_count_distinct("col").alias("teams"))
+    sides = games.selectExpr("*", "explode(array(home_team, away_team)) AS team")
+    teams = sides.groupBy("league", "season").agg(F.approx_count_distinct("team").alias("teams"))
     days = sides.groupBy("league", "season", "game_date").count().join(teams, ["league", "season"])
     loads = sorted(days.groupBy("game_date").agg(F.expr("max(count / teams)")).collect())
     before = np.cumsum([0, *(load for _, load in loads)])[:-1]
@@ -99,7 +100,8 @@ def _standings_after(rated: DataFrame, earlier: DataFrame, rules: EloRules) -> D
     sides = """inline(array(
         struct(home_team AS team, zip_with(home, gain, (elo, points) -> elo + points) AS own),
         struct(away_team AS team, zip_with(away, gain, (elo, points) -> elo - points) AS own)))"""
-    moved = rated.where("played").withColumn("gain", home_gain("home", "away", "margin", "home_win"))
+    gain = home_gain("home", "away", "margin", "home_win")
+    moved = rated.where("played").withColumn("gain", gain)
     after = moved.selectExpr("league", "era", "game_date", "game_id", sides)
     both = after.unionByName(earlier, allowMissingColumns=True)
     latest = first_per_key(both, ["league", "team"], "game_date DESC, game_id DESC")

@@ -24,7 +24,7 @@ from matchframe.session import TABLE_BUCKETS, setting
 from matchframe.sources.folders import Folder
 from matchframe.sources.scratch import checkpoint
 
-_CONTENTS = "_finished.json"
+_CONTENTS = "_contents.json"
 _PLACE = _VERSION, _PART, _ZONE, _BUCKET = "in_version", "in_part", "in_zone", "in_bucket"
 # Stands for null, and for any text that would not make a safe folder name.
 _OTHER = "_"
@@ -137,7 +137,9 @@ class StoredTable:
     def _rows(self) -> Folder:
         return self.folder / "rows"
 
-    def _swap(self, stale: DataFrame, rows: DataFrame, near: DataFrame, contents: _Contents) -> None:
+    def _swap(
+        self, stale: DataFrame, rows: DataFrame, near: DataFrame, contents: _Contents
+    ) -> None:
         folder = F.format_string("/".join(f"{name}=%s" for name in _PLACE), *_PLACE)
         holding = near.join(stale, stale.columns, "left_semi").select(folder).distinct()
         touched = [name for (name,) in holding.collect()]

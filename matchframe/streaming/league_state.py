@@ -40,7 +40,7 @@ EVENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 def as_events(rows: DataFrame) -> DataFrame:
     """Rows with some of the columns of an event, completed to `EVENT_SCHEMA`."""
     known = {name: F.col(name) if name in rows.columns else _BLANK[name] for name in _TYPES}
-    return rows.select(*[F.lit(known[name]).cast(kind).alias(name) for name, kind in _TYPES.items()])
+    return rows.select(*[F.lit(known[name]).cast(_TYPES[name]).alias(name) for name in _TYPES])
 
 
 def rate_in_state(events: DataFrame, most_rows: int) -> DataFrame:

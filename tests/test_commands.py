@@ -87,7 +87,7 @@ def test_a_saved_cover_model_scores_and_logs_a_days_fixtures(folder, run, small_
     assert log["home_cover_avg"].tolist() == pytest.approx(averaged.tolist())
 
 
-def test_deployed_models_are_fitted_on_all_games_before_the_day(spark, folder, small_dir, monkeypatch):
+def test_deployed_models_learn_from_all_earlier_games(spark, folder, small_dir, monkeypatch):
     monkeypatch.setattr(production, "season_folds", lambda season: season_folds(season, count=1))
     tables, training = Tables.at(spark, small_dir), predictions.Training(tuned=True, trials=1)
     rows = predictions.deploy(tables, folder, TODAY, training=training).toPandas()

@@ -268,7 +268,8 @@ def test_a_refitting_search_floats_and_fits_no_set_twice(matrix, monkeypatch):
 
 def test_component_selection_equals_a_brute_force_forward_search(spark, folder):
     matrix = League(games=220).cover_matrix(spark).keeping(LEAGUE.names[:5])
-    by_block, components = folds.game_folds(matrix.train), screens.principal_components(matrix, 0.99)
+    by_block = folds.game_folds(matrix.train)
+    components = screens.principal_components(matrix, 0.99)
     steps = component_selection.select_components(matrix, by_block, folder, count=8).collect()
     rows = screens.projected(matrix, components).where("split_name = 'train'")
     rows = rows.withColumn("block", by_block.period).toPandas().sort_values(["game_id", "team"])
@@ -279,7 +280,8 @@ def test_component_selection_equals_a_brute_force_forward_search(spark, folder):
         right = np.zeros(len(rows), bool)
         for new, point in enumerate(points):
             voters = (blocks < blocks[new]) & (leagues == leagues[new])
-            nearest = ((points[voters] - point)[:, axes] ** 2).sum(axis=1).argsort(kind="stable")[:8]
+            distances = ((points[voters] - point)[:, axes] ** 2).sum(axis=1)
+            nearest = distances.argsort(kind="stable")[:8]
             right[new] = (2 * covered[voters][nearest].sum() > len(nearest)) == covered[new]
         return round(np.mean([right[blocks == block].mean() for block in range(1, 6)]), 12)
 
