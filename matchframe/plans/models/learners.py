@@ -31,7 +31,7 @@ PENALTY = 0.3
 MAX_ITERATIONS = 5_000
 
 _BOOSTING = {
-    "stepSize": 0.15,
+    "stepSize": 0.2,
     "featureSubsetStrategy": "onethird",
     "minWeightFractionPerNode": 0.04,
     "seed": SEED,
