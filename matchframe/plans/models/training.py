@@ -50,7 +50,7 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _LARGEST_SCORE = 1e6
 # While a size is chosen, one in so many training games is not learnt from but watched.
 _GAMES_PER_WATCHED = 5
-# A step helps if it lowers the least watched loss so far by this share.
+# A step helps only if it lowers the least watched loss so far by this share.
 _LEAST_FALL = 1e-3
 _SPELL_ITERATIONS = 5
 _GROWING = (GBTClassifier, GBTRegressor, MultilayerPerceptronClassifier)
@@ -171,11 +171,14 @@ def sized(learner: Learner, rows: DataFrame) -> Learner:
     return replace(learner, settings={**learner.settings, "maxIter": size})
 
 
-def best_size(losses: Iterable[float]) -> int | None:
-    """The first number of steps that `PATIENCE` more do not improve on; None if `losses` end."""
-    best, least = 0, None
+def best_size(losses: Iterable[float], rows: int) -> int | None:
+    """The first number of steps that `PATIENCE` more do not improve on; None if `losses` end.
+
+    They are means over so many `rows`. A gain of less than one row's loss is taken for chance.
+    """
+    best, least, fall = 0, None, max(_LEAST_FALL, 1 / rows)
     for size, loss in enumerate(losses, 1):
-        if least is None or loss < least - _LEAST_FALL * max(least, 0.1):
+        if least is None or loss < least - fall * max(least, 0.1):
             best, least = size, loss
         elif size - best >= PATIENCE:
             return best
@@ -199,7 +202,7 @@ def _tree_count(estimator: Estimator, taught: DataFrame, watched: DataFrame) ->
     trees = min(max(3 * PATIENCE, math.isqrt(taught.count()) // 3), MAX_ITERATIONS // 30)
     while trees < MAX_ITERATIONS:
         curve = estimator.setMaxIter(trees).fit(taught).evaluateEachIteration(watched, *loss)
-        if size := best_size(curve):
+        if size := best_size(curve, watched.count()):
             return size
         trees *= 3
     raise NotConvergedError(f"boosting still improved after {trees // 3} trees")
@@ -208,7 +211,8 @@ def _tree_count(estimator: Estimator, taught: DataFrame, watched: DataFrame) ->
 def _network_iterations(estimator: Estimator, taught: DataFrame, watched: DataFrame) -> int:
     judge = MulticlassClassificationEvaluator(metricName="logLoss")
     networks = islice(_spells(estimator, taught), MAX_ITERATIONS // _SPELL_ITERATIONS)
-    if spells := best_size(judge.evaluate(one.transform(watched)) for one in networks):
+    losses = (judge.evaluate(network.transform(watched)) for network in networks)
+    if spells := best_size(losses, watched.count()):
         return spells * _SPELL_ITERATIONS
     raise NotConvergedError(f"the network still improved after {MAX_ITERATIONS} iterations")
 

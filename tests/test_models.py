@@ -162,8 +162,9 @@ def test_fits_stop_on_their_rule_or_fail(spark, matrix):
 
 
 def test_a_step_that_does_not_help_does_not_end_a_fit():
-    assert training.best_size([9, 8, 8.5, 7, 7, 7.2, 7.1, 7.3, 1]) == 4
-    assert training.best_size([9, 8, 8.5, 7, 7, 7.2]) is None
+    assert training.best_size([9, 8, 8.5, 7, 7, 7.2, 7.1, 7.3, 1], rows=500) == 4
+    assert training.best_size([9, 8.9, 8.8, 8.7, 8.6], rows=10) == 1
+    assert training.best_size([9, 8, 8.5, 7, 7, 7.2], rows=500) is None
 
 
 @pytest.mark.parametrize("family", [learners.boosted, learners.boosted_regression])
