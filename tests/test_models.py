@@ -155,7 +155,7 @@ def test_fits_stop_on_their_rule_or_fail(spark, matrix):
     noise.scores = np.random.default_rng(2).permutation(noise.scores)
     models = {"trees": learners.boosted_regression("home_team_score")}
     fits = [ModelSet.fit(rows, models).models["trees"] for rows in (noise.matrix(spark), matrix)]
-    assert fits[0].getNumTrees < 4 < fits[1].getNumTrees
+    assert fits[0].getNumTrees < 2 * training.PATIENCE < fits[1].getNumTrees
     hurried = replace(learners.hinge("home_wl"), settings={"maxIter": 2})
     with pytest.raises(learners.NotConvergedError):
         ModelSet.fit(matrix, {"hinge": hurried})
