@@ -12,6 +12,12 @@ of its first and last conversation can have members elsewhere. These two paths,
 summed along them, are sorted and peeled again with those of the other blocks, until one block is
 left. Texts are never shuffled; a conversation takes 20 bytes a turn, however long its texts.
 
+One conversation may hold a large share of all turns, so a long one is cut into *segments*. A
+segment hangs from its *stem*, the node that the turns before it lead to. A stem is named after the
+sum of those segments' digests (Bellare and Micciancio, 1997), which needs no task to see them all.
+The deeper segments are peeled first, all at once, which tells what hangs from each stem. Sums of
+that along the conversations are then the nodes that survive from below into each segment.
+
 Turns are ordered by `turn`, nulls first and ties by digest; a repeated row is a repeated turn. A
 null role or text is an empty one. Rows without a `conv_id` belong to no conversation and are left
 out. An empty table has no nodes, not even a root.
@@ -31,17 +37,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchframe.llm.staging import stage
+from matchframe.llm.staging import split_crowded, stage
+from matchframe.operators.series import Series
 
 BLOCK_PATHS = 2_000
+SEGMENT_TURNS = 128
 
 _DIGEST_BYTES = 16
+_ROOT = f"X'{bytes(_DIGEST_BYTES).hex()}'"
+# A segment's digest is added up in pieces of 60 bits.
+_LANES = 4
 _WORD = r"[^\x20\x09-\x0D]+"
 _SUMS = "conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long"
 # A path carries, for some of its depths, the sums of the members that have got that far.
 _PEELED = f"""
     node struct<node_id binary, parent_id binary, depth long, {_SUMS}, parent_conv_id long>,
-    open struct<path binary, words array<int>, conv_id long, sums array<array<long>>>,
+    open struct<stem binary, base long, tip binary, path binary, words array<int>,
+        conv_id long, sums array<array<long>>>,
     ending struct<node_id binary, conv_ids array<long>>"""
 
 
@@ -58,32 +70,35 @@ class PrefixTrie:
 
 
 def build_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, block_paths: int = BLOCK_PATHS
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    block_paths: int = BLOCK_PATHS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> PrefixTrie:
     """The trie of rows with conv_id, turn, role and text.
 
-    Ids in `conversations` that have no turns are members of the root alone. The size of a block
-    bounds the memory of a task and does not change the result.
+    Ids in `conversations` that have no turns are members of the root alone. The sizes of a block
+    and a segment bound the memory of a task and change nothing but the names of the nodes.
     """
-    if block_paths < 3:
-        raise ValueError("a block must hold more than the two paths that it leaves open")
-    schema = StructType.fromDDL(_PEELED)
-
-    def peel(paths: DataFrame, last: bool) -> DataFrame:
-        kernel = partial(_peel_blocks, size=block_paths, last=last, schema=to_arrow_schema(schema))
-        return stage(paths.sortWithinPartitions("path", "conv_id").mapInArrow(kernel, schema)).rows
-
-    with stage(_paths(turns, conversations)) as paths:
-        passes = [peel(paths.repartitionByRange("path", "conv_id"), last=False)]
-    while count := (paths := _part(passes[-1], "open")).count():
-        last, ranges = count <= block_paths, count // block_paths
-        cut = paths.repartition(1) if last else paths.repartitionByRange(ranges, "path")
-        passes.append(peel(cut, last))
+    if block_paths < 3 or segment_turns < 1:
+        raise ValueError("a segment must hold a turn, and a block more than its two open paths")
+    with stage(_steps(turns, conversations)) as steps:
+        # The place in the file spreads equal rows over tasks, and is the same in a rerun task.
+        placed = steps.select("*", "_metadata.row_index")
+        short, long = split_crowded(placed, "conv_id", F.count("step"), segment_turns - 1)
+        segments = _whole_paths(short)
+        if long is not None:
+            cut = _segments(long, segment_turns)
+            segments = segments.unionByName(_with_sums_from_below(cut, block_paths))
+        with stage(segments) as paths:
+            passes = _peel_all(paths, block_paths)
 
     found = [_part(one, "node") for one in passes]
     nodes, late = reduce(DataFrame.union, found), reduce(DataFrame.union, found[1:] or found)
     # Only a parent that spans blocks was unknown when its children were finished.
-    parents = late.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
+    parents = late.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id").distinct()
+    # A stem is found a second time, and then with its parent, at the end of the segment above.
+    nodes = nodes.where("parent_id IS NOT NULL OR depth = 0")
     orphans = nodes.where("parent_conv_id IS NULL").drop("parent_conv_id")
     adopted = orphans.join(parents, "parent_id", "left")
     nodes = nodes.where("parent_conv_id IS NOT NULL").unionByName(adopted)
@@ -117,8 +132,8 @@ def describe_nodes(trie: PrefixTrie) -> DataFrame:
     )
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation as the digests and word counts of its turns, with itself at the end."""
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each turn as a `step` of number, digest and word count, and each listed id without one."""
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
@@ -130,15 +145,91 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     steps = turns.select(conv_id, step.alias("step"))
     if conversations is not None:
         steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    whole = steps.where("conv_id IS NOT NULL").groupBy("conv_id")
-    return whole.agg(F.sort_array(F.collect_list("step")).alias("steps")).selectExpr(
+    return steps.where("conv_id IS NOT NULL")
+
+
+def _gathered(steps: DataFrame, *keys: str) -> DataFrame:
+    """The steps of each key as a `path` and its `words`, with the conversation at the end."""
+    in_order = steps.groupBy(*keys).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return in_order.selectExpr(
+        *keys,
         "unhex(array_join(steps.digest, '')) AS path",
         "steps.words AS words",
-        "conv_id",
         "array(array(size(steps), conv_id, 1, 0, 0, 0)) AS sums",
     )
 
 
+def _whole_paths(steps: DataFrame) -> DataFrame:
+    from_root = f"{_ROOT} AS stem", "0L AS base", "binary(NULL) AS tip"
+    return _gathered(steps, "conv_id").selectExpr("*", *from_root)
+
+
+def _segments(steps: DataFrame, size: int) -> DataFrame:
+    """Paths of `size` turns from a `stem` at the depth `base` to a `tip`, which is the next stem.
+
+    A conversation's last segment is shorter, if need be empty, and has no tip.
+    """
+    turns = steps.where("step IS NOT NULL").select("conv_id", "step.*", "row_index")
+    in_order = Series(("conv_id",), ("turn", "digest", "row_index"))
+    numbered = in_order.totals_before(turns, {"place": "1"}).selectExpr(
+        "conv_id", f"place - place % {size} AS base", "struct(place, digest, words) AS step"
+    )
+    ends = turns.groupBy("conv_id").agg(F.expr(f"count(1) - count(1) % {size} AS base"))
+    paths = _gathered(numbered.unionByName(ends, allowMissingColumns=True), "conv_id", "base")
+
+    lane = "CAST(conv(substr(digest, {}, 15), 16, 10) AS decimal(19))"
+    lanes = {f"lane_{number}": lane.format(1 + 15 * number) for number in range(_LANES)}
+
+    def name(sums: Iterable[str]) -> str:
+        return f"unhex(left(sha2(concat_ws(',', {', '.join(sums)}), 256), {2 * _DIGEST_BYTES}))"
+
+    stem, tip = name(lanes), name(f"{before} + {own}" for before, own in lanes.items())
+    digest = "sha2(concat(binary(concat(base, ':')), path), 256) AS digest"
+    with stage(paths.selectExpr("*", digest)) as digested:
+        summed = Series(("conv_id",), ("base",)).totals_before(digested, lanes)
+    named = summed.selectExpr(
+        *paths.columns,
+        f"IF(base = 0, {_ROOT}, {stem}) AS stem",
+        f"IF(size(words) = {size}, {tip}, NULL) AS tip",
+    )
+    return stage(named).rows
+
+
+def _with_sums_from_below(segments: DataFrame, block_paths: int) -> DataFrame:
+    """Give the segments that end at a tip shares of what lies below it, which add up to all of it.
+
+    What hangs from a stem, down to the next ones, is the share of its smallest member. It takes
+    the place of one leaf, the stem itself.
+    """
+    deeper = [_part(one, "node") for one in _peel_all(segments.where("base > 0"), block_paths)]
+    stems = reduce(DataFrame.union, deeper).where("parent_id IS NULL")
+    shares = stems.select("conv_id", "depth", "n_children", "n_leaves", "saved_tokens")
+    ends = segments.withColumn("depth", F.col("base") + F.size("words")).where("tip IS NOT NULL")
+    own = {"leaves": "nvl(n_leaves - 1, 0)", "saved": "nvl(saved_tokens, 0)"}
+    upwards = Series(("conv_id",), ("base",), descending=True)
+    summed = upwards.totals_before(ends.join(shares, ["conv_id", "depth"], "left"), own)
+    sums = """array(array(size(words), conv_id, 1,
+        nvl(n_children, 0), nvl(n_leaves, 0) + leaves, nvl(saved_tokens, 0) + saved))"""
+    continued = summed.withColumn("sums", F.expr(sums)).select(*segments.columns)
+    return continued.union(segments.where("tip IS NULL"))
+
+
+def _peel_all(paths: DataFrame, block_paths: int) -> list[DataFrame]:
+    """Peel the blocks, and then what they leave open, until nothing is; a table for each pass."""
+    schema, order = StructType.fromDDL(_PEELED), ("stem", "path", "conv_id")
+
+    def peel(paths: DataFrame, last: bool) -> DataFrame:
+        kernel = partial(_peel_blocks, size=block_paths, last=last, schema=to_arrow_schema(schema))
+        return stage(paths.sortWithinPartitions(*order).mapInArrow(kernel, schema)).rows
+
+    passes = [peel(paths.repartitionByRange(*order), last=False)]
+    while count := (paths := _part(passes[-1], "open")).count():
+        last, ranges = count <= block_paths, count // block_paths
+        cut = paths.repartition(1) if last else paths.repartitionByRange(ranges, "stem", "path")
+        passes.append(peel(cut, last))
+    return passes
+
+
 def _part(peeled: DataFrame, name: str) -> DataFrame:
     return peeled.where(F.isnotnull(name)).select(f"{name}.*")
 
@@ -157,23 +248,22 @@ def _peel_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(_rows(batches), size):
         for path in block:
-            path["ids"] = _node_ids(path["path"])
+            path["ids"] = _node_ids(path["stem"], path["path"], path["tip"])
         nodes, still_open = _peel(block, edges=[] if last else [block[0], block[-1]])
-        alike = groupby(block, lambda path: path["ids"][-1])
+        alike = groupby((path for path in block if not path["tip"]), lambda path: path["ids"][-1])
         endings = [(node_id, [path["conv_id"] for path in paths]) for node_id, paths in alike]
         for name, rows in zip(schema.names, (nodes, still_open, endings), strict=True):
             columns = [rows if other == name else [None] * len(rows) for other in schema.names]
             yield pa.record_batch(columns, schema=schema)
 
 
-def _node_ids(path: bytes) -> list[bytes]:
-    """A name for every prefix of a path, from the root on."""
-    running = hashlib.blake2b(digest_size=_DIGEST_BYTES)
-    ids = [running.digest()]
+def _node_ids(stem: bytes, path: bytes, tip: bytes | None) -> list[bytes]:
+    """A name for every prefix of a path, from its stem on."""
+    running, ids = hashlib.blake2b(stem, digest_size=_DIGEST_BYTES), [stem]
     for start in range(0, len(path), _DIGEST_BYTES):
         running.update(path[start : start + _DIGEST_BYTES])
         ids.append(running.digest())
-    return ids
+    return [*ids[:-1], tip] if tip else ids
 
 
 def _peel(block: Sequence[dict], edges: Sequence[dict]) -> tuple[list[tuple], list[tuple]]:
@@ -182,7 +272,9 @@ def _peel(block: Sequence[dict], edges: Sequence[dict]) -> tuple[list[tuple], li
     for path in block:
         for depth, *sums in path["sums"]:
             arrivals[depth].append((path, sums, None))
-    unfinished = {name: sums for edge, sums in zip(edges, left_open) for name in edge["ids"]}
+    unfinished = {
+        node: sums for edge, sums in zip(edges, left_open) for node in enumerate(edge["ids"])
+    }
 
     survivors = []
     for depth in range(max(arrivals), -1, -1):
@@ -194,15 +286,18 @@ def _peel(block: Sequence[dict], edges: Sequence[dict]) -> tuple[list[tuple], li
             (path, *_), sums, children = zip(*entries)
             members, *counts = zip(*sums)
             conv_id, (n_convs, n_children, n_leaves, saved) = min(members), map(sum, counts)
-            known = None if node_id in unfinished else conv_id
+            known = None if (depth, node_id) in unfinished else conv_id
             finished += [(*child, known) for child in children if child]
             if known is None:
-                unfinished[node_id].append([depth, conv_id, n_convs, n_children, n_leaves, saved])
+                so_far = [depth, conv_id, n_convs, n_children, n_leaves, saved]
+                unfinished[depth, node_id].append(so_far)
                 continue
             parent_id = path["ids"][depth - 1] if depth else None
             saved += (n_convs - 1) * path["words"][depth - 1] if depth else 0
-            node = node_id, parent_id, depth, conv_id, n_convs, n_children, n_leaves or 1, saved
+            place = node_id, parent_id, path["base"] + depth
+            node = *place, conv_id, n_convs, n_children, n_leaves or 1, saved
             survivors.append((path, (conv_id, n_convs, 1, n_leaves or 1, saved), node))
     finished += [(*root, None) for *_, root in survivors]
-    paths = [(edge["path"], edge["words"], None, sums) for edge, sums in zip(edges, left_open)]
+    course = itemgetter("stem", "base", "tip", "path", "words")
+    paths = [(*course(edge), None, sums) for edge, sums in zip(edges, left_open)]
     return finished, [path for path in paths if path[-1]]

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from matchframe.llm import prefix_trie
 from matchframe.llm.prefix_trie import build_trie, describe_nodes
 from matchframe.session import small_frame
 from tests.llm.corpus import documents, in_order, prose
@@ -50,8 +51,10 @@ def as_turns(spark, conversations):
     return documents(spark, rows, TURNS)
 
 
-@pytest.mark.parametrize("block_paths", [7, 2_000])
-def test_the_trie_equals_brute_force_whatever_the_blocks(spark, block_paths):
+@pytest.mark.parametrize(
+    ("block_paths", "segment_turns"), [(7, 1_000), (2_000, 128), (25, 3), (100, 1)]
+)
+def test_the_trie_equals_brute_force_whatever_the_blocks(spark, block_paths, segment_turns):
     chance = random.Random(block_paths)
     said = [(role, text) for role in ("user", "bot") for text in ("", "two words")]
     conversations = {one - 50: chance.choices(said, k=chance.randint(0, 6)) for one in range(200)}
@@ -60,12 +63,40 @@ def test_the_trie_equals_brute_force_whatever_the_blocks(spark, block_paths):
     long = chance.choices(said, k=150)
     conversations |= {2**62: long, 2**62 + 1: long + said, 2**62 + 2: long + said[::-1]}
     ids = small_frame(spark, [(one,) for one in conversations], "conv_id long")
-    trie = build_trie(as_turns(spark, conversations), ids, block_paths)
+    trie = build_trie(as_turns(spark, conversations), ids, block_paths, segment_turns)
     assert in_order(describe_nodes(trie)) == in_order(brute_force(conversations))
     assert max(len(row.conv_ids) for row in trie.endings.collect()) <= block_paths
 
 
-def test_nulls_repeats_and_long_texts(spark):
+def test_conversations_with_most_of_the_turns_are_cut_into_segments(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    chance, said = random.Random(3), [("user", "go on"), ("bot", "one two three"), ("bot", "")]
+    trunk = chance.choices(said, k=400)
+    # They end on, just before and just after the end of a segment, or part from the trunk there.
+    conversations = {900 - depth: trunk[:depth] for depth in (15, 16, 17, 32, 319, 320, 400)}
+    conversations |= {depth: trunk[:depth] + said[:1] * 40 for depth in (16, 47, 48, 49, 384)}
+    # Two segments in the other order lead to another node.
+    conversations[1_000] = trunk[16:32] + trunk[:16] + trunk[32:50]
+    copies = documents(spark, [(2_000, None, *said[0])] * 300, TURNS)
+    turns, longest = as_turns(spark, conversations).union(copies), []
+    conversations[2_000] = said[:1] * 300
+
+    def measured(paths, size, peel=prefix_trie._peel_all):
+        longest.append(paths.selectExpr("max(size(words))").first()[0])
+        return peel(paths, size)
+
+    monkeypatch.setattr(prefix_trie, "_peel_all", measured)
+    trie = build_trie(turns, block_paths=20, segment_turns=16)
+    assert in_order(describe_nodes(trie)) == in_order(brute_force(conversations))
+    assert set(longest) == {16}
+    depths = dict(trie.nodes.selectExpr("hex(node_id)", "depth").collect())
+    links = trie.nodes.where("depth > 0").selectExpr("hex(parent_id)", "depth").collect()
+    assert len(depths) == len(links) + 1
+    assert all(depths[parent] == depth - 1 for parent, depth in links)
+
+
+@pytest.mark.parametrize("segment_turns", [2, 128])
+def test_nulls_repeats_and_long_texts(spark, segment_turns):
     long = prose("long", 20_000)
     rows = [
         *[(1, 0, "user", long), (1, None, None, None), (1, 0, "user", long)],
@@ -78,7 +109,7 @@ def test_nulls_repeats_and_long_texts(spark):
         3: [("a", "b:c")],
         4: [("a:b", "c")],
     }
-    result = describe_nodes(build_trie(documents(spark, rows, TURNS)))
+    result = describe_nodes(build_trie(documents(spark, rows, TURNS), segment_turns=segment_turns))
     assert in_order(result) == in_order(brute_force(conversations))
 
 
