@@ -162,10 +162,11 @@ def test_votes_on_every_added_axis_equal_brute_force_across_tiles_and_ties(spark
         sides.append((values, pools, chance.integers(0, 2, len(pools), "i4")))
     (new, new_pools, truths), (past, past_pools, votes) = sides
 
-    def hits(axes: list[int]) -> int:
+    def hits(axes: list[int], count: int = 6) -> int:
         picks = []
         for point, own in zip(new, new_pools[:, None] == past_pools, strict=True):
-            nearest = ((past[own] - point)[:, axes] ** 2).sum(axis=1).argsort(kind="stable")[:6]
+            gaps = ((past[own] - point)[:, axes] ** 2).sum(axis=1)
+            nearest = gaps.argsort(kind="stable")[:count]
             picks.append(2 * votes[own][nearest].sum() > len(nearest))
         return (picks == truths).sum()
 
@@ -176,3 +177,9 @@ def test_votes_on_every_added_axis_equal_brute_force_across_tiles_and_ties(spark
     with AxisVotes(*frames, ["pool"], ["id"], 6, tile_rows) as tiles:
         assert tiles.hits([], [1]) == {(1, 1): hits([1])}
         assert tiles.hits([2, 0], [1, 3]) == {(1, axis): hits([2, 0, axis]) for axis in (1, 3)}
+        widths, counts = [4, 0, 1, 3, 1], [1, 2, 5, 6]
+        assert tiles.hits_on_leading_axes({1: widths}, counts) == {
+            (1, width, count): hits([*range(width)], count) for width in widths for count in counts
+        }
+        with pytest.raises(ValueError, match="at most 6"):
+            tiles.hits_on_leading_axes({1: widths}, [7])
