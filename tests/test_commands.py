@@ -1,5 +1,7 @@
 """Whole jobs, run the way an operator runs them."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +14,10 @@ from matchframe.plans.ingest.warehouse import reports, stored
 from matchframe.plans.models import matrices, production
 from matchframe.plans.models.folds import season_folds
 from matchframe.sources.csv_files import read_csv
+from matchframe.sources.folders import Folder
 from matchframe.sources.landing import Landing
+from matchframe.sources.scratch import Staged
+from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
 from tests import builders
 
@@ -58,20 +63,46 @@ def test_only_the_last_daily_run_counts(folder, run):
     assert sum(row["game_date"] == str(TODAY) for row in graded) == len(predicted)
 
 
-def test_predictions_that_land_after_a_run_enter_the_log_once(spark, folder):
-    def said(team: str, chance: float) -> dict:
-        fixture = {"game_date": TODAY, "home_team": team, "away_team": "Z"}
-        return {**fixture, "model_name": "linear", "home_win_prob": chance}
+def said(team: str, chance: float, **more) -> dict:
+    fixture = {"game_date": TODAY, "home_team": team, "away_team": "Z"}
+    return {**fixture, "model_name": "linear", "home_win_prob": chance, **more}
+
+
+def extend_log(folder: Folder, landed: list[dict], own: dict) -> None:
+    made = builders.table(folder.spark, "prediction_log", [own]).drop("ingest_seq", "landed_at")
+    rows = builders.table(folder.spark, "prediction_log", landed)
+    predictions.extend_log(folder / "log", rows, made, StoredTable(folder / "seen", ["day"]))
+
+
+def test_only_changed_days_are_compared_with_the_log(folder, monkeypatch):
+    def fail(*_) -> None:
+        raise InterruptedError
+
+    def record(days):
+        compared.append(sorted(row.day.day for row in days.collect()))
+        return Staged(days)
+
+    compared = []
+    monkeypatch.setattr(predictions, "Staged", record)
+    landed = [said(f"T{day}", 0.5, landed_at=datetime(2024, 4, day)) for day in (1, 2, 3)]
+    extend_log(folder, landed, said("OWN", 0.1))
+    landed.append(said("OLD STAMP", 0.5, landed_at=datetime(2024, 4, 2)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace", fail)
+        extend_log(folder, landed, said("OWN", 0.2))
+    for chance in (0.3, 0.4):
+        extend_log(folder, landed, said("OWN", chance))
+    assert compared == [[1, 2, 3], [2], [2], []]
+    teams = sorted(row.home_team for row in read_csv(folder / "log", LOG_SCHEMA).collect())
+    assert teams == ["OLD STAMP", *["OWN"] * 4, "T1", "T2", "T3"]
 
-    def run_day(landed: list[dict], own: dict) -> None:
-        made = builders.table(spark, "prediction_log", [own]).drop("ingest_seq", "landed_at")
-        predictions.extend_log(folder, builders.table(spark, "prediction_log", landed), made)
 
+def test_predictions_that_land_after_a_run_enter_the_log_once(folder):
     landed = [said("A", 0.1), said("B", 0.3), said("C", 0.4), said("C", 0.5)]
-    run_day(landed[:1], said("B", 0.2))
-    run_day(landed, said("A", 0.6))
-    run_day(landed, said("A", 0.7))
-    log = read_csv(folder, LOG_SCHEMA)
+    extend_log(folder, landed[:1], said("B", 0.2))
+    extend_log(folder, landed, said("A", 0.6))
+    extend_log(folder, landed, said("A", 0.7))
+    log = read_csv(folder / "log", LOG_SCHEMA)
     assert log.count() == log.select("ingest_seq").distinct().count() == 7
     counting = dict(current_predictions(log).select("home_team", "home_win_prob").collect())
     assert counting == {"A": 0.7, "B": 0.3, "C": 0.5}
