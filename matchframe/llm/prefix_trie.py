@@ -26,6 +26,7 @@ out. An empty table has no nodes, not even a root.
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, islice
@@ -39,6 +40,7 @@ from pyspark.sql.types import StructType
 
 from matchframe.llm.staging import split_crowded, stage
 from matchframe.operators.series import Series
+from matchframe.sources.scratch import Staged
 
 BLOCK_PATHS = 2_000
 SEGMENT_TURNS = 128
@@ -82,16 +84,15 @@ def build_trie(
     """
     if block_paths < 3 or segment_turns < 1:
         raise ValueError("a segment must hold a turn, and a block more than its two open paths")
-    with stage(_steps(turns, conversations)) as steps:
+    with stage(_steps(turns, conversations)) as steps, ExitStack() as interim:
         # The place in the file spreads equal rows over tasks, and is the same in a rerun task.
         placed = steps.select("*", "_metadata.row_index")
         short, long = split_crowded(placed, "conv_id", F.count("step"), segment_turns - 1)
-        segments = _whole_paths(short)
+        paths = _whole_paths(short)
         if long is not None:
-            cut = _segments(long, segment_turns)
-            segments = segments.unionByName(_with_sums_from_below(cut, block_paths))
-        with stage(segments) as paths:
-            passes = _peel_all(paths, block_paths)
+            segments = interim.enter_context(stage(_segments(long, segment_turns)))
+            paths = paths.unionByName(_with_sums_from_below(segments, block_paths))
+        passes = [one.rows for one in _peel_all(interim.enter_context(stage(paths)), block_paths)]
 
     found = [_part(one, "node") for one in passes]
     nodes, late = reduce(DataFrame.union, found), reduce(DataFrame.union, found[1:] or found)
@@ -187,12 +188,11 @@ def _segments(steps: DataFrame, size: int) -> DataFrame:
     digest = "sha2(concat(binary(concat(base, ':')), path), 256) AS digest"
     with stage(paths.selectExpr("*", digest)) as digested:
         summed = Series(("conv_id",), ("base",)).totals_before(digested, lanes)
-    named = summed.selectExpr(
+    return summed.selectExpr(
         *paths.columns,
         f"IF(base = 0, {_ROOT}, {stem}) AS stem",
         f"IF(size(words) = {size}, {tip}, NULL) AS tip",
     )
-    return stage(named).rows
 
 
 def _with_sums_from_below(segments: DataFrame, block_paths: int) -> DataFrame:
@@ -201,29 +201,30 @@ def _with_sums_from_below(segments: DataFrame, block_paths: int) -> DataFrame:
     What hangs from a stem, down to the next ones, is the share of its smallest member. It takes
     the place of one leaf, the stem itself.
     """
-    deeper = [_part(one, "node") for one in _peel_all(segments.where("base > 0"), block_paths)]
-    stems = reduce(DataFrame.union, deeper).where("parent_id IS NULL")
-    shares = stems.select("conv_id", "depth", "n_children", "n_leaves", "saved_tokens")
     ends = segments.withColumn("depth", F.col("base") + F.size("words")).where("tip IS NOT NULL")
     own = {"leaves": "nvl(n_leaves - 1, 0)", "saved": "nvl(saved_tokens, 0)"}
     upwards = Series(("conv_id",), ("base",), descending=True)
-    summed = upwards.totals_before(ends.join(shares, ["conv_id", "depth"], "left"), own)
+    with ExitStack() as interim:
+        passes = map(interim.enter_context, _peel_all(segments.where("base > 0"), block_paths))
+        deeper = reduce(DataFrame.union, [_part(one, "node") for one in passes])
+        stems = deeper.where("parent_id IS NULL").drop("node_id", "parent_id", "parent_conv_id")
+        summed = upwards.totals_before(ends.join(stems, ["conv_id", "depth"], "left"), own)
     sums = """array(array(size(words), conv_id, 1,
         nvl(n_children, 0), nvl(n_leaves, 0) + leaves, nvl(saved_tokens, 0) + saved))"""
     continued = summed.withColumn("sums", F.expr(sums)).select(*segments.columns)
     return continued.union(segments.where("tip IS NULL"))
 
 
-def _peel_all(paths: DataFrame, block_paths: int) -> list[DataFrame]:
+def _peel_all(paths: DataFrame, block_paths: int) -> list[Staged]:
     """Peel the blocks, and then what they leave open, until nothing is; a table for each pass."""
     schema, order = StructType.fromDDL(_PEELED), ("stem", "path", "conv_id")
 
-    def peel(paths: DataFrame, last: bool) -> DataFrame:
+    def peel(paths: DataFrame, last: bool) -> Staged:
         kernel = partial(_peel_blocks, size=block_paths, last=last, schema=to_arrow_schema(schema))
-        return stage(paths.sortWithinPartitions(*order).mapInArrow(kernel, schema)).rows
+        return stage(paths.sortWithinPartitions(*order).mapInArrow(kernel, schema))
 
     passes = [peel(paths.repartitionByRange(*order), last=False)]
-    while count := (paths := _part(passes[-1], "open")).count():
+    while count := (paths := _part(passes[-1].rows, "open")).count():
         last, ranges = count <= block_paths, count // block_paths
         cut = paths.repartition(1) if last else paths.repartitionByRange(ranges, "stem", "path")
         passes.append(peel(cut, last))
