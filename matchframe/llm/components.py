@@ -32,11 +32,12 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge (a, b) to another one, an opaque label of its `component`."""
     steps = []
-    edges = stage(edges.where("a != b")).rows
-    while not steps or not edges.isEmpty():
-        with stage(map_batches(edges, _thin_out, EDGES)) as stars:
+    left = stage(edges.where("a != b"))
+    while not steps or not left.rows.isEmpty():
+        with left as edges, stage(map_batches(edges, _thin_out, EDGES)) as stars:
             steps.append(stage(_leaders(stars)).rows)
-            edges = stage(_contract(stars, steps[-1])).rows
+            left = stage(_contract(stars, steps[-1]))
+    left.discard()
 
     labels = None
     for number, leaders in reversed(list(enumerate(steps))):

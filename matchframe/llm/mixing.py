@@ -135,12 +135,16 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
     below_cap = tilt * size <= math.log(max_copies)
     gradient = F.col("gradient")
     unsolved = F.abs(gradient) > _TOLERANCE * target
+    latest = None
     for _ in range(_MAX_STEPS):
         derivatives = histogram.join(state, "group").groupBy(columns).agg(
             (F.sum(words) - target).alias("gradient"),
             F.sum(F.when(below_cap, words * size)).alias("curvature"),
         )
-        state = stage(derivatives).rows
+        superseded, latest = latest, stage(derivatives)
+        if superseded:
+            superseded.discard()
+        state = latest.rows
         if state.where(unsolved).isEmpty():
             return state.select("group", "source_size", "target", "tilt")
         low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
