@@ -1,9 +1,12 @@
 """The documents table: its texts, the identity of its rows, and selecting rows by a verdict."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from matchframe.llm.staging import split_crowded, stage
+from matchframe.operators.dedupe import first_per_key
+
 KEY_TYPE = "struct<doc_id: long, digest: long>"
 
 
@@ -36,7 +39,10 @@ def key_order() -> Column:
 
 
 def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
-    """One whole input `row` for each `key`: of several, the first by its other plain columns."""
+    """One whole input `row` for each `key`: of several, the first by its other plain columns.
+
+    Ids are counted without reading a text, and only the rows of repeated ids are shuffled.
+    """
     whole = F.struct("*")
     plain = [
         whole[field.name]
@@ -44,12 +50,18 @@ def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
         if isinstance(field.dataType, AtomicType) and documents.columns.count(field.name) == 1
     ]
     order = F.struct(F.isnull("text"), *plain)
-    rows = documents.select(key, whole.alias("row"), order.alias("order"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
-    return rows.withColumn("place", place).where("place = 1").select("key", "row")
+    identity = F.struct(doc_id()).alias("identity")
+    rows = documents.select(key, identity, whole.alias("row"), order.alias("order"))
+    rows, repeated = split_crowded(rows, "identity", F.count("*"), 1)
+    if repeated is not None:
+        rows = rows.union(first_per_key(repeated, ["key"], "`order`"))
+    return rows.select("key", "row")
+
 
+def drop_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `document_key` is not listed; each one once.
 
-def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `document_key` is listed; each one once."""
+    The list is staged so that Spark knows its size. If it is small, the texts stay where they are.
+    """
     rows = distinct_documents(documents, document_key())
-    return rows.join(keys, "key", "left_semi").select("row.*")
+    return rows.join(stage(keys.select("key")).rows, "key", "left_anti").select("row.*")

@@ -15,7 +15,7 @@ an empty result. A very long text is compared whole, and moves in chunks like an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.documents import document_key, keep_documents, key_order, whole_text
+from matchframe.llm.documents import document_key, drop_documents, key_order, whole_text
 from matchframe.llm.expressions import let, runs
 from matchframe.llm.staging import split_crowded, stage
 
@@ -110,7 +110,7 @@ def copy_groups(documents: DataFrame, mean_words: int = MEAN_CHUNK_WORDS) -> Dat
 def drop_copies(documents: DataFrame, mean_words: int = MEAN_CHUNK_WORDS) -> DataFrame:
     """One row, unchanged, for each distinct text."""
     verdicts = _verdicts(chunk_recipes(documents, mean_words))
-    return keep_documents(documents, verdicts.where("kept"))
+    return drop_documents(documents, verdicts.where("NOT kept"))
 
 
 def _verdicts(recipes: DataFrame) -> DataFrame:

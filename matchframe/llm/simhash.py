@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from matchframe.llm.batches import map_batches
 from matchframe.llm.components import connected_components
-from matchframe.llm.documents import KEY_TYPE, document_key, keep_documents, key_order, text_bytes
+from matchframe.llm.documents import KEY_TYPE, document_key, drop_documents, key_order, text_bytes
 from matchframe.llm.hamming import near_links
 from matchframe.llm.staging import stage
 
@@ -73,7 +73,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged, of each group: that with the smallest id."""
     keepers = _keepers(documents, shingle_words, max_distance)
-    return keep_documents(documents, keepers.where("key = keeper"))
+    return drop_documents(documents, keepers.where("key != keeper"))
 
 
 def _keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -1,4 +1,6 @@
-from matchframe.llm.documents import distinct_documents, document_key
+import pytest
+
+from matchframe.llm.documents import distinct_documents, document_key, drop_documents
 from matchframe.session import small_frame
 from tests.llm.corpus import in_order
 
@@ -11,3 +13,20 @@ def test_one_row_stays_of_those_with_the_same_id_and_text(spark):
     dropped = [(1, "a", 1, "x"), (1, "a", 2, "a"), (None, "a", 7, "x")]
     rows = distinct_documents(small_frame(spark, dropped + kept, CLASHING), document_key())
     assert in_order(rows.select("row.*")) == in_order(kept)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_listed_documents_go_and_the_others_stay_once(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    kept = [(1, "a", 1, "x"), (2, "a", 3, None), (None, None, 1, "x")]
+    listed = [(1, "b", 5, "x"), (3, "a", 1, "x"), (None, "a", 7, "x")]
+    keys = small_frame(spark, listed, CLASHING).select(document_key())
+    rows = drop_documents(small_frame(spark, listed + kept + kept[::2], CLASHING), keys)
+    assert in_order(rows) == in_order(kept)
+
+
+def test_texts_with_distinct_ids_are_not_shuffled_to_drop_a_few(spark, capsys):
+    documents = small_frame(spark, [(one, "a", 1, "x") for one in range(9)], CLASHING)
+    rows = drop_documents(documents, documents.where("doc_id < 2").select(document_key()))
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and rows.count() == 7
