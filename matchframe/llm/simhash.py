@@ -11,47 +11,64 @@ so repeated rows share a group. An empty table gives an empty result. All shingl
 text vote.
 """
 
-import re
-from collections.abc import Iterator
-from itertools import repeat
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from matchframe.llm.batches import map_batches
+from matchframe.llm.batches import map_batches, unpack
 from matchframe.llm.components import connected_components
 from matchframe.llm.documents import KEY_TYPE, document_key, drop_documents, key_order, text_bytes
 from matchframe.llm.hamming import near_links
+from matchframe.llm.slice_hashes import hash_slices
 from matchframe.llm.staging import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _SEED = 42
-# About a megabyte, up to the end of a word: what is held as separate words at a time.
-_STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
+_SPACE = np.uint8(ord(" "))
+# Votes for four bits are added at once, in 16-bit lanes; a block of shingles cannot overflow them.
+_LANES, _BLOCK_SHINGLES = np.uint64(0x0001_0001_0001_0001), 2**16 - 1
 
 
 def simhash(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The fingerprint of a UTF-8 text, as a signed 64-bit number."""
-    votes, voters = np.zeros(64, np.int64), 0
-    for shingles in _shingles(data, shingle_words):
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        voters += len(hashes)
-    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), signed=True)
-
-
-def _shingles(data: bytes, size: int) -> Iterator[Iterator[bytes]]:
-    words, complete = [], False
-    for stretch in _STRETCH.finditer(data):
-        words = words[max(len(words) - size + 1, 0) :] + stretch[0].lower().split()
-        complete |= len(words) >= size
-        yield map(b" ".join, zip(*(words[skip:] for skip in range(size))))
-    if words and not complete:
-        yield iter([b" ".join(words)])
+    return int(simhashes(pa.array([data], pa.large_binary()), shingle_words)[0])
+
+
+def simhashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The `simhash` of each text in a binary column without nulls, from its whole buffer."""
+    words, starts, ends, owners = _shingles(texts, shingle_words)
+    votes = np.zeros((len(texts), 64), np.int64)
+    for begin in range(0, len(owners), _BLOCK_SHINGLES):
+        block = slice(begin, begin + _BLOCK_SHINGLES)
+        hashes = hash_slices(words, starts[block], ends[block], _SEED)
+        firsts = np.flatnonzero(np.diff(owners[block], prepend=-1))
+        for bit in range(16):
+            sums = np.add.reduceat(hashes >> bit & _LANES, firsts).astype("<u8")
+            votes[owners[begin + firsts], bit::16] += sums.view("<u2").reshape(-1, 4)
+    majority = 2 * votes > np.bincount(owners, minlength=len(texts))[:, None]
+    return np.packbits(majority, bitorder="little").view("<i8")
+
+
+def _shingles(texts: pa.Array, size: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All words, lower-cased and each followed by a space; each shingle's start, end and text."""
+    data, offsets = unpack(texts)
+    data = np.insert(data, offsets[1:], _SPACE)
+    blank = (data == _SPACE) | ((ord("\t") <= data) & (data <= ord("\r")))
+    closing = blank & ~np.roll(blank, 1)
+    gaps = np.flatnonzero(closing)
+    data[gaps] = _SPACE
+    words = data[closing | ~blank]
+    edges = np.append(0, np.flatnonzero(words == _SPACE) + 1)
+
+    first_words = np.searchsorted(gaps, offsets + np.arange(len(offsets)))
+    n_words = np.diff(first_words)
+    counts = np.maximum(n_words - size + 1, n_words > 0)
+    first = np.arange(counts.sum()) + (first_words[:-1] - counts.cumsum() + counts).repeat(counts)
+    ends = edges[first + np.minimum(n_words, size).repeat(counts)] - 1
+    return words.tobytes().lower(), edges[first], ends, np.arange(len(texts)).repeat(counts)
 
 
 def near_duplicate_groups(
@@ -78,7 +95,7 @@ def drop_near_duplicates(
 
 def _keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     def kernel(batch):
-        yield batch["key"], [simhash(data, shingle_words) for data in batch["data"].to_pylist()]
+        yield batch["key"], simhashes(batch["data"], shingle_words)
 
     texts = documents.select(document_key(), text_bytes())
     prints = stage(map_batches(texts, kernel, f"key {KEY_TYPE}, value long")).rows

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -42,6 +43,15 @@ def brute_force(rows):
     return [(one, v, smallest(i for i, other in prints if other in linked[v])) for one, v in prints]
 
 
+def test_a_batch_gets_the_fingerprints_of_its_single_texts():
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aZé \t\n\x0e\x08", k=size % 25)) for size in range(500)]
+    texts += [*(text or "" for _, text in odd_rows()), "same " * 140_000, prose(0, 70_000), ""]
+    found = simhash.simhashes(pa.array(["not in the slice", *texts], pa.binary())[1:])
+    assert found.tolist() == [signed(plain_simhash(text)) for text in texts]
+    assert simhash.simhashes(pa.array([], pa.binary())).tolist() == []
+
+
 @pytest.mark.parametrize(
     ("radius", "cell_limit"), [(0, 10**6), (1, 10**6), (2, 10**6), (3, 10**6), (3, 150), (4, 3_000)]
 )
