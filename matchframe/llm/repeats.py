@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.batches import map_batches, pack, unpack
@@ -30,7 +30,9 @@ MIN_REPEAT_BYTES = 200
 # Excerpts with a common core above which they are split instead of being compared in one task.
 CROWD = 1_000
 
-_SPANS = f"key {KEY_TYPE}, start int, size int"
+SPAN_TYPES = f"key {KEY_TYPE}, start int, size int"
+FETCHED_TYPES = f"key {KEY_TYPE}, start int, lead int, data binary"
+
 _EXCERPT = ["key", "start", "lead", "data"]
 
 
@@ -59,8 +61,8 @@ def repeated_spans(index: SuffixIndex, documents: DataFrame, crowd: int = CROWD)
     """
     matches = index.matches()
     settled = matches.where("settled").select("key", "start", "size")
-    with stage(_fetch(matches.where("NOT settled"), documents)) as excerpts:
-        return stage(settled.union(_compare(excerpts, index.sampling, crowd))).rows
+    with stage(fetch_excerpts(matches.where("NOT settled"), documents)) as excerpts:
+        return stage(settled.union(compare_excerpts(excerpts, index.sampling, crowd))).rows
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return map_batches(texts, kernel, schema)
 
 
-def _fetch(matches: DataFrame, documents: DataFrame) -> DataFrame:
+def fetch_excerpts(matches: DataFrame, documents: DataFrame) -> DataFrame:
     """The bytes of each matched excerpt, once for every row that holds it."""
 
     def kernel(batch):
@@ -102,10 +104,15 @@ def _fetch(matches: DataFrame, documents: DataFrame) -> DataFrame:
     places = F.sort_array(F.collect_set(F.struct("start", "size", "lead"))).alias("places")
     texts = documents.select(document_key(), text_bytes())
     wanted = texts.join(matches.groupBy("key").agg(places), "key")
-    return map_batches(wanted, kernel, f"key {KEY_TYPE}, start int, lead int, data binary")
+    return map_batches(wanted, kernel, FETCHED_TYPES)
+
+
+def core_hash(sampling: Sampling) -> Column:
+    """The `core` of a fetched excerpt; see `compare_excerpts`."""
+    return F.xxhash64(F.substring("data", F.col("lead") + 1, sampling.depth)).alias("core")
 
 
-def _compare(excerpts: DataFrame, sampling: Sampling, crowd: int) -> DataFrame:
+def compare_excerpts(excerpts: DataFrame, sampling: Sampling, crowd: int) -> DataFrame:
     """The spans of the windows that occur twice among the excerpts.
 
     Equal windows lie in excerpts with the same *core*, the bytes from the anchor on that all their
@@ -118,15 +125,14 @@ def _compare(excerpts: DataFrame, sampling: Sampling, crowd: int) -> DataFrame:
         starts = batch["start"].to_numpy()[rows] + skipped
         yield batch["key"].take(rows), starts, count + sampling.length - 1
 
-    core = F.xxhash64(F.substring("data", F.col("lead") + 1, sampling.depth))
-    rows, calm, spans = excerpts.select(core.alias("core"), *_EXCERPT), [], []
+    rows, calm, spans = excerpts.select(core_hash(sampling), *_EXCERPT), [], []
     while rows is not None:
         few, rows = split_crowded(rows, "core", F.count("*"), crowd)
         calm.append(few)
         if rows is not None:
             settled, rows = split_at_pivots(rows, sampling)
             spans.append(settled)
-    compared = map_batches(reduce(DataFrame.unionByName, calm), kernel, _SPANS, group="core")
+    compared = map_batches(reduce(DataFrame.unionByName, calm), kernel, SPAN_TYPES, group="core")
     return reduce(DataFrame.union, spans, compared)
 
 
@@ -177,7 +183,7 @@ def split_at_pivots(excerpts: DataFrame, sampling: Sampling) -> tuple[DataFrame,
     drawn = F.min(F.struct(F.xxhash64("core", "key", "start"), whole.alias("row")))["row"]
     with stage(excerpts.groupBy("core").agg(drawn.alias("pivot"))) as pivots:
         paired = excerpts.join(pivots, "core").withColumn("is_pivot", whole == F.col("pivot"))
-        schema = f"kind string, {_SPANS}, lead int, core long, branch long, data binary"
+        schema = f"kind string, {SPAN_TYPES}, lead int, core long, branch long, data binary"
         parts = stage(map_batches(paired, kernel, schema)).rows
     span = ["key", "start", "size"]
     twins = parts.where("kind = 'pivot'").groupBy(*span).count().where("count > 1")

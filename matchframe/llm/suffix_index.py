@@ -50,6 +50,11 @@ class SuffixIndex:
         """The number of batches in each level, largest first."""
         return [size for size, _ in self._state["levels"]]
 
+    @property
+    def batches(self) -> list[str]:
+        """The names of the indexed batches, oldest first."""
+        return list(self._state["batches"])
+
     def add(self, name: str, documents: DataFrame) -> None:
         """Index a batch of new documents, unless a batch of this name is there already."""
         if name in self._state["batches"]:
@@ -78,10 +83,14 @@ class SuffixIndex:
         version.write_text(_STATE, json.dumps(state))
         self._state = state
 
-    def matches(self) -> DataFrame:
-        """Excerpts that may hold repeated windows, some more than once, and `settled` repeats."""
+    def matches(self, batches: list[str] | None = None) -> DataFrame:
+        """Excerpts that may hold repeated windows, some more than once, and `settled` repeats.
+
+        With `batches`, only those that were found when these were added, in whichever batch.
+        """
+        names = self.batches if batches is None else batches
         reader = self._spark.read.schema(f"{EXCERPT_TYPES}, settled boolean")
-        return reader.parquet(*self._state["batches"].values())
+        return reader.parquet(*[self._state["batches"][name] for name in names])
 
     def _register(self, path: str, cleanup: ExitStack) -> str:
         """Spark keeps bucketing in its catalog, so a level is an external table while in use."""
