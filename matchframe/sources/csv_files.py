@@ -41,3 +41,9 @@ def read_csv(source: Folder, schema: StructType | str) -> DataFrame:
         raise FileNotFoundError(f"no version in {source.path} was written to the end")
     reader = source.spark.read.schema(schema).options(**READ_OPTIONS, mode="FAILFAST")
     return reader.csv(files.path)
+
+
+def stream_csv(log: Folder, schema: StructType | str) -> DataFrame:
+    """The files that `append_csv` adds to a folder, as a stream. Bad records are errors."""
+    reader = log.spark.readStream.schema(schema).options(**READ_OPTIONS, mode="FAILFAST")
+    return reader.csv(log.path)
