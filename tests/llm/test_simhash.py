@@ -90,7 +90,7 @@ def test_groups_equal_brute_force_and_one_of_each_stays(spark):
     assert in_order(kept.select("doc_id", "text")) == in_order(stay)
 
 
-def test_shingles_continue_across_the_stretches_of_a_huge_text():
+def test_shingles_continue_across_the_blocks_of_a_huge_text():
     text = " ".join(f"w{one}" * 9_000 for one in range(60))
     assert simhash.simhash(text.encode()) == signed(plain_simhash(text))
 
