@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.python.unix.domain.socket.enabled": True,
             "spark.sql.warehouse.dir": home / "warehouse",
             "spark.checkpoint.dir": home / "shared",
+            "spark.local.dir": home / "local",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
