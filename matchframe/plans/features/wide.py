@@ -1,7 +1,8 @@
 """The main feature table: one row per game with both teams' form going into it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from matchframe.functions.seasons import ALL_SEASONS, SeasonRange
 from matchframe.operators import scan
 from matchframe.operators.blocks import task_count
 from matchframe.operators.instalments import Instalments
+from matchframe.operators.series import Series
 from matchframe.plans.cleaning.games import game_rows, team_series
 from matchframe.plans.features import form, schedule
 from matchframe.plans.features.fixtures import among_games, fixtures_first
 from matchframe.sources.folders import Folder
 from matchframe.sources.schemas import GAME_KEY
-from matchframe.sources.scratch import dropping_shuffles
+from matchframe.sources.scratch import Staged, dropping_shuffles
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
 
@@ -63,7 +65,13 @@ def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
     first 20 games fall out, because its longest record needs them. Pushes stay.
     """
     teams = team_series(tables)
-    rows = schedule.with_schedule(form.form_inputs(tables, *SIDE_FACTS), teams)
+    return _assembled(_opened_sides(tables, teams), teams, names)
+
+
+def keyed_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
+    """`wide_features` shuffled by game, which suits a join on the games, or very few `names`."""
+    teams = team_series(tables)
+    rows = _scheduled_sides(tables, teams)
     return as_games(form.form_features(rows, teams, per_side(names), all_or_nothing=True))
 
 
@@ -77,7 +85,7 @@ def as_games(sides: DataFrame) -> DataFrame:
 
 def usable_games(tables: Tables) -> DataFrame:
     """The key, season and date of the games of `wide_features`, without shuffling features."""
-    games = wide_features(tables, ["away_rest", "home_rest"])
+    games = keyed_features(tables, ["away_rest", "home_rest"])
     return games.select(*GAME_KEY, "season", "game_date")
 
 
@@ -116,8 +124,9 @@ def rebuild(tables: Tables, table: StoredTable, seasons: SeasonRange = ALL_SEASO
 
 def extend(tables: Tables, table: StoredTable, run_no: int) -> None:
     """Add the games that `table` lacks, marked with `run_no`; stored rows are never revised."""
-    absent = _in_date_ranges(table.absent(wide_features(tables)), tables.boxscores("basic"))
-    table.append(unpacked(absent.withColumn("run_no", F.lit(run_no))))
+    with _in_instalments(tables, ALL_SEASONS) as parts:
+        absent = [_in_date_ranges(table.absent(games), log) for games, log in parts]
+        table.append(*[unpacked(games.withColumn("run_no", F.lit(run_no))) for games in absent])
 
 
 def read_packed(table: StoredTable, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -163,7 +172,7 @@ def compare_builds(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> D
 def store_changes(old: Tables, new: Tables, table: StoredTable) -> None:
     """Replace `table` by `compare_builds` of two states of the tables, some leagues at a time."""
     parts = [
-        compare_builds(wide_features(old.where(leagues)), wide_features(new.where(leagues)))
+        compare_builds(keyed_features(old.where(leagues)), keyed_features(new.where(leagues)))
         for leagues in Instalments.by("league", new.boxscores("basic"))
     ]
     with dropping_shuffles(new.spark):
@@ -175,6 +184,41 @@ def per_side(names: Sequence[str]) -> list[str]:
     return [name.removeprefix("home_") for name in names if name.startswith("home_")]
 
 
+def _scheduled_sides(tables: Tables, teams: Series) -> DataFrame:
+    return schedule.with_schedule(form.form_inputs(tables, *SIDE_FACTS), teams)
+
+
+def _opened_sides(tables: Tables, teams: Series) -> DataFrame:
+    return form.opened_seasons(_scheduled_sides(tables, teams), teams, tables.boxscores("basic"))
+
+
+def _assembled(opened: DataFrame, teams: Series, names: Sequence[str] = FEATURES) -> DataFrame:
+    lines = [f"{side}.{line}" for side in ("home", "away") for line in ("ml", "ats_diff")]
+    needed = [*lines, "features[0]", f"features[{len(per_side(names))}]"]
+    facts = [f"{source} AS {name}" for name, source in _GAME_FACTS.items()]
+    games = form.game_features(opened, teams, per_side(names))
+    whole = games.where(" AND ".join(f"{value} IS NOT NULL" for value in needed))
+    return whole.selectExpr(*GAME_KEY, *facts, "features")
+
+
+@contextmanager
+def _in_instalments(
+    tables: Tables, seasons: SeasonRange
+) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+    """`wide_features` in parts of whole seasons, to be written in turn, each with its game log."""
+    teams, log = team_series(tables), seasons.select(tables.boxscores("basic"))
+    sides, parts = seasons.select(_opened_sides(tables, teams)), Instalments.by("season", log)
+    with dropping_shuffles(tables.spark):
+        if parts.count == 1:
+            yield [(_assembled(sides, teams), log)]
+            return
+        with Staged(sides.withColumn("instalment", parts.number), "instalment") as rows:
+            yield [
+                (_assembled(rows.where(F.col("instalment") == number), teams), log.where(part))
+                for number, part in enumerate(parts)
+            ]
+
+
 def _in_date_ranges(games: DataFrame, log: DataFrame) -> DataFrame:
     """Partition `games` into ascending ranges, cut at quantiles of the box-score `log`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from matchframe.operators.instalments import Instalments
 from matchframe.plans.defaults import LAST_REFRESH
 from matchframe.plans.features import queries, wide
-from matchframe.session import INSTALMENT_ROWS
+from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
 from tests import builders
@@ -43,10 +43,10 @@ def data_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def builds(spark, data_dir) -> list[DataFrame]:
-    """The features before and after the late games, each built in one piece."""
+    """The features before and after the late games, each built team by team in one piece."""
     tables = Tables.at(spark, data_dir)
     states = tables.landed_before(LAST_REFRESH), tables
-    return [spark.createDataFrame(wide.wide_features(one).toArrow()) for one in states]
+    return [spark.createDataFrame(wide.keyed_features(one).toArrow()) for one in states]
 
 
 @pytest.fixture
@@ -100,3 +100,21 @@ def test_builds_are_compared_league_by_league(spark, data_dir, builds, writes, s
     assert len(writes) == 2 and len(set(writes)) == 1
     assert_same_rows(changes, wide.compare_builds(*builds).drop("old", "new"))
     assert dict(changes.groupBy("change_kind").count().collect()) == {"added": 2, "changed": 14}
+
+
+@pytest.mark.parametrize("most_rows", [1_000, 7])
+def test_both_sides_meet_without_a_shuffle_of_features(spark, data_dir, builds, configure, most_rows):
+    configure({MAX_GROUP_ROWS: most_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": most_rows > 7})
+    games = wide.wide_features(Tables.at(spark, data_dir))
+    above_last_shuffle = games._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "MapInArrow" in above_last_shuffle
+    assert_same_rows(games, builds[1])
+
+
+def test_games_are_appended_season_by_season(spark, data_dir, builds, folder, writes):
+    tables, table = Tables.at(spark, data_dir), wide.feature_table(folder)
+    wide.extend(tables.landed_before(LAST_REFRESH), table, run_no=1)
+    wide.extend(tables, table, run_no=2)
+    assert (len(writes), table.version()) == (4, 2)
+    assert_same_rows(wide.read_packed(table), builds[0].union(builds[1].where("game_id = '40'")))
