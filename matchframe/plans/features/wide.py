@@ -118,8 +118,8 @@ def feature_table(warehouse: Folder, name: str = "matchup_features_wide") -> Sto
 
 def rebuild(tables: Tables, table: StoredTable, seasons: SeasonRange = ALL_SEASONS) -> None:
     """Replace `table` by the games of `seasons`. Earlier seasons still count as history."""
-    games, log = map(seasons.select, (wide_features(tables), tables.boxscores("basic")))
-    table.replace(unpacked(_in_date_ranges(games, log)))
+    with _in_instalments(tables, seasons) as parts:
+        table.replace(*[unpacked(_in_date_ranges(games, log)) for games, log in parts])
 
 
 def extend(tables: Tables, table: StoredTable, run_no: int) -> None:

@@ -4,6 +4,7 @@ import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -118,3 +119,24 @@ def test_games_are_appended_season_by_season(spark, data_dir, builds, folder, wr
     wide.extend(tables, table, run_no=2)
     assert (len(writes), table.version()) == (4, 2)
     assert_same_rows(wide.read_packed(table), builds[0].union(builds[1].where("game_id = '40'")))
+
+
+def test_a_table_is_rebuilt_season_by_season(
+    spark, data_dir, builds, folder, writes, shuffles_fall_below
+):
+    table = wide.feature_table(folder)
+    wide.rebuild(Tables.at(spark, data_dir), table)
+    assert shuffles_fall_below(20_000)
+    assert (len(writes), table.version()) == (2, 1)
+    assert_same_rows(wide.read_packed(table), builds[1])
+    for path in table.live_folders():
+        dates = pq.read_table(path, partitioning=None)["game_date"].to_pylist()
+        assert dates == sorted(dates)
+
+
+def test_a_change_that_stops_between_instalments_is_never_seen(spark, folder):
+    table = StoredTable(folder, ["id"])
+    table.replace(spark.range(2), spark.range(2, 4))
+    with pytest.raises(Exception, match="stopped"):
+        table.append(spark.range(4, 6), spark.sql("SELECT bigint(raise_error('stopped')) AS id"))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
