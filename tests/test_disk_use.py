@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from matchframe.operators.instalments import Instalments
 from matchframe.plans.defaults import LAST_REFRESH
 from matchframe.plans.features import queries, wide
+from matchframe.plans.models import matrices
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
@@ -140,3 +141,9 @@ def test_a_change_that_stops_between_instalments_is_never_seen(spark, folder):
     with pytest.raises(Exception, match="stopped"):
         table.append(spark.range(4, 6), spark.sql("SELECT bigint(raise_error('stopped')) AS id"))
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+
+
+def test_a_matrix_leaves_no_shuffle_files_beside_its_fits(spark, data_dir, shuffles_fall_below):
+    with matrices.game_matrix(Tables.at(spark, data_dir), "2023-24") as matrix:
+        assert shuffles_fall_below(5_000)
+        assert matrix.scaling.rows == 18
