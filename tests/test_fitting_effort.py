@@ -1,8 +1,14 @@
 """Fits and searches give the same answers without work or memory that they do not need."""
 
+from dataclasses import replace
+
+import numpy as np
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
-from matchframe.plans.models import learners, training
+from matchframe.operators.blocks import Blocks
+from matchframe.plans.models import learners, stepwise, training
+from matchframe.plans.models.folds import Folds
 
 
 def test_many_rows_of_noise_are_sized_with_few_trees(spark, monkeypatch):
@@ -14,3 +20,23 @@ def test_many_rows_of_noise_are_sized_with_few_trees(spark, monkeypatch):
     rows = training.as_vectors(spark.range(0, 20_000, 1, 2).selectExpr(*columns))
     assert training.sized(learners.boosted_regression("y"), rows).settings["maxIter"] == 1
     assert grown == [2 * training.PATIENCE]
+
+
+def test_a_search_works_on_small_pieces_and_finds_the_same_merits(spark, monkeypatch):
+    def in_pieces(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        if scores.size > 33_000:
+            raise MemoryError(f"{scores.size} scores at once")
+        return stepwise.LOGISTIC.value(scores, labels)
+
+    def merits(value) -> np.ndarray:
+        loss, folds = replace(stepwise.LOGISTIC, value=value), Folds(period, [1])
+        return stepwise.Search(blocks, folds, 10, loss).merits(frozenset({2}))[1]
+
+    features = [f"randn({number}) AS x{number}" for number in range(11)]
+    rows, period = spark.range(0, 10_000, 1, 1).selectExpr("id", *features), F.expr("id % 2")
+    numbers = F.array(F.lit(1.0), *rows.columns[1:-1], F.expr("double(x0 + x2 + x10 > 0)"))
+    with Blocks(rows, numbers, period) as blocks:
+        found = merits(in_pieces)
+        monkeypatch.setattr(stepwise, "_CELLS_AT_ONCE", None)
+        expected = merits(lambda scores, labels: np.logaddexp(0, (1 - 2 * labels) * scores))
+    np.testing.assert_array_equal(found, expected)
