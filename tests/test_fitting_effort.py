@@ -1,8 +1,10 @@
 """Fits and searches give the same answers without work or memory that they do not need."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
+import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -40,3 +42,21 @@ def test_a_search_works_on_small_pieces_and_finds_the_same_merits(spark, monkeyp
         monkeypatch.setattr(stepwise, "_CELLS_AT_ONCE", None)
         expected = merits(lambda scores, labels: np.logaddexp(0, (1 - 2 * labels) * scores))
     np.testing.assert_array_equal(found, expected)
+
+
+@pytest.mark.parametrize(("tasks_per_core", "at_once"), [(1, 4), (2, 2)])
+def test_only_two_large_fits_hold_their_rows_at_once(spark, monkeypatch, tasks_per_core, at_once):
+    running, counts = [], []
+
+    def fit(estimator: GBTRegressor, _) -> None:
+        running.append(estimator)
+        time.sleep(2)
+        counts.append(len(running))
+        running.remove(estimator)
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit)
+    numbers = spark.range(0, 100, 1, tasks_per_core * spark.sparkContext.defaultParallelism)
+    rows = numbers.selectExpr("'east' AS league", "string(id) AS game_id", "id features", "id y")
+    learner = learners.Learner(GBTRegressor, "y", {"maxIter": 1})
+    training.fit_all(dict.fromkeys("abcd", learner), rows)
+    assert max(counts) == at_once
