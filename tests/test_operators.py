@@ -146,6 +146,32 @@ def test_a_larger_index_copies_no_more_and_finds_nine_in_ten(spark, monkeypatch,
     assert found["distance"].mean() < 1.1 * np.mean(true)
 
 
+def test_cells_report_only_what_can_count_and_turns_change_nothing(spark, monkeypatch):
+    search, reported = neighbours._nearest_by_tiles, []
+
+    def counted(*arguments):
+        reported.append((found := search(*arguments)).count())
+        return found
+
+    chance = np.random.default_rng(8)
+    new, past = (chance.normal(size=(rows, 4)) for rows in (60, 900))
+    homes, visited = (past[:, :3] > 0) @ [1, 2, 4], (new[:, :3] > 0) @ [1, 2, 4]
+    home = "int(point[0] > 0) + 2 * int(point[1] > 0) + 4 * int(point[2] > 0)"
+    route = f"transform(array(0, 1, 2, 4, 7), flip -> ({home}) ^ flip) AS _cells"
+    routes = points(spark, "query", new).selectExpr("query", "point", route)
+    entries = f"array({home}, ({home}) ^ 1) AS _cells"
+    offered = neighbours._by_cell(points(spark, "match", past).selectExpr("match", "point", entries))
+    monkeypatch.setattr(neighbours, "_nearest_by_tiles", counted)
+    monkeypatch.setattr(neighbours, "_VISITS_AT_ONCE", 150)
+    found = neighbours._search_cells(routes, offered, ["query"], 10, 5).orderBy("query", "rank_no")
+
+    met = np.isin(visited[:, None] ^ homes, [0, 1, 2, 4, 7])
+    met |= np.isin(visited[:, None] ^ homes ^ 1, [0, 1, 2, 4, 7])
+    true = np.where(met, np.linalg.norm(new[:, None] - past, axis=2), np.inf)
+    assert [row.match for row in found.collect()] == true.argsort()[:, :10].ravel().tolist()
+    assert len(reported) == 2 and sum(reported) < 60 * 5 * 10 / 2
+
+
 @pytest.mark.parametrize("count", [7, 500])
 def test_approximate_neighbours_among_few_different_points(spark, count):
     past = np.repeat(np.eye(3), [298, 1, 1], axis=0)
