@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from matchframe.operators.instalments import Instalments
 from matchframe.plans.defaults import LAST_REFRESH
 from matchframe.plans.features import queries, wide
-from matchframe.plans.models import matrices
+from matchframe.plans.models import backtests, matrices
+from matchframe.plans.models.queries import walk_forward_score_backtest
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
@@ -105,7 +106,9 @@ def test_builds_are_compared_league_by_league(spark, data_dir, builds, writes, s
 
 
 @pytest.mark.parametrize("most_rows", [1_000, 7])
-def test_both_sides_meet_without_a_shuffle_of_features(spark, data_dir, builds, configure, most_rows):
+def test_both_sides_meet_without_a_shuffle_of_features(
+    spark, data_dir, builds, configure, most_rows
+):
     configure({MAX_GROUP_ROWS: most_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": most_rows > 7})
     games = wide.wide_features(Tables.at(spark, data_dir))
@@ -147,3 +150,13 @@ def test_a_matrix_leaves_no_shuffle_files_beside_its_fits(spark, data_dir, shuff
     with matrices.game_matrix(Tables.at(spark, data_dir), "2023-24") as matrix:
         assert shuffles_fall_below(5_000)
         assert matrix.scaling.rows == 18
+
+
+def test_a_backtest_begins_without_shuffle_files(spark, data_dir, monkeypatch, shuffles_fall_below):
+    def begin(*_) -> None:
+        assert shuffles_fall_below(5_000)
+        raise InterruptedError
+
+    monkeypatch.setattr(backtests, "score_backtest", begin)
+    with pytest.raises(InterruptedError):
+        walk_forward_score_backtest(spark, data_dir)

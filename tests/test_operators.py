@@ -160,7 +160,8 @@ def test_cells_report_only_what_can_count_and_turns_change_nothing(spark, monkey
     route = f"transform(array(0, 1, 2, 4, 7), flip -> ({home}) ^ flip) AS _cells"
     routes = points(spark, "query", new).selectExpr("query", "point", route)
     entries = f"array({home}, ({home}) ^ 1) AS _cells"
-    offered = neighbours._by_cell(points(spark, "match", past).selectExpr("match", "point", entries))
+    index = points(spark, "match", past).selectExpr("match", "point", entries)
+    offered = neighbours._by_cell(index)
     monkeypatch.setattr(neighbours, "_nearest_by_tiles", counted)
     monkeypatch.setattr(neighbours, "_VISITS_AT_ONCE", 150)
     found = neighbours._search_cells(routes, offered, ["query"], 10, 5).orderBy("query", "rank_no")
