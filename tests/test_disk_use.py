@@ -4,13 +4,16 @@ import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from matchframe.operators.instalments import Instalments
+from matchframe.plans.cleaning import boxscores
+from matchframe.plans.cleaning.games import team_series
 from matchframe.plans.defaults import LAST_REFRESH
-from matchframe.plans.features import queries, wide
+from matchframe.plans.features import form, queries, wide
 from matchframe.plans.models import backtests, matrices
 from matchframe.plans.models.queries import walk_forward_score_backtest
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
@@ -117,6 +120,25 @@ def test_both_sides_meet_without_a_shuffle_of_features(
     assert_same_rows(games, builds[1])
 
 
+def test_a_side_travels_with_only_its_own_whole_counts(spark):
+    boxes = builders.with_details(builders.game("1", 0, "A", "B"), pace=97.0)
+    tables = builders.tables(spark, **boxes)
+    log, points = tables.boxscores("basic"), boxscores.STATISTICS.index("pts")
+    rows = form.opened_seasons(form.form_inputs(tables), team_series(tables), log).collect()
+    assert {row.team: row["values"][points] for row in rows} == {"A": 100, "B": 90}
+    assert {len(row["values"]) for row in rows} == {len(boxscores.STATISTICS) + 3}
+
+
+@pytest.mark.parametrize("pace", [97.0, 0.0])
+def test_tasks_adjust_for_pace_exactly_as_spark_does(spark, pace):
+    boxes = builders.with_details(builders.game("1", 0, "A", "B"), pace=pace)
+    counts, paced = (
+        np.array([games(builders.tables(spark, **boxes)).first().home.stats], float)
+        for games in (boxscores.unpaced_games, boxscores.paced_games)
+    )
+    np.testing.assert_array_equal(boxscores.per_hundred(counts), paced)
+
+
 def test_games_are_appended_season_by_season(spark, data_dir, builds, folder, writes):
     tables, table = Tables.at(spark, data_dir), wide.feature_table(folder)
     wide.extend(tables.landed_before(LAST_REFRESH), table, run_no=1)
