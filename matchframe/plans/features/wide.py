@@ -68,6 +68,13 @@ def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
     return _assembled(_opened_sides(tables, teams), teams, names)
 
 
+def rereadable_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
+    """`wide_features` to be read several times. Only the counts behind them are kept on disk."""
+    teams = team_series(tables)
+    with dropping_shuffles(tables.spark):
+        return _assembled(_opened_sides(tables, teams), teams, names, reread=True)
+
+
 def keyed_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
     """`wide_features` shuffled by game, which suits a join on the games, or very few `names`."""
     teams = team_series(tables)
@@ -192,11 +199,13 @@ def _opened_sides(tables: Tables, teams: Series) -> DataFrame:
     return form.opened_seasons(_scheduled_sides(tables, teams), teams, tables.boxscores("basic"))
 
 
-def _assembled(opened: DataFrame, teams: Series, names: Sequence[str] = FEATURES) -> DataFrame:
+def _assembled(
+    opened: DataFrame, teams: Series, names: Sequence[str] = FEATURES, reread: bool = False
+) -> DataFrame:
     lines = [f"{side}.{line}" for side in ("home", "away") for line in ("ml", "ats_diff")]
     needed = [*lines, "features[0]", f"features[{len(per_side(names))}]"]
     facts = [f"{source} AS {name}" for name, source in _GAME_FACTS.items()]
-    games = form.game_features(opened, teams, per_side(names))
+    games = form.game_features(opened, teams, per_side(names), reread)
     whole = games.where(" AND ".join(f"{value} IS NOT NULL" for value in needed))
     return whole.selectExpr(*GAME_KEY, *facts, "features")
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from matchframe.functions.numbers import repack_sql
 from matchframe.operators.instalments import Instalments
 from matchframe.plans.cleaning import boxscores
 from matchframe.plans.cleaning.games import team_series
@@ -174,6 +175,17 @@ def test_a_matrix_leaves_no_shuffle_files_beside_its_fits(spark, data_dir, shuff
         assert matrix.scaling.rows == 18
 
 
+def test_a_matrix_keeps_counts_on_disk_and_no_features(spark, data_dir, builds):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*.parquet"))
+    with matrices.game_matrix(Tables.at(spark, data_dir), "2023-24") as matrix:
+        assert set(shared.rglob("*.parquet")) <= earlier
+        assert "Exchange" not in matrix.rows._jdf.queryExecution().executedPlan().toString()
+        packed = repack_sql("features", wide.FEATURES, wide.MODEL_FEATURES)
+        expected = builds[1].selectExpr(*matrices.GAME_COLUMNS[:-1], f"{packed} AS features")
+        assert_same_rows(matrix.train.union(matrix.test).drop("split_name"), expected)
+
+
 def test_a_backtest_begins_without_shuffle_files(spark, data_dir, monkeypatch, shuffles_fall_below):
     def begin(*_) -> None:
         assert shuffles_fall_below(5_000)
