@@ -1,7 +1,5 @@
 """A team's win from nothing but its own tuned-span form and its rest."""
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from matchframe.operators.arrays import map_matrix
 from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS, paced_games
 from matchframe.plans.cleaning.games import team_series
 from matchframe.plans.features import forecasts, ratios, schedule
-from matchframe.plans.models import learners, predictors, training
+from matchframe.plans.models import newton, predictors, training
 from matchframe.plans.models.folds import game_folds
 from matchframe.plans.models.matrices import Matrix
 from matchframe.plans.models.training import ModelSet
@@ -33,8 +31,6 @@ FEATURES = [
 ]
 
 _LONGEST_REST = 8
-# With almost no penalty the loss is very flat, and MLlib's usual tolerance stops too soon.
-_CLOSE_FIT = {"tol": 1e-8, "standardization": False}
 
 
 def form_matrix(tables: Tables, validation_season: str, test_season: str) -> Matrix:
@@ -59,11 +55,10 @@ def predict_wins(matrix: Matrix, folder: Folder) -> DataFrame:
     """
     if matrix.train.select("win").distinct().count() < 2:
         return matrix.rows.limit(0).selectExpr("*", "double(NULL) AS prob", "int(NULL) AS pick")
-    plain = learners.logistic("win", penalty=1 / matrix.scaling.rows)
-    models = {"logistic": replace(plain, settings={**plain.settings, **_CLOSE_FIT})}
+    models = {"logistic": newton.exact_logistic("win", penalty=1 / matrix.scaling.rows)}
     rows = predictors.classify(matrix, models, folder)
 
-    with training.vectors(matrix) as train:
+    with training.vectors(matrix, keyed=False) as train:
         hits = training.fold_scores(models, game_folds(matrix.train), train)["logistic"]
     by_fold = small_frame(matrix.spark, enumerate(hits, 1), "fold_no int, accuracy double")
     export_csv(by_fold.coalesce(1), folder / "fold_accuracy")

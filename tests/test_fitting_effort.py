@@ -9,8 +9,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from matchframe.operators.blocks import Blocks
-from matchframe.plans.models import learners, stepwise, training
+from matchframe.plans.models import form_wins, learners, stepwise, training
 from matchframe.plans.models.folds import Folds
+from matchframe.plans.models.matrices import Matrix
+from tests import builders
 
 
 def test_many_rows_of_noise_are_sized_with_few_trees(spark, monkeypatch):
@@ -60,3 +62,19 @@ def test_only_two_large_fits_hold_their_rows_at_once(spark, monkeypatch, tasks_p
     learner = learners.Learner(GBTRegressor, "y", {"maxIter": 1})
     training.fit_all(dict.fromkeys("abcd", learner), rows)
     assert max(counts) == at_once
+
+
+def test_overlapping_features_are_fitted_exactly_in_a_few_passes(spark, folder, monkeypatch):
+    league, passes, total = builders.League(), [], Blocks.sum
+    rows = league.rows(spark).withColumnRenamed("home_wl", "win")
+    matrix = Matrix.split(rows, ["league", "game_id"], league.names, F.col("season") < "2021-22")
+    monkeypatch.setattr(form_wins, "FEATURES", league.names)
+    monkeypatch.setattr(Blocks, "sum", lambda *given: passes.append(1) or total(*given))
+    train = form_wins.predict_wins(matrix, folder).where("split_name = 'train'").toPandas()
+    assert 6 <= len(passes) <= 6 * 10
+
+    reported = {row["feature"]: float(row["weight"]) for row in builders.report(folder / "weights")}
+    scaled = dict(zip(league.ids, league.standardised, strict=True))
+    misses = (train["win"] - train["prob"]).to_numpy()
+    pull = misses @ np.stack([scaled[game_id] for game_id in train["game_id"]])
+    np.testing.assert_allclose(pull, [reported[name] for name in league.names], atol=1e-3)
