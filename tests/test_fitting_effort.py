@@ -78,3 +78,14 @@ def test_overlapping_features_are_fitted_exactly_in_a_few_passes(spark, folder,
     misses = (train["win"] - train["prob"]).to_numpy()
     pull = misses @ np.stack([scaled[game_id] for game_id in train["game_id"]])
     np.testing.assert_allclose(pull, [reported[name] for name in league.names], atol=1e-3)
+
+
+def test_wide_rows_are_packed_into_small_standardised_blocks(spark):
+    numbers = spark.range(0, 3_000, 1, 1)
+    rows = numbers.selectExpr("id", "array_repeat(double(id), 570) AS features")
+    matrix = Matrix.over(rows, ["id"], [f"x{place}" for place in range(570)], F.lit(True))
+    blocks = matrix.train_blocks(["id"]).by_period(lambda block: [block[:, [0, 1, -1]]])[0]
+    assert max(map(len, blocks)) * 572 <= 500_000
+    ids = np.arange(3_000)
+    expected = np.c_[np.ones(3_000), (ids - ids.mean()) / ids.std(), ids]
+    np.testing.assert_allclose(np.concatenate(blocks), expected, atol=1e-12)
