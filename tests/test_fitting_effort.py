@@ -89,3 +89,18 @@ def test_wide_rows_are_packed_into_small_standardised_blocks(spark):
     ids = np.arange(3_000)
     expected = np.c_[np.ones(3_000), (ids - ids.mean()) / ids.std(), ids]
     np.testing.assert_allclose(np.concatenate(blocks), expected, atol=1e-12)
+
+
+def test_a_task_reads_its_vectors_for_only_one_fold(spark, monkeypatch):
+    scans, checkpoint = [], training.checkpoint
+
+    def noted(frame):
+        scans.append(frame._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRel"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(training, "checkpoint", noted)
+    folds = Folds(F.col("season"), ["2019-20", "2020-21"])
+    models = {"won": learners.logistic("home_wl")}
+    with builders.League().matrix(spark) as matrix, training.vectors(matrix) as train:
+        assert training.out_of_fold(models, folds, train).count() == 300
+    assert max(scans) == 1
