@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from matchframe.functions.numbers import repack_sql
 from matchframe.operators.instalments import Instalments
@@ -169,6 +169,23 @@ def test_a_change_that_stops_between_instalments_is_never_seen(spark, folder):
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
 
 
+def test_a_merge_shuffles_new_rows_once_and_kept_rows_not_at_all(spark, folder, monkeypatch):
+    table, plans, write = StoredTable(folder, ["id"], "season"), [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, *more: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.range(0, 12, 1, 3).selectExpr("id % 10 id", "id ingest_seq", "id % 2 season")
+    table.upsert(rows.where("ingest_seq < 10"))
+    table.upsert(rows.where("ingest_seq >= 10"))
+    first, second = plans
+    assert first.count("Exchange") == 1
+    assert "Union" in second.split("Exchange")[0]
+    assert_same_rows(table.read(), rows.where("ingest_seq >= 2"))
+
+
 def test_a_matrix_leaves_no_shuffle_files_beside_its_fits(spark, data_dir, shuffles_fall_below):
     with matrices.game_matrix(Tables.at(spark, data_dir), "2023-24") as matrix:
         assert shuffles_fall_below(5_000)
