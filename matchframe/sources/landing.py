@@ -17,6 +17,8 @@ from matchframe.sources.schemas import SCHEMAS, TEXT
 logger = logging.getLogger(__name__)
 
 _RAW = "raw_record"
+# A gzip file cannot be split, so it must be small enough for one task.
+_FILE_RECORDS = 100_000
 _READ_OPTIONS = {"json": {}, "csv": csv_files.READ_OPTIONS}
 _WRITE_OPTIONS = {
     "json": {"timestampNTZFormat": csv_files.TIMESTAMP_FORMAT},
@@ -32,13 +34,14 @@ class Landing:
     file_format: Literal["json", "csv"] = "json"
 
     def drop(self, table: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
-        """Add `rows` as new files, in one subfolder per value of the `split_by` columns."""
+        """Add `rows` as new gzip files, in one subfolder per value of the `split_by` columns."""
         subfolders = {f"of_{name}": F.col(name) for name in split_by}
         (
             rows.withColumns(subfolders)
             .write.mode("append")
             .format(self.file_format)
             .options(**_WRITE_OPTIONS[self.file_format])
+            .options(compression="gzip", maxRecordsPerFile=_FILE_RECORDS)
             .partitionBy(*subfolders)
             .save((self.folder / table).path)
         )

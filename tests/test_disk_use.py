@@ -18,6 +18,7 @@ from matchframe.plans.features import form, queries, wide
 from matchframe.plans.models import backtests, matrices
 from matchframe.plans.models.queries import walk_forward_score_backtest
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
+from matchframe.sources.landing import Landing
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
 from tests import builders
@@ -211,3 +212,13 @@ def test_a_backtest_begins_without_shuffle_files(spark, data_dir, monkeypatch, s
     monkeypatch.setattr(backtests, "score_backtest", begin)
     with pytest.raises(InterruptedError):
         walk_forward_score_backtest(spark, data_dir)
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_landed_files_are_compressed_and_read_back_whole(spark, data_dir, folder, file_format):
+    name, landing = "team_basic_boxscores", Landing(folder / "landing", file_format)
+    rows = Tables.at(spark, data_dir)[name]
+    landing.drop(name, rows)
+    assert sum(file.stat().st_size for file in Path(folder.path).rglob("part-*")) < 30 * 192
+    with landing.readable(name, ["game_id"], folder / "rejects") as read:
+        assert_same_rows(read, rows)
