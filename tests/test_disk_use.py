@@ -14,7 +14,7 @@ from matchframe.operators.instalments import Instalments
 from matchframe.plans.cleaning import boxscores
 from matchframe.plans.cleaning.games import team_series
 from matchframe.plans.defaults import LAST_REFRESH
-from matchframe.plans.features import form, queries, wide
+from matchframe.plans.features import differences, form, queries, wide
 from matchframe.plans.models import backtests, matrices
 from matchframe.plans.models.queries import walk_forward_score_backtest
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
@@ -222,3 +222,19 @@ def test_landed_files_are_compressed_and_read_back_whole(spark, data_dir, folder
     assert sum(file.stat().st_size for file in Path(folder.path).rglob("part-*")) < 30 * 192
     with landing.readable(name, ["game_id"], folder / "rejects") as read:
         assert_same_rows(read, rows)
+
+
+def after_last_shuffle(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+
+
+def test_differences_are_taken_without_a_shuffle_of_features(spark, data_dir, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    tables = Tables.at(spark, data_dir)
+    rows = differences.difference_features(tables)
+    assert "MapInArrow" in after_last_shuffle(rows)
+    from_whole_seasons = rows.toArrow()
+    assert from_whole_seasons.num_rows == 192
+    configure({MAX_GROUP_ROWS: 70})
+    assert not form.divided_seasons(tables.boxscores("basic")).isEmpty()
+    assert_same_rows(from_whole_seasons, differences.difference_features(tables, reread=True))
