@@ -238,3 +238,17 @@ def test_differences_are_taken_without_a_shuffle_of_features(spark, data_dir, co
     configure({MAX_GROUP_ROWS: 70})
     assert not form.divided_seasons(tables.boxscores("basic")).isEmpty()
     assert_same_rows(from_whole_seasons, differences.difference_features(tables, reread=True))
+
+
+def test_differences_are_stored_by_season_without_a_shuffle(spark, folder, monkeypatch):
+    table, plans, write = differences.feature_table(folder), [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, *more: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    columns = "'east' AS league", "id AS game_id", "'A' AS team", "string(id % 2) AS season"
+    table.replace(rows := spark.range(0, 12, 1, 2).selectExpr(*columns))
+    assert "Exchange" not in plans[0]
+    assert_same_rows(table.between("1", "1"), rows.where("season = '1'"))
