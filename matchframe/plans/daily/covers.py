@@ -11,7 +11,7 @@ from matchframe.plans.cleaning.odds import DEFAULT_BOOK, clean_slate
 from matchframe.plans.features import differences
 from matchframe.plans.features.fixtures import fixture_games
 from matchframe.plans.models import learners, matrices
-from matchframe.plans.models.matrices import COVER_FEATURES, COVER_KEY, Matrix
+from matchframe.plans.models.matrices import Matrix
 from matchframe.plans.models.training import ModelSet
 from matchframe.sources.csv_files import append_csv
 from matchframe.sources.folders import Folder
@@ -26,7 +26,7 @@ LOG_SCHEMA = """league string, game_date date, home_team string, away_team strin
 def finished_seasons(tables: Tables, as_of: date) -> Matrix:
     """The cover rows, with the seasons that ended before `as_of` as the train rows."""
     trains = (F.col("season") < season_of(F.lit(as_of))) & (F.col("game_date") < as_of)
-    return Matrix.split(matrices.cover_rows(tables), COVER_KEY, COVER_FEATURES, trains)
+    return matrices.unstaged_cover_matrix(tables, trains)
 
 
 def train(matrix: Matrix, target: Folder, classifier: str = "logistic") -> None:

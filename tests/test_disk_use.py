@@ -14,7 +14,8 @@ from matchframe.operators.instalments import Instalments
 from matchframe.plans.cleaning import boxscores
 from matchframe.plans.cleaning.games import team_series
 from matchframe.plans.defaults import LAST_REFRESH
-from matchframe.plans.features import differences, form, queries, wide
+from matchframe.plans.features import differences, form, queries, season, wide
+from matchframe.plans.features.fixtures import fixture_games
 from matchframe.plans.models import backtests, matrices
 from matchframe.plans.models.queries import walk_forward_score_backtest
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
@@ -252,3 +253,15 @@ def test_differences_are_stored_by_season_without_a_shuffle(spark, folder, monke
     table.replace(rows := spark.range(0, 12, 1, 2).selectExpr(*columns))
     assert "Exchange" not in plans[0]
     assert_same_rows(table.between("1", "1"), rows.where("season = '1'"))
+
+
+def test_fixtures_take_their_form_from_their_own_season_only(spark, data_dir, monkeypatch):
+    def begin(games: DataFrame, *_) -> None:
+        assert dict(games.groupBy("season").count().collect()) == {"2023-24": 18}
+        raise InterruptedError
+
+    monkeypatch.setattr(season, "season_inputs", begin)
+    slate = spark.sql("SELECT 'east' league, DATE '2024-01-10' game_date, 'A' home_team")
+    fixtures = fixture_games(slate.selectExpr("*", "'B' AS away_team"))
+    with pytest.raises(InterruptedError):
+        differences.slate_features(Tables.at(spark, data_dir), fixtures)
