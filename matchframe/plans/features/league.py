@@ -1,17 +1,30 @@
 """League averages, which take the drift of the game over the years out of a team's form."""
 
+from dataclasses import replace
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.numbers import pack_sql
+from matchframe.operators import scan
 from matchframe.operators.series import Series
-from matchframe.plans.cleaning.boxscores import STATISTICS
-from matchframe.plans.cleaning.games import both_views
-from matchframe.plans.features.forecasts import smoothed_matchups
+from matchframe.operators.smoothing import Smoothing, span_decay
+from matchframe.plans.cleaning.boxscores import STATISTICS, per_hundred, with_pace
+from matchframe.plans.cleaning.games import both_views, team_rows
+from matchframe.plans.features.forecasts import DEFAULT_SPAN
+from matchframe.session import MAX_GROUP_ROWS, setting
 
 LEAGUE_DAY = ["league", "season", "game_date"]
 
 _POSITIONS = range(len(STATISTICS))
+_TEAM_GAME = [*LEAGUE_DAY, "game_id", "team", "true AS played", "home_game", "team_score"]
+_PART_ROWS = 100_000
+_SMOOTHING = Smoothing(
+    2 * len(STATISTICS),
+    span_decay(np.full((1, 2 * len(STATISTICS)), DEFAULT_SPAN)),
+    prepare=lambda values: np.hstack([per_hundred(side) for side in np.hsplit(values, 2)]),
+)
 
 
 def league_averages(games: DataFrame) -> DataFrame:
@@ -27,15 +40,36 @@ def league_averages(games: DataFrame) -> DataFrame:
         f"try_divide(sum(sum_{i}) {so_far}, sum(count_{i}) {so_far})" for i in _POSITIONS
     )
     day_before = "lag(means) OVER (PARTITION BY league ORDER BY game_date, season)"
-    running = days.selectExpr(*LEAGUE_DAY, f"{means} AS means")
+    # One shuffle by league serves both windows.
+    running = days.repartition("league").selectExpr(*LEAGUE_DAY, f"{means} AS means")
     return running.selectExpr(*LEAGUE_DAY, f"{day_before} AS averages")
 
 
 def relative_form(games: DataFrame, teams: Series) -> DataFrame:
-    """The rows of `smoothed_matchups` with that day's league `averages` taken off `features`."""
-    relative = "zip_with(features, concat(averages, averages), (form, average) -> form - average)"
-    return (
-        smoothed_matchups(games, teams, spans={})
-        .join(league_averages(games), LEAGUE_DAY, "left")
-        .withColumn("features", F.expr(relative))
+    """The team rows of `unpaced_games` with that day's league `averages`, and `features`.
+
+    These are the own and then the allowed statistics per 100 possessions, smoothed, less the
+    averages. Counts and averages are shuffled once, by league, and the features not at all. A
+    large league is dealt into parts of whole teams, each with its own copy of the averages.
+    """
+    part_rows = min(_PART_ROWS, setting(games.sparkSession, MAX_GROUP_ROWS))
+    parts = F.expr(f"ceil(2 * count(1) / {part_rows}) AS _parts")
+    # Each of these leagues has more than a part of rows, which bounds the broadcast.
+    divided = F.broadcast(games.groupBy("league").agg(parts).where("_parts > 1"))
+    sides = team_rows(games.join(divided, "league", "left")).selectExpr(
+        *_TEAM_GAME,
+        "concat(own.stats, opp.stats) AS `values`",
+        "coalesce(pmod(xxhash64(team), _parts), 0) AS _part",
+    )
+    days = league_averages(with_pace(games)).dropna(subset=LEAGUE_DAY)
+    copies = days.join(divided, "league", "left").selectExpr(
+        *days.columns, "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part"
     )
+    together = sides.unionByName(copies, allowMissingColumns=True).repartition("league", "_part")
+    # A join would shuffle the rows again by its own keys; windows take them as they lie.
+    of_day = F.expr(f"first(averages, true) OVER (PARTITION BY _part, {', '.join(LEAGUE_DAY)})")
+    rows = together.withColumn("averages", of_day).where("played")
+    in_parts = replace(teams, keys=(*teams.keys, "_part"))
+    smoothed = scan.with_features(rows, in_parts, _SMOOTHING, lambda _, means: means.weighted[:, 0])
+    relative = "zip_with(features, concat(averages, averages), (form, average) -> form - average)"
+    return smoothed.drop("_part").withColumn("features", F.expr(relative))

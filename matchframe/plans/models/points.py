@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.numbers import gapless_sql, repack_sql
-from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS, paced_games
+from matchframe.plans.cleaning.boxscores import OPPONENT_STATISTICS, STATISTICS, unpaced_games
 from matchframe.plans.cleaning.games import both_views, game_rows, team_series
 from matchframe.plans.features.league import relative_form
 from matchframe.plans.models import learners
@@ -30,7 +30,7 @@ FEATURES = [
 
 def points_matrix(tables: Tables, test_share: float = 0.2) -> Matrix:
     """One row per team and game with a history; about the latest `test_share` is held out."""
-    games = checkpoint(paced_games(tables))
+    games = checkpoint(unpaced_games(tables))
     levels = repack_sql("own.averages", STATISTICS, _LEAGUE_LEVELS)
     rows = both_views(game_rows(relative_form(games, team_series(tables)))).selectExpr(
         *GAME_KEY, "own.team", "own.game_date", "own.team_score",

@@ -14,12 +14,14 @@ from matchframe.operators.instalments import Instalments
 from matchframe.plans.cleaning import boxscores
 from matchframe.plans.cleaning.games import team_series
 from matchframe.plans.defaults import LAST_REFRESH
-from matchframe.plans.features import differences, form, queries, season, wide
+from matchframe.plans.features import differences, forecasts, form, queries, season, wide
 from matchframe.plans.features.fixtures import fixture_games
+from matchframe.plans.features.league import LEAGUE_DAY, league_averages, relative_form
 from matchframe.plans.models import backtests, matrices
 from matchframe.plans.models.queries import walk_forward_score_backtest
 from matchframe.session import INSTALMENT_ROWS, MAX_GROUP_ROWS
 from matchframe.sources.landing import Landing
+from matchframe.sources.scratch import checkpoint
 from matchframe.sources.store import StoredTable
 from matchframe.sources.tables import Tables
 from tests import builders
@@ -265,3 +267,18 @@ def test_fixtures_take_their_form_from_their_own_season_only(spark, data_dir, mo
     fixtures = fixture_games(slate.selectExpr("*", "'B' AS away_team"))
     with pytest.raises(InterruptedError):
         differences.slate_features(Tables.at(spark, data_dir), fixtures)
+
+
+@pytest.mark.parametrize("most_rows", [1_000, 40])
+def test_form_meets_league_averages_without_a_shuffle_of_features(
+    spark, data_dir, configure, most_rows
+):
+    configure({MAX_GROUP_ROWS: most_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    tables = Tables.at(spark, data_dir)
+    teams, paced = team_series(tables), checkpoint(boxscores.paced_games(tables))
+    rows = relative_form(checkpoint(boxscores.unpaced_games(tables)), teams)
+    assert "MapInArrow" in after_last_shuffle(rows)
+    smoothed = forecasts.smoothed_matchups(paced, teams, spans={})
+    joined = smoothed.join(league_averages(paced), LEAGUE_DAY, "left")
+    relative = "zip_with(features, concat(averages, averages), (x, y) -> x - y) AS features"
+    assert_same_rows(rows, joined.selectExpr("* EXCEPT (features)", relative))
