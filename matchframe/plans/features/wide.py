@@ -48,6 +48,7 @@ _GAME_FACTS = {
     "home_point_diff": "home.point_diff",
     "home_wl": "home.win",
 }
+_TEAM = ("league", "team")
 _STORED_ORDER = ("game_date", "game_id")
 # That order as one number: the day, with the digits of the id as its fraction.
 _PLACE = "unix_date(game_date) + double(concat('0.', regexp_extract(game_id, '^[0-9]*', 0)))"
@@ -69,10 +70,20 @@ def wide_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def rereadable_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:
-    """`wide_features` to be read several times. Only the counts behind them are kept on disk."""
-    teams = team_series(tables)
+    """`wide_features` to be read several times. Only the counts behind them are kept on disk.
+
+    A league that fits a task is smoothed in one piece. Only the rows of larger ones are shuffled
+    twice, by team and then by season.
+    """
+    large, whole = form.in_large_league(tables.boxscores("basic")), Series(_TEAM, split=False)
+    small = tables if large is None else tables.where(~large)
+    sides = schedule.with_schedule(form.whole_leagues(form.form_inputs(small, *SIDE_FACTS)), whole)
     with dropping_shuffles(tables.spark):
-        return _assembled(_opened_sides(tables, teams), teams, names, reread=True)
+        games = _assembled(sides, whole, names, reread=True)
+        if large is None:
+            return games
+        teams = team_series(rest := tables.where(large))
+        return games.union(_assembled(_opened_sides(rest, teams), teams, names, reread=True))
 
 
 def keyed_features(tables: Tables, names: Sequence[str] = FEATURES) -> DataFrame:

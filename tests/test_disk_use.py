@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from matchframe.functions.numbers import repack_sql
+from matchframe.operators import scan
 from matchframe.operators.instalments import Instalments
 from matchframe.plans.cleaning import boxscores
 from matchframe.plans.cleaning.games import team_series
@@ -282,3 +283,18 @@ def test_form_meets_league_averages_without_a_shuffle_of_features(
     joined = smoothed.join(league_averages(paced), LEAGUE_DAY, "left")
     relative = "zip_with(features, concat(averages, averages), (x, y) -> x - y) AS features"
     assert_same_rows(rows, joined.selectExpr("* EXCEPT (features)", relative))
+
+
+def test_only_large_leagues_are_shuffled_by_team(spark, data_dir, builds, configure, monkeypatch):
+    by_team, with_openings = [], scan.with_openings
+
+    def noted(rows: DataFrame, *more: object) -> DataFrame:
+        by_team.extend(league for (league,) in rows.select("league").distinct().collect())
+        return with_openings(rows, *more)
+
+    monkeypatch.setattr(scan, "with_openings", noted)
+    configure({MAX_GROUP_ROWS: 95})
+    tables, kept = Tables.at(spark, data_dir), "league = 'east' OR game_id < '47'"
+    shorter = tables.replacing({"team_basic_boxscores": tables.boxscores("basic").where(kept)})
+    assert_same_rows(wide.rereadable_features(shorter), builds[1].where(kept))
+    assert by_team == ["east"]
