@@ -1,5 +1,6 @@
 """Fits and searches give the same answers without work or memory that they do not need."""
 
+import pickle
 import time
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from matchframe.operators.blocks import Blocks
+from matchframe.operators.blocks import Blocks, Moments
 from matchframe.plans.models import form_wins, learners, stepwise, training
 from matchframe.plans.models.folds import Folds
 from matchframe.plans.models.matrices import Matrix
@@ -104,3 +105,15 @@ def test_a_task_reads_its_vectors_for_only_one_fold(spark, monkeypatch):
     with builders.League().matrix(spark) as matrix, training.vectors(matrix) as train:
         assert training.out_of_fold(models, folds, train).count() == 300
     assert max(scans) == 1
+
+
+@pytest.mark.parametrize("summary", [Moments.of, Moments.of_columns])
+def test_moments_travel_without_their_mirror_image(summary):
+    first, second = np.random.default_rng(1).normal(size=(2, 50, 200))
+    moments = summary(first) + summary(second)
+    sent = pickle.dumps(moments)
+    assert len(sent) < 0.52 * 200 * 200 * 8
+    received = pickle.loads(sent)
+    assert received.count == 100
+    np.testing.assert_array_equal(received.mean, moments.mean)
+    np.testing.assert_array_equal(received.scatter, moments.scatter)
