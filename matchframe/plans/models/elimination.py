@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from matchframe.operators.blocks import Blocks, Moments, Period
+from matchframe.operators.blocks import Blocks, Moments, Period, symmetric, triangle
 from matchframe.plans.models.folds import Folds
 from matchframe.plans.models.learners import NotConvergedError
 from matchframe.plans.models.stepwise import LOGISTIC, is_right, logistic, mean_products, ridge
@@ -131,10 +131,10 @@ def _derivatives(
         chances = logistic(inputs @ guesses)
         weighted = inputs * np.sqrt(np.maximum(chances[:, :1] * (1 - chances[:, :1]), 1e-6))
         slopes = inputs.T @ (chances - block[:, -1:])
-        return {"rows": len(block), "slopes": slopes, "curvature": weighted.T @ weighted}
+        return {"rows": len(block), "slopes": slopes, "curvature": triangle(weighted.T @ weighted)}
 
     sums = blocks.sum(measure)
-    return sums["slopes"] / sums["rows"], sums["curvature"] / sums["rows"]
+    return sums["slopes"] / sums["rows"], symmetric(sums["curvature"] / sums["rows"])
 
 
 def _weakest(weights: np.ndarray, alive: np.ndarray, count: int) -> tuple[np.ndarray, float]:

@@ -3,6 +3,7 @@
 import pickle
 import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from matchframe.operators.blocks import Blocks, Moments
-from matchframe.plans.models import form_wins, learners, stepwise, training
+from matchframe.plans.models import elimination, form_wins, learners, stepwise, training
 from matchframe.plans.models.folds import Folds
 from matchframe.plans.models.matrices import Matrix
 from tests import builders
@@ -117,3 +118,16 @@ def test_moments_travel_without_their_mirror_image(summary):
     assert received.count == 100
     np.testing.assert_array_equal(received.mean, moments.mean)
     np.testing.assert_array_equal(received.scatter, moments.scatter)
+
+
+def test_an_elimination_pass_sends_half_of_its_curvature():
+    block, sent = np.random.default_rng(1).normal(size=(50, 201)), []
+
+    def total(terms) -> dict:
+        sent.append(pickle.dumps(terms(0, block)))
+        return pickle.loads(sent[-1])
+
+    blocks, inputs = SimpleNamespace(sum=total), block[:, :200]
+    _, curvature = elimination._derivatives(blocks, np.arange(200), np.zeros((200, 1)))
+    assert len(sent[0]) < 0.52 * curvature.nbytes
+    np.testing.assert_allclose(curvature, inputs.T @ inputs / 4 / 50, atol=1e-14)
