@@ -11,7 +11,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from matchframe.operators.blocks import Blocks, Moments
-from matchframe.plans.models import elimination, form_wins, learners, stepwise, training
+from matchframe.plans.models import (
+    elimination,
+    form_wins,
+    learners,
+    stepwise,
+    training,
+)
 from matchframe.plans.models.folds import Folds
 from matchframe.plans.models.matrices import Matrix
 from tests import builders
@@ -131,3 +137,9 @@ def test_an_elimination_pass_sends_half_of_its_curvature():
     _, curvature = elimination._derivatives(blocks, np.arange(200), np.zeros((200, 1)))
     assert len(sent[0]) < 0.52 * curvature.nbytes
     np.testing.assert_allclose(curvature, inputs.T @ inputs / 4 / 50, atol=1e-14)
+
+
+def test_shuffled_vectors_are_not_put_on_disk_a_second_time(spark):
+    with builders.League().matrix(spark) as matrix, training.vectors(matrix) as train:
+        assert train.storageLevel.useMemory and not train.storageLevel.useDisk
+        assert train.count() == matrix.scaling.rows
