@@ -15,6 +15,7 @@ from matchframe.plans.models import (
     elimination,
     form_wins,
     learners,
+    newton,
     stepwise,
     training,
 )
@@ -143,3 +144,20 @@ def test_shuffled_vectors_are_not_put_on_disk_a_second_time(spark):
     with builders.League().matrix(spark) as matrix, training.vectors(matrix) as train:
         assert train.storageLevel.useMemory and not train.storageLevel.useDisk
         assert train.count() == matrix.scaling.rows
+
+
+@pytest.mark.parametrize(("tasks_per_core", "at_once"), [(1, 3), (2, 1)])
+def test_large_linear_fits_hold_their_rows_in_turn(spark, monkeypatch, tasks_per_core, at_once):
+    running, counts = [], []
+
+    def fit(estimator: newton.ExactLogistic, _) -> None:
+        running.append(estimator)
+        time.sleep(2)
+        counts.append(len(running))
+        running.remove(estimator)
+
+    monkeypatch.setattr(newton.ExactLogistic, "fit", fit)
+    numbers = spark.range(0, 100, 1, tasks_per_core * spark.sparkContext.defaultParallelism)
+    rows = numbers.selectExpr("'east' AS league", "string(id) AS game_id", "id features", "id y")
+    training.fit_all(dict.fromkeys("abc", newton.exact_logistic("y", 1.0)), rows)
+    assert max(counts) == at_once
