@@ -16,6 +16,8 @@ from matchframe.plans.models import (
     form_wins,
     learners,
     newton,
+    production,
+    selection,
     stepwise,
     training,
 )
@@ -161,3 +163,23 @@ def test_large_linear_fits_hold_their_rows_in_turn(spark, monkeypatch, tasks_per
     rows = numbers.selectExpr("'east' AS league", "string(id) AS game_id", "id features", "id y")
     training.fit_all(dict.fromkeys("abc", newton.exact_logistic("y", 1.0)), rows)
     assert max(counts) == at_once
+
+
+def test_models_with_the_same_features_share_one_copy_of_the_rows(spark, folder, monkeypatch):
+    copies, vectors = [], training.vectors
+
+    def noted(matrix: Matrix, **named: object):
+        copies.append(len(matrix.names))
+        return vectors(matrix, **named)
+
+    monkeypatch.setattr(training, "vectors", noted)
+    names = ["linear_score", "logistic", "hinge"]
+    recipes = {name: production.STANDARD_RECIPES[name] for name in names}
+    selection.save_feature_list(["x0", "x2"], folder / "list")
+    with builders.League().matrix(spark) as matrix:
+        production.retrain(matrix, recipes, folder, {"hinge": folder / "list"})
+    assert sorted(copies) == [2, 8]
+    for name, features in zip(names, (8, 8, 2), strict=True):
+        saved = training.ModelSet.load(folder / name).models
+        widths = {column: model.numFeatures for column, model in saved.items()}
+        assert widths == dict.fromkeys(recipes[name].learners, features)
