@@ -14,6 +14,7 @@ from matchframe.operators.blocks import Blocks, Moments
 from matchframe.plans.models import (
     elimination,
     form_wins,
+    histograms,
     learners,
     newton,
     production,
@@ -183,3 +184,26 @@ def test_models_with_the_same_features_share_one_copy_of_the_rows(spark, folder,
         saved = training.ModelSet.load(folder / name).models
         widths = {column: model.numFeatures for column, model in saved.items()}
         assert widths == dict.fromkeys(recipes[name].learners, features)
+
+
+def test_trees_that_feature_sets_share_are_evaluated_once():
+    class Counted(np.ndarray):
+        def __getitem__(self, places):
+            looked_up.append((found := np.asarray(self)[places]).size)
+            return found
+
+    chance, looked_up, (sets, trees) = np.random.default_rng(1), [], (40, 10)
+    kinds = histograms.Votes(
+        chance.integers(0, 9, (2, trees)),
+        chance.integers(0, 9, (2, trees, 2)),
+        chance.random((2, trees, 2, 2)),
+    )
+    changed = (chance.random((sets, trees)) < 0.1) * (np.arange(sets)[:, None] > 0)
+    forests = histograms.Votes(*(part[changed.astype(int), np.arange(trees)] for part in kinds))
+    met, expected = chance.random((50, 9)) > 0.5, np.zeros((50, sets))
+    for row, one, tree in np.ndindex(len(met), sets, trees):
+        side = int(not met[row, forests.roots[one, tree]])
+        leaf = int(not met[row, forests.children[one, tree, side]])
+        expected[row, one] += forests.leaves[one, tree, side, leaf] / trees
+    np.testing.assert_allclose(forests.chances(met.view(Counted)), expected, atol=1e-14)
+    assert sum(looked_up) == 3 * len(met) * (trees + changed.sum())
