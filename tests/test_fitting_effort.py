@@ -3,10 +3,12 @@
 import pickle
 import time
 from dataclasses import replace
+from threading import Event
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -186,6 +188,27 @@ def test_models_with_the_same_features_share_one_copy_of_the_rows(spark, folder,
         assert widths == dict.fromkeys(recipes[name].learners, features)
 
 
+def test_feature_sets_are_judged_while_smaller_ones_are_sought(spark, folder, monkeypatch):
+    judging, cached = {width: Event() for width in (8, 4, 2)}, []
+
+    def fold_scores(_, __, rows) -> dict:
+        cached.append(rows.is_cached)
+        judging[width := len(rows.first().features)].set()
+        return {"boosted": [width / 10]}
+
+    def fit(_, rows) -> SimpleNamespace:
+        assert judging[width := len(rows.first().features)].wait(30)
+        return SimpleNamespace(featureImportances=DenseVector(range(width)))
+
+    monkeypatch.setattr(training, "fold_scores", fold_scores)
+    monkeypatch.setattr(training, "fit", fit)
+    with builders.League().matrix(spark) as matrix:
+        sets = selection.eliminate_by_importance(matrix, None, folder, fewest=2).collect()
+    expected = [(width / 10, builders.League.names[-width:]) for width in (2, 4, 8)]
+    assert [(one.cv_accuracy, one.features) for one in sets] == expected
+    assert cached == [True] * 3
+
+
 def test_trees_that_feature_sets_share_are_evaluated_once():
     class Counted(np.ndarray):
         def __getitem__(self, places):
